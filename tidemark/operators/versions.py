@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.errors import SpecError
+from tidemark.functions.calendar import MonthStarts
 from tidemark.functions.columns import all_of, labels_where, named
 from tidemark.operators.cleaning import clean, mapped_value
 from tidemark.operators.ordered import HOT_KEY_ROWS, Ordering, in_order
@@ -84,6 +85,19 @@ def current_records(
     return clean(latest_rows(raw, slim), slim, run_date).select(*spec.key, *columns)
 
 
+def monthly_versions(raw: DataFrame, spec: TableSpec, columns: Sequence[str], months: MonthStarts) -> DataFrame:
+    """The versions that were a record's latest on some month start, by change time, cleaned.
+
+    Returns the key, ``columns``, and the numbers of the ``first_month`` and ``last_month`` on which each held.
+    """
+    raw, slim = narrowed(raw, spec, [spec.change_column, *columns])
+    month = months.first_after(mapped_value(slim.change_time, raw.schema))
+    # One version per month is left, so the window below is small for any record.
+    versions = clean(latest_rows(raw.where(month.isNotNull()), slim, per=[month]), slim, keep=[month.alias("first_month")])
+    superseded = F.lead("first_month", default=months.count).over(Window.partitionBy(*spec.key).orderBy("first_month"))
+    return versions.select(*spec.key, *columns, "first_month", (superseded - 1).alias("last_month"))
+
+
 def state_periods(
     raw: DataFrame, spec: TableSpec, tracked: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:

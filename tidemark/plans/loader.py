@@ -19,6 +19,7 @@ from tidemark.operators.cleaning import load_projection, source_type
 from tidemark.operators.incremental import read_mark, rows_after_mark
 from tidemark.session import concurrently
 from tidemark.sources.audit_log import LoadRecord
+from tidemark.sources.table import Epoch
 from tidemark.sources.zones import RawSource, Zones
 from tidemark.specs import INCREMENTAL, TableSpec
 from tidemark.specs.batch import Batch, utc_now
@@ -75,6 +76,13 @@ def load_tables(
     return [LoadResult(load.spec.name, load.mode, load.staged.rows, load.target.read()) for load in loads]
 
 
+def append_delivery(zones: Zones, table: str, raw: DataFrame, batch: Batch, epoch: Epoch | None = None) -> int:
+    """Clean and append all rows of a delivery that is known to be new, whatever their times, and log the load."""
+    spec = zones.domain.table(table)
+    rows = load_projection(spec, raw.schema, zones.domain.source_system, batch)(raw)
+    return audited(zones, batch, spec.name, APPEND, lambda: zones.cleaned(table).append(rows, epoch))
+
+
 def load_mode(spec: TableSpec, target_exists: bool, full_refresh: bool = False) -> str:
     """``append`` only for an incremental table that exists and stores its watermark; otherwise ``full``."""
     can_append = spec.strategy == INCREMENTAL and target_exists and spec.change_time is not None

@@ -16,7 +16,7 @@ from tidemark.operators.cascade import rejected_records
 from tidemark.operators.checks import breaks_a_rule, broken_rules
 from tidemark.operators.cleaning import load_projection
 from tidemark.plans.gate import failed_rules, run_checks
-from tidemark.plans.loader import audited, logging_failure
+from tidemark.plans.loader import APPEND, audited, logging_failure
 from tidemark.session import concurrently
 from tidemark.sources.audit_log import LoadRecord
 from tidemark.sources.json_lines import LOADED, parse_lines
@@ -26,8 +26,6 @@ from tidemark.sources.zones import Zones
 from tidemark.specs import ERROR, TableSpec, rules_of
 from tidemark.specs.batch import Batch
 
-APPEND_ONLY = "append"
-
 
 @dataclass(frozen=True)
 class Publication:
@@ -63,7 +61,7 @@ def load_with_quarantine(zones: Zones, table: str, raw: DataFrame, batch: Batch)
         (zones.cleaned(table), rows.where(~refused)),
         (zones.quarantine(spec.name, "RULES"), rows.where(refused).withColumn("failed_rules", broken_rules(spec))),
     ]
-    return audited(zones, batch, spec.name, APPEND_ONLY, lambda: append_together(routes)[0])
+    return audited(zones, batch, spec.name, APPEND, lambda: append_together(routes)[0])
 
 
 def load_json_lines(zones: Zones, table: str, lines: DataFrame, batch: Batch) -> int:
@@ -88,7 +86,7 @@ def store_parsed_lines(zones: Zones, table: str, parsed: DataFrame, batch: Batch
     # Both routes read the parsed lines; parsing them twice would cost more than keeping them.
     parsed.persist()
     try:
-        return audited(zones, batch, spec.name, APPEND_ONLY, lambda: append_together(routes, epoch)[0])
+        return audited(zones, batch, spec.name, APPEND, lambda: append_together(routes, epoch)[0])
     finally:
         parsed.unpersist()
 
@@ -115,7 +113,7 @@ def publish_if_valid(zones: Zones, table: str, raw: DataFrame, batch: Batch) ->
     rules = [rule for rule in rules_of([spec]) if rule.check.severity == ERROR]
     rows = load_projection(spec, raw.schema, zones.domain.source_system, batch)(raw)
 
-    with logging_failure(zones, batch, spec.name, APPEND_ONLY) as started_at:
+    with logging_failure(zones, batch, spec.name, APPEND) as started_at:
         base, staged = target.snapshot(), target.stage(rows)
         base.require_columns(staged.schema)
         together = target.read(base, if_missing=staged.schema).unionByName(staged.read())
@@ -130,7 +128,7 @@ def publish_if_valid(zones: Zones, table: str, raw: DataFrame, batch: Batch) ->
             target.publish(staged, base)
 
     message = CHECK_FAILURE_PREFIX + ", ".join(failures) if failures else None
-    zones.audit_log.record(batch, [LoadRecord(spec.name, APPEND_ONLY, 0 if failures else staged.rows, message, started_at)])
+    zones.audit_log.record(batch, [LoadRecord(spec.name, APPEND, 0 if failures else staged.rows, message, started_at)])
     return Publication(staged.rows, failures, target.read(if_missing=staged.schema))
 
 

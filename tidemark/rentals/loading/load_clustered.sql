@@ -1,0 +1 @@
+SELECT market_code, count(*) AS row_count, true AS stored_together FROM property GROUP BY market_code

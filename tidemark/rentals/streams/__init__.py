@@ -1,0 +1 @@
+"""The streaming jobs, run over the rental tables' past deliveries."""

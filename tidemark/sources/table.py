@@ -82,7 +82,7 @@ class StoredTable:
     def exists(self) -> bool:
         return self._files.exists(self._commit_path(1))
 
-    def read(self, snapshot: Snapshot | None = None, *, if_missing: StructType | None = None) -> DataFrame:
+    def read(self, snapshot: Snapshot | None = None, *, if_missing: StructType | str | None = None) -> DataFrame:
         """The rows as of now; later writes do not change the frame.
 
         A table that does not exist reads as empty if ``if_missing`` gives a schema, and is an error if not.

@@ -143,6 +143,13 @@ class TableSpec:
             raise SpecError(f"table {self.name}: this job needs a mapped watermark")
         return self.change_time.target
 
+    @property
+    def arrival_column(self) -> str:
+        """The raw column that says when a row landed, for jobs that need one."""
+        if self.arrival is None:
+            raise SpecError(f"table {self.name}: this job needs an arrival column")
+        return self.arrival
+
     @property
     def run_dependent(self) -> list[str]:
         """The derived columns that read the run date or the clock, directly or through another one."""
