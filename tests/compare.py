@@ -1,4 +1,4 @@
-"""Compare a job's result with the plain SQL that states it."""
+"""Helpers for comparing results."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
 def database(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -18,25 +19,31 @@ def database(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list:
+    """The values of some columns, or of all, sorted with nulls first: tuples, or bare values for one column."""
+    rows = in_order(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
+    return [row[0] for row in rows] if len(columns) == 1 else rows
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Tuples sorted with nulls first."""
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The tables hold the same rows in the expected one's columns, with the same types, in any order."""
-    names = expected.column_names
-    assert [(name, actual.schema.field(name).type) for name in names] == [(c.name, c.type) for c in expected.schema]
-    left, right = (_sorted_rows(zip(*(table[name].to_pylist() for name in names))) for table in (actual, expected))
+    assert [(c.name, actual.schema.field(c.name).type) for c in expected.schema] == [
+        (c.name, c.type) for c in expected.schema
+    ]
+    # Floating-point columns sort last, so that a difference in their last digit cannot reorder the rows.
+    names = [column.name for column in sorted(expected.schema, key=lambda column: pa.types.is_floating(column.type))]
+    left, right = (in_order(zip(*(table[name].to_pylist() for name in names))) for table in (actual, expected))
     for mine, theirs in zip(left, right):
         assert all(map(_same_value, mine, theirs)), f"first difference in {names}:\n{mine}\n{theirs}"
     assert len(left) == len(right)
 
 
-def _sorted_rows(rows: Iterable[tuple]) -> list[tuple]:
-    def order(row: tuple) -> tuple:
-        exact = tuple((value is not None, value) for value in row if not isinstance(value, float))
-        return repr(exact), [value for value in row if isinstance(value, float)]
-
-    return sorted(rows, key=order)
-
-
 def _same_value(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
     return left == right

@@ -63,6 +63,12 @@ def derived_value(column: Derived) -> Column:
     return F.expr(column.expression)
 
 
+def without_clear_values(spec: TableSpec, names: Sequence[str]) -> list[Column]:
+    """Raw columns as they may be stored outside the raw zone: unconverted, but masked where the spec masks them."""
+    masks = {column.source.lower(): MASKS[column.mask] for column in spec.mapped if column.mask}
+    return [masks[name.lower()](named(name)).alias(name) if name.lower() in masks else named(name) for name in names]
+
+
 def faults(spec: TableSpec, schema: StructType) -> dict[str, Column]:
     """Per converted raw column, why its value is unfit; null where it fits."""
     found: dict[str, list[Column]] = {}

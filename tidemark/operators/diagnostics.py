@@ -46,10 +46,11 @@ def orphan_values(tables: CleanedTables, rules: Sequence[Rule]) -> DataFrame:
 
 
 def conversion_report(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per converted raw column: how many values are null, too long, malformed, overflowing or fit."""
+    """Per mapped raw column: how many values are null, too long, malformed, overflowing or fit."""
+    found, fit = faults(spec, raw.schema), F.lit("fit")
     verdicts = {
-        name: F.when(named(name).isNull(), "null").otherwise(F.coalesce(fault, F.lit("fit")))
-        for name, fault in faults(spec, raw.schema).items()
+        name: F.when(named(name).isNull(), "null").otherwise(F.coalesce(found.get(name, fit), fit))
+        for name in (column.source for column in spec.mapped)
     }
     counts = stacked(raw, verdicts, "source_column", "verdict").groupBy("source_column", "verdict").count()
     every_column = small_frame(raw.sparkSession, [(name,) for name in verdicts], "source_column string")

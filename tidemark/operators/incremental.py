@@ -30,8 +30,11 @@ def read_mark(target: DataFrame, spec: TableSpec) -> str:
 
 
 def rows_after_mark(raw: DataFrame, spec: TableSpec, mark: str) -> DataFrame:
-    """The raw rows whose converted change time is strictly after the mark; tied, older and null ones go."""
-    newer = raw.where(mapped_value(spec.change_time, raw.schema) > wall_clock(mark))
+    """The raw rows whose converted change time is strictly after the mark; tied, older and null ones go.
+
+    A change time that does not convert fails the job, since its row would otherwise be skipped unnoticed.
+    """
+    newer = raw.where(mapped_value(spec.change_time, raw.schema, strict=True) > wall_clock(mark))
     return newer.where(named(spec.watermark_date) >= wall_clock(mark).cast("date")) if spec.watermark_date else newer
 
 

@@ -11,17 +11,17 @@ from functools import partial
 
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame
-from pyspark.sql.types import TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
 
 from tidemark.errors import LoadError, SpecError, TidemarkError
-from tidemark.functions.casts import Date, unfit_message
+from tidemark.functions.casts import unfit_message
 from tidemark.operators.cleaning import load_projection, source_type
 from tidemark.operators.incremental import read_mark, rows_after_mark
 from tidemark.session import concurrently
 from tidemark.sources.audit_log import LoadRecord
 from tidemark.sources.table import Epoch
 from tidemark.sources.zones import RawSource, Zones
-from tidemark.specs import INCREMENTAL, TableSpec
+from tidemark.specs import INCREMENTAL, Mapped, TableSpec
 from tidemark.specs.batch import Batch, utc_now
 
 logger = logging.getLogger(__name__)
@@ -143,9 +143,10 @@ class _TableLoad:
         """Resolve the spec against the raw and the stored table. Nothing is written yet."""
         self.raw = source(self.spec)
         try:
-            self._reject_narrowed_watermark()
             self.project = load_projection(self.spec, self.raw.schema, self.source_system, self.batch)
             schema = self.project(self.raw).schema
+            if self.spec.strategy == INCREMENTAL and self.spec.change_time:
+                _require_usable_watermark(self.spec.change_time, self.raw.schema, schema)
         except (AnalysisException, SpecError) as error:
             raise SpecError(f"table {self.spec.name}: {str(error).strip().splitlines()[0]}") from error
         self.base = self.target.snapshot()
@@ -169,11 +170,13 @@ class _TableLoad:
         rows, reason = (0, failure_reason(self.error)) if self.error else (self.staged.rows, None)
         return LoadRecord(self.spec.name, self.spec.strategy, rows, reason, self.started_at)
 
-    def _reject_narrowed_watermark(self) -> None:
-        column = self.spec.change_time
-        if self.spec.strategy == INCREMENTAL and column and isinstance(column.cast, Date):
-            if isinstance(source_type(self.raw.schema, column.source), TimestampType | TimestampNTZType):
-                raise SpecError(f"storing watermark {column.source} as a date would skip the rest of each day")
+
+def _require_usable_watermark(column: Mapped, raw: StructType, cleaned: StructType) -> None:
+    stored, timestamp = cleaned[column.target].dataType, TimestampType | TimestampNTZType
+    if not isinstance(stored, timestamp | DateType):
+        raise SpecError(f"watermark {column.source} must be stored as a date or timestamp")
+    if isinstance(stored, DateType) and isinstance(source_type(raw, column.source), timestamp):
+        raise SpecError(f"storing watermark {column.source} as a date would skip the rest of each day")
 
 
 def _until_failure(loads: Sequence[_TableLoad]) -> Sequence[_TableLoad]:

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import all_of, named
-from tidemark.functions.masking import MASKS
-from tidemark.operators.cleaning import faults, load_projection
+from tidemark.functions.columns import named
+from tidemark.operators.cleaning import faults, load_projection, without_clear_values
+from tidemark.operators.frames import lookup
+from tidemark.operators.incremental import missing_rows
 from tidemark.operators.versions import has_key, latest_rows, top_per_key, version_order
 from tidemark.plans.loader import audited
-from tidemark.plans.routing import set_aside
 from tidemark.session import concurrently
 from tidemark.sources.scratch import materialize
 from tidemark.sources.table import Epoch, StoredTable
@@ -36,45 +36,38 @@ def upsert(
     *,
     newer_by: str | None = None,
     preserve: Sequence[str] = (),
-    epoch: Epoch | None = None,
 ) -> int:
     """Merge ``changes``, one row per key, into a table in one commit; return the rows inserted or replaced.
 
     A change replaces the stored row whole, except for the columns to ``preserve``. With ``newer_by``, it does
-    so only if that column is strictly greater, null being least, which makes a replay change nothing.
-    The table is read for those few columns, and only the files that hold a replaced row are rewritten.
+    so only if that column is strictly greater, null being least. Either way a replay changes no row.
+    Only the table's keys are scanned, and only the files that hold one of the changed keys are rewritten.
     """
     base = table.snapshot()
     if not base.exists:
-        return table.append(changes, epoch)
-    if base.includes(epoch):
-        return 0
+        return table.replace(changes)
     base.require_columns(changes.schema)
+    names = base.schema.names
+    incoming = materialize(changes, "merge").read()
+    part = table.files_holding(lambda rows: lookup(rows, incoming.select(*keys), keys, "left_semi"), base)
 
-    def same_key(left: DataFrame, right: DataFrame) -> Column:
-        return all_of(left[key].eqNullSafe(right[key]) for key in keys)
-
-    winners = changes
-    if newer_by or preserve:
-        rank = F.struct(newer_by or F.lit(0))
-        held = table.read(base).select(F.struct(*keys).alias("_key"), F.struct(rank.alias("_rank"), *preserve).alias("_held"))
-        is_new = F.isnull("_held")
-        winners = changes.join(held, F.struct(*keys) == F.col("_key"), "left")
-        if newer_by:
-            winners = winners.where(is_new | (rank > F.col("_held._rank")))
-        winners = winners.withColumns({name: F.when(is_new, F.col(name)).otherwise(F.col("_held")[name]) for name in preserve})
-    accepted = materialize(winners.select(*base.schema.names), "merge")
-    if accepted.rows:
-        rows = accepted.read()
-        table.rewrite(
-            lambda stored: stored.join(rows, same_key(stored, rows), "left_semi"),
-            lambda stored: stored.join(rows, same_key(stored, rows), "left_anti").unionByName(rows),
-            epoch,
-        )
-    return accepted.rows
-
-
-def upsert_delivery(zones: Zones, table: str, raw: DataFrame, batch: Batch, epoch: Epoch | None = None) -> int:
+    def keyed(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(F.struct(*keys).alias("key"), F.struct(*names).alias(side))
+
+    old, new = F.col("old"), F.col("new")
+    is_newer = F.struct(new[newer_by]) > F.struct(old[newer_by]) if newer_by else F.lit(True)
+    wins = old.isNull() | (new.isNotNull() & is_newer)
+    pairs = keyed(part.rows, "old").join(keyed(incoming, "new"), "key", "full")
+    merged = pairs.select(wins.alias("_won"), F.when(wins, new).otherwise(old).alias("row"), F.coalesce(old, new).alias("first"))
+    columns = [F.col("first" if name in preserve else "row")[name].alias(name) for name in names]
+
+    staged = table.stage(merged.select(*columns, "_won"), tally="_won")
+    if staged.metrics["_won"]:
+        table.publish(staged, base, keep=part.other_paths)
+    return staged.metrics["_won"]
+
+
+def upsert_delivery(zones: Zones, table: str, raw: DataFrame, batch: Batch) -> int:
     """Merge a delivery so that the table holds the latest version so far of each record, and log the load.
 
     The outcome does not depend on how rows are split into deliveries or on their order: a late, older
@@ -82,16 +75,10 @@ def upsert_delivery(zones: Zones, table: str, raw: DataFrame, batch: Batch, epoc
     """
     spec = zones.domain.table(table)
     project = load_projection(spec, raw.schema, zones.domain.source_system, batch)
-    first_batch = F.lit(batch.batch_id).alias(FIRST_BATCH)
-    changes = project(latest_rows(raw, spec), first_batch, _version_rank(raw, spec).alias(VERSION_RANK))
-    unkeyed = raw.where(~has_key(raw, spec)).withColumn("reason", F.lit(MISSING_KEY))
-    return _merge_and_set_aside(
-        zones,
-        spec,
-        batch,
-        lambda: upsert(zones.cleaned(table), changes, spec.key, newer_by=VERSION_RANK, preserve=[FIRST_BATCH], epoch=epoch),
-        lambda: set_aside(zones.quarantine(spec.name, "UNKEYED"), unkeyed, spec, batch, epoch),
-    )
+    rank = F.struct(*without_clear_values(spec, version_order(spec, _storable(raw, spec)))).alias(VERSION_RANK)
+    changes = project(latest_rows(raw, spec), _first_batch(batch), rank)
+    unkeyed = _rejected(raw, spec, F.when(~has_key(raw, spec), MISSING_KEY))
+    return _merge(zones, spec, batch, changes, VERSION_RANK, zones.quarantine(spec.name, "UNKEYED"), unkeyed)
 
 
 def merge_text_import(zones: Zones, table: str, imported: DataFrame, batch: Batch) -> int:
@@ -103,29 +90,22 @@ def merge_text_import(zones: Zones, table: str, imported: DataFrame, batch: Batc
     spec = zones.domain.table(table)
     reasons = [F.concat(F.lit(f"{column}: "), fault) for column, fault in faults(spec, imported.schema).items()]
     reason = F.nullif(F.concat_ws(", ", *reasons, F.when(~has_key(imported, spec), MISSING_KEY)), F.lit(""))
-    rejected = imported.withColumn("reason", reason).where(F.isnotnull("reason"))
 
     # Text does not sort as its values do, so versions are ranked after conversion.
     project = load_projection(spec, imported.schema, zones.domain.source_system, batch)
     arrival = (named(spec.arrival) if spec.arrival else F.lit(0)).alias("_arrival")
-    fit = project(imported.where(reason.isNull()), F.lit(batch.batch_id).alias(FIRST_BATCH), arrival)
-    changed_at = spec.change_column
-    ranking = [changed_at, "_arrival", *(column.target for column in spec.mapped)]
+    fit = project(imported.where(reason.isNull()), _first_batch(batch), arrival)
+    ranking = [spec.change_column, "_arrival", *(column.target for column in spec.mapped)]
     changes = top_per_key(fit, spec.key, ranking).drop("_arrival")
-    return _merge_and_set_aside(
-        zones,
-        spec,
-        batch,
-        lambda: upsert(zones.cleaned(table), changes, spec.key, newer_by=changed_at, preserve=[FIRST_BATCH]),
-        lambda: set_aside(zones.quarantine(spec.name, "IMPORT"), rejected, spec, batch),
-    )
+    quarantine = zones.quarantine(spec.name, "IMPORT")
+    return _merge(zones, spec, batch, changes, spec.change_column, quarantine, _rejected(imported, spec, reason))
 
 
 def store_current(zones: Zones, table: str, raw: DataFrame, batch: Batch) -> int:
     """Replace a table by the latest row of each record, as the starting point for text imports."""
     spec = zones.domain.table(table)
     project = load_projection(spec, raw.schema, zones.domain.source_system, batch)
-    rows = project(latest_rows(raw, spec), F.lit(batch.batch_id).alias(FIRST_BATCH))
+    rows = project(latest_rows(raw, spec), _first_batch(batch))
     return audited(zones, batch, spec.name, MERGE, lambda: zones.cleaned(table).replace(rows))
 
 
@@ -135,14 +115,41 @@ def merge_action(batch_id: str) -> Column:
     return F.when(F.col("batch_id") == batch_id, touched).otherwise("unchanged")
 
 
-def _merge_and_set_aside(
-    zones: Zones, spec: TableSpec, batch: Batch, merge: Callable[[], int], quarantine: Callable[[], int]
+def _merge(
+    zones: Zones,
+    spec: TableSpec,
+    batch: Batch,
+    changes: DataFrame,
+    newer_by: str,
+    quarantine: StoredTable,
+    rejected: DataFrame,
 ) -> int:
-    return audited(zones, batch, spec.name, MERGE, lambda: concurrently(zones.spark, [merge, quarantine])[0])
+    """Merge the changes and log it. Rejected rows are published only after that, and only once per batch id."""
+    base = quarantine.snapshot()
+    rejected = rejected.withColumn("batch_id", F.lit(batch.batch_id))
+    if base.exists:
+        rejected = missing_rows(rejected, quarantine.read(base).where(F.col("batch_id") == batch.batch_id))
+
+    def merge() -> int:
+        return upsert(zones.cleaned(spec.name), changes, spec.key, newer_by=newer_by, preserve=[FIRST_BATCH])
+
+    def write() -> int:
+        merged, set_aside = concurrently(zones.spark, [merge, lambda: quarantine.stage(rejected)])
+        quarantine.publish(set_aside, base)
+        return merged
+
+    return audited(zones, batch, spec.name, MERGE, write)
+
+
+def _rejected(raw: DataFrame, spec: TableSpec, reason: Column) -> DataFrame:
+    return raw.where(reason.isNotNull()).select(*without_clear_values(spec, _storable(raw, spec)), reason.alias("reason"))
+
+
+def _storable(raw: DataFrame, spec: TableSpec) -> list[str]:
+    """The raw columns that the spec names. Any other may be personal data that it drops on purpose."""
+    known = {name.lower() for name in (spec.watermark, spec.arrival, *(c.source for c in spec.mapped)) if name}
+    return [name for name in raw.columns if name.lower() in known]
 
 
-def _version_rank(raw: DataFrame, spec: TableSpec) -> Column:
-    """The values that rank a version. They are stored, so personal ones take part as their digests."""
-    masks = {column.source.lower(): MASKS[column.mask] for column in spec.mapped if column.mask}
-    order = version_order(spec, raw.columns)
-    return F.struct(*(masks.get(name.lower(), lambda value: value)(named(name)).alias(name) for name in order))
+def _first_batch(batch: Batch) -> Column:
+    return F.lit(batch.batch_id).alias(FIRST_BATCH)

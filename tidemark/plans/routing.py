@@ -9,8 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import named
-from tidemark.functions.masking import MASKS
 from tidemark.operators.audit import CHECK_FAILURE_PREFIX
 from tidemark.operators.cascade import rejected_records
 from tidemark.operators.checks import breaks_a_rule, broken_rules
@@ -23,7 +21,7 @@ from tidemark.sources.json_lines import LOADED, parse_lines
 from tidemark.sources.scratch import materialize
 from tidemark.sources.table import Epoch, StoredTable
 from tidemark.sources.zones import Zones
-from tidemark.specs import ERROR, TableSpec, rules_of
+from tidemark.specs import ERROR, rules_of
 from tidemark.specs.batch import Batch
 
 
@@ -40,14 +38,6 @@ class Publication:
         return not self.failures
 
 
-def set_aside(
-    quarantine: StoredTable, raw: DataFrame, spec: TableSpec, batch: Batch, epoch: Epoch | None = None
-) -> int:
-    """Append raw rows to a quarantine with their batch id. Columns that the spec masks are masked there too."""
-    masked = {column.source: MASKS[column.mask](named(column.source)) for column in spec.mapped if column.mask}
-    return quarantine.append(raw.withColumns({**masked, "batch_id": F.lit(batch.batch_id)}), epoch)
-
-
 def load_with_quarantine(zones: Zones, table: str, raw: DataFrame, batch: Batch) -> int:
     """Append the rows that break no row rule of severity ``error``, and log the load.
 

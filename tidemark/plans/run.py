@@ -57,23 +57,28 @@ def run_batch(
     return RunResult(loads, report)
 
 
-def failed_tables(zones: Zones) -> list[str]:
-    """The enabled tables whose newest logged load failed, in load order."""
-    names = [spec.name for spec in zones.domain.select()]
+def failed_tables(zones: Zones, tables: Sequence[str] | None = None) -> list[str]:
+    """Those of the selected tables whose newest logged load failed, in load order."""
+    names = [spec.name for spec in zones.domain.select(tables)]
     own_loads = zones.audit_log.read().where(F.col("table_name").isin(names))
     failed = {row.table_name for row in retry_candidates(own_loads).collect()}
     return [name for name in names if name in failed]
 
 
 def retry_failed(
-    zones: Zones, batch: Batch | None = None, *, source: RawSource | None = None, rebuild: bool = False
+    zones: Zones,
+    batch: Batch | None = None,
+    tables: Sequence[str] | None = None,
+    *,
+    source: RawSource | None = None,
+    rebuild: bool = False,
 ) -> RunResult:
-    """Run again for just the tables whose newest load failed; without any, do nothing.
+    """Run again for just the selected tables whose newest load failed; without any, do nothing.
 
     An incremental table that took a second version of a record fails its unique check on every later run.
     ``rebuild`` cures that: it replaces each failed table by the latest raw row of each of its records.
     """
-    tables = failed_tables(zones)
+    tables = failed_tables(zones, tables)
     if not tables:
         return RunResult()
     read = source or zones.raw

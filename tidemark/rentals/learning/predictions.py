@@ -93,7 +93,7 @@ def predict_inspection_failure(spark: SparkSession, folder: str) -> DataFrame:
     visits = materialize(dated.withColumn("failed", failed), "visits").read()
 
     visit_day = ["property_id", "inspection_date"]
-    record = _record_before(visits, raw.current(WORK_ORDER, "property_id", "created_date"))
+    record = record_before(visits, raw.current(WORK_ORDER, "property_id", "created_date"))
     rows = materialize(lookup(visits.dropna(subset="failed"), record, visit_day), "visit-inputs").read()
 
     is_past = F.col("inspection_date") < MID_2025
@@ -105,7 +105,7 @@ def predict_inspection_failure(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("inspection_id", "failed", "fail_probability")
 
 
-def _record_before(visits: DataFrame, orders: DataFrame) -> DataFrame:
+def record_before(visits: DataFrame, orders: DataFrame) -> DataFrame:
     """Per home and day of a visit: its scores, failures and repairs on strictly earlier days."""
     score = F.col("overall_score")
     events = union_all([visits, orders.withColumnRenamed("created_date", "inspection_date")])

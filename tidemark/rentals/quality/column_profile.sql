@@ -1,21 +1,23 @@
+-- The outer joins give an empty table one blank row without a recency, so that its columns are listed too.
 WITH cells AS (
-    SELECT 'PROPERTY' AS table_name, *
-    FROM (UNPIVOT (SELECT [COLUMNS(*)::VARCHAR, typeof(COLUMNS(*))] AS '\0' FROM property) ON COLUMNS(*))
-    UNION ALL
-    SELECT 'RESIDENT', *
-    FROM (UNPIVOT (SELECT [COLUMNS(*)::VARCHAR, typeof(COLUMNS(*))] AS '\0' FROM resident) ON COLUMNS(*))
-    UNION ALL
-    SELECT 'WORK_ORDER', *
-    FROM (UNPIVOT (SELECT [COLUMNS(*)::VARCHAR, typeof(COLUMNS(*))] AS '\0' FROM work_order) ON COLUMNS(*))
-    UNION ALL
-    SELECT 'LEASE', *
-    FROM (UNPIVOT (SELECT [COLUMNS(*)::VARCHAR, typeof(COLUMNS(*))] AS '\0' FROM lease) ON COLUMNS(*))
-    UNION ALL
-    SELECT 'INSPECTION', *
-    FROM (UNPIVOT (SELECT [COLUMNS(*)::VARCHAR, typeof(COLUMNS(*))] AS '\0' FROM inspection) ON COLUMNS(*))
+    SELECT 'PROPERTY' AS table_name, * FROM (
+        UNPIVOT (SELECT recency AS counted, [COLUMNS(p.*)::VARCHAR, typeof(COLUMNS(p.*))] AS '\0'
+                 FROM range(1) LEFT JOIN property p ON true) ON COLUMNS(* EXCLUDE (counted)))
+    UNION ALL SELECT 'RESIDENT', * FROM (
+        UNPIVOT (SELECT recency AS counted, [COLUMNS(r.*)::VARCHAR, typeof(COLUMNS(r.*))] AS '\0'
+                 FROM range(1) LEFT JOIN resident r ON true) ON COLUMNS(* EXCLUDE (counted)))
+    UNION ALL SELECT 'WORK_ORDER', * FROM (
+        UNPIVOT (SELECT recency AS counted, [COLUMNS(w.*)::VARCHAR, typeof(COLUMNS(w.*))] AS '\0'
+                 FROM range(1) LEFT JOIN work_order w ON true) ON COLUMNS(* EXCLUDE (counted)))
+    UNION ALL SELECT 'LEASE', * FROM (
+        UNPIVOT (SELECT recency AS counted, [COLUMNS(l.*)::VARCHAR, typeof(COLUMNS(l.*))] AS '\0'
+                 FROM range(1) LEFT JOIN lease l ON true) ON COLUMNS(* EXCLUDE (counted)))
+    UNION ALL SELECT 'INSPECTION', * FROM (
+        UNPIVOT (SELECT recency AS counted, [COLUMNS(i.*)::VARCHAR, typeof(COLUMNS(i.*))] AS '\0'
+                 FROM range(1) LEFT JOIN inspection i ON true) ON COLUMNS(* EXCLUDE (counted)))
 ),
 counts AS (
-    SELECT table_name, name AS column_name, value[1] AS text, value[2] = 'VARCHAR' AS is_text, count(*) AS n
+    SELECT table_name, name AS column_name, value[1] AS text, value[2] = 'VARCHAR' AS is_text, count(counted) AS n
     FROM cells
     WHERE name NOT IN ('landed_at', 'recency', 'days_to_complete', 'cost_variance_usd', 'lease_term_months',
                        'inspection_grade')

@@ -62,6 +62,15 @@ class Snapshot:
             )
 
 
+@dataclass(frozen=True)
+class TablePart:
+    """All ``rows`` of the files that hold an affected row, and the paths that make up the rest of the table."""
+
+    rows: DataFrame
+    affected_rows: int
+    other_paths: Sequence[str]
+
+
 class StoredTable:
     """The table at ``path``. Every write stores rows with equal ``cluster_by`` values together."""
 
@@ -110,26 +119,17 @@ class StoredTable:
         self.publish(staged, base, keep=(), epoch=epoch)
         return staged.rows
 
-    def rewrite(
-        self,
-        affected: Callable[[DataFrame], DataFrame],
-        change: Callable[[DataFrame], DataFrame],
-        epoch: Epoch | None = None,
-    ) -> int:
+    def rewrite(self, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]) -> int:
         """Rewrite only the files that hold an affected row, and return the number of affected rows.
 
         ``affected`` filters the stored rows. ``change`` gets all rows of their files and returns what takes
         their place. Other files stay as they are, so the cost follows the change and not the table.
         """
         base = self.snapshot()
-        if base.includes(epoch):
-            return 0
-        located = self.read(base).withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
-        rows_per_file = dict(affected(located).groupBy("_file").count().collect())
-        staged = self.stage(change(self._scan(base.schema, sorted(rows_per_file))))
-        if rows_per_file or staged.rows:
-            self.publish(staged, base, keep=self._without(base.paths, set(rows_per_file)), epoch=epoch)
-        return sum(rows_per_file.values())
+        part = self.files_holding(affected, base)
+        if part.affected_rows:
+            self.publish(self.stage(change(part.rows)), base, keep=part.other_paths)
+        return part.affected_rows
 
     def update(self, condition: Column, values: Mapping[str, Column]) -> int:
         """Set columns on the rows that meet a condition, and return the number of those rows."""
@@ -140,15 +140,33 @@ class StoredTable:
         """Take out the rows that meet a condition, and return their number."""
         return self.rewrite(lambda rows: rows.where(condition), lambda rows: rows.where(~condition.eqNullSafe(True)))
 
-    def stage(self, rows: DataFrame, *, arranged: bool = False) -> Written:
-        """Write rows where no reader of the table sees them yet; ``arranged`` rows keep their layout.
+    def files_holding(self, affected: Callable[[DataFrame], DataFrame], base: Snapshot) -> TablePart:
+        """Split the table by whether a file holds one of the rows that ``affected`` keeps.
 
-        Rebalancing clusters in a single pass over the input, where range partitioning would read it twice.
+        Only the columns that it reads are scanned, and only file names are collected.
+        """
+        located = self.read(base).withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
+        rows_per_file = dict(affected(located).groupBy("_file").count().collect())
+        return TablePart(
+            self._scan(base.schema, sorted(rows_per_file)),
+            sum(rows_per_file.values()),
+            self._without(base.paths, set(rows_per_file)),
+        )
+
+    def stage(self, rows: DataFrame, *, arranged: bool = False, tally: str | None = None) -> Written:
+        """Write rows where no reader of the table sees them yet.
+
+        Rebalancing clusters them in a single pass over the input, where range partitioning would read it twice.
         It also sizes the files: a dominant value is split over several and rare ones share one.
+
+        Args:
+            arranged: The rows are laid out already and keep their partitions.
+            tally: A boolean column that is not stored; its true rows are counted as the metric of that name.
         """
         if self.cluster_by and not arranged:
             rows = rows.hint("rebalance", *self.cluster_by).sortWithinPartitions(*self.cluster_by)
-        return write_folder(rows, f"{self.path}/data/{uuid.uuid4().hex}")
+        counted = {tally: F.count_if(tally)} if tally else {}
+        return write_folder(rows, f"{self.path}/data/{uuid.uuid4().hex}", list(counted), **counted)
 
     def publish(
         self, staged: Written, base: Snapshot, *, keep: Sequence[str] | None = None, epoch: Epoch | None = None
@@ -157,16 +175,16 @@ class StoredTable:
 
         Fails if the table has changed since ``base``.
         """
-        if keep is None or keep:
+        adds_to_table = base.exists and (keep is None or len(keep) > 0)
+        if adds_to_table:
             base.require_columns(staged.schema)
-        paths = list(base.paths if keep is None else keep)
-        if staged.rows:
-            paths.append(staged.path.rpartition("/")[2])
-        progress = {**base.progress, epoch.stream: epoch.number} if epoch else dict(base.progress)
+        new_paths = [staged.path.rpartition("/")[2]] if staged.rows else []
+        commit = {
+            "schema": (base.schema if adds_to_table else staged.schema).jsonValue(),
+            "paths": [*(base.paths if keep is None else keep), *new_paths],
+            "progress": {**base.progress, **({epoch.stream: epoch.number} if epoch else {})},
+        }
         draft = f"{self.path}/commits/{uuid.uuid4().hex}.draft"
-        commit = {"schema": staged.schema.jsonValue(), "paths": paths, "progress": progress}
-        if base.exists and keep is None:
-            commit["schema"] = base.schema.jsonValue()
         self._files.write_text(draft, json.dumps(commit))
         if not self._files.rename(draft, self._commit_path(base.version + 1)):
             raise ConcurrentWriteError(f"another writer changed {self.path}; run the job again")

@@ -34,7 +34,7 @@ def upsert_stream(zones: Zones, table: str, raw: DataFrame, run_date: date | Non
     """Merge every micro-batch by key, so that the table always holds the latest version of each record."""
 
     def store(rows: DataFrame, epoch: Epoch) -> None:
-        upsert_delivery(zones, table, rows, _batch(epoch, run_date), epoch)
+        upsert_delivery(zones, table, rows, _batch(epoch, run_date))
 
     return for_each_batch(raw, zones, f"{zones.domain.table(table).name}_upsert", store)
 
