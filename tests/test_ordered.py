@@ -48,7 +48,9 @@ def test_slices_of_any_size_change_nothing(frame, descending):
 )
 def test_hot_keys_get_the_same_results_as_light_ones(spark, odd_folder, job):
     raw = RawTables(spark, odd_folder)
-    assert_same_table(job(raw, 45).toArrow(), job(raw, 10**6).toArrow())
+    sliced, plain = job(raw, 45), job(raw, 10**6)
+    assert sliced.dtypes == plain.dtypes
+    assert_same_table(sliced.toArrow(), plain.toArrow())
 
 
 def test_quantiles_are_exact_across_slices(frame):

@@ -104,8 +104,8 @@ def in_order(
     hot_keys = materialize(sizes.where(F.col("count") > hot_key_rows).select(key), "hot-keys")
     if hot_keys.rows == 0:
         return job(rows, Ordering([key], order))
-    light = rows.join(hot_keys.read(), key, "left_anti")
-    hot = rows.join(hot_keys.read(), key, "left_semi").repartitionByRange(key, *order)
+    light = lookup(rows, hot_keys.read(), [key], "left_anti")
+    hot = lookup(rows, hot_keys.read(), [key], "left_semi").repartitionByRange(key, *order)
     sliced = materialize(hot.withColumn("_slice", F.spark_partition_id()), "slices").read()
     parts = job(light, Ordering([key], order)), job(sliced, Ordering([key], order, "_slice")).drop("_slice")
     return parts[0].unionByName(parts[1])
