@@ -45,7 +45,7 @@ def test_resent_lines_are_dropped_but_every_bad_line_is_kept(spark, zones, frame
     first = [(1, '{"id":"a","rooms":2}'), (2, '{"id":'), (3, '{"id":"a","changed":"2024-01-01 00:00:00.000001"}')]
     second = [(4, '{"rooms":"2.0","id":"a","x":1}'), (5, '{"id":'), (6, '{"id":"a","changed":"2024-01-01 00:00:00.000002"}')]
     deliveries = [frame("line bigint, payload string", *lines) for lines in (first, second)]
-    replay(spark, partial(append_distinct_lines, zones, "HOME", line_id="line"), deliveries)
+    replay(spark, partial(append_distinct_lines, zones, "HOME"), deliveries)
     assert rows_of(zones.cleaned("HOME").read(), "line") == [1, 3, 6]
     assert rows_of(zones.quarantine("HOME", "LINES").read(), "line", "payload") == [(2, '{"id":'), (5, '{"id":')]
 

@@ -1,27 +1,26 @@
 """Draft the specs of new raw tables from their values.
 
-Spark reduces all tables to a few figures per column. Only those, one row per column, are collected and turned
-into a spec file for a person to review.
+One scan reduces each column to a few counts and sketches; no value is shuffled. Only those figures, one row per
+column, are collected and turned into a spec file for a person to review.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DateType, NumericType, StringType, StructField, TimestampNTZType, TimestampType
 
-from tidemark.functions.casts import Timestamp, is_number_text
-from tidemark.functions.columns import matches_whole
+from tidemark.functions.casts import Float, Timestamp
+from tidemark.functions.columns import matches_whole, named
 from tidemark.functions.masking import SHA256
+from tidemark.operators.checks import quality_report
 from tidemark.operators.frames import labelled, union_all
-from tidemark.operators.profiling import value_counts
-from tidemark.sources.scratch import materialize
-from tidemark.specs import ERROR, FULL_REFRESH, INCREMENTAL, WARN
+from tidemark.operators.sketches import DISTINCT_SKETCH_BITS
+from tidemark.specs import ERROR, FULL_REFRESH, INCREMENTAL, WARN, References, Rule
 
 # The share of values that must agree before the rest is taken for dirt, when choosing a type and a check.
 MOST = 0.9
@@ -29,14 +28,13 @@ NEARLY_ALL = 0.97
 # A code is accepted if it has this share of a column's values, and a list has at most this many codes.
 CODE_SHARE = 0.005
 MAX_CODES = 30
+TRACKED_VALUES = 2_000
 TEXT_LIMITS = (10, 20, 30, 50, 100, 255, 1000, 4000)
 
 _EMAIL = r"\s*[^@\s]+@[^@\s]+\.[^@\s]+\s*"
 _PHONE = r"(?=.*[ ()+-])\+?[0-9(][0-9 ()-]{8,}(?: ?x[0-9]+)?"
 _PERSONAL_COLUMN = re.compile(r"(first|last|middle|full|given|family|sur)_?(name|nm)|e_?mail|phone|ssn", re.IGNORECASE)
 
-_COLUMN = ["table_name", "column_name"]
-
 
 def draft_config(tables: Mapping[str, DataFrame], source_system: str, arrival: str | None = None) -> dict:
     """The content of a spec file for raw tables: types, masks, key, watermark and checks.
@@ -45,12 +43,10 @@ def draft_config(tables: Mapping[str, DataFrame], source_system: str, arrival: s
     sought among the given tables. No value of a personal column appears in the draft.
     """
     columns = {name: [column for column in rows.columns if column != arrival] for name, rows in tables.items()}
-    counts = (labelled(value_counts(tables[name].select(*names)), table_name=name) for name, names in columns.items())
-    histogram = materialize(union_all(counts), "value-counts").read()
-    found = {(row.table_name, row.column_name): row for row in _evidence(histogram).collect()}
+    found = {(row.table_name, row.column_name): row for row in _figures(tables, columns).collect()}
     evidence = {name: [found[name, c] for c in names if (name, c) in found] for name, names in columns.items()}
     keys = {name: key for name, rows in evidence.items() if (key := _key(rows))}
-    references = _references(histogram, keys, found)
+    references = _references(tables, list(found.values()), list(keys.values()))
     entries = [
         _table_entry(name, names, evidence[name], keys.get(name), references)
         | ({"arrival_col": arrival} if arrival in tables[name].columns else {})
@@ -59,53 +55,80 @@ def draft_config(tables: Mapping[str, DataFrame], source_system: str, arrival: s
     return {"source_system": source_system, "tables": entries}
 
 
-def _evidence(histogram: DataFrame) -> DataFrame:
+def _figures(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row of figures for each column that has a value."""
-    value, count = F.col("value"), F.col("count")
-    is_number = is_number_text(value)
-    moment = Timestamp().convert(value, StringType())
+    cells = union_all(
+        labelled(rows.select(F.inline(F.array(*(_cell(rows.schema[c]) for c in columns[name])))), table_name=name)
+        for name, rows in tables.items()
+    )
+    text, number, moment, filled = F.col("text"), F.col("number"), F.col("moment"), F.count("hash")
+    # Text that starts with a letter is no number, time or phone, and is spared their patterns.
+    numeral = F.when(text < "A", text)
+    read = cells.withColumns(
+        {
+            "number": F.coalesce(number, Float().convert(numeral, StringType())),
+            "moment": F.coalesce(moment, Timestamp().convert(numeral, StringType())),
+        }
+    )
+    is_phone = number.isNull() & moment.isNull() & matches_whole(numeral, _PHONE)
 
     def share(condition: Column) -> Column:
-        return F.try_divide(F.sum(F.when(condition, count).otherwise(0)), F.sum(F.when(value.isNotNull(), count)))
-
-    figures = histogram.withColumn("moment", moment).groupBy(*_COLUMN).agg(
-        F.sum(count).alias("rows"),
-        F.sum(F.when(value.isNotNull(), count)).alias("filled"),
-        F.count(value).alias("distinct"),
-        F.max(F.length(value)).alias("longest"),
-        share(is_number).alias("numbers"),
-        share(is_number & value.rlike(r"\.0*[1-9]")).alias("fractions"),
-        share(F.isnotnull("moment")).alias("moments"),
-        share(F.col("moment") != F.col("moment").cast("date")).alias("times"),
-        share(F.isnull("moment") & ~is_number & matches_whole(value, f"{_EMAIL}|{_PHONE}")).alias("contacts"),
+        return F.try_divide(F.count_if(condition), filled)
+
+    def commonest(value: Column, most: int) -> Column:
+        top = F.call_function("approx_top_k", value, F.lit(most + 1), F.lit(TRACKED_VALUES))
+        return F.filter(top, lambda entry: entry["item"].isNotNull())
+
+    figures = read.groupBy("table_name", "column_name").agg(
+        F.count("*").alias("rows"),
+        filled.alias("filled"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("hash", DISTINCT_SKETCH_BITS)).alias("distinct"),
+        F.max(F.length(text)).alias("longest"),
+        share(number.isNotNull()).alias("numbers"),
+        share(number % 1 != 0).alias("fractions"),
+        share(moment.isNotNull()).alias("moments"),
+        share(moment != moment.cast("date")).alias("times"),
+        share((text.contains("@") & matches_whole(text, _EMAIL)) | is_phone).alias("contacts"),
+        F.percentile_approx(number, [0.05, 0.95], 1000).alias("usual"),
+        commonest(text, MAX_CODES).alias("codes"),
+        commonest(F.regexp_replace(text, "[1-9]", "0"), 1).alias("shapes"),
     )
-    figures = materialize(figures.where(F.col("filled") > 0), "column-figures").read()
-
-    # The broadcast side has one row per column, and at most 1 / CODE_SHARE values pass the filter.
-    common = histogram.join(F.broadcast(figures), _COLUMN).where(value.isNotNull() & (count >= CODE_SHARE * F.col("filled")))
-    codes = common.groupBy(*_COLUMN).agg(F.sort_array(F.collect_list(value)).alias("codes"), F.sum(count).alias("coded"))
-    shape = F.translate(value, "123456789", "000000000").alias("shape")
-    shapes = histogram.where(value.isNotNull()).groupBy(*_COLUMN, shape).agg(F.sum(count).alias("shaped"))
-    top_shapes = shapes.groupBy(*_COLUMN).agg(F.max(F.struct("shaped", "shape")).alias("top")).select(*_COLUMN, "top.*")
-    # Two significant digits leave 90 values per power of ten, few enough for an exact weighted percentile.
-    rounded = F.format_string("%.1e", value.try_cast("double")).try_cast("double")
-    spreads = histogram.where(is_number).groupBy(*_COLUMN).agg(F.percentile(rounded, [0.05, 0.95], count).alias("usual"))
-    return figures.join(codes, _COLUMN, "left").join(top_shapes, _COLUMN, "left").join(spreads, _COLUMN, "left")
-
-
-def _references(histogram: DataFrame, keys: Mapping[str, Row], evidence: Mapping[tuple, Row]) -> dict[tuple, Row]:
-    """For each column whose values mostly are keys of another table: that table's key column."""
-    if not keys:
-        return {}
-    is_key = F.concat_ws(".", *_COLUMN).isin([f"{key.table_name}.{key.column_name}" for key in keys.values()])
-    parents = histogram.where(is_key).select("value", F.col("table_name").alias("parent"))
-    overlaps = histogram.where(~is_key).join(parents, "value").groupBy(*_COLUMN, "parent").agg(F.sum("count").alias("found"))
+    return figures.where(F.col("filled") > 0)
+
+
+def _cell(field: StructField) -> Column:
+    """A value as a number, a moment or text, whichever its type is, with a hash to count it by."""
+    value = named(field.name)
+    is_moment = isinstance(field.dataType, DateType | TimestampType | TimestampNTZType)
+    own = "number" if isinstance(field.dataType, NumericType) else "moment" if is_moment else "text"
+    slots = {"text": "string", "number": "double", "moment": "timestamp_ntz"}
+    return F.struct(
+        F.lit(field.name).alias("column_name"),
+        F.when(value.isNotNull(), F.xxhash64(value)).alias("hash"),
+        *((value if slot == own else F.lit(None)).cast(kind).alias(slot) for slot, kind in slots.items()),
+    )
+
+
+def _references(tables: Mapping[str, DataFrame], columns: Sequence[Row], keys: Sequence[Row]) -> dict[tuple, Row]:
+    """For each column whose values mostly are keys of a table: that key. Lookalikes are checked exactly."""
+
+    def looks_like(column: Row, key: Row) -> bool:
+        if _pattern(key):
+            return _pattern(column) == _pattern(key)
+        # Any small count is found among numbered keys, so numbers must also reach a fair part of them.
+        return _cast(column) == "INTEGER" and column.numbers == key.numbers == 1 and column.distinct >= key.distinct / 4
+
+    candidates = [(column, key) for column in columns for key in keys if column not in keys and looks_like(column, key)]
+    rules = [
+        Rule(number, column.table_name, References(column.column_name, key.table_name, key.column_name))
+        for number, (column, key) in enumerate(candidates)
+    ]
+    report = quality_report(next(iter(tables.values())).sparkSession, tables.get, rules).collect()
     references = {}
-    for overlap in sorted(overlaps.collect(), key=lambda row: (row.found, row.parent)):
-        child, key = evidence[overlap.table_name, overlap.column_name], keys[overlap.parent]
-        # Any small count is "found" among numbered keys, so numbers must also reach a fair part of them.
-        if overlap.found >= MOST * child.filled and (child.numbers < MOST or child.distinct >= key.distinct / 4):
-            references[child.table_name, child.column_name] = key
+    for result in sorted(report, key=lambda row: (row.fail_count, row.ordinal)):
+        column, key = candidates[result.ordinal]
+        if result.fail_count <= (1 - MOST) * column.filled:
+            references.setdefault((column.table_name, column.column_name), key)
     return references
 
 
@@ -168,8 +191,8 @@ def _checks(column: Row, is_key: bool, parent_key: Row | None) -> list[dict]:
         checks.append({"type": "referential", **of_column, **parent})
     elif column.numbers >= MOST and not is_key:
         checks.append({"type": "range", **of_column, **_bounds(*column.usual)})
-    elif _is_code(column):
-        checks.append({"type": "accepted_values", **of_column, "values": _codes(column.codes)})
+    elif codes := _codes(column):
+        checks.append({"type": "accepted_values", **of_column, "values": codes})
     elif pattern := _pattern(column):
         checks.append({"type": "regex", **of_column, "pattern": pattern})
     return checks
@@ -183,7 +206,7 @@ def _cast(column: Row) -> str:
             return "INTEGER"
         digits = len(str(int(max(map(abs, column.usual)))))
         return f"NUMBER({digits + 6},2)" if digits <= 30 else "FLOAT"
-    limit = next((limit for limit in TEXT_LIMITS if limit >= column.longest), None)
+    limit = next((limit for limit in TEXT_LIMITS if limit >= (column.longest or math.inf)), None)
     return f"VARCHAR({limit})" if limit else "VARCHAR"
 
 
@@ -191,23 +214,20 @@ def _is_personal(column: Row) -> bool:
     return column.contacts >= 0.5 or bool(_PERSONAL_COLUMN.search(column.column_name))
 
 
-def _is_code(column: Row) -> bool:
-    listed = column.codes and len(column.codes) <= min(MAX_CODES, column.filled / 5)
-    return bool(listed) and _cast(column).startswith("VARCHAR") and column.coded >= NEARLY_ALL * column.filled
-
-
-def _codes(values: Sequence[str]) -> list[str]:
-    """The frequent values, less those that are another one in a different case or with stray spaces."""
-    return [value for value in values if value.strip().upper() == value or value.strip().upper() not in values]
+def _codes(column: Row) -> list[str]:
+    """The frequent values if they make up nearly all rows, less mere variants in case or spacing; else none."""
+    frequent = {value: count for value, count in column.codes if count >= max(CODE_SHARE * column.filled, 2)}
+    if sum(frequent.values()) < NEARLY_ALL * column.filled:
+        return []
+    return sorted(value for value in frequent if (tidy := value.strip().upper()) == value or tidy not in frequent)
 
 
 def _pattern(column: Row) -> str | None:
     """The pattern of ids such as ``PR-000000417``, if most values differ only in their digits."""
-    uniform = column.shaped >= MOST * column.filled and "0" in column.shape
-    if not uniform or _is_personal(column) or not _cast(column).startswith("VARCHAR"):
+    shape, count = column.shapes[0] if column.shapes else ("", 0)
+    if count < MOST * column.filled or "0" not in shape or _is_personal(column) or "VARCHAR" not in _cast(column):
         return None
-    parts = ("".join(run) for _, run in itertools.groupby(column.shape, key="0".__eq__))
-    return "".join(f"[0-9]{{{len(part)}}}" if part[0] == "0" else re.escape(part).replace(r"\-", "-") for part in parts)
+    return re.sub("0+", lambda digits: f"[0-9]{{{len(digits[0])}}}", re.escape(shape).replace(r"\-", "-"))
 
 
 def _bounds(low: float, high: float) -> dict:

@@ -30,13 +30,17 @@ def stacked(rows: DataFrame, values: Mapping[object, Column], label: str, value:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``table``, which has one row per key, to ``rows``. Null equals null.
 
-    Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle,
-    which an aggregate by the same key does not. Joining on a struct of the keys gives each side a shuffle
-    of its own, so one key may hold any share of ``rows``. Spark still broadcasts a side it measures as small.
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle, which
+    an aggregate by the same key does not. Joining on a hash of the keys as well gives each side a shuffle of its
+    own, so one key may hold any share of ``rows``; it also sorts faster than ids with a long common prefix.
+    Spark still broadcasts a side that it measures as small. The keys must have the same types on both sides.
     """
-    key = F.struct(*keys).alias("_lookup_key")
-    added = [name for name in table.columns if name not in keys]
-    return rows.select("*", key).join(table.select(key, *added), "_lookup_key", how).drop("_lookup_key")
+    if differing := [key for key in keys if rows.schema[key].dataType != table.schema[key].dataType]:
+        raise TypeError(f"the two sides of a lookup differ in the type of {', '.join(differing)}")
+    theirs = {key: f"_their_{key}" for key in keys}
+    same_key = [F.xxhash64(*keys) == F.xxhash64(*theirs.values())]
+    same_key += [F.col(key).eqNullSafe(F.col(their)) for key, their in theirs.items()]
+    return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

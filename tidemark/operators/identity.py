@@ -19,6 +19,9 @@ from tidemark.sources.scratch import materialize
 # A contact that more people than this give is a placeholder, such as 000-000-0000, and identifies nobody.
 PLACEHOLDER_HOLDERS = 20
 
+_CONTACT = ["kind", "value"]
+_NAME = ["first", "last", "stem"]
+
 # The accented Latin letters with their base letters.
 _BASE_LETTERS = {
     letter: base
@@ -66,34 +69,21 @@ def match_people(
         record_id,
         plain_name(F.col(first_name)).alias("first"),
         plain_name(F.col(last_name)).alias("last"),
-        plain_name(F.substring_index(last_name, "-", 1)).alias("stem"),
+        F.coalesce(plain_name(F.substring_index(last_name, "-", 1)), plain_name(F.col(last_name))).alias("stem"),
         *(value.alias(name) for name, value in contacts.items()),
     )
     people = materialize(people, "people").read()
-    keep = [record_id, "first", "last", "stem"]
-    held = stacked(people, {name: F.col(name) for name in contacts}, "kind", "value", keep).dropna(subset=["value", "first", "last"])
-    telling = (
-        held.groupBy("kind", "value")
-        .agg(F.count("*").alias("holders"), F.count_distinct("last").alias("surnames"))
-        .where((F.col("holders") > 1) & (F.col("surnames") <= PLACEHOLDER_HOLDERS))
-    )
-    name_keys = F.when(F.col("kind").isin(*weak_contacts), _exact_name_key()).otherwise(_tolerant_name_keys())
-    keyed = lookup(held, telling, ["kind", "value"], "inner").select(
-        record_id, "kind", "value", F.explode(name_keys).alias("name"), F.when(F.length("first") > 1, F.col("first")).alias("spelled")
-    )
-    keyed = materialize(keyed, "name-keys").read()
-
-    key = ["kind", "value", "name"]
-    one_first_name = F.min("spelled").eqNullSafe(F.max("spelled"))
-    groups = keyed.groupBy(*key).agg(F.min(record_id).alias("b"), F.max(record_id).alias("z"), one_first_name.alias("clear"))
-    matching = groups.where((F.col("b") != F.col("z")) & (F.col("clear") | ~F.col("name").contains(".")))
-    matches = materialize(lookup(keyed, matching, key, "inner").select(record_id, "b", "kind").distinct(), "matches").read()
-
-    evidence = matches.groupBy(record_id).agg(F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("matched_on"))
-    found = clusters(people.select(record_id), record_id, matches.select(F.col(record_id).alias("a"), "b"))
-    return found.join(evidence, record_id, "left").select(
-        record_id, F.col("cluster_id").alias("person_id"), F.col("cluster_size").alias("records"), "matched_on"
-    )
+    held = stacked(people, {name: F.col(name) for name in contacts}, *_CONTACT, keep=[record_id, *_NAME]).dropna()
+    spellings = materialize(_spellings(held, record_id), "spellings").read()
+
+    same_spelling = lookup(held, spellings.where("holders > 1"), [*_CONTACT, *_NAME], "inner")
+    links = same_spelling.select(F.col(record_id).alias("a"), F.col("leader").alias("b"), "kind")
+    links = materialize(links.union(_similar_spellings(spellings, weak_contacts)).distinct(), "links").read()
+
+    kinds = F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("matched_on")
+    evidence = links.groupBy(F.col("a").alias(record_id)).agg(kinds)
+    found = clusters(people.select(record_id), record_id, links).join(evidence, record_id, "left")
+    return found.withColumnsRenamed({"cluster_id": "person_id", "cluster_size": "records"})
 
 
 def plain_name(name: Column) -> Column:
@@ -114,6 +104,32 @@ def plain_phone(number: Column) -> Column:
     return F.nullif(F.regexp_extract(digits, r"\A(?!(.)\1*\z).{7,}", 0), F.lit(""))
 
 
+def _spellings(held: DataFrame, record_id: str) -> DataFrame:
+    """One row per name under each shared contact that is no placeholder, with its least record as ``leader``."""
+    names = held.groupBy(*_CONTACT, *_NAME).agg(F.min(record_id).alias("leader"), F.count("*").alias("holders"))
+    contacts = names.groupBy(*_CONTACT).agg(
+        F.sum("holders").alias("all_holders"), F.count("*").alias("names"), F.count_distinct("last").alias("surnames")
+    )
+    telling = contacts.where((F.col("all_holders") > 1) & (F.col("surnames") <= PLACEHOLDER_HOLDERS))
+    return lookup(names, telling.select(*_CONTACT, "names"), _CONTACT, "inner")
+
+
+def _similar_spellings(spellings: DataFrame, weak_contacts: Sequence[str]) -> DataFrame:
+    """Links ``a``, ``b``, ``kind`` between the leaders of names that have a name key in common under a contact."""
+    name_keys = F.when(F.col("kind").isin(*weak_contacts), _exact_name_key()).otherwise(_tolerant_name_keys())
+    keyed = spellings.where("names > 1").select(*_CONTACT, "leader", "first", F.explode(name_keys).alias("name_key"))
+    key = [*_CONTACT, "name_key"]
+    # Nearly all keys occur once. Counting finds the others more cheaply than taking the least id of each.
+    repeated = keyed.groupBy(*key).count().where("count > 1")
+    shared = materialize(lookup(keyed, repeated, key, "left_semi"), "name-keys").read()
+    spelled_out = F.when(F.length("first") > 1, F.col("first"))
+    groups = shared.groupBy(*key).agg(
+        F.min("leader").alias("b"), F.min(spelled_out).eqNullSafe(F.max(spelled_out)).alias("one_first_name")
+    )
+    unambiguous = groups.where(F.col("one_first_name") | ~F.col("name_key").contains("."))
+    return lookup(shared, unambiguous, key, "inner").select(F.col("leader").alias("a"), "b", "kind")
+
+
 def _exact_name_key() -> Column:
     return F.array(F.concat_ws(" ", F.least("first", "last"), F.greatest("first", "last")))
 
@@ -121,7 +137,7 @@ def _exact_name_key() -> Column:
 def _tolerant_name_keys() -> Column:
     """Keys that two spellings of a name have in common. Only the keys made with an initial hold a dot."""
     first, last = F.col("first"), F.col("last")
-    surnames = F.array_append(_one_letter_less(last), F.coalesce("stem", last))
+    surnames = F.array_append(_one_letter_less(last), F.col("stem"))
     initial = F.concat(F.left(first, F.lit(1)), F.lit("."))
     keys = F.concat(
         _exact_name_key(),

@@ -62,22 +62,18 @@ def reconcile(source: DataFrame, target: DataFrame, spec: TableSpec) -> DataFram
     """Per month of change, the rows of a cleaned source and of its target, and the records lost entirely."""
     record = F.col(spec.record_id).alias("record_id")
     month = month_of(F.col(spec.change_column)).alias("change_month")
-    stored = F.col("stored")
-    sides = source.select(record, month, F.lit(False).alias("stored")).union(target.select(record, month, F.lit(True)))
-    counts = sides.groupBy("record_id", "change_month").agg(
-        F.count_if(~stored).alias("source_rows"), F.count_if(stored).alias("target_rows")
+    sides = labelled(source.select(record, month), stored=False).union(
+        labelled(target.select(record, month), stored=True)
     )
-    # A record has at most one row per month here, however many versions it has.
-    anywhere = F.expr("sum(target_rows) OVER (PARTITION BY record_id)")
-    months = (
-        counts.withColumn("lost", F.col("record_id").isNotNull() & (anywhere == 0))
-        .groupBy("change_month")
-        .agg(
-            F.sum("source_rows").alias("source_rows"),
-            F.sum("target_rows").alias("target_rows"),
-            (F.sum("source_rows") - F.sum("target_rows")).alias("missing_rows"),
-            F.count_if("lost").alias("lost_ids"),
-        )
+    # Only this step shuffles ids. Months are counted with just the lost ids beside them, which are few.
+    records = sides.dropna(subset="record_id").groupBy("record_id").agg(F.bool_or("stored").alias("stored"))
+    lost = materialize(records.where("NOT stored").selectExpr("record_id", "record_id AS lost_id"), "lost-records")
+    source_rows, target_rows = F.count_if(~F.col("stored")), F.count_if("stored")
+    months = lookup(sides, lost.read(), ["record_id"]).groupBy("change_month").agg(
+        source_rows.alias("source_rows"),
+        target_rows.alias("target_rows"),
+        (source_rows - target_rows).alias("missing_rows"),
+        F.count_distinct("lost_id").alias("lost_ids"),
     )
     return months.where(F.col("source_rows") > 0)
 

@@ -16,8 +16,9 @@ from tidemark.functions.calendar import days_between
 from tidemark.operators.frames import lookup, union_all
 from tidemark.sources.scratch import materialize
 
-# Lengths in days of the aligned blocks into which ranges are cut. Each divides the next.
-BLOCK_DAYS = (1, 8, 64, 1024, 32768)
+# Lengths in days of the aligned blocks into which ranges are cut. The short one divides the long one.
+SHORT_BLOCK_DAYS = 128
+LONG_BLOCK_DAYS = 4096
 
 
 def proper_ranges(rows: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -50,24 +51,25 @@ def covering_ranges(
 ) -> DataFrame:
     """Add to each event how many ranges of its key cover its day, and the ``best`` of them by ``ranking``.
 
-    Each range is cut into a few aligned blocks of days, as in a segment tree, and the ranges are aggregated per
-    block. A day lies in one block of each length, so an equi-join on those blocks finds everything that covers
-    it. A range that ends centuries from now costs only a few more blocks.
+    Ranges are cut at the borders of calendar blocks, and equal pieces are merged into one row with a count. Each
+    distinct day then meets only the pieces of its own block, whose number the block's length bounds however many
+    ranges the key has. Long blocks keep a range that ends centuries from now down to a few hundred pieces.
     """
-    first, after = F.unix_date(start), F.unix_date(end) + 1
-    pieces = proper_ranges(ranges, key, start, end).select(
-        key, F.struct(*ranking).alias("best"), F.inline(_block_runs(first, after))
+    spans = proper_ranges(ranges, key, start, end).select(
+        key, F.struct(*ranking).alias("best"), F.unix_date(start).alias("first"), F.unix_date(end).alias("last")
     )
-    blocks = (
-        pieces.where(F.col("from") < F.col("until"))
-        .select(key, "best", "days", F.explode(F.sequence("from", F.col("until") - 1)).alias("block"))
-        .groupBy(key, "days", "block")
+    fills_block = F.col("last") - F.col("first") + 1 == LONG_BLOCK_DAYS
+    pieces = (
+        _cut(_cut(spans, F.lit(LONG_BLOCK_DAYS)), F.when(fills_block, LONG_BLOCK_DAYS).otherwise(SHORT_BLOCK_DAYS))
+        .groupBy(key, "days", "block", "first", "last")
         .agg(F.count("*").alias("covering"), F.max("best").alias("best"))
     )
-    own_blocks = [F.struct(F.lit(days).alias("days"), _block(F.unix_date(day), days).alias("block")) for days in BLOCK_DAYS]
-    probes = events.select(key, day).dropna().distinct().select(key, day, F.inline(F.array(*own_blocks)))
+    both_lengths = F.explode(F.lit([SHORT_BLOCK_DAYS, LONG_BLOCK_DAYS]))
+    probes = events.select(key, day).dropna().distinct().withColumn("days", both_lengths)
     found = (
-        probes.join(blocks, [key, "days", "block"])
+        probes.withColumn("block", _block(F.unix_date(day)))
+        .join(pieces, ["block", "days", key])
+        .where(F.unix_date(day).between(F.col("first"), F.col("last")))
         .groupBy(key, day)
         .agg(F.sum("covering").alias("covering"), F.max("best").alias("best"))
     )
@@ -114,26 +116,15 @@ def daily_balance(moves: DataFrame, key: str, first_day: date, last_day: date) -
     return days.withColumn("open", balance).where(F.col("day").between(first_day, last_day))
 
 
-def _block(day_number: Column, days: int) -> Column:
-    return F.shiftright(day_number, days.bit_length() - 1)
+def _block(day_number: Column) -> Column:
+    """The number of the block that holds a day, for the block length in the column ``days``."""
+    return F.floor(day_number / F.col("days"))
 
 
-def _block_runs(first: Column, after: Column) -> Column:
-    """Runs of equal blocks that tile the days from ``first`` to before ``after``; some runs are empty.
-
-    Of each length, a range takes the whole blocks that it holds on either side of its longer blocks.
-    """
-
-    def whole_blocks(days: int) -> tuple[Column, Column]:
-        return _block(first + (days - 1), days), _block(after, days)
-
-    def run(days: int, start: Column, until: Column) -> Column:
-        return F.struct(F.lit(days).alias("days"), start.alias("from"), until.alias("until"))
-
-    runs = [run(BLOCK_DAYS[-1], *whole_blocks(BLOCK_DAYS[-1]))]
-    for days, longer in zip(BLOCK_DAYS, BLOCK_DAYS[1:], strict=False):
-        (low, high), (inner_low, inner_high) = whole_blocks(days), whole_blocks(longer)
-        has_longer = inner_low < inner_high
-        runs.append(run(days, low, F.when(has_longer, inner_low * (longer // days)).otherwise(high)))
-        runs.append(run(days, F.when(has_longer, inner_high * (longer // days)).otherwise(high), high))
-    return F.array(*runs)
+def _cut(spans: DataFrame, days: Column) -> DataFrame:
+    """One row for each block of ``days`` days that a span from ``first`` to ``last`` touches, clipped to it."""
+    first, last = F.col("first"), F.col("last")
+    pieces = spans.withColumn("days", days).withColumn("block", F.explode(F.sequence(_block(first), _block(last))))
+    block_start = F.col("block") * F.col("days")
+    block_end = block_start + F.col("days") - 1
+    return pieces.withColumns({"first": F.greatest(first, block_start), "last": F.least(last, block_end)})

@@ -82,33 +82,47 @@ class Ordering:
         return Window.partitionBy(*keys).orderBy(*map(direction, order))
 
 
+def top_per_key(rows: DataFrame, keys: Sequence[str | Column], ranking: Sequence[str | Column]) -> DataFrame:
+    """For each key, the one row that is greatest by ``ranking``, null being least.
+
+    Spark plans a rank filter as a group limit that also runs before the shuffle, so each map task sends
+    one row per key and a hot key stays small.
+    """
+    window = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, ranking))
+    return rows.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
+
+
 def in_order(
     rows: DataFrame,
     key: str,
     order: Sequence[str],
     job: Callable[[DataFrame, Ordering], DataFrame],
     *,
-    sized_by: DataFrame | None = None,
+    tie_ranking: Sequence[str] = (),
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Run ``job`` on the rows of each non-null key, slicing only the keys that need it.
 
-    Keys with up to ``hot_key_rows`` rows take the plain windows, which share one shuffle. The rows of larger
-    keys are range-partitioned into even slices, whatever their distribution, and written out once so that
-    the slices stay the same when a task is retried. Key sizes are counted on ``sized_by``, a superset of the
-    rows that is cheaper to read, if one is given.
+    Keys with up to ``hot_key_rows`` rows take the plain windows, which share one shuffle and one sort. The rows
+    of larger keys are range-partitioned into even slices, whatever their distribution, and written out once so
+    that the slices stay the same when a task is retried. With a ``tie_ranking``, only the greatest by those
+    columns is kept of rows that tie in ``order``.
     """
-    present = F.col(key).isNotNull()
-    rows = rows.where(present)
-    sizes = (rows if sized_by is None else sized_by.where(present)).groupBy(key).count()
-    hot_keys = materialize(sizes.where(F.col("count") > hot_key_rows).select(key), "hot-keys")
+
+    def untied(part: DataFrame) -> DataFrame:
+        return top_per_key(part, [key, *order], tie_ranking).drop(*tie_ranking) if tie_ranking else part
+
+    def whole_keys(part: DataFrame) -> DataFrame:
+        return job(untied(part.repartition(key)), Ordering([key], order))
+
+    rows = rows.where(F.isnotnull(key))
+    hot_keys = materialize(rows.groupBy(key).count().where(F.col("count") > hot_key_rows).select(key), "hot-keys")
     if hot_keys.rows == 0:
-        return job(rows, Ordering([key], order))
-    light = lookup(rows, hot_keys.read(), [key], "left_anti")
-    hot = lookup(rows, hot_keys.read(), [key], "left_semi").repartitionByRange(key, *order)
+        return whole_keys(rows)
+    hot = untied(lookup(rows, hot_keys.read(), [key], "left_semi")).repartitionByRange(key, *order)
     sliced = materialize(hot.withColumn("_slice", F.spark_partition_id()), "slices").read()
-    parts = job(light, Ordering([key], order)), job(sliced, Ordering([key], order, "_slice")).drop("_slice")
-    return parts[0].unionByName(parts[1])
+    light = whole_keys(lookup(rows, hot_keys.read(), [key], "left_anti"))
+    return light.unionByName(job(sliced, Ordering([key], order, "_slice")).drop("_slice"))
 
 
 def exact_quantiles(

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from tidemark.operators.frames import lookup, union_all
 from tidemark.sources.scratch import materialize
 
-_EXACT = "decimal(38,0)"
-
 
 def clipped_bounds(rows: DataFrame, group: str, amount: str, sigmas: int = 3, max_passes: int = 10) -> DataFrame:
     """Per group, what is left of a decimal ``amount`` after removing outliers again and again.
@@ -28,15 +26,18 @@ def clipped_bounds(rows: DataFrame, group: str, amount: str, sigmas: int = 3, ma
     histogram = materialize(counts, "amounts").read()
 
     state, settled = _moments(histogram, [group]).withColumn("all", F.col("n")), []
+    floor, ceiling = F.col("floor"), F.col("ceiling")
+    limits = {"floor": F.greatest("low", _limit(-sigmas)), "ceiling": F.least("high", _limit(sigmas))}
+    has_outlier = (F.col("low") < F.col("high")) & ((F.col("low") < floor) | (F.col("high") > ceiling))
     for passes in range(max_passes + 1):
-        clean = (F.col("low") == F.col("high")) | (_within(F.col("low"), sigmas) & _within(F.col("high"), sigmas))
-        judged = state.withColumn("final", clean | F.lit(passes == max_passes))
-        written = materialize(judged, "moments", open=F.count_if(~F.col("final")))
-        settled.append(written.read().where("final").withColumn("passes", F.lit(passes)))
+        is_open = has_outlier & F.lit(passes < max_passes)
+        written = materialize(state.withColumns(limits), "moments", open=F.count_if(is_open))
+        if written.metrics["open"] < written.rows or not written.rows:
+            settled.append(written.read().where(~is_open).withColumn("passes", F.lit(passes)))
         if not written.metrics["open"]:
             break
-        remaining = lookup(histogram, written.read().where("NOT final"), [group], "inner")
-        state = _moments(remaining.where(units.between(F.col("low"), F.col("high")) & _within(units, sigmas)), [group, "all"])
+        cuts = written.read().where(is_open).select(group, "all", floor, ceiling)
+        state = _moments(lookup(histogram, cuts, [group], "inner").where(units.between(floor, ceiling)), [group, "all"])
 
     return union_all(settled).select(
         group,
@@ -49,25 +50,29 @@ def clipped_bounds(rows: DataFrame, group: str, amount: str, sigmas: int = 3, ma
 
 
 def _moments(histogram: DataFrame, by: list[str]) -> DataFrame:
-    """Count, sum, extremes and ``spread``, which is n squared times the variance, and so a whole number."""
+    """Count, sum, extremes, deviation, and ``spread``: n squared times the variance, which is a whole number."""
     weighted = F.col("units").cast("decimal(19,0)") * F.col("count")
-    sums = histogram.groupBy(*by).agg(
-        F.sum("count").alias("n"),
-        F.sum(weighted).alias("sum"),
-        F.sum(weighted * F.col("units")).alias("squares"),
+    n, total, squares = F.sum("count"), F.sum(weighted), F.sum(weighted * F.col("units"))
+    spread = F.try_multiply(squares, n) - F.try_multiply(total, total)
+    beyond_38_digits = F.greatest(squares.cast("double") * n - F.pow(total, 2), F.lit(0.0))
+    return histogram.groupBy(*by).agg(
+        n.alias("n"),
+        total.alias("sum"),
         F.min("units").alias("low"),
         F.max("units").alias("high"),
+        spread.alias("spread"),
+        (F.sqrt(F.coalesce(spread.cast("double"), beyond_38_digits)) / n).alias("deviation"),
     )
-    spread = F.try_multiply("squares", "n") - F.try_multiply("sum", "sum")
-    roughly = F.col("squares").cast("double") * F.col("n") - F.pow("sum", 2)
-    deviation = F.sqrt(F.greatest(F.coalesce(spread.cast("double"), roughly), F.lit(0.0))) / F.col("n")
-    return sums.withColumns({"spread": spread, "deviation": deviation, "centre": F.col("sum").cast("double") / F.col("n")})
 
 
-def _within(units: Column, sigmas: int) -> Column:
-    """Whether a value stays. One that is on the limit to within rounding is judged in whole numbers."""
-    limit = F.col("deviation") * sigmas
-    excess = F.abs(units - F.col("centre")) - limit
-    distance = F.try_multiply(units.cast(_EXACT), "n") - F.col("sum")
-    exactly = F.try_multiply(distance, distance) <= F.try_multiply("spread", F.lit(sigmas**2))
-    return F.coalesce(F.when(F.abs(excess) < 0.01, exactly), excess <= 0)
+def _limit(sigmas: int) -> Column:
+    """The outermost whole number within ``sigmas`` deviations above the mean, or below it if they are negative.
+
+    Floating point finds the nearest candidate. Whether that one is still inside is decided in whole numbers,
+    since a value can lie exactly on the limit.
+    """
+    bound = F.col("sum").cast("double") / F.col("n") + F.col("deviation") * sigmas
+    nearest, outward = F.round(bound).cast("bigint"), 1 if sigmas > 0 else -1
+    distance = F.try_multiply(nearest.cast("decimal(38,0)"), "n") - F.col("sum")
+    inside = F.try_multiply(distance, distance) <= F.try_multiply("spread", F.lit(sigmas**2))
+    return F.when(F.coalesce(inside, (nearest - bound) * outward <= 0), nearest).otherwise(nearest - outward)

@@ -8,29 +8,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidemark.functions.columns import all_of, named
+from tidemark.functions.columns import all_of, any_of, named
 from tidemark.operators.frames import stacked
 from tidemark.session import small_frame
 
 
-def value_counts(rows: DataFrame) -> DataFrame:
-    """For every column: each distinct value as text, null included, with its ``count`` of rows."""
-    values = {name: named(name).cast("string") for name in rows.columns}
-    return stacked(rows, values, "column_name", "value").groupBy("column_name", "value").count()
-
-
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, distinct values, the rows of the most frequent one, and the longest text."""
-    count, present = F.col("count"), F.isnotnull("value")
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    # Cells of all columns are counted together. Each type has a slot of its own, so none is turned into text.
+    types = list(dict.fromkeys([StringType(), *(field.dataType for field in rows.schema)]))
+    slots = [f"slot_{position}" for position in range(len(types))]
+    blanks = [F.lit(None).cast(slot_type) for slot_type in types]
+    cells = []
+    for position, field in enumerate(rows.schema):
+        own = types.index(field.dataType)
+        cells += [F.lit(position), *blanks[:own], named(field.name), *blanks[own + 1 :]]
+    values = rows.select(F.stack(F.lit(len(rows.columns)), *cells).alias("position", *slots))
+    counts = values.groupBy("position", *slots).count().withColumn("column_name", F.lit(rows.columns)[F.col("position")])
+
+    count, present = F.col("count"), any_of(map(F.isnotnull, slots))
     measures = {
         "row_count": F.sum(count),
         "null_count": F.sum(F.when(~present, count)),
         "distinct_count": F.count_if(present),
         "top_count": F.max(F.when(present, count)),
     }
-    longest = F.max(F.when(F.col("column_name").isin(texts), F.length("value"))).alias("max_length")
-    return _summarize(value_counts(rows), "column_name", rows.columns, measures, longest)
+    return _summarize(counts, "column_name", rows.columns, measures, F.max(F.length(slots[0])).alias("max_length"))
 
 
 def group_sizes(rows: DataFrame, column_sets: Sequence[Sequence[str]]) -> DataFrame:

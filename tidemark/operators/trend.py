@@ -21,6 +21,7 @@ from tidemark.operators.checks import (
     rule_frame,
 )
 from tidemark.operators.frames import stacked, union_all
+from tidemark.sources.scratch import materialize
 from tidemark.specs import RowCheck, Rule
 
 
@@ -60,10 +61,11 @@ def category_shift(rows: DataFrame, columns: Sequence[str], is_baseline: Column,
     """
     dated = rows.withColumn("period", F.when(~is_baseline, period)).where(is_baseline | F.isnotnull("period"))
     values = stacked(dated, {name: F.col(name).cast("string") for name in columns}, "column_name", "value", ["period"])
-    counts = values.groupBy("column_name", "value", "period").count()
+    counts = materialize(values.groupBy("column_name", "value", "period").count(), "categories").read()
 
     observed = counts.where(F.isnotnull("period"))
     periods = observed.groupBy("column_name").agg(F.collect_set("period").alias("periods"))
+    # The broadcast side has one row per column.
     expected = counts.where(F.isnull("period")).join(F.broadcast(periods), "column_name")
     group = ["column_name", "period"]
     sides = observed.select(*group, "value", F.col("count").alias("now"), F.lit(0).alias("base")).union(

@@ -13,20 +13,10 @@ from tidemark.errors import SpecError
 from tidemark.functions.calendar import MonthStarts
 from tidemark.functions.columns import all_of, labels_where, named
 from tidemark.operators.cleaning import clean, mapped_value
-from tidemark.operators.ordered import HOT_KEY_ROWS, Ordering, in_order
+from tidemark.operators.ordered import HOT_KEY_ROWS, Ordering, in_order, top_per_key
 from tidemark.specs.tables import Derived, TableSpec
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str | Column], ranking: Sequence[str | Column]) -> DataFrame:
-    """For each key, the one row that is greatest by ``ranking``, null being least.
-
-    Spark plans a rank filter as a group limit that also runs before the shuffle, so each map task sends
-    one row per key and a hot key stays small.
-    """
-    window = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, ranking))
-    return rows.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
-
-
 def version_order(spec: TableSpec, raw_columns: Sequence[str]) -> list[str]:
     """The raw columns that rank a record's versions: change time, arrival, then the others in table order.
 
@@ -109,9 +99,9 @@ def state_periods(
     """
     key, time = spec.record_id, spec.change_column
     raw, slim = narrowed(raw, spec, [time, *tracked])
-    changed_at = mapped_value(slim.change_time, raw.schema)
-    versions = clean(latest_rows(raw.where(changed_at.isNotNull()), slim, per=[changed_at]), slim)
-    states = versions.select(key, F.col(time).alias("valid_from"), F.struct(*tracked).alias("state"))
+    rank = F.struct(*map(named, version_order(slim, raw.columns))).alias("_version")
+    versions = clean(raw, slim, keep=[rank]).dropna(subset=time)
+    states = versions.select(key, F.col(time).alias("valid_from"), F.struct(*tracked).alias("state"), "_version")
 
     def previous(window: WindowSpec) -> dict[str, Column]:
         return {"previous_state": F.lag("state").over(window)}
@@ -125,8 +115,7 @@ def state_periods(
         version = (F.col("earlier") + 1).cast("int").alias("version")
         return numbered.select(key, version, "state.*", "valid_from", "valid_to", "next_state")
 
-    sized_by = clean(raw, slim)
-    return in_order(states, key, ["valid_from"], periods, sized_by=sized_by, hot_key_rows=hot_key_rows)
+    return in_order(states, key, ["valid_from"], periods, tie_ranking=["_version"], hot_key_rows=hot_key_rows)
 
 
 def differing_columns(left: str, right: str, columns: Sequence[str]) -> Column:

@@ -11,7 +11,8 @@ from tidemark.functions.columns import named
 from tidemark.operators.cleaning import faults, load_projection, without_clear_values
 from tidemark.operators.frames import lookup
 from tidemark.operators.incremental import missing_rows
-from tidemark.operators.versions import has_key, latest_rows, top_per_key, version_order
+from tidemark.operators.ordered import top_per_key
+from tidemark.operators.versions import has_key, latest_rows, version_order
 from tidemark.plans.loader import audited
 from tidemark.session import concurrently
 from tidemark.sources.scratch import materialize

@@ -17,7 +17,6 @@ from tidemark.plans.gate import failed_rules, run_checks
 from tidemark.plans.loader import APPEND, audited, logging_failure
 from tidemark.session import concurrently
 from tidemark.sources.audit_log import LoadRecord
-from tidemark.sources.json_lines import LOADED, parse_lines
 from tidemark.sources.scratch import materialize
 from tidemark.sources.table import Epoch, StoredTable
 from tidemark.sources.zones import Zones
@@ -54,33 +53,6 @@ def load_with_quarantine(zones: Zones, table: str, raw: DataFrame, batch: Batch)
     return audited(zones, batch, spec.name, APPEND, lambda: append_together(routes)[0])
 
 
-def load_json_lines(zones: Zones, table: str, lines: DataFrame, batch: Batch) -> int:
-    """Append the lines whose ``payload`` is a JSON object that fits the spec, and log the load.
-
-    Loaded rows keep the lines' other columns after their lineage. The remaining lines go unchanged to the
-    quarantine ``LINES``, with their ``outcome`` and ``bad_column``.
-    """
-    return store_parsed_lines(zones, table, parse_lines(lines, zones.domain.table(table)), batch)
-
-
-def store_parsed_lines(zones: Zones, table: str, parsed: DataFrame, batch: Batch, epoch: Epoch | None = None) -> int:
-    """Route the result of ``parse_lines`` as ``load_json_lines`` describes."""
-    spec = zones.domain.table(table)
-    carried = [name for name in parsed.columns if name not in ("payload", "record", "outcome", "bad_column")]
-    loaded = F.col("outcome") == LOADED
-    good = parsed.where(loaded).select("record.*", *carried)
-    routes = [
-        (zones.cleaned(table), load_projection(spec, good.schema, zones.domain.source_system, batch)(good, *carried)),
-        (zones.quarantine(spec.name, "LINES"), parsed.where(~loaded).drop("record").withColumn("batch_id", F.lit(batch.batch_id))),
-    ]
-    # Both routes read the parsed lines; parsing them twice would cost more than keeping them.
-    parsed.persist()
-    try:
-        return audited(zones, batch, spec.name, APPEND, lambda: append_together(routes, epoch)[0])
-    finally:
-        parsed.unpersist()
-
-
 def append_together(routes: Sequence[tuple[StoredTable, DataFrame]], epoch: Epoch | None = None) -> list[int]:
     """Write rows for several tables side by side, and publish them only once all writes have succeeded."""
     staged = concurrently(routes[0][0].spark, [partial(table.stage, rows) for table, rows in routes])

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tidemark.operators import incremental
 from tidemark.operators.cleaning import clean
 from tidemark.operators.frames import labelled, union_all
+from tidemark.plans.loader import LoadResult
 from tidemark.rentals.loading.tables import load_two_years
 from tidemark.rentals.raw import START_2025, RawTables, deliveries, empty_zones
-from tidemark.rentals.tables import INCREMENTAL_TABLES, LANDED_AT, WORK_ORDER
+from tidemark.rentals.tables import INCREMENTAL_TABLES, LANDED_AT, RENTALS, WORK_ORDER
 from tidemark.session import concurrently
 from tidemark.specs import TableSpec
 
@@ -51,10 +52,12 @@ def reconcile_source_target(spark: SparkSession, folder: str) -> DataFrame:
     """Per incremental table and month of change: the rows and whole records that two yearly loads lost."""
     raw = RawTables(spark, folder)
     loads = load_two_years(empty_zones(spark), raw, [spec.name for spec in INCREMENTAL_TABLES])
-    return union_all(
-        labelled(incremental.reconcile(raw.cleaned(spec.name), load.target, spec), table_name=spec.name)
-        for spec, load in zip(INCREMENTAL_TABLES, loads, strict=True)
-    )
+
+    def compare(load: LoadResult) -> DataFrame:
+        months = incremental.reconcile(raw.cleaned(load.table), load.target, RENTALS.table(load.table))
+        return labelled(months, table_name=load.table)
+
+    return union_all(concurrently(spark, [partial(compare, load) for load in loads]))
 
 
 def arrival_delay_profile(spark: SparkSession, folder: str) -> DataFrame:

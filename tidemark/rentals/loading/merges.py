@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.checks import broken_rules, disposition
 from tidemark.operators.frames import labelled, union_all
+from tidemark.plans.feeds import load_json_lines
 from tidemark.plans.merging import FIRST_BATCH, merge_action, merge_text_import, store_current, upsert_delivery
-from tidemark.plans.routing import load_json_lines, load_with_quarantine, publish_if_valid, quarantine_with_dependents
+from tidemark.plans.routing import load_with_quarantine, publish_if_valid, quarantine_with_dependents
 from tidemark.rentals.raw import MID_2024, MID_2025, START_2025, RawTables, deliveries, empty_zones
 from tidemark.rentals.tables import INSPECTION, LEASE, PROPERTY, RESIDENT, WORK_ORDER
 from tidemark.sources.json_lines import LOADED

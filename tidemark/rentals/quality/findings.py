@@ -11,9 +11,10 @@ from tidemark.functions.calendar import month_of
 from tidemark.operators.diagnostics import duplicate_keys, failing_row_counts, orphan_values
 from tidemark.operators.frames import labelled, union_all
 from tidemark.operators.intervals import overlap_counts
+from tidemark.operators.ordered import top_per_key
 from tidemark.operators.profiling import group_sizes, profile_columns
 from tidemark.operators.trend import category_shift
-from tidemark.operators.versions import differing_columns, top_per_key
+from tidemark.operators.versions import differing_columns
 from tidemark.rentals.raw import START_2025, RawTables
 from tidemark.rentals.tables import INSPECTION, LANDED_AT, LEASE, RENTALS, RESIDENT, WORK_ORDER
 from tidemark.specs import References, rules_of

@@ -138,7 +138,9 @@ class StoredTable:
 
     def delete(self, condition: Column) -> int:
         """Take out the rows that meet a condition, and return their number."""
-        return self.rewrite(lambda rows: rows.where(condition), lambda rows: rows.where(~condition.eqNullSafe(True)))
+        # In this form the filter reaches Parquet, which skips a file in which every row has to go.
+        stays = ~condition | condition.isNull()
+        return self.rewrite(lambda rows: rows.where(condition), lambda rows: rows.where(stays))
 
     def files_holding(self, affected: Callable[[DataFrame], DataFrame], base: Snapshot) -> TablePart:
         """Split the table by whether a file holds one of the rows that ``affected`` keeps.

@@ -5,21 +5,16 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidemark.operators.cleaning import clean
+from tidemark.plans.feeds import load_json_lines
 from tidemark.plans.loader import append_delivery
 from tidemark.plans.merging import upsert_delivery
-from tidemark.plans.routing import store_parsed_lines
-from tidemark.sources.json_lines import LOADED, parse_lines
 from tidemark.sources.table import Epoch
 from tidemark.sources.zones import Zones
 from tidemark.specs.batch import Batch, utc_now
 from tidemark.streaming.runner import for_each_batch
 
-_FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-
 
 def append_stream(zones: Zones, table: str, raw: DataFrame, run_date: date | None = None) -> DataStreamWriter:
     """Clean every arriving row and append it exactly once. An unfit value fails the stream."""
@@ -39,23 +34,17 @@ def upsert_stream(zones: Zones, table: str, raw: DataFrame, run_date: date | Non
     return for_each_batch(raw, zones, f"{zones.domain.table(table).name}_upsert", store)
 
 
-def append_distinct_lines(zones: Zones, table: str, lines: DataFrame, line_id: str) -> DataStreamWriter:
+def append_distinct_lines(zones: Zones, table: str, lines: DataFrame, run_date: date | None = None) -> DataStreamWriter:
     """Load a stream of JSON lines, storing each distinct cleaned row once however much later it is resent.
 
-    The state holds one digest per row, not the row. A line that cannot be loaded is its own ``line_id``, so
-    every one of those reaches the quarantine.
+    The table itself is the memory of what was seen. ``dropDuplicates`` on the stream would keep a second one that
+    never expires, and would send all copies of a row to one task.
     """
-    spec = zones.domain.table(table)
-    parsed = parse_lines(lines, spec)
-    content = F.to_json(F.struct(*(name for name in spec.targets if name not in spec.run_dependent)), _FULL_PRECISION)
-    identity = F.when(F.col("_parsed.outcome") == LOADED, content).otherwise(F.col("_parsed")[line_id].cast("string"))
-    cleaned = clean(parsed.select("record.*", F.struct("*").alias("_parsed")), spec, keep=["_parsed"])
-    unseen = cleaned.select("_parsed.*", F.unhex(F.sha2(identity, 256)).alias("_digest")).dropDuplicates(["_digest"])
 
     def store(rows: DataFrame, epoch: Epoch) -> None:
-        store_parsed_lines(zones, table, rows, _batch(epoch, None), epoch)
+        load_json_lines(zones, table, rows, _batch(epoch, run_date), distinct=True, epoch=epoch)
 
-    return for_each_batch(unseen.drop("_digest"), zones, f"{spec.name}_lines", store)
+    return for_each_batch(lines, zones, f"{zones.domain.table(table).name}_lines", store)
 
 
 def _batch(epoch: Epoch, run_date: date | None) -> Batch:

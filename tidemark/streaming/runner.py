@@ -47,6 +47,7 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     defaults = {
         f"{_STATE_STORE}.providerClass": _ROCKS_DB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
