@@ -40,6 +40,8 @@ def day(number: int | None) -> datetime | None:
     return number and datetime(2024, 1, number, 12, 0, 0, 1)
 
 
-def home(home_id: str | None, changed: int | None, rooms: str | None = "3", owner: str = "Ann", landed: int = 1) -> tuple:
+def home(
+    home_id: str | None, changed: int | None, rooms: str | None = "3", owner: str = "Ann", landed: int = 1
+) -> tuple:
     """A raw row of ``HOME``."""
     return (home_id, rooms, owner, day(changed), day(landed))

@@ -40,7 +40,8 @@ def _ids(prefix: str, count: int) -> list[str]:
 TIMES = _times(
     "1899-12-31", "1900-01-01", "2023-12-31 23:59:59.999999", "2024-02-01", "2024-03-10 01:30", "2024-03-10 02:30",
     "2024-07-01", "2024-12-31 23:59:59.999998", "2024-12-31 23:59:59.999999", "2025-01-01", "2025-01-02",
-    "2025-01-02 00:00:00.000001", "2025-06-30 12:00", "2025-07-01", "2025-11-02 01:30", "2025-12-31 23:10", "2026-01-01",
+    "2025-01-02 00:00:00.000001", "2025-06-30 12:00", "2025-07-01", "2025-11-02 01:30", "2025-12-31 23:10",
+    "2026-01-01",
 )
 DATES = _dates(
     "1969-12-31 2023-12-31 2024-01-01 2024-01-31 2024-02-01 2024-02-29 2024-03-01 2024-12-02 2024-12-31 2025-01-01 "
@@ -67,8 +68,9 @@ MESSAGES = [
     "QC: B:unique:X, y:z, A:not_null:", "QC: A:a:b:c, A::, ", "QC: A:regex:X,Y\n, a:unique:X",
 ]
 BROKEN_LINES = [
-    "", "null", "[]", "7", "{}", " {\n} ", '{"insp_id":"a"', '{"insp_id":"a"} x', '{"insp_id":"a"}{}', "{'insp_id':'a'}",
-    '[{"insp_id":"a"}]', '{"insp_id":"a","insp_id":null}', '{"insp_id":[],"insp_id":true}', '{"INSP_ID":"a"}',
+    "", "null", "[]", "7", "{}", " {\n} ", '{"insp_id":"a"', '{"insp_id":"a"} x', '{"insp_id":"a"}{}',
+    "{'insp_id':'a'}", '[{"insp_id":"a"}]',
+    '{"insp_id":"a","insp_id":null}', '{"insp_id":[],"insp_id":true}', '{"INSP_ID":"a"}',
     '{"notes_txt":{"a":1}}', '{"notes_txt":"[1]"}', '{"overall_score":false}', '{"x":{"insp_id":"a"}}',
 ]
 
@@ -100,8 +102,8 @@ def write_odd_tables(folder: Path, like: str, seed: int = 1, rows: int = 300) ->
         ],
         "raw_resident": [RESIDENTS, HOME_REFERENCES, NAMES, NAMES, emails, phones, DATES, DATES, RENTS, TIMES],
         "raw_work_order": [
-            _ids("WO", 150), HOME_REFERENCES, ["HVAC", "HVAC", "hvac"], order_statuses, ["P1", "P4", "P1\n", "URGENT", ""],
-            TIMES, TIMES, COSTS, COSTS, _ids("VN", 4), TIMES, TIMES,
+            _ids("WO", 150), HOME_REFERENCES, ["HVAC", "HVAC", "hvac"], order_statuses,
+            ["P1", "P4", "P1\n", "URGENT", ""], TIMES, TIMES, COSTS, COSTS, _ids("VN", 4), TIMES, TIMES,
         ],
         "raw_lease": [
             _ids("LS", 400), HOME_REFERENCES, [*RESIDENTS[:9], *RESIDENTS[-9:], "rs-000000001"], ["NEW", "RENEWAL"],

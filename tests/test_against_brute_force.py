@@ -45,7 +45,8 @@ def test_covering_ranges(frame):
     edges = [(key, day + timedelta(shift)) for _, key, *days in PROPER for day in days for shift in (-1, 0, 1)]
     events = EVENTS + [(number, *edge) for number, edge in enumerate(edges, len(EVENTS))]
     ranges = frame("id int, key string, a date, b date", *RANGES)
-    found = covering_ranges(frame("event int, key string, day date", *events), "day", ranges, "key", "a", "b", ["a", "id"])
+    probes = frame("event int, key string, day date", *events)
+    found = covering_ranges(probes, "day", ranges, "key", "a", "b", ["a", "id"])
     expected = []
     for event, key, day in events:
         covering = [(a, number) for number, k, a, b in PROPER if k == key and day and a <= day <= b]
@@ -116,7 +117,8 @@ def test_sigma_clipping(frame):
             if inside == kept:
                 break
             kept, passes = inside, passes + 1
-        expected.append((name, passes, len(kept), len(cents) - len(kept), Decimal(min(kept)) / 100, Decimal(max(kept)) / 100))
+        low, high = Decimal(min(kept)) / 100, Decimal(max(kept)) / 100
+        expected.append((name, passes, len(kept), len(cents) - len(kept), low, high))
     rows = [(name, Decimal(value) / 100) for name, cents in groups.items() for value in cents]
     found = clipped_bounds(frame("kind string, cost decimal(10,2)", *rows, ("no costs", None)), "kind", "cost")
     assert rows_of(found.drop("mean")) == in_order(expected)

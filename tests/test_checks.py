@@ -36,7 +36,8 @@ def test_failure_counts(spark, frame):
 def test_a_table_may_refer_to_itself(spark, frame):
     staff = frame("id int, boss int", (1, None), (2, 1), (2, 1), (3, 7))
     rules = [Rule(1, "STAFF", Unique("id", severity=ERROR)), Rule(2, "STAFF", References("boss", "staff", "ID"))]
-    assert rows_of(quality_report(spark, lambda name: staff, rules), "fail_count", "status") == [(1, "FAIL"), (1, "WARN")]
+    report = quality_report(spark, lambda name: staff, rules)
+    assert rows_of(report, "fail_count", "status") == [(1, "FAIL"), (1, "WARN")]
 
 
 def test_an_empty_table_passes_and_no_rules_give_an_empty_report(spark, frame):

@@ -52,7 +52,8 @@ def test_range_bounds(spark, folder):
         for share, estimate in ((0.01, row.p01), (0.5, row.p50), (0.99, row.p99)):
             slack = 0.001 * len(values) + 1
             assert estimate in values
-            assert bisect_left(values, estimate) + 1 - slack <= share * len(values) <= bisect_right(values, estimate) + slack
+            first, last = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
+            assert first - slack <= share * len(values) <= last + slack
 
 
 def test_hot_keys(spark, folder):

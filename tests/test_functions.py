@@ -12,7 +12,18 @@ from pyspark.sql import functions as F
 
 from tidemark.errors import SpecError
 from tidemark.functions import calendar, casts
-from tidemark.functions.casts import MALFORMED, OVERFLOW, TOO_LONG, Boolean, Date, Float, Integer, Number, Text, Timestamp
+from tidemark.functions.casts import (
+    MALFORMED,
+    OVERFLOW,
+    TOO_LONG,
+    Boolean,
+    Date,
+    Float,
+    Integer,
+    Number,
+    Text,
+    Timestamp,
+)
 from tidemark.functions.derived import active_in_period, amount_variance, score_bands
 from tidemark.functions.masking import sha256_mask
 from tidemark.session import session_settings
@@ -131,7 +142,8 @@ def test_active_flag_is_never_null(frame):
 def test_score_bands(frame):
     scores = frame("score double", 90.0, 89.99, 60.0, 59.99, 150.0, None)
     assert evaluate(scores, score_bands) == ["A", "B", "D", "F", "A", "F"]
-    assert evaluate(scores, lambda s: score_bands(s, [(60, "ok"), (100, "top")], "low"))[2:] == ["ok", "low", "top", "low"]
+    own_bands = [(60, "ok"), (100, "top")]
+    assert evaluate(scores, lambda s: score_bands(s, own_bands, "low"))[2:] == ["ok", "low", "top", "low"]
 
 
 def test_variance_keeps_cents(frame):

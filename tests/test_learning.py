@@ -5,14 +5,17 @@ from __future__ import annotations
 import json
 import math
 import random
+from decimal import Decimal
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import database, rows_of
+from tidemark.functions.people import plain_email, plain_phone
 from tidemark.models import CategoryEffects, LinearModel
-from tidemark.operators.identity import match_people, plain_email, plain_phone
+from tidemark.operators.drafting import draft_config
+from tidemark.operators.identity import match_people
 from tidemark.rentals.learning import predictions, rules
 from tidemark.rentals.reports.leasing import match_residents_fuzzy
 
@@ -47,7 +50,8 @@ def test_expected_rents_beat_any_single_rent(spark, sample_folder):
 def test_failing_inspections_get_higher_probabilities(spark, sample_folder):
     visits = predictions.predict_inspection_failure(spark, sample_folder).toPandas()
     failed, passed = visits.failed.sum(), (~visits.failed).sum()
-    area_under_curve = (visits.fail_probability.rank()[visits.failed].sum() - failed * (failed + 1) / 2) / (failed * passed)
+    rank_sum = visits.fail_probability.rank()[visits.failed].sum()
+    area_under_curve = (rank_sum - failed * (failed + 1) / 2) / (failed * passed)
     assert area_under_curve >= 0.8
 
 
@@ -88,7 +92,8 @@ def test_saved_effects_resist_spikes_and_ignore_unseen_categories(spark, frame,
 def test_a_regression_learns_a_slope_and_survives_having_no_rows(spark, frame, tmp_path):
     draw = random.Random(2)
     inputs = [(draw.choice("ab"), draw.uniform(-1, 1)) for _ in range(400)]
-    training = frame("kind string, x double, y double", *((k, x, (k == "a") + x / 2) for k, x in inputs), ("a", 0.0, 99.0))
+    on_the_line = [(kind, x, (kind == "a") + x / 2) for kind, x in inputs]
+    training = frame("kind string, x double, y double", *on_the_line, ("a", 0.0, 99.0))
     for name, rows, expected in (("full", training, [1.5, 0.0]), ("empty", training.limit(0), [0.0, 0.0])):
         LinearModel.fit(rows, "y", [["kind"]], ["x"], str(tmp_path / name))
         model = LinearModel.load(spark, str(tmp_path / name))
@@ -105,7 +110,9 @@ def test_people_are_matched_by_name_and_contact_together(frame):
         ("a3", "Emlie", "Grossman", "moved@example.test", "(555) 010 0002 x7", "h3"),
         ("a4", "E.", "Großmann-Li", "emile@example.test", None, None),
         ("a5", "Grossmann", "Emile", None, None, "h1"),
+        ("a6", "Emile", "", "emile@example.test", None, None),
         ("b1", "Berta", "Großmann", "berta@example.test", "555-010-0001", "h1"),
+        ("b2", None, "Grossmann", "berta@example.test", None, None),
         ("c1", "Émile", "Großmann", "namesake@example.test", "000-000-0000", "h9"),
         ("d1", "Émile", "Großmann", "", "000-000-0000", None),
         ("e1", "Jo", "Park", "family@example.test", None, None),
@@ -114,13 +121,15 @@ def test_people_are_matched_by_name_and_contact_together(frame):
         ("h1", None, None, "emile@example.test", None, None),
         ("i1", "Sam", "Same", "none@example.test", None, None),
         ("j1", "Sam", "Same", "none@example.test", None, None),
+        ("k1", None, "Park", "family@example.test", None, "h5"),
+        ("l1", None, "Park", None, None, "h5"),
         *((f"{chr(0x4E00 + n)}1", "Kim", chr(0x4E00 + n) * 2, "none@example.test", None, None) for n in range(25)),
     )
     contacts = {"email": plain_email(F.col("email")), "phone": plain_phone(F.col("phone")), "home": F.col("home")}
     found = match_people(records, "id", "first", "last", contacts, weak_contacts=["home"]).collect()
     assert {row.id: row.person_id for row in found} == {key: key[0] + "1" for key in rows_of(records, "id")}
     assert {row.id: (row.records, row.matched_on) for row in found if row.id in ("a2", "b1")} == {
-        "a2": (5, "email,phone"),
+        "a2": (6, "email,phone"),
         "b1": (1, None),
     }
 
@@ -129,11 +138,12 @@ def test_returning_residents_are_found(spark, sample_folder):
     people = match_residents_fuzzy(spark, sample_folder).toPandas()
     # The number in a sample resident's mail address is the same whenever that person returns.
     numbers = database(sample_folder).sql(
-        "SELECT res_id AS resident_id, regexp_extract(email_addr, '[0-9]+') AS number FROM raw_resident WHERE number <> ''"
+        "SELECT res_id AS resident_id, regexp_extract(email_addr, '[0-9]+') AS number "
+        "FROM raw_resident WHERE number <> ''"
     )
     known = people.merge(numbers.df())
     returning = known[known.duplicated("number", keep=False)]
-    assert (returning.groupby("number").person_id.nunique() == 1).mean() >= 0.98
+    assert (returning.groupby("number").person_id.nunique() == 1).mean() >= 0.99
     # Members of a household share a phone but not a name, and must stay apart.
     mixed_up = database(sample_folder).sql(
         """
@@ -160,7 +170,11 @@ def test_drafted_specs_resemble_the_hand_written_ones(spark, sample_folder):
         ("RESIDENT", "res_id"),
         ("WORK_ORDER", "wo_id"),
     }
-    assert columns("watermark") == {("PROPERTY", "updated_dt"), ("PROPERTY_IMPORT", "updated_dt"), ("WORK_ORDER", "updated_at")}
+    assert columns("watermark") == {
+        ("PROPERTY", "updated_dt"),
+        ("PROPERTY_IMPORT", "updated_dt"),
+        ("WORK_ORDER", "updated_at"),
+    }
     assert columns("pii_mask") == {("RESIDENT", name) for name in ("first_nm", "last_nm", "email_addr", "phone_num")}
     assert columns("referential") == {("RESIDENT", "prop_id"), ("WORK_ORDER", "prop_id")}
     assert draft["PROPERTY_IMPORT", "created_dt", "cast"] == "TIMESTAMP_NTZ"
@@ -170,3 +184,13 @@ def test_drafted_specs_resemble_the_hand_written_ones(spark, sample_folder):
     priorities = json.loads(draft["WORK_ORDER", "priority_cd", "accepted_values"])["values"]
     assert priorities == ["P1", "P2", "P3", "P4", "ROUTINE", "URGENT"]
     assert "@" not in "".join(draft.values())
+
+
+def test_drafted_casts_lose_nothing_and_leave_room(frame):
+    rents = [Decimal(1500)] * 199 + [Decimal("1500.125")]
+    rows = [(number, rent, "x" * 9, None, [1], float("nan")) for number, rent in enumerate(rents)]
+    table = frame("id int, rent decimal(9,3), note string, unused string, tags array<int>, ratio double", *rows)
+    entry, empty = draft_config({"T": table, "EMPTY": table.limit(0)}, "TEST")["tables"]
+    casts = [column.get("cast") for column in entry["transforms"]]
+    assert casts == ["INTEGER", "NUMBER(9,3)", "VARCHAR(20)", None, None, "FLOAT"]
+    assert (entry["primary_keys"], empty["quality_checks"]) == (["id"], [])

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
+from hashlib import sha256
 from itertools import pairwise
 
 import pytest
@@ -41,6 +42,15 @@ def test_upserts_keep_the_latest_version_whatever_the_order(zones, raw):
     assert "Secret" not in f"{unkeyed.collect()} {zones.cleaned('HOME').read().collect()}"
 
 
+@pytest.mark.parametrize("split", [[[0, 1, 2]], [[0], [1], [2]], [[2, 1], [0]]])
+def test_ties_are_broken_by_raw_values_however_the_rows_are_split(zones, raw, split):
+    # All three round to the same rooms. Of the two greatest, the owners' digests decide.
+    versions = [home("a", 1, "3.1", "Zed"), home("a", 1, "3.2", "Ann"), home("a", 1, "3.2", "Bob")]
+    for delivery in split:
+        merging.upsert_delivery(zones, "HOME", raw(*(versions[position] for position in delivery)), Batch())
+    assert stored(zones, "owner") == [max(sha256(name).hexdigest() for name in (b"Ann", b"Bob"))]
+
+
 def test_replaying_a_batch_does_not_double_its_quarantined_rows(zones, raw):
     delivery = raw(home("a", 1), home(None, 1), home(None, 1))
     for _ in range(2):
@@ -71,7 +81,8 @@ def test_an_import_sets_bad_rows_aside_with_their_reasons(zones, raw):
 def test_every_row_reaches_the_table_or_the_quarantine(zones, raw):
     routing.load_with_quarantine(zones, "HOME", raw(home("a", 1), home("b", 1, "0"), home(None, 1, "0")), Batch())
     assert stored(zones, "home_id") == ["a", "b"]
-    assert rows_of(zones.quarantine("HOME", "RULES").read(), "failed_rules") == ["HOME:not_null:HOME_ID, HOME:range:ROOMS"]
+    refused = zones.quarantine("HOME", "RULES").read()
+    assert rows_of(refused, "failed_rules") == ["HOME:not_null:HOME_ID, HOME:range:ROOMS"]
 
 
 def test_a_held_delivery_is_kept_but_plays_no_part_later(zones, raw):
@@ -87,7 +98,8 @@ def test_rejections_follow_chains_and_cycles_of_references(zones, frame):
     columns = [Mapped(name, name) for name in ("id", "boss", "age")]
     spec = TableSpec("STAFF", columns, [Range("age", low=0), References("boss", "STAFF", "id")], key="id")
     chain_from_a_bad_record = [(1, 4, -1), (2, 1, 30), (3, 2, 30), (4, 3, 30)]
-    staff = frame("id int, boss int, age int", *chain_from_a_bad_record, (5, 99, 30), (6, 7, 30), (7, 6, 30), (8, None, 30))
+    sound_cycle = [(6, 7, 30), (7, 6, 30)]
+    staff = frame("id int, boss int, age int", *chain_from_a_bad_record, (5, 99, 30), *sound_cycle, (8, None, 30))
     zones = zones.with_domain(Domain("TEST", [spec]))
     routing.quarantine_with_dependents(zones, {"STAFF": staff})
     assert rows_of(zones.cleaned("STAFF").read(), "id") == [6, 7, 8]
@@ -102,6 +114,14 @@ def test_a_backfill_adds_each_missing_copy_once_even_on_another_run_date(zones,
     assert stored(zones, "home_id") == [None, "a", "a", "a", "late"]
 
 
+def test_a_lookback_recovers_recent_rows_only_and_doubles_none(zones, raw):
+    loaded = [home("old", 1), home("a", 8), home("mark", 9)]
+    load_tables(zones, tables=["HOME"], source=lambda spec: raw(*loaded))
+    grown = raw(*loaded, home("a", 8), home("tied", 9), home("new", 10), home("edge", 7), home("never", None))
+    assert [upkeep.backfill(zones, "HOME", grown, Batch(), timedelta(days=2)) for _ in range(2)] == [3, 0]
+    assert stored(zones, "home_id") == ["a", "a", "mark", "new", "old", "tied"]
+
+
 def test_refreshing_a_derived_column_changes_nothing_else(zones, raw):
     append_delivery(zones, "HOME", raw(home("a", 1), home("b", 20), home("c", None)), Batch("b1", date(2024, 1, 2)))
     before = zones.cleaned("HOME").read()
@@ -116,11 +136,11 @@ def test_reclustering_gives_even_files_in_order_and_a_batch_can_still_be_undone(
         varied = [home(f"h{number}", 1, str(number % 9)) for number in range(100)]
         append_delivery(zones, "HOME", raw(*varied, *[home("same", 1)] * 100), Batch(batch_id))
     before = stored(zones)
-    upkeep.recluster(zones, "HOME", rows_per_file=100)
+    upkeep.recluster(zones.cleaned("HOME"), rows_per_file=100)
     assert stored(zones) == before
 
-    per_file = zones.cleaned("HOME").read().groupBy("_metadata.file_name").agg(F.min("rooms"), F.max("rooms"), F.count("*"))
-    files = rows_of(per_file.drop("file_name"))
+    per_file = zones.cleaned("HOME").read().groupBy("_metadata.file_name")
+    files = rows_of(per_file.agg(F.min("rooms"), F.max("rooms"), F.count("*")).drop("file_name"))
     assert all(earlier[1] <= later[0] for earlier, later in pairwise(files))
     assert len(files) == 6
     assert max(count for _, _, count in files) <= 150

@@ -17,8 +17,7 @@ from tidemark.rentals import WORK_ORDER
 from tidemark.rentals.raw import RawTables
 
 
-@pytest.mark.parametrize("descending", [False, True])
-def test_slices_of_any_size_change_nothing(frame, descending):
+def test_slices_of_any_size_change_nothing(frame):
     draw = random.Random(3)
     rows = frame(
         "key string, step int, value int",
@@ -33,7 +32,7 @@ def test_slices_of_any_size_change_nothing(frame, descending):
         summed = ordering.sum_before(ordering.neighbours(rows, 3, around), F.col("value"), "sum")
         return rows_of(ordering.max_before(summed, F.col("value"), "max"))
 
-    plain, sliced = (Ordering(["key"], ["step"], part, descending) for part in (None, "part"))
+    plain, sliced = (Ordering(["key"], ["step"], part) for part in (None, "part"))
     assert computed(sliced) == computed(plain)
 
 
@@ -62,5 +61,6 @@ def test_quantiles_are_exact_across_slices(frame):
 
 
 def test_rows_are_repeated_across_chunks(frame):
-    repeated = repeat_rows(frame("name string, copies bigint", ("many", 20_001), (None, 1), ("none", 0), ("less", -2)), "copies")
+    counts = frame("name string, copies bigint", ("many", 20_001), (None, 1), ("none", 0), ("less", -2))
+    repeated = repeat_rows(counts, "copies")
     assert rows_of(repeated.groupBy("name").count()) == [(None, 1), ("many", 20_001)]

@@ -6,9 +6,8 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tidemark.operators.cleaning import load_projection
+from tidemark.operators.cleaning import rows_to_store
 from tidemark.operators.frames import lookup
 from tidemark.rentals import RENTALS
 from tidemark.rentals.audit import health
@@ -51,7 +50,7 @@ def test_no_python_and_no_cross_join(spark, sample_folder, job):
 @pytest.mark.parametrize("spec", RENTALS.tables, ids=lambda spec: spec.name)
 def test_cleaning_is_one_compiled_pass_without_a_shuffle(spark, sample_folder, spec):
     raw = RawTables(spark, sample_folder).of(spec)
-    plan = plan_of(load_projection(spec, raw.schema, "TEST", Batch())(raw))
+    plan = plan_of(rows_to_store(raw, spec, "TEST", Batch()))
     assert "Exchange" not in plan
     assert all("*(1)" in line for line in plan.splitlines() if "FileScan" not in line)
 

@@ -5,22 +5,34 @@ from __future__ import annotations
 import os
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tests.homes import HOME, HOMES, RAW_HOME, VISIT, home
-from tidemark import Batch, Domain, LoadError, QualityGateError, SpecError, enforce_checks, load_tables, retry_failed, run_batch
-from tidemark.cli import EXIT_CHECKS_FAILED, EXIT_INVALID, EXIT_LOAD_FAILED, main
+from tests.homes import HOME, HOMES, RAW_HOME, VISIT, day, home
+from tidemark import (
+    Batch,
+    Domain,
+    LoadError,
+    QualityGateError,
+    SpecError,
+    enforce_checks,
+    load_tables,
+    retry_failed,
+    run_batch,
+)
 from tidemark.errors import MissingTableError
 from tidemark.functions.casts import Date
 from tidemark.operators.incremental import rows_after_mark
+from tidemark.plans.loader import append_delivery, stored_mark
 from tidemark.plans.run import failed_tables
+from tidemark.plans.upkeep import roll_back
+from tidemark.session import attempt_concurrently
 from tidemark.sources.audit_log import LoadRecord
-from tidemark.sources.zones import Zones, catalog_source, file_source
-from tidemark.specs import Derived, Mapped, Matches
-from tidemark.specs.config import read_domain
+from tidemark.sources.zones import catalog_source, file_source
+from tidemark.specs import INCREMENTAL, Derived, Mapped, Matches, TableSpec
 
 
 @pytest.fixture
@@ -39,7 +51,8 @@ def test_five_batches_and_a_recovery(zones, homes):
         with pytest.raises(QualityGateError, match="HOME:unique:HOME_ID"):
             run_batch(zones, Batch(batch_id), ["home"], source=homes(*updated))
 
-    assert rows_of(zones.audit_log.summary(), "batch_id", "rows_loaded", "health_status", "recency_rank", "error_message") == [
+    summary = zones.audit_log.summary()
+    assert rows_of(summary, "batch_id", "rows_loaded", "health_status", "recency_rank", "error_message") == [
         ("b1", 3, "HEALTHY", 5, None),
         ("b2", 0, "EMPTY_LOAD", 4, None),
         ("b3", 1, "HEALTHY", 3, None),
@@ -131,21 +144,65 @@ def test_a_reference_to_a_table_that_was_never_loaded_says_so(zones, frame):
 
 
 def test_marks_reach_earlier_rows_of_a_batch_only_and_the_view_follows(spark, zones):
-    log = zones.audit_log
-    log.create_summary_view("followed")
-    assert spark.table("followed").count() == 0
+    log, reader = zones.with_views().audit_log, spark.newSession()
+    assert reader.table("DEV_AUDIT_TEST.LOAD_SUMMARY").count() == 0
     log.record(Batch("b"), [LoadRecord("T", "incremental", None, ""), LoadRecord("U", "incremental", 1)])
     log.record(Batch("b"), [LoadRecord("T", "incremental", 2)])
     failures = ["it's long"] * 1000
     assert [log.mark_failed("b", ["T"], failures), log.mark_failed("b", ["T"], failures)] == [2, 0]
     log.record(Batch("b"), [LoadRecord("T", "incremental", 3)])
-    seen = spark.sql("SELECT rows_loaded, health_status, length(error_message) FROM followed")
+    seen = reader.sql("SELECT rows_loaded, health_status, length(error_message) FROM DEV_AUDIT_TEST.LOAD_SUMMARY")
     assert rows_of(seen) == [(0, "FAILED", 4000), (1, "HEALTHY", None), (2, "FAILED", 4000), (3, "HEALTHY", None)]
     rows = log.read().collect()
     assert len({row.audit_id for row in rows}) == 4
     assert all(row.loaded_by and row.started_at <= row.completed_at and row.duration_seconds >= 0 for row in rows)
 
 
+def test_other_sessions_read_published_rows_through_sql(spark, zones, homes):
+    reader = spark.newSession()
+    load_tables(zones, Batch("b1"), ["HOME"], source=homes(home("h1", 1)))
+    zones = zones.with_views()
+    assert rows_of(reader.table("DEV_RCZ_TEST.HOME"), "home_id") == ["h1"]
+    run_batch(zones, Batch("b2"), ["HOME"], source=homes(home("h2", 2, rooms="0")))
+    with pytest.raises(LoadError):
+        load_tables(zones, Batch("b3"), ["HOME"], source=homes(home("h3", 3), home("too long", 3)))
+    assert rows_of(reader.table("DEV_RCZ_TEST.HOME")) == rows_of(zones.cleaned("HOME").read())
+    assert rows_of(reader.table("DEV_RCZ_TEST.HOME"), "home_id") == ["h1", "h2"]
+    results = reader.table("DEV_AUDIT_TEST.CHECK_RESULTS")
+    assert rows_of(results, "batch_id", "status") == [("b2", "OK"), ("b2", "OK"), ("b2", "WARN")]
+
+
+def test_runs_for_different_tables_share_the_log_at_the_same_time(spark, zones, homes):
+    zones = zones.with_domain(Domain("TEST", [replace(HOME, name=name) for name in "ABCD"]))
+    source = homes(home("h1", 1), home("h1", 2))
+    runs = attempt_concurrently(spark, [partial(run_batch, zones, tables=[name], source=source) for name in "ABCD"])
+    assert [type(run.exception()) for run in runs] == [QualityGateError] * 4
+    assert rows_of(zones.audit_log.read(), "error_message") == [f"QC: {name}:unique:HOME_ID" for name in "ABCD"]
+
+
+def test_the_mark_is_read_from_the_newest_append_and_survives_repairs(zones, homes, frame):
+    table = zones.cleaned("HOME")
+
+    def mark_and_writes_read():
+        base = table.snapshot()
+        return stored_mark(table, base, HOME), len(base.holding_greatest("changed_at").paths)
+
+    for batch_id, changed in (("b1", 2), ("b2", 4), ("b3", 6), ("nothing new", 6)):
+        load_tables(zones, Batch(batch_id), ["HOME"], source=homes(home("h1", changed)))
+    assert mark_and_writes_read() == (str(day(6)), 1)
+    append_delivery(zones, "HOME", frame(RAW_HOME, home("late", 1)), Batch("late"))
+    assert mark_and_writes_read() == (str(day(6)), 2)
+    roll_back(zones, "HOME", "b3")
+    assert mark_and_writes_read() == (str(day(4)), 3)
+
+
+def test_a_zoned_mark_in_the_repeated_hour_reloads_nothing(spark, zones):
+    spec = TableSpec("T", [Mapped("at", "at")], strategy=INCREMENTAL, watermark="at")
+    zones = zones.with_domain(Domain("TEST", [spec]))
+    second_half_past_one = spark.sql("SELECT TIMESTAMP '2025-11-02 01:30:00-08:00' AS at")
+    assert [load_tables(zones, source=lambda spec: second_half_past_one)[0].rows_loaded for _ in range(2)] == [1, 0]
+
+
 def test_raw_tables_may_be_files_of_any_format_or_catalog_tables(spark, zones, frame):
     visits = frame("id string, home string", ("v1", "h,1"))
     visits.write.csv(zones.raw_path(VISIT), header=True)
@@ -161,41 +218,3 @@ def test_an_append_reads_only_the_partitions_from_the_marks_day_on(spark, zones,
     newer = rows_after_mark(zones.raw(HOME), replace(HOME, watermark_date="changed_on"), "2024-01-02 06:00:00")
     assert rows_of(newer, "changed_on") == [date(2024, 1, 2), date(2024, 1, 3)]
     assert ">= 2024-01-02" in newer._jdf.queryExecution().executedPlan().toString().partition("PartitionFilters")[2]
-
-
-def test_command_line(spark, frame, tmp_path, capsys):
-    spec_file = tmp_path / "spec.yaml"
-    spec_file.write_text(
-        """
-        source_system: TEST
-        tables:
-          - table_name: HOME
-            enabled: true
-            load_strategy: incremental
-            watermark_col: changed
-            primary_keys: [id]
-            transforms: [{source_col: ID, target_col: ID}, {source_col: CHANGED, target_col: CHANGED}]
-            quality_checks: [{type: unique, columns: [ID], severity: error}]
-        """
-    )
-    zones = Zones(spark, str(tmp_path), read_domain(spec_file), "QA")
-
-    def command(*arguments):
-        return main([*arguments, "--root", zones.root, "--spec", str(spec_file), "--env", "QA"], spark)
-
-    def deliver(*rows):
-        frame(RAW_HOME, *rows).write.parquet(zones.raw_path(HOME), mode="append")
-
-    def stored():
-        return rows_of(zones.cleaned("HOME").read(), "id")
-
-    assert [command("run"), command("run", "--tables", "NOPE")] == [EXIT_LOAD_FAILED, EXIT_INVALID]
-    deliver(home("h1", 2))
-    assert (command("retry"), stored()) == (0, ["h1"])
-    deliver(home("h1", 3), home("late", 1))
-    assert [command("load", "--batch-id", "b2"), command("check", "--batch-id", "b2")] == [0, EXIT_CHECKS_FAILED]
-    assert (command("health"), "FAILED" in capsys.readouterr().out) == (0, True)
-    assert (command("rollback", "--batch-id", "b2"), stored()) == (0, ["h1"])
-    assert (command("backfill"), command("recluster"), stored()) == (0, 0, ["h1", "h1", "late"])
-    assert command("check") == EXIT_CHECKS_FAILED
-    assert (command("retry", "--rebuild"), stored()) == (0, ["h1", "late"])

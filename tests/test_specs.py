@@ -99,7 +99,12 @@ def test_selection_follows_the_domain_order_and_enabled_flags():
 def test_columns_that_follow_the_run_date_are_known():
     chained = TableSpec(
         "T",
-        [Mapped("d", "d"), Derived("age", "datediff(CURRENT_DATE(), d)"), Derived("old", "age > 9"), Derived("y", "year(d)")],
+        [
+            Mapped("d", "d"),
+            Derived("age", "datediff(CURRENT_DATE(), d)"),
+            Derived("old", "age > 9"),
+            Derived("y", "year(d)"),
+        ],
     )
     assert chained.run_dependent == ["age", "old"]
     assert LEASE.run_dependent == ["is_active_lease"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tidemark.errors import ConcurrentWriteError, MissingTableError, SchemaDriftError
-from tidemark.session import session_settings
-from tidemark.sources.scratch import materialize
+from tidemark.session import concurrently, session_settings
+from tidemark.sources.scratch import materialize, temporary_tables
 from tidemark.sources.table import Epoch, StoredTable
 
 
@@ -69,6 +70,12 @@ def test_the_second_of_two_racing_writers_fails(table, frame):
     assert rows_of(table.read(), "n") == [2]
 
 
+def test_appends_from_many_writers_all_arrive(spark, table, frame):
+    staged = concurrently(spark, [partial(table.stage, frame("n int", number)) for number in range(17)])
+    concurrently(spark, [partial(table.publish, written) for written in staged])
+    assert (rows_of(table.read(), "n"), table.snapshot().version) == (list(range(17)), 17)
+
+
 def test_a_replayed_micro_batch_is_stored_once(table, frame):
     epochs = [Epoch("a", 0), Epoch("a", 1), Epoch("a", 1), Epoch("b", 0), Epoch("a", 0)]
     assert [table.append(frame("n int", 1), epoch) for epoch in epochs] == [1, 1, 0, 1, 0]
@@ -90,7 +97,7 @@ def test_updates_and_deletes_rewrite_only_the_files_they_touch(spark, table):
 
 def test_a_dominant_clustering_value_is_spread_over_files(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), cluster_by=["market"])
-    rows = spark.range(0, 60_000, numPartitions=8).select(F.expr("if(id % 2 = 0, -1, id % 50) AS market"), F.hash("id").alias("v"))
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 2 = 0, -1, id % 50) AS market", "hash(id) AS v")
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
         table.replace(rows)
     files = dict(table.read().groupBy("market").agg(F.count_distinct("_metadata.file_name")).collect())
@@ -102,3 +109,12 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     written = materialize(spark.range(10).groupBy("id").count().where("id > 99"), "test", most=F.max("id"))
     assert written.path.startswith(spark.conf.get("spark.checkpoint.dir"))
     assert (written.rows, written.metrics, written.read().columns) == (0, {"most": None}, ["id", "count"])
+
+
+def test_temporary_tables_go_even_after_an_error_and_take_nothing_else_along(spark):
+    with pytest.raises(ZeroDivisionError), temporary_tables(spark) as hold:
+        temporary = hold(spark.range(3))
+        lasting = materialize(temporary.read(), "test")
+        raise ZeroDivisionError
+    assert not Path(temporary.path).parent.exists()
+    assert lasting.read().count() == 3

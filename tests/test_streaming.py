@@ -12,7 +12,14 @@ from tests.compare import in_order, rows_of
 from tests.homes import RAW_HOME, VISIT, day, home
 from tidemark.rentals.streams.replay import replay
 from tidemark.sources.audit_log import AuditLog
-from tidemark.streaming import LateParents, RepeatedKeys, append_distinct_lines, append_stream, read_deliveries, run_available
+from tidemark.streaming import (
+    LateParents,
+    RepeatedKeys,
+    append_distinct_lines,
+    append_stream,
+    read_deliveries,
+    run_available,
+)
 
 
 def test_a_micro_batch_that_is_replayed_after_a_crash_is_stored_once(spark, zones, frame, tmp_path, monkeypatch):
@@ -43,7 +50,11 @@ def test_an_unfit_value_fails_the_stream(spark, zones, frame):
 def test_resent_lines_are_dropped_but_every_bad_line_is_kept(spark, zones, frame):
     # The cut-off lines are made up for the test.
     first = [(1, '{"id":"a","rooms":2}'), (2, '{"id":'), (3, '{"id":"a","changed":"2024-01-01 00:00:00.000001"}')]
-    second = [(4, '{"rooms":"2.0","id":"a","x":1}'), (5, '{"id":'), (6, '{"id":"a","changed":"2024-01-01 00:00:00.000002"}')]
+    second = [
+        (4, '{"rooms":"2.0","id":"a","x":1}'),
+        (5, '{"id":'),
+        (6, '{"id":"a","changed":"2024-01-01 00:00:00.000002"}'),
+    ]
     deliveries = [frame("line bigint, payload string", *lines) for lines in (first, second)]
     replay(spark, partial(append_distinct_lines, zones, "HOME"), deliveries)
     assert rows_of(zones.cleaned("HOME").read(), "line") == [1, 3, 6]
@@ -52,7 +63,8 @@ def test_resent_lines_are_dropped_but_every_bad_line_is_kept(spark, zones, frame
 
 def test_repeats_are_found_when_rows_come_in_any_order(spark, zones, frame):
     draw = random.Random(1)
-    rows = [home(draw.choice([None, *map(str, range(60))]), 1, landed=draw.choice([None, *range(1, 6)])) for _ in range(200)]
+    ids, days = [None, *map(str, range(60))], [None, *range(1, 6)]
+    rows = [home(draw.choice(ids), 1, landed=draw.choice(days)) for _ in range(200)]
     monitor = RepeatedKeys(zones, "HOME")
     replay(spark, monitor.watch, [frame(RAW_HOME, *rows[part::3]) for part in range(3)])
 

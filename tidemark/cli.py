@@ -1,24 +1,27 @@
-"""The command line that a scheduler calls."""
+"""The command line that a scheduler calls. Each command is one function, and its docstring is the help text."""
 
 from __future__ import annotations
 
-import argparse
 import logging
-from collections.abc import Sequence
-from datetime import date
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
+import yaml
 from pyspark.sql import SparkSession
 
 from tidemark.errors import QualityGateError, SpecError, TidemarkError
+from tidemark.operators.alerts import freshness_alerts
 from tidemark.operators.audit import table_health
+from tidemark.operators.drafting import draft_config
+from tidemark.plans import upkeep
 from tidemark.plans.gate import enforce_checks
 from tidemark.plans.loader import load_tables
 from tidemark.plans.run import retry_failed, run_batch
-from tidemark.plans.upkeep import backfill, recluster, roll_back
 from tidemark.rentals import RENTALS
 from tidemark.session import build_session
-from tidemark.sources.zones import DEFAULT_ENVIRONMENT, Zones
-from tidemark.specs import INCREMENTAL
+from tidemark.sources.zones import DEFAULT_ENVIRONMENT, RawSource, Zones, catalog_source, file_source
+from tidemark.specs import INCREMENTAL, TableSpec
 from tidemark.specs.batch import DEFAULT_BATCH_ID, Batch, utc_now
 from tidemark.specs.config import read_domain
 
@@ -28,17 +31,6 @@ EXIT_LOAD_FAILED = 1
 EXIT_INVALID = 2
 EXIT_CHECKS_FAILED = 3
 
-COMMANDS = {
-    "run": "load the tables, then check them",
-    "load": "only load the tables",
-    "check": "only check the stored tables",
-    "retry": "run again for the tables whose newest load failed",
-    "backfill": "append the rows that incremental loads skipped",
-    "rollback": "take the rows that a batch appended out again",
-    "recluster": "compact the tables and restore their clustering",
-    "health": "show each table's newest load",
-}
-
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit code."""
@@ -46,53 +38,134 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tidemark").setLevel(logging.INFO)
     try:
-        domain = read_domain(options.spec) if options.spec else RENTALS
-        _execute(Zones(spark or build_session(), options.root, domain, options.env), options)
+        options.command(spark or build_session(), options)
     except TidemarkError as error:
         logger.error("%s", error)
         return {SpecError: EXIT_INVALID, QualityGateError: EXIT_CHECKS_FAILED}.get(type(error), EXIT_LOAD_FAILED)
     return 0
 
 
-def _execute(zones: Zones, options: argparse.Namespace) -> None:
-    batch, specs = Batch(options.batch_id, options.run_date), zones.domain.select(options.tables)
-    appended = [spec for spec in specs if spec.strategy == INCREMENTAL]
-    match options.command:
-        case "run":
-            run_batch(zones, batch, options.tables, full_refresh=options.full_refresh)
-        case "load":
-            load_tables(zones, batch, options.tables, full_refresh=options.full_refresh)
-        case "check":
-            enforce_checks(zones, batch.batch_id, options.tables)
-        case "retry":
-            retry_failed(zones, batch, options.tables, rebuild=options.rebuild)
-        case "backfill":
-            for spec in appended:
-                logger.info("%s: %d rows backfilled", spec.name, backfill(zones, spec.name, zones.raw(spec), batch))
-        case "rollback":
-            for spec in appended:
-                logger.info("%s: %d rows taken out", spec.name, roll_back(zones, spec.name, batch.batch_id))
-        case "recluster":
-            for spec in specs:
-                recluster(zones, spec.name)
-        case "health":
-            board = table_health(zones.audit_log.read())
-            board.where(board.table_name.isin([spec.name for spec in specs])).sort("table_name").show(len(specs), False)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tidemark", description="Load, check and audit the tables of a domain.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, purpose in COMMANDS.items():
-        option = commands.add_parser(name, help=purpose, description=purpose).add_argument
-        option("--root", required=True, help="the folder that holds the zones")
-        option("--spec", help="a YAML or JSON spec file (default: the rental tables)")
-        option("--env", default=DEFAULT_ENVIRONMENT, help="the environment (default: %(default)s)")
-        option("--tables", nargs="*", help="only these tables (default: all enabled ones)")
-        option("--batch-id", default=DEFAULT_BATCH_ID, required=name == "rollback", help="the name of the batch")
-        option("--run-date", type=date.fromisoformat, default=utc_now().date(), help="default: today in UTC")
-        if name in ("run", "load"):
-            option("--full-refresh", action="store_true", help="rebuild incremental tables too")
-        if name == "retry":
-            option("--rebuild", action="store_true", help="replace each table by its records' latest rows")
+def run(spark: SparkSession, options: Namespace) -> None:
+    """Load the tables, then check them."""
+    zones = _zones(spark, options)
+    run_batch(zones, _batch(options), options.tables, source=_source(zones, options), full_refresh=options.refresh)
+
+
+def load(spark: SparkSession, options: Namespace) -> None:
+    """Only load the tables."""
+    zones = _zones(spark, options)
+    load_tables(zones, _batch(options), options.tables, source=_source(zones, options), full_refresh=options.refresh)
+
+
+def check(spark: SparkSession, options: Namespace) -> None:
+    """Only check the stored tables."""
+    enforce_checks(_zones(spark, options), options.batch_id, options.tables)
+
+
+def retry(spark: SparkSession, options: Namespace) -> None:
+    """Run again for the tables whose newest load failed."""
+    zones = _zones(spark, options)
+    retry_failed(zones, _batch(options), options.tables, source=_source(zones, options), rebuild=options.rebuild)
+
+
+def backfill(spark: SparkSession, options: Namespace) -> None:
+    """Append the rows that incremental loads skipped."""
+    zones, batch = _zones(spark, options), _batch(options)
+    lookback = None if options.lookback_days is None else timedelta(days=options.lookback_days)
+    for spec in _incremental_tables(zones, options):
+        rows = upkeep.backfill(zones, spec.name, _source(zones, options)(spec), batch, lookback)
+        logger.info("%s: %d rows backfilled", spec.name, rows)
+
+
+def rollback(spark: SparkSession, options: Namespace) -> None:
+    """Take the rows that a batch appended out again."""
+    zones = _zones(spark, options)
+    for spec in _incremental_tables(zones, options):
+        logger.info("%s: %d rows taken out", spec.name, upkeep.roll_back(zones, spec.name, options.batch_id))
+
+
+def recluster(spark: SparkSession, options: Namespace) -> None:
+    """Compact the tables, restoring their clustering, and the audit zone."""
+    zones = _zones(spark, options)
+    cleaned = [zones.cleaned(spec.name) for spec in zones.domain.select(options.tables)]
+    for table in (*cleaned, zones.audit_log.table, zones.manifests, zones.check_results):
+        if table.exists():
+            upkeep.recluster(table)
+
+
+def health(spark: SparkSession, options: Namespace) -> None:
+    """Show each table's newest load and whether its data is fresh."""
+    zones = _zones(spark, options)
+    names, log = [spec.name for spec in zones.domain.select(options.tables)], zones.audit_log.read()
+    loads = log.where(log.table_name.isin(names))
+    board = table_health(loads).join(freshness_alerts(loads, utc_now().replace(tzinfo=None)), "table_name")
+    board.sort("table_name").show(len(names), truncate=False)
+
+
+def draft(spark: SparkSession, options: Namespace) -> None:
+    """Print a spec file drafted from the values of new Parquet tables."""
+    tables = {name: spark.read.parquet(f"{options.folder}/{name}") for name in options.tables}
+    config = draft_config(tables, options.source_system, options.arrival_col)
+    print(yaml.safe_dump(config, sort_keys=False, default_flow_style=None, allow_unicode=True, width=120))
+
+
+def _zones(spark: SparkSession, options: Namespace) -> Zones:
+    zones = Zones(spark, options.root, read_domain(options.spec) if options.spec else RENTALS, options.env)
+    return zones.with_views() if options.views else zones
+
+
+def _batch(options: Namespace) -> Batch:
+    return Batch(options.batch_id, options.run_date)
+
+
+def _source(zones: Zones, options: Namespace) -> RawSource:
+    if options.raw_namespace:
+        return catalog_source(zones.spark, options.raw_namespace)
+    return file_source(zones, options.raw_format, dict(options.raw_option))
+
+
+def _incremental_tables(zones: Zones, options: Namespace) -> list[TableSpec]:
+    return [spec for spec in zones.domain.select(options.tables) if spec.strategy == INCREMENTAL]
+
+
+def _parser() -> ArgumentParser:
+    in_zones = ArgumentParser(add_help=False)
+    option = in_zones.add_argument
+    option("--root", required=True, help="the folder that holds the zones")
+    option("--spec", help="a YAML or JSON spec file (default: the rental tables)")
+    option("--env", default=DEFAULT_ENVIRONMENT, help="the environment (default: %(default)s)")
+    option("--tables", nargs="*", help="only these tables (default: all enabled ones)")
+    option("--views", action="store_true", help="keep a view of each table in the Spark catalog")
+
+    batched = ArgumentParser(add_help=False, parents=[in_zones])
+    batched.add_argument("--batch-id", default=DEFAULT_BATCH_ID, help="the name of the batch (default: %(default)s)")
+
+    loading = ArgumentParser(add_help=False, parents=[batched])
+    option = loading.add_argument
+    option("--run-date", type=date.fromisoformat, default=utc_now().date(), help="default: today in UTC")
+    option("--raw-format", default="parquet", help="the file format of the raw zone (default: %(default)s)")
+    option("--raw-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a reader option")
+    option("--raw-namespace", help="read the raw tables from this catalog namespace instead of the raw zone")
+
+    parser = ArgumentParser(prog="tidemark", description="Load, check and audit the tables of a domain.")
+    commands = parser.add_subparsers(title="commands", required=True)
+
+    def options_of(command: Callable, *shared: ArgumentParser) -> Callable:
+        added = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__, parents=shared)
+        added.set_defaults(command=command)
+        return added.add_argument
+
+    for command in (run, load):
+        options_of(command, loading)("--full-refresh", dest="refresh", action="store_true", help="rebuild every table")
+    options_of(check, batched)
+    options_of(retry, loading)("--rebuild", action="store_true", help="replace each table by its records' latest rows")
+    options_of(backfill, loading)("--lookback-days", type=float, help="look only this far behind the high-water mark")
+    options_of(rollback, in_zones)("--batch-id", required=True, help="the batch to undo")
+    options_of(recluster, in_zones)
+    options_of(health, in_zones)
+    option = options_of(draft)
+    option("--folder", required=True, help="the folder that holds the raw tables")
+    option("--tables", nargs="+", required=True, help="the names of their subfolders")
+    option("--source-system", required=True, help="the name to stamp on their rows")
+    option("--arrival-col", help="the raw column that says when a row landed")
     return parser

@@ -56,7 +56,7 @@ class CategoryEffects:
             effects = model.predict(training, "_so_far").groupBy(*factor).agg(effect)
             model = cls(model.base, [*model.stages, write_folder(effects, f"{path}/stage-{position}").read()])
         description = {"base": model.base, "stages": [stage.schema.jsonValue() for stage in model.stages]}
-        Files(training.sparkSession, path).write_text(f"{path}/model.json", json.dumps(description))
+        Files(training.sparkSession, path).create_text(f"{path}/model.json", json.dumps(description))
         return model
 
     @classmethod

@@ -47,7 +47,7 @@ class _Regression(ABC):
             regression = cls._regress(_with_features(training, effects, numbers).withColumn("label", F.col(label)))
             regression.save(f"{path}/regression")
         description = {"numbers": list(numbers), "regression": regression is not None}
-        Files(training.sparkSession, path).write_text(f"{path}/model.json", json.dumps(description))
+        Files(training.sparkSession, path).create_text(f"{path}/model.json", json.dumps(description))
         return cls(effects, numbers, regression)
 
     @classmethod

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.calendar import day_of, hour_of
-from tidemark.operators.frames import labelled, lookup, union_all
-from tidemark.operators.ordered import Ordering
+from tidemark.functions.calendar import day_of
+from tidemark.operators.frames import labelled, union_all
 
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
@@ -17,6 +16,8 @@ HEALTHY = "HEALTHY"
 # What the message of a load starts with when it was failed by quality checks.
 CHECK_FAILURE_PREFIX = "QC: "
 
+_HEALTH_STATUS = f"if(pipeline_status = '{FAILED}', '{FAILED}', if(rows_loaded = 0, '{EMPTY_LOAD}', '{HEALTHY}'))"
+
 
 def load_failed() -> Column:
     """Whether an audit row is a failed load. Never null."""
@@ -25,7 +26,7 @@ def load_failed() -> Column:
 
 def health_status() -> Column:
     """``FAILED``, else ``EMPTY_LOAD`` at exactly 0 rows, else ``HEALTHY``."""
-    return F.when(load_failed(), FAILED).when(F.col("rows_loaded") == 0, EMPTY_LOAD).otherwise(HEALTHY)
+    return F.expr(_HEALTH_STATUS)
 
 
 def newest_load(*then: str | Column) -> Column:
@@ -36,24 +37,45 @@ def newest_load(*then: str | Column) -> Column:
     return F.max(F.struct(F.isnull("started_at").alias("unstarted"), "started_at", *then))
 
 
-def with_recency_rank(log: DataFrame) -> DataFrame:
-    """Add each load's rank within its table: newest first from 1, null starts before all, ties leaving gaps.
+def summary_query(log: str) -> str:
+    """The SQL for every row of the relation ``log`` with its health, day, hour and ``recency_rank``.
 
-    A rank is one more than the number of newer loads. Counting those per distinct start, in slices of an
-    hour, keeps a table with most of the log away from any single task.
+    It is text so that a view can hold it. The rank orders a table's loads newest first from 1, null starts before
+    all, ties leaving gaps. That is one more than the number of newer loads, which are counted per hour and per
+    distinct start within it, so a table that holds most of the log never ends up in a single task.
+    """
+    return f"""
+        WITH dated AS (
+            SELECT *, {_HEALTH_STATUS} AS health_status, CAST(started_at AS DATE) AS load_date,
+                   CAST(load_date AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(started_at)) AS load_hour
+            FROM {log}
+        ),
+        starts AS (
+            SELECT table_name, load_hour, started_at, count(*) AS loads FROM dated GROUP BY ALL
+        ),
+        newer_hours AS (
+            SELECT table_name, load_hour, (sum(sum(loads)) OVER newest_first) - sum(loads) AS loads
+            FROM starts
+            GROUP BY table_name, load_hour
+            WINDOW newest_first AS (PARTITION BY table_name ORDER BY load_hour DESC NULLS FIRST)
+        ),
+        ranks AS (
+            SELECT table_name, started_at, is_start, 1 - loads + sum(loads) OVER within_hour AS recency_rank
+            FROM (
+                SELECT table_name, load_hour, NULL AS started_at, loads, false AS is_start FROM newer_hours
+                UNION ALL
+                SELECT table_name, load_hour, started_at, loads, true FROM starts
+            )
+            WINDOW within_hour AS (PARTITION BY load_hour, table_name ORDER BY is_start, started_at DESC)
+        )
+        SELECT d.*, r.recency_rank
+        FROM dated d LEFT JOIN ranks r ON r.is_start AND d.started_at <=> r.started_at AND d.table_name <=> r.table_name
     """
-    start = ["table_name", "started_at"]
-    starts = log.groupBy(*start).count().withColumn("hour", hour_of(F.col("started_at")))
-    newest_first = Ordering(["table_name"], ["started_at"], "hour", descending=True)
-    ranks = newest_first.sum_before(starts, F.col("count"), "newer")
-    return lookup(log, ranks.select(*start, (F.col("newer") + 1).alias("recency_rank")), start)
 
 
 def summarize_loads(log: DataFrame) -> DataFrame:
     """Every audit row with its ``health_status``, ``load_date``, ``load_hour`` and ``recency_rank``."""
-    started = F.col("started_at")
-    buckets = {"health_status": health_status(), "load_date": day_of(started), "load_hour": hour_of(started)}
-    return with_recency_rank(log.withColumns(buckets))
+    return log.sparkSession.sql(summary_query("{log}"), log=log)
 
 
 def retry_candidates(log: DataFrame) -> DataFrame:
@@ -110,7 +132,9 @@ def health_dashboard(log: DataFrame) -> DataFrame:
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in measures]
     mean_duration = F.try_divide(F.sum("seconds").cast("double"), F.sum("timed_loads")).alias("avg_duration_seconds")
     levels = {"table_day": ["table_name", "load_date"], "table": ["table_name"], "day": ["load_date"], "total": []}
-    return union_all(labelled(finest.groupBy(*by).agg(*totals, mean_duration), level=name) for name, by in levels.items())
+    return union_all(
+        labelled(finest.groupBy(*by).agg(*totals, mean_duration), level=name) for name, by in levels.items()
+    )
 
 
 def batch_outcomes(log: DataFrame) -> DataFrame:

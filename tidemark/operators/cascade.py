@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from tidemark.errors import SpecError
 from tidemark.operators.checks import breaks_a_rule
 from tidemark.operators.frames import union_all
 from tidemark.session import concurrently
-from tidemark.sources.scratch import Written, materialize
+from tidemark.sources.scratch import Written
 from tidemark.specs import References, TableSpec
 
 OWN = "own"
@@ -20,15 +20,18 @@ ORPHAN = "orphan"
 PARENT = "parent"
 
 
-def rejected_records(specs: Sequence[TableSpec], records: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def rejected_records(
+    specs: Sequence[TableSpec], records: Mapping[str, DataFrame], hold: Callable[[DataFrame], Written]
+) -> dict[str, DataFrame]:
     """Per table, the key and ``reason`` of each rejected record. ``records`` has one row per key.
 
     The reason is the first that applies: ``own`` for a broken row rule, ``orphan`` for a reference to no record,
     ``parent`` for a reference to a rejected record. Rejections spread one level per pass, starting only from
-    the records that the pass before rejected, so chains and cycles of references all come to an end.
+    the records that the pass before rejected, so chains and cycles of references all come to an end. ``hold``
+    writes each pass down, and the result reads those tables.
     """
     parents = {spec.name: _parents(spec, specs) for spec in specs}
-    frontier = _written({spec.name: _directly_rejected(spec, parents[spec.name], records) for spec in specs})
+    frontier = _written({spec.name: _directly_rejected(spec, parents[spec.name], records) for spec in specs}, hold)
     rejected = {name: written.read() for name, written in frontier.items()}
     while frontier:
         fresh = {name: written.read() for name, written in frontier.items() if written.rows}
@@ -42,7 +45,7 @@ def rejected_records(specs: Sequence[TableSpec], records: Mapping[str, DataFrame
             if hits:
                 unseen = union_all(hits).distinct().join(rejected[spec.name], spec.record_id, "left_anti")
                 dependents[spec.name] = unseen.withColumn("reason", F.lit(PARENT))
-        frontier = _written(dependents)
+        frontier = _written(dependents, hold)
         rejected.update({name: rejected[name].union(written.read()) for name, written in frontier.items()})
     return rejected
 
@@ -78,9 +81,9 @@ def _referring(children: DataFrame, column: str, targets: DataFrame, parent: Tab
     return children.where(F.isnotnull(column)).join(keys, F.col(column) == F.col("_parent"), how)
 
 
-def _written(frames: Mapping[str, DataFrame]) -> dict[str, Written]:
+def _written(frames: Mapping[str, DataFrame], hold: Callable[[DataFrame], Written]) -> dict[str, Written]:
     if not frames:
         return {}
     spark = next(iter(frames.values())).sparkSession
-    folders = concurrently(spark, [partial(materialize, rows, "rejected") for rows in frames.values()])
+    folders = concurrently(spark, [partial(hold, rows) for rows in frames.values()])
     return dict(zip(frames, folders, strict=True))

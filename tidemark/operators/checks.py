@@ -24,6 +24,7 @@ WARNED = "WARN"
 FAIL = "FAIL"
 
 RULE_SCHEMA = "ordinal int, table_name string, check_type string, detail string, severity string"
+REPORT_SCHEMA = f"{RULE_SCHEMA}, fail_count bigint, status string"
 REPORT_COLUMNS = ("ordinal", "table_name", "check_type", "detail", "severity", "fail_count", "status")
 
 CleanedTables = Callable[[str], DataFrame]
@@ -51,7 +52,8 @@ class KeyFamily:
             return tables(table).select(*parts, *by, F.lit(origin).alias("origin"))
 
         children = [
-            keys(rule.table, rule.check.inputs, rule.ordinal).where(F.isnotnull(self.key[0])) for rule in self.references
+            keys(rule.table, rule.check.inputs, rule.ordinal).where(F.isnotnull(self.key[0]))
+            for rule in self.references
         ]
         origin = F.col("origin")
         return (
@@ -99,7 +101,7 @@ def quality_report(spark: SparkSession, tables: CleanedTables, rules: Sequence[R
     counts = [row_failures(tables(table), own).drop("row_count") for table, own in row_rules_by_table(rules).items()]
     counts += [_key_failures(family, tables) for family in key_families(rules)]
     if not counts:
-        return small_frame(spark, [], f"{RULE_SCHEMA}, fail_count bigint, status string")
+        return small_frame(spark, [], REPORT_SCHEMA)
     return described(union_all(counts), rules).select(*REPORT_COLUMNS)
 
 

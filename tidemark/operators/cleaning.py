@@ -33,11 +33,13 @@ def clean(
     return dated.select(*_cleaned_columns(spec, raw.schema, strict), *keep)
 
 
-def load_projection(spec: TableSpec, schema: StructType, source_system: str, batch: Batch) -> Callable[..., DataFrame]:
-    """The function that turns raw rows of ``schema`` into rows to store: cleaned strictly, then stamped.
+def rows_to_store(raw: DataFrame, spec: TableSpec, source_system: str, batch: Batch, *more: str | Column) -> DataFrame:
+    """Raw rows as a load stores them: cleaned strictly, stamped with lineage, and followed by ``more`` columns."""
+    return load_projection(spec, raw.schema, source_system, batch)(raw, *more)
 
-    Further arguments to that function are columns to add at the end.
-    """
+
+def load_projection(spec: TableSpec, schema: StructType, source_system: str, batch: Batch) -> Callable[..., DataFrame]:
+    """``rows_to_store`` prepared for raw rows of ``schema``, so that it can be checked first and applied later."""
     columns = [*_cleaned_columns(spec, schema, strict=True), *lineage(spec, source_system, batch)]
     return lambda raw, *more: raw.withColumn(RUN_DATE, F.lit(batch.run_date)).select(*columns, *more)
 
@@ -63,10 +65,10 @@ def derived_value(column: Derived) -> Column:
     return F.expr(column.expression)
 
 
-def without_clear_values(spec: TableSpec, names: Sequence[str]) -> list[Column]:
-    """Raw columns as they may be stored outside the raw zone: unconverted, but masked where the spec masks them."""
+def safe_raw_value(spec: TableSpec, name: str) -> Column:
+    """A raw column as it may be stored outside the raw zone: unconverted, but masked if the spec masks it."""
     masks = {column.source.lower(): MASKS[column.mask] for column in spec.mapped if column.mask}
-    return [masks[name.lower()](named(name)).alias(name) if name.lower() in masks else named(name) for name in names]
+    return masks[name.lower()](named(name)) if name.lower() in masks else named(name)
 
 
 def faults(spec: TableSpec, schema: StructType) -> dict[str, Column]:

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cache
+from itertools import starmap
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from tidemark.functions.casts import FAULTS
-from tidemark.functions.columns import named
+from tidemark.functions.casts import FAULTS, Integer, Number
+from tidemark.functions.columns import any_of, named
 from tidemark.operators.checks import CleanedTables, KeyFamily, breaks_a_rule, child_rows, key_families
-from tidemark.operators.cleaning import faults
-from tidemark.operators.frames import lookup, stacked, union_all
+from tidemark.operators.cleaning import faults, mapped_value, source_type
+from tidemark.operators.frames import lookup, stacked, summary_rows, union_all
 from tidemark.session import small_frame
-from tidemark.specs import ERROR, WARN, Rule, TableSpec
+from tidemark.specs import ERROR, WARN, AcceptedValues, Rule, TableSpec
+
+CONTROL_TOTAL = "decimal(38,6)"
 
 
 def duplicate_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -45,6 +49,47 @@ def orphan_values(tables: CleanedTables, rules: Sequence[Rule]) -> DataFrame:
     return union_all(_orphans(family, tables) for family in key_families(rules) if family.references)
 
 
+def unaccepted_values(rows: DataFrame, checks: Sequence[AcceptedValues]) -> DataFrame:
+    """Each value that breaks one of a table's lists, its rows, and the accepted value it is only a mistyping of."""
+
+    def offender(position: int, check: AcceptedValues) -> Column:
+        value = F.when(check.broken(), F.col(check.column).cast("string"))
+        return F.struct(F.lit(position).alias("position"), value.alias("unaccepted_value"))
+
+    offenders = rows.where(any_of(check.broken() for check in checks))
+    values = offenders.select(F.inline(F.array(*starmap(offender, enumerate(checks))))).dropna()
+    position, tidied = F.col("position"), tidy_key(F.col("unaccepted_value"))
+    repaired = F.array(*(F.when(tidied.isin(*check.values), tidied) for check in checks))[position]
+    return (
+        values.groupBy("position", "unaccepted_value")
+        .agg(F.count("*").alias("row_count"))
+        .withColumns({"column_name": F.lit([check.subject for check in checks])[position], "repaired_value": repaired})
+        .select("column_name", "unaccepted_value", "row_count", "repaired_value")
+    )
+
+
+def rounding_losses(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per decimal raw column that cleaning rounds: the values it changes, and their total before and after.
+
+    Values that overflow count on neither side; ``conversion_report`` shows those.
+    """
+    totals = []
+    for column in spec.mapped:
+        is_decimal = isinstance(source_type(raw.schema, column.source), DecimalType)
+        if is_decimal and isinstance(column.cast, Integer | Number) and not column.mask:
+            cleaned = mapped_value(column, raw.schema)
+            sent = F.when(cleaned.isNotNull(), named(column.source))
+            figures = {
+                "column_name": F.lit(column.target),
+                "value_count": F.count(cleaned),
+                "rounded_count": F.count_if(cleaned != sent),
+                "raw_total": F.sum(sent).cast(CONTROL_TOTAL),
+                "cleaned_total": F.sum(cleaned).cast(CONTROL_TOTAL),
+            }
+            totals.append(F.struct(*(figure.alias(name) for name, figure in figures.items())))
+    return summary_rows(raw, totals)
+
+
 def conversion_report(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Per mapped raw column: how many values are null, too long, malformed, overflowing or fit."""
     found, fit = faults(spec, raw.schema), F.lit("fit")

@@ -1,8 +1,4 @@
-"""Draft the specs of new raw tables from their values.
-
-One scan reduces each column to a few counts and sketches; no value is shuffled. Only those figures, one row per
-column, are collected and turned into a spec file for a person to review.
-"""
+"""Draft the specs of new raw tables from their values, for a person to review."""
 
 from __future__ import annotations
 
@@ -10,30 +6,18 @@ import math
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StringType, StructField, TimestampNTZType, TimestampType
+from pyspark.sql import DataFrame
 
-from tidemark.functions.casts import Float, Timestamp
-from tidemark.functions.columns import matches_whole, named
 from tidemark.functions.masking import SHA256
 from tidemark.operators.checks import quality_report
-from tidemark.operators.frames import labelled, union_all
-from tidemark.operators.sketches import DISTINCT_SKETCH_BITS
+from tidemark.operators.evidence import MOST, NEARLY_ALL, ColumnEvidence, gather_evidence
 from tidemark.specs import ERROR, FULL_REFRESH, INCREMENTAL, WARN, References, Rule
 
-# The share of values that must agree before the rest is taken for dirt, when choosing a type and a check.
-MOST = 0.9
-NEARLY_ALL = 0.97
-# A code is accepted if it has this share of a column's values, and a list has at most this many codes.
-CODE_SHARE = 0.005
-MAX_CODES = 30
-TRACKED_VALUES = 2_000
-TEXT_LIMITS = (10, 20, 30, 50, 100, 255, 1000, 4000)
+# A column with more rows per value than this refers to records instead of identifying them.
+MAX_VERSIONS_PER_KEY = 10
 
-_EMAIL = r"\s*[^@\s]+@[^@\s]+\.[^@\s]+\s*"
-_PHONE = r"(?=.*[ ()+-])\+?[0-9(][0-9 ()-]{8,}(?: ?x[0-9]+)?"
-_PERSONAL_COLUMN = re.compile(r"(first|last|middle|full|given|family|sur)_?(name|nm)|e_?mail|phone|ssn", re.IGNORECASE)
+# Per table and column name, the key that the column refers to.
+Parents = Mapping[tuple[str, str], ColumnEvidence]
 
 
 def draft_config(tables: Mapping[str, DataFrame], source_system: str, arrival: str | None = None) -> dict:
@@ -42,203 +26,117 @@ def draft_config(tables: Mapping[str, DataFrame], source_system: str, arrival: s
     ``arrival`` names the column that says when a row landed, which is not a column to clean. References are
     sought among the given tables. No value of a personal column appears in the draft.
     """
-    columns = {name: [column for column in rows.columns if column != arrival] for name, rows in tables.items()}
-    found = {(row.table_name, row.column_name): row for row in _figures(tables, columns).collect()}
-    evidence = {name: [found[name, c] for c in names if (name, c) in found] for name, names in columns.items()}
-    keys = {name: key for name, rows in evidence.items() if (key := _key(rows))}
-    references = _references(tables, list(found.values()), list(keys.values()))
+    evidence = gather_evidence({name: rows.drop(arrival) if arrival else rows for name, rows in tables.items()})
+    parents = _parents(tables, evidence)
     entries = [
-        _table_entry(name, names, evidence[name], keys.get(name), references)
-        | ({"arrival_col": arrival} if arrival in tables[name].columns else {})
-        for name, names in columns.items()
+        _table_entry(name, columns, parents, arrival if arrival in tables[name].columns else None)
+        for name, columns in evidence.items()
     ]
     return {"source_system": source_system, "tables": entries}
 
 
-def _figures(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]) -> DataFrame:
-    """One row of figures for each column that has a value."""
-    cells = union_all(
-        labelled(rows.select(F.inline(F.array(*(_cell(rows.schema[c]) for c in columns[name])))), table_name=name)
-        for name, rows in tables.items()
-    )
-    text, number, moment, filled = F.col("text"), F.col("number"), F.col("moment"), F.count("hash")
-    # Text that starts with a letter is no number, time or phone, and is spared their patterns.
-    numeral = F.when(text < "A", text)
-    read = cells.withColumns(
-        {
-            "number": F.coalesce(number, Float().convert(numeral, StringType())),
-            "moment": F.coalesce(moment, Timestamp().convert(numeral, StringType())),
-        }
-    )
-    is_phone = number.isNull() & moment.isNull() & matches_whole(numeral, _PHONE)
-
-    def share(condition: Column) -> Column:
-        return F.try_divide(F.count_if(condition), filled)
-
-    def commonest(value: Column, most: int) -> Column:
-        top = F.call_function("approx_top_k", value, F.lit(most + 1), F.lit(TRACKED_VALUES))
-        return F.filter(top, lambda entry: entry["item"].isNotNull())
-
-    figures = read.groupBy("table_name", "column_name").agg(
-        F.count("*").alias("rows"),
-        filled.alias("filled"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("hash", DISTINCT_SKETCH_BITS)).alias("distinct"),
-        F.max(F.length(text)).alias("longest"),
-        share(number.isNotNull()).alias("numbers"),
-        share(number % 1 != 0).alias("fractions"),
-        share(moment.isNotNull()).alias("moments"),
-        share(moment != moment.cast("date")).alias("times"),
-        share((text.contains("@") & matches_whole(text, _EMAIL)) | is_phone).alias("contacts"),
-        F.percentile_approx(number, [0.05, 0.95], 1000).alias("usual"),
-        commonest(text, MAX_CODES).alias("codes"),
-        commonest(F.regexp_replace(text, "[1-9]", "0"), 1).alias("shapes"),
-    )
-    return figures.where(F.col("filled") > 0)
-
-
-def _cell(field: StructField) -> Column:
-    """A value as a number, a moment or text, whichever its type is, with a hash to count it by."""
-    value = named(field.name)
-    is_moment = isinstance(field.dataType, DateType | TimestampType | TimestampNTZType)
-    own = "number" if isinstance(field.dataType, NumericType) else "moment" if is_moment else "text"
-    slots = {"text": "string", "number": "double", "moment": "timestamp_ntz"}
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.when(value.isNotNull(), F.xxhash64(value)).alias("hash"),
-        *((value if slot == own else F.lit(None)).cast(kind).alias(slot) for slot, kind in slots.items()),
-    )
-
-
-def _references(tables: Mapping[str, DataFrame], columns: Sequence[Row], keys: Sequence[Row]) -> dict[tuple, Row]:
+def _table_entry(name: str, columns: Sequence[ColumnEvidence], parents: Parents, arrival: str | None) -> dict:
+    key, watermark = _key(columns), _watermark(columns)
+    entry = {
+        "table_name": name,
+        "enabled": True,
+        "load_strategy": INCREMENTAL if watermark else FULL_REFRESH,
+        "watermark_col": watermark.name if watermark else None,
+        "arrival_col": arrival,
+        "primary_keys": [_target(key)] if key else None,
+        "transforms": [_transform(column) for column in columns],
+        "quality_checks": [check for column in columns for check in _checks(column, column is key, parents)],
+    }
+    return _given(entry)
+
+
+def _key(columns: Sequence[ColumnEvidence]) -> ColumnEvidence | None:
+    """The id-like column with the most distinct values."""
+
+    def identifies(column: ColumnEvidence) -> bool:
+        if column.pattern:
+            return column.distinct * MAX_VERSIONS_PER_KEY >= column.filled
+        return column.cast == "INTEGER" and column.distinct >= NEARLY_ALL * column.filled
+
+    return _most_varied([column for column in columns if identifies(column)])
+
+
+def _watermark(columns: Sequence[ColumnEvidence]) -> ColumnEvidence | None:
+    """The timestamp with the most distinct values, since a change time differs between a record's versions."""
+    return _most_varied([column for column in columns if column.cast == "TIMESTAMP_NTZ" and not column.is_personal])
+
+
+def _most_varied(columns: Sequence[ColumnEvidence]) -> ColumnEvidence | None:
+    filled = [column for column in columns if column.is_filled(MOST)]
+    return max(filled, key=lambda column: column.distinct, default=None)
+
+
+def _parents(tables: Mapping[str, DataFrame], evidence: Mapping[str, Sequence[ColumnEvidence]]) -> Parents:
     """For each column whose values mostly are keys of a table: that key. Lookalikes are checked exactly."""
 
-    def looks_like(column: Row, key: Row) -> bool:
-        if _pattern(key):
-            return _pattern(column) == _pattern(key)
+    def looks_like(column: ColumnEvidence, key: ColumnEvidence) -> bool:
+        if key.pattern:
+            return column.pattern == key.pattern
         # Any small count is found among numbered keys, so numbers must also reach a fair part of them.
-        return _cast(column) == "INTEGER" and column.numbers == key.numbers == 1 and column.distinct >= key.distinct / 4
+        return column.cast == "INTEGER" and column.raw_type == key.raw_type and column.distinct >= key.distinct / 4
 
-    candidates = [(column, key) for column in columns for key in keys if column not in keys and looks_like(column, key)]
+    keys = [key for key in map(_key, evidence.values()) if key]
+    others = [column for columns in evidence.values() for column in columns if column not in keys]
+    candidates = [(column, key) for column in others for key in keys if looks_like(column, key)]
     rules = [
-        Rule(number, column.table_name, References(column.column_name, key.table_name, key.column_name))
-        for number, (column, key) in enumerate(candidates)
+        Rule(number, column.table, References(column.name, key.table, key.name))
+        for number, (column, key) in enumerate(candidates, 1)
     ]
     report = quality_report(next(iter(tables.values())).sparkSession, tables.get, rules).collect()
-    references = {}
+    parents = {}
     for result in sorted(report, key=lambda row: (row.fail_count, row.ordinal)):
-        column, key = candidates[result.ordinal]
+        column, key = candidates[result.ordinal - 1]
         if result.fail_count <= (1 - MOST) * column.filled:
-            references.setdefault((column.table_name, column.column_name), key)
-    return references
-
-
-def _table_entry(
-    name: str, columns: Sequence[str], evidence: Sequence[Row], key: Row | None, references: Mapping[tuple, Row]
-) -> dict:
-    known = {column.column_name: column for column in evidence}
-    timestamps = [c for c in evidence if _cast(c) == "TIMESTAMP_NTZ" and c.filled >= MOST * c.rows]
-    # A change time differs between the versions of a record, so it has the most distinct values.
-    watermark = max(timestamps, key=lambda column: column.distinct, default=None)
-    entry = {"table_name": name, "enabled": True, "load_strategy": INCREMENTAL if watermark else FULL_REFRESH}
-    if watermark:
-        entry["watermark_col"] = watermark.column_name
-    if key:
-        entry["primary_keys"] = [_target(key.column_name)]
-    entry["transforms"] = [_transform(column, known.get(column)) for column in columns]
-    entry["quality_checks"] = [
-        check for column in evidence for check in _checks(column, column is key, references.get((name, column.column_name)))
-    ]
-    return entry
+            parents.setdefault((column.table, column.name), key)
+    return parents
 
 
-def _key(columns: Sequence[Row]) -> Row | None:
-    """The id-like column with the most distinct values, if it has at most ten rows per value."""
-    candidates = [
-        column
-        for column in columns
-        if (_pattern(column) or (_cast(column) == "INTEGER" and column.distinct >= NEARLY_ALL * column.filled))
-        and column.filled >= MOST * column.rows
-        and column.distinct >= column.filled / 10
-    ]
-    return max(candidates, key=lambda column: column.distinct, default=None)
-
-
-def _transform(name: str, column: Row | None) -> dict:
-    transform = {"source_col": name, "target_col": _target(name)}
-    if column:
-        transform["cast"] = _cast(column)
-    if _PERSONAL_COLUMN.search(name) or (column and _is_personal(column)):
-        transform["pii_mask"] = SHA256
-    return transform
+def _transform(column: ColumnEvidence) -> dict:
+    mask = SHA256 if column.is_personal else None
+    return _given({"source_col": column.name, "target_col": _target(column), "cast": column.cast, "pii_mask": mask})
 
 
-def _checks(column: Row, is_key: bool, parent_key: Row | None) -> list[dict]:
-    target = _target(column.column_name)
-    checks = []
-    if is_key or column.filled >= NEARLY_ALL * column.rows:
-        always = is_key or column.filled == column.rows
-        checks.append({"type": "not_null", "columns": [target], "severity": ERROR if always else WARN})
+def _checks(column: ColumnEvidence, is_key: bool, parents: Parents) -> list[dict]:
+    target, checks = _target(column), []
+    if is_key or column.is_filled(NEARLY_ALL):
+        required = is_key or column.is_filled(1)
+        checks.append({"type": "not_null", "columns": [target], "severity": ERROR if required else WARN})
     if is_key:
         # A key that repeats throughout marks a table of versions, which should not fail every run.
-        single = column.distinct >= MOST * column.filled
+        single = column.distinct >= NEARLY_ALL * column.filled
         checks.append({"type": "unique", "columns": [target], "severity": ERROR if single else WARN})
-    if _is_personal(column):
+    if column.is_personal:
         return checks
 
     of_column = {"column": target, "severity": WARN}
-    if parent_key:
-        parent = {"ref_table": parent_key.table_name, "ref_column": _target(parent_key.column_name)}
-        checks.append({"type": "referential", **of_column, **parent})
-    elif column.numbers >= MOST and not is_key:
-        checks.append({"type": "range", **of_column, **_bounds(*column.usual)})
-    elif codes := _codes(column):
-        checks.append({"type": "accepted_values", **of_column, "values": codes})
-    elif pattern := _pattern(column):
-        checks.append({"type": "regex", **of_column, "pattern": pattern})
+    if parent := parents.get((column.table, column.name)):
+        checks.append({"type": "referential", **of_column, "ref_table": parent.table, "ref_column": _target(parent)})
+    elif column.numbers >= MOST and column.usual and not is_key:
+        low, high = column.usual
+        checks.append({"type": "range", **of_column, "min": -_generous_bound(-low), "max": _generous_bound(high)})
+    elif column.codes:
+        checks.append({"type": "accepted_values", **of_column, "values": column.codes})
+    elif column.pattern:
+        checks.append({"type": "regex", **of_column, "pattern": column.pattern})
     return checks
 
 
-def _cast(column: Row) -> str:
-    if column.moments >= MOST:
-        return "TIMESTAMP_NTZ" if column.times > 0 else "DATE"
-    if column.numbers >= MOST and not _is_personal(column):
-        if column.fractions <= 1 - MOST:
-            return "INTEGER"
-        digits = len(str(int(max(map(abs, column.usual)))))
-        return f"NUMBER({digits + 6},2)" if digits <= 30 else "FLOAT"
-    limit = next((limit for limit in TEXT_LIMITS if limit >= (column.longest or math.inf)), None)
-    return f"VARCHAR({limit})" if limit else "VARCHAR"
-
-
-def _is_personal(column: Row) -> bool:
-    return column.contacts >= 0.5 or bool(_PERSONAL_COLUMN.search(column.column_name))
-
-
-def _codes(column: Row) -> list[str]:
-    """The frequent values if they make up nearly all rows, less mere variants in case or spacing; else none."""
-    frequent = {value: count for value, count in column.codes if count >= max(CODE_SHARE * column.filled, 2)}
-    if sum(frequent.values()) < NEARLY_ALL * column.filled:
-        return []
-    return sorted(value for value in frequent if (tidy := value.strip().upper()) == value or tidy not in frequent)
-
-
-def _pattern(column: Row) -> str | None:
-    """The pattern of ids such as ``PR-000000417``, if most values differ only in their digits."""
-    shape, count = column.shapes[0] if column.shapes else ("", 0)
-    if count < MOST * column.filled or "0" not in shape or _is_personal(column) or "VARCHAR" not in _cast(column):
-        return None
-    return re.sub("0+", lambda digits: f"[0-9]{{{len(digits[0])}}}", re.escape(shape).replace(r"\-", "-"))
-
-
-def _bounds(low: float, high: float) -> dict:
-    """Generous round bounds: ten times beyond the usual values, but not below 0 if those are not."""
+def _generous_bound(usual: float) -> int:
+    """Ten times a usual value, rounded up to one significant digit; 0 unless it is positive."""
+    if usual <= 0:
+        return 0
+    step = 10 ** max(0, math.floor(math.log10(usual * 10)))
+    return math.ceil(usual * 10 / step) * step
 
-    def beyond(usual: float) -> int:
-        step = 10 ** max(0, math.floor(math.log10(usual * 10))) if usual > 0 else 1
-        return math.ceil(max(usual, 0) * 10 / step) * step
 
-    return {"min": -beyond(-low), "max": beyond(high)}
+def _target(column: ColumnEvidence) -> str:
+    return re.sub(r"[^a-z0-9_]+|^(?=[0-9])", "_", column.name.lower())
 
 
-def _target(name: str) -> str:
-    return re.sub(r"[^a-z0-9_]+|^(?=[0-9])", "_", name.lower())
+def _given(entry: dict) -> dict:
+    return {key: value for key, value in entry.items() if value is not None}

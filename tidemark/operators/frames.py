@@ -27,6 +27,11 @@ def stacked(rows: DataFrame, values: Mapping[object, Column], label: str, value:
     return rows.select(*keep, F.stack(F.lit(len(values)), *pairs).alias(label, value))
 
 
+def summary_rows(rows: DataFrame, summaries: Sequence[Column]) -> DataFrame:
+    """One row per summary, all from one scan. A summary is a struct of aggregates, and all have the same fields."""
+    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``table``, which has one row per key, to ``rows``. Null equals null.
 

@@ -6,12 +6,12 @@ pass, and makes both sides of each join a plain scan, whose hot keys adaptive ex
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.errors import TidemarkError
 from tidemark.operators.frames import lookup, union_all
-from tidemark.sources.scratch import materialize
+from tidemark.sources.scratch import materialize, temporary_tables
 
 
 def clusters(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -32,11 +32,10 @@ def chain_roots(links: DataFrame) -> DataFrame:
 
     In each pass a node that has not reached its root takes over its ancestor's ancestor, doubling its reach.
     """
-    start = links.select("node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("steps"), F.lit(False).alias("done"))
-    written = materialize(start, "chains")
-    pending, remaining, finished = written.read(), written.rows, []
+    start = materialize(links.selectExpr("node", "parent AS root", "1L AS steps", "false AS done"), "chains")
+    pending, remaining, finished = start.read(), start.rows, []
     while remaining:
-        if len(finished) > written.rows.bit_length():
+        if len(finished) > start.rows.bit_length():
             raise TidemarkError("the links form a cycle")
         ancestors = union_all([pending, *finished]).select(
             F.col("node").alias("root"), F.struct("root", "steps", "done").alias("further")
@@ -56,26 +55,42 @@ def chain_roots(links: DataFrame) -> DataFrame:
 def _component_labels(edges: DataFrame) -> DataFrame:
     """A ``label`` for each ``node`` that has an edge, equal exactly for connected nodes.
 
-    This is randomized contraction (Bögeholz, Brand and Todor, 2020): every node joins whichever of itself and
-    its neighbours hashes lowest, which merges a constant share of the nodes in each pass.
+    This is randomized contraction (Bögeholz, Brand and Todor, 2020): every node merges into the first of itself and
+    its neighbours in a random order, which removes a constant share of the nodes in each pass.
     """
+    with temporary_tables(edges.sparkSession) as hold:
+        graph, passes = hold(_simple(edges)), []
+        while graph.rows or not passes:
+            passes.append(hold(_leaders(graph.read(), len(passes))).read())
+            graph = hold(_simple(_contracted(graph.read(), passes[-1])))
 
-    def simple(pairs: DataFrame) -> DataFrame:
-        return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-    graph, passes = materialize(simple(edges), "edges"), []
-    while graph.rows or not passes:
-        lowest = F.least(*(F.struct(F.xxhash64(end, F.lit(len(passes))).alias("hash"), F.col(end).alias("id")) for end in "ab"))
-        offers = graph.read().select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("offer"))
-        leaders = materialize(offers.groupBy("node").agg(F.min("offer")["id"].alias("label")), "leaders").read()
-        merged = graph.read()
-        for end in "ab":
-            merged = merged.join(leaders.toDF(end, "label"), end).withColumn(end, F.col("label")).drop("label")
-        graph = materialize(simple(merged), "edges")
-        passes.append(leaders)
-
-    labels = passes.pop()
-    for leaders in reversed(passes):
-        later = leaders.join(labels.toDF("label", "final"), "label", "left")
-        labels = later.select("node", F.coalesce("final", "label").alias("label"))
-    return materialize(labels, "labels").read() if passes else labels
+        labels = passes.pop()
+        for leaders in reversed(passes):
+            later = leaders.join(labels.toDF("label", "final"), "label", "left")
+            labels = later.select("node", F.coalesce("final", "label").alias("label"))
+        return materialize(labels, "labels").read()
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Per ``node``, the ``label`` that it merges into.
+
+    Seed 0 orders the nodes by id. Links usually point to their group's least id, so that ends most groups at once.
+    """
+
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(end, F.lit(seed)) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("id"))
+
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["id"].alias("label"))
+
+
+def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        edges = edges.join(leaders.toDF(end, "label"), end).withColumn(end, F.col("label")).drop("label")
+    return edges
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    """The edges without loops and repeats."""
+    return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

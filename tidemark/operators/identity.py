@@ -6,29 +6,23 @@ that key's least record, and the clusters are the connected components of those
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.people import one_letter_less, plain_name, within_one_typo
 from tidemark.operators.frames import lookup, stacked
 from tidemark.operators.graph import clusters
-from tidemark.sources.scratch import materialize
+from tidemark.sources.scratch import materialize, temporary_tables
 
 # A contact that more people than this give is a placeholder, such as 000-000-0000, and identifies nobody.
 PLACEHOLDER_HOLDERS = 20
 
 _CONTACT = ["kind", "value"]
+# The stem is a surname up to its first hyphen.
 _NAME = ["first", "last", "stem"]
 
-# The accented Latin letters with their base letters.
-_BASE_LETTERS = {
-    letter: base
-    for letter in map(chr, range(0xE0, 0x180))
-    if letter.islower() and (base := unicodedata.normalize("NFD", letter)[0]) != letter
-}
-
 
 def shared_contact_clusters(
     records: DataFrame, record_id: str, contacts: Mapping[str, Column], placeholder_holders: int = PLACEHOLDER_HOLDERS
@@ -39,13 +33,13 @@ def shared_contact_clusters(
     """
     columns = [value.alias(name) for name, value in contacts.items()]
     records = materialize(records.select(record_id, *columns), "contacts").read()
-    held = stacked(records, {name: F.col(name) for name in contacts}, "kind", "value", [record_id]).dropna()
+    held = stacked(records, {name: F.col(name) for name in contacts}, *_CONTACT, keep=[record_id]).dropna()
     shared = (
-        held.groupBy("kind", "value")
+        held.groupBy(*_CONTACT)
         .agg(F.min(record_id).alias("b"), F.count("*").alias("holders"))
         .where(F.col("holders").between(2, placeholder_holders))
     )
-    edges = lookup(held, shared, ["kind", "value"], "inner").select(F.col(record_id).alias("a"), "b")
+    edges = lookup(held, shared, _CONTACT, "inner").select(F.col(record_id).alias("a"), "b")
     return clusters(records.select(record_id), record_id, edges)
 
 
@@ -60,96 +54,91 @@ def match_people(
     """Each record's ``person_id``, that person's number of ``records``, and the contacts it was ``matched_on``.
 
     Two records are one person if they share a contact and their names agree, ignoring case, accents, spacing and
-    order, up to one typo, a second surname, or an initial that fits only one first name. A name alone is not
-    enough, since namesakes are common; nor is a contact alone, since households share them. Matches chain, so a
-    person is followed through a new phone and then a new address. ``weak_contacts``, such as the home, count only
-    together with an equal name. The result holds no personal value.
+    order, up to one typo or a second surname. An initial or a missing part of the name matches if only one name
+    under that contact fits it. A name alone is not enough, since namesakes are common; nor is a contact alone,
+    since households share them. Matches chain, so a person is followed through a new phone and then a new address.
+
+    ``weak_contacts``, such as the home, count only together with an equal, complete name. Null and empty contacts
+    link nobody. Neither the result nor any table left behind holds a personal value.
     """
     people = records.select(
         record_id,
         plain_name(F.col(first_name)).alias("first"),
         plain_name(F.col(last_name)).alias("last"),
-        F.coalesce(plain_name(F.substring_index(last_name, "-", 1)), plain_name(F.col(last_name))).alias("stem"),
+        plain_name(F.substring_index(last_name, "-", 1)).alias("stem"),
         *(value.alias(name) for name, value in contacts.items()),
     )
-    people = materialize(people, "people").read()
-    held = stacked(people, {name: F.col(name) for name in contacts}, *_CONTACT, keep=[record_id, *_NAME]).dropna()
-    spellings = materialize(_spellings(held, record_id), "spellings").read()
-
-    same_spelling = lookup(held, spellings.where("holders > 1"), [*_CONTACT, *_NAME], "inner")
-    links = same_spelling.select(F.col(record_id).alias("a"), F.col("leader").alias("b"), "kind")
-    links = materialize(links.union(_similar_spellings(spellings, weak_contacts)).distinct(), "links").read()
+    is_weak = F.col("kind").isin(*weak_contacts)
+    with temporary_tables(records.sparkSession) as hold:
+        held = stacked(hold(people).read(), {name: F.col(name) for name in contacts}, *_CONTACT, [record_id, *_NAME])
+        shared = hold(_under_telling_contacts(held, is_weak)).read()
+        spellings = shared.groupBy(*_CONTACT, *_NAME, "names").agg(
+            F.min(record_id).alias("leader"), F.count("*").alias("holders")
+        )
+        same_spelling = lookup(shared.drop("names"), spellings.where("holders > 1"), [*_CONTACT, *_NAME], "inner")
+        links = same_spelling.select(F.col(record_id).alias("a"), F.col("leader").alias("b"), "kind")
+        links = materialize(links.union(_similar_spellings(spellings, is_weak)), "links").read()
 
     kinds = F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("matched_on")
     evidence = links.groupBy(F.col("a").alias(record_id)).agg(kinds)
-    found = clusters(people.select(record_id), record_id, links).join(evidence, record_id, "left")
+    found = clusters(records.select(record_id), record_id, links).join(evidence, record_id, "left")
     return found.withColumnsRenamed({"cluster_id": "person_id", "cluster_size": "records"})
 
 
-def plain_name(name: Column) -> Column:
-    """A name as lower-case letters without accents, spaces or punctuation; null if nothing is left."""
-    unaccented = F.translate(F.lower(name), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    return F.nullif(F.regexp_replace(F.replace(unaccented, F.lit("ß"), F.lit("ss")), r"\P{L}+", ""), F.lit(""))
-
-
-def plain_email(address: Column) -> Column:
-    """A mail address in lower case without white space, reading " at " as @; null if it has no @."""
-    joined = F.regexp_replace(F.regexp_replace(F.lower(address), r"\s+at\s+", "@"), r"\s+", "")
-    return F.nullif(F.regexp_extract(joined, r"\A[^@]+@.+", 0), F.lit(""))
-
-
-def plain_phone(number: Column) -> Column:
-    """The digits of a phone number without its extension; null if they are under seven or all the same."""
-    digits = F.regexp_replace(number, r"(?is)(?:ext|x).*|[^0-9]", "")
-    return F.nullif(F.regexp_extract(digits, r"\A(?!(.)\1*\z).{7,}", 0), F.lit(""))
-
-
-def _spellings(held: DataFrame, record_id: str) -> DataFrame:
-    """One row per name under each shared contact that is no placeholder, with its least record as ``leader``."""
-    names = held.groupBy(*_CONTACT, *_NAME).agg(F.min(record_id).alias("leader"), F.count("*").alias("holders"))
-    contacts = names.groupBy(*_CONTACT).agg(
-        F.sum("holders").alias("all_holders"), F.count("*").alias("names"), F.count_distinct("last").alias("surnames")
+def _under_telling_contacts(held: DataFrame, is_weak: Column) -> DataFrame:
+    """The rows whose contact could link them: shared, and no placeholder. Adds the contact's number of ``names``."""
+    has_first, has_last = F.col("first") != "", F.col("last") != ""
+    usable = held.where((F.col("value") != "") & F.when(is_weak, has_first & has_last).otherwise(has_first | has_last))
+    spellings = usable.groupBy(*_CONTACT, F.when(is_weak, _whole_name()).otherwise(F.concat_ws(" ", *_NAME))).count()
+    counts = spellings.groupBy(*_CONTACT).agg(F.sum("count").alias("holders"), F.count("*").alias("names"))
+    can_link = F.col("holders") > F.when(is_weak, F.col("names")).otherwise(1)
+    telling = counts.where(can_link & (F.col("names") <= PLACEHOLDER_HOLDERS))
+    return lookup(usable, telling.drop("holders"), _CONTACT, "inner")
+
+
+def _similar_spellings(spellings: DataFrame, is_weak: Column) -> DataFrame:
+    """Links ``a``, ``b``, ``kind`` between the leaders of spellings that have a key in common under one contact."""
+    # A telling contact has few spellings, so its keys are made and matched where they lie, after the shuffle.
+    by_contact = spellings.where(is_weak | (F.col("names") > 1)).repartition(*_CONTACT)
+    keyed = by_contact.select(*_CONTACT, "leader", F.inline(F.array_distinct(_name_keys(is_weak))))
+    same_key = Window.partitionBy("key", *_CONTACT)
+    groups = keyed.withColumns(
+        {
+            "b": F.min("leader").over(same_key),
+            "shared": F.min("leader").over(same_key) != F.max("leader").over(same_key),
+            "disagrees": ~within_one_typo(F.col("left_out"), F.min("left_out").over(same_key)),
+        }
     )
-    telling = contacts.where((F.col("all_holders") > 1) & (F.col("surnames") <= PLACEHOLDER_HOLDERS))
-    return lookup(names, telling.select(*_CONTACT, "names"), _CONTACT, "inner")
-
-
-def _similar_spellings(spellings: DataFrame, weak_contacts: Sequence[str]) -> DataFrame:
-    """Links ``a``, ``b``, ``kind`` between the leaders of names that have a name key in common under a contact."""
-    name_keys = F.when(F.col("kind").isin(*weak_contacts), _exact_name_key()).otherwise(_tolerant_name_keys())
-    keyed = spellings.where("names > 1").select(*_CONTACT, "leader", "first", F.explode(name_keys).alias("name_key"))
-    key = [*_CONTACT, "name_key"]
-    # Nearly all keys occur once. Counting finds the others more cheaply than taking the least id of each.
-    repeated = keyed.groupBy(*key).count().where("count > 1")
-    shared = materialize(lookup(keyed, repeated, key, "left_semi"), "name-keys").read()
-    spelled_out = F.when(F.length("first") > 1, F.col("first"))
-    groups = shared.groupBy(*key).agg(
-        F.min("leader").alias("b"), F.min(spelled_out).eqNullSafe(F.max(spelled_out)).alias("one_first_name")
-    )
-    unambiguous = groups.where(F.col("one_first_name") | ~F.col("name_key").contains("."))
-    return lookup(shared, unambiguous, key, "inner").select(F.col("leader").alias("a"), "b", "kind")
-
+    linked = groups.where("shared").withColumn("doubts", F.count_if("disagrees").over(same_key)).where("doubts = 0")
+    return linked.select(F.col("leader").alias("a"), "b", "kind").distinct()
 
-def _exact_name_key() -> Column:
-    return F.array(F.concat_ws(" ", F.least("first", "last"), F.greatest("first", "last")))
 
+def _name_keys(is_weak: Column) -> Column:
+    """The keys that spellings of one name have in common, each with the part of the name that it has ``left_out``.
 
-def _tolerant_name_keys() -> Column:
-    """Keys that two spellings of a name have in common. Only the keys made with an initial hold a dot."""
-    first, last = F.col("first"), F.col("last")
-    surnames = F.array_append(_one_letter_less(last), F.col("stem"))
-    initial = F.concat(F.left(first, F.lit(1)), F.lit("."))
-    keys = F.concat(
-        _exact_name_key(),
-        F.transform(_one_letter_less(first), lambda given: F.concat_ws(" ", given, last)),
-        F.transform(surnames, lambda surname: F.concat_ws(" ", first, surname)),
-        F.transform(surnames, lambda surname: F.concat_ws(" ", initial, surname)),
+    A key links its spellings only if all that know the part left out agree on it: "J. Park" joins "Jo Park" unless
+    there is also a "Jun Park".
+    """
+    first, last, stem = (F.nullif(F.col(part), F.lit("")) for part in _NAME)
+    nothing, unknown = F.lit(None).cast("string"), F.lit("?")
+    surnames = F.array_append(one_letter_less(last), stem)
+    initial, spelled_out = F.concat(F.left(first, F.lit(1)), F.lit(".")), F.when(F.length(first) > 1, first)
+
+    def key(given: Column, surname: Column, left_out: Column = nothing) -> Column:
+        return F.struct(F.concat(given, F.lit(" "), surname).alias("key"), left_out.alias("left_out"))
+
+    exact = F.array(F.struct(_whole_name().alias("key"), nothing.alias("left_out")))
+    tolerant = F.array(
+        exact,
+        F.transform(one_letter_less(first), lambda given: key(given, last)),
+        F.transform(surnames, lambda surname: key(first, surname)),
+        F.transform(surnames, lambda surname: key(initial, surname, spelled_out)),
+        F.array(key(unknown, stem, first), key(spelled_out, unknown, stem)),
     )
-    return F.array_distinct(keys)
+    formed = F.filter(F.flatten(F.array_compact(tolerant)), lambda entry: entry["key"].isNotNull())
+    return F.when(is_weak, exact).otherwise(formed)
 
 
-def _one_letter_less(word: Column) -> Column:
-    """The word and, from five letters on, all ways to drop one. Words one typo apart share one of these."""
-    length = F.length(word)
-    dropped = F.sequence(F.when(length >= 5, 1).otherwise(length + 1), length + 1)
-    return F.transform(dropped, lambda position: F.overlay(word, F.lit(""), position, 1))
+def _whole_name() -> Column:
+    """Both parts of the name in an order that does not depend on which was written first."""
+    return F.concat_ws(" ", F.least("first", "last"), F.greatest("first", "last"))

@@ -6,12 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from tidemark.functions.calendar import hour_of, month_of, wall_clock, whole_seconds_between
+from tidemark.functions.calendar import month_of, wall_clock
 from tidemark.functions.columns import named
 from tidemark.operators.cleaning import mapped_value
 from tidemark.operators.frames import labelled, lookup, repeat_rows, union_all
-from tidemark.operators.ordered import Ordering, exact_quantiles
 from tidemark.sources.scratch import materialize
 from tidemark.specs.tables import TableSpec
 
@@ -25,17 +25,21 @@ def high_water_mark(change_time: Column) -> Column:
 
 
 def read_mark(target: DataFrame, spec: TableSpec) -> str:
-    """A cleaned table's mark. It travels as text, which keeps every microsecond and knows no time zone."""
-    return target.agg(high_water_mark(F.col(spec.change_column)).cast("string")).collect()[0][0]
+    """A cleaned table's mark. It travels as text, which keeps every microsecond and ignores Python's time zone."""
+    times = target.select(F.col(spec.change_column).alias("time"))
+    # Without its offset, a zoned time is ambiguous in the hour that repeats when daylight saving ends.
+    zoned = isinstance(times.schema["time"].dataType, TimestampType)
+    text = F.date_format(F.max("time"), "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX") if zoned else F.max("time").cast("string")
+    return times.agg(text).collect()[0][0] or EARLIEST_MARK
 
 
-def rows_after_mark(raw: DataFrame, spec: TableSpec, mark: str) -> DataFrame:
+def rows_after_mark(raw: DataFrame, spec: TableSpec, mark: str | Column) -> DataFrame:
     """The raw rows whose converted change time is strictly after the mark; tied, older and null ones go.
 
     A change time that does not convert fails the job, since its row would otherwise be skipped unnoticed.
     """
-    newer = raw.where(mapped_value(spec.change_time, raw.schema, strict=True) > wall_clock(mark))
-    return newer.where(named(spec.watermark_date) >= wall_clock(mark).cast("date")) if spec.watermark_date else newer
+    newer = raw.where(mapped_value(spec.change_time, raw.schema, strict=True) > mark)
+    return newer.where(named(spec.watermark_date) >= F.lit(mark).cast("date")) if spec.watermark_date else newer
 
 
 def preview_increment(target: DataFrame, pending: DataFrame, spec: TableSpec) -> DataFrame:
@@ -69,7 +73,8 @@ def reconcile(source: DataFrame, target: DataFrame, spec: TableSpec) -> DataFram
     records = sides.dropna(subset="record_id").groupBy("record_id").agg(F.bool_or("stored").alias("stored"))
     lost = materialize(records.where("NOT stored").selectExpr("record_id", "record_id AS lost_id"), "lost-records")
     source_rows, target_rows = F.count_if(~F.col("stored")), F.count_if("stored")
-    months = lookup(sides, lost.read(), ["record_id"]).groupBy("change_month").agg(
+    per_month = lookup(sides, lost.read(), ["record_id"]).groupBy("change_month")
+    months = per_month.agg(
         source_rows.alias("source_rows"),
         target_rows.alias("target_rows"),
         (source_rows - target_rows).alias("missing_rows"),
@@ -88,34 +93,3 @@ def missing_rows(source: DataFrame, target: DataFrame, ignore: Sequence[str] = (
     signed = union_all([labelled(source, _copies=1), labelled(target.select(*compared), _copies=-1)])
     surplus = signed.groupBy(*compared).agg(F.sum("_copies").alias("_copies"), *(F.max(c).alias(c) for c in ignore))
     return repeat_rows(surplus, "_copies").select(*source.columns)
-
-
-def arrival_delays(arrivals: DataFrame) -> DataFrame:
-    """Per table and month of landing: how late rows land, and how many a high-water mark would miss.
-
-    ``arrivals`` has ``table_name``, ``landed_at`` and ``changed_at``. A row is behind the mark if it is not
-    newer than everything that landed strictly before it. The delay quantiles are exact.
-    """
-    landed, changed = F.col("landed_at"), F.col("changed_at")
-    rows = arrivals.where(landed.isNotNull())
-    delivery, month = ["table_name", "landed_at"], ["table_name", "landed_month"]
-
-    deliveries = rows.groupBy(*delivery).agg(F.max(changed).alias("newest")).withColumn("hour", hour_of(landed))
-    marks = Ordering(["table_name"], ["landed_at"], "hour").max_before(deliveries, F.col("newest"), "mark")
-    histogram = (
-        lookup(rows, marks.select(*delivery, "mark"), delivery)
-        .groupBy("table_name", month_of(landed).alias("landed_month"), whole_seconds_between(changed, landed).alias("delay"))
-        .agg(F.count("*").alias("count"), F.count_if(changed <= F.col("mark")).alias("behind"))
-    )
-    delays = materialize(histogram, "arrival-delays").read()
-
-    totals = delays.groupBy(*month).agg(
-        F.sum("count").alias("row_count"),
-        F.sum(F.when(F.isnull("delay"), F.col("count")).otherwise(0)).alias("untimed_rows"),
-        F.sum("behind").alias("behind_mark_rows"),
-    )
-    positions = {
-        "median_delay_seconds": lambda total: total - F.floor(total / 2),
-        "p99_delay_seconds": lambda total: total - F.floor(total / 100),
-    }
-    return totals.join(exact_quantiles(delays.where(F.isnotnull("delay")), month, "delay", positions), month, "left")

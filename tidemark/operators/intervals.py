@@ -84,16 +84,16 @@ def next_events(
     Of events on the same day, the least id is the first. Both columns are null where there is none.
     """
     marks = union_all([events.select(key, F.col(event_day).alias(day), event_id), rows.select(key, day)])
-    days = marks.dropna(subset=[key, day]).groupBy(key, day).agg(
-        F.min(event_id).alias(event_id), F.bool_or(F.isnull(event_id)).alias("asked")
-    )
+    per_day = marks.dropna(subset=[key, day]).groupBy(key, day)
+    days = per_day.agg(F.min(event_id).alias(event_id), F.bool_or(F.isnull(event_id)).alias("asked"))
     event = F.when(F.isnotnull(event_id), F.struct(day, event_id))
     upcoming = F.last(event, ignorenulls=True).over(Window.partitionBy(key).orderBy(F.desc(day)))
     found = (
         days.withColumn("next", upcoming)
         .where("asked")
-        .select(key, day, F.col("next")[event_id].alias(event_id), days_between(F.col(day), F.col("next")[day]).alias("days_until"))
+        .withColumn("days_until", days_between(F.col(day), F.col("next")[day]))
         .where(F.col("days_until") <= within_days)
+        .select(key, day, F.col("next")[event_id].alias(event_id), "days_until")
     )
     return lookup(rows, found, [key, day])
 
@@ -103,17 +103,25 @@ def daily_balance(moves: DataFrame, key: str, first_day: date, last_day: date) -
 
     ``moves`` has the key, ``day``, ``opened`` and ``closed``. Moves before the period count towards its balance.
     """
-    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("opened", "closed")]
-    active_days = moves.groupBy(key, "day").agg(*totals)
-    # A key's active days are bounded by the calendar, so they can be padded with the period in one array.
-    quiet = F.transform(
-        F.sequence(F.lit(first_day), F.lit(last_day)),
-        lambda day: F.struct(day.alias("day"), F.lit(0).alias("opened"), F.lit(0).alias("closed")),
+    active_days = moves.groupBy(key, F.col("day").alias("active_day")).agg(
+        F.sum("opened").alias("opened"), F.sum("closed").alias("closed")
+    )
+    # Each active day stands for the quiet days after it, and a key's first one also for those before it.
+    active, in_time = F.col("active_day"), Window.partitionBy(key).orderBy("active_day")
+    stretches = active_days.withColumns(
+        {
+            "open": F.sum(F.col("opened") - F.col("closed")).over(in_time),
+            "since": F.greatest(F.when(F.row_number().over(in_time) > 1, active), F.lit(first_day)),
+            "until": F.least(F.date_sub(F.lead(active).over(in_time), 1), F.lit(last_day)),
+        }
+    )
+    days = stretches.where("since <= until").withColumn("day", F.explode(F.sequence("since", "until")))
+    return days.select(
+        key,
+        "day",
+        *(F.when(F.col("day") == active, F.col(name)).otherwise(0).alias(name) for name in ("opened", "closed")),
+        F.when(F.col("day") >= active, F.col("open")).otherwise(0).alias("open"),
     )
-    padded = active_days.groupBy(key).agg(F.concat(F.collect_list(F.struct("day", "opened", "closed")), quiet).alias("days"))
-    days = padded.select(key, F.inline("days")).groupBy(key, "day").agg(*totals)
-    balance = F.sum(F.col("opened") - F.col("closed")).over(Window.partitionBy(key).orderBy("day"))
-    return days.withColumn("open", balance).where(F.col("day").between(first_day, last_day))
 
 
 def _block(day_number: Column) -> Column:

@@ -30,16 +30,15 @@ class Ordering:
     keys: Sequence[str]
     order: Sequence[str]
     slice: str | None = None
-    descending: bool = False
 
     def neighbours(
         self, rows: DataFrame, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
     ) -> DataFrame:
         """Add window columns that look at most ``reach`` rows back or ahead. The order must have no ties."""
-        whole = self._window(self.keys, self.order)
+        whole = Window.partitionBy(*self.keys).orderBy(*self.order)
         if self.slice is None:
             return rows.withColumns(dict(columns(whole)))
-        within = self._window([*self.keys, self.slice], self.order)
+        within = Window.partitionBy(*self.keys, self.slice).orderBy(*self.order)
 
         def near_seam(distance: int) -> Column:
             ends_soon = F.lead(F.lit(True), distance).over(within).isNull()
@@ -67,7 +66,7 @@ class Ordering:
         combine: Callable[[list[Column]], Column],
     ) -> DataFrame:
         def earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-            return self._window(keys, order).rowsBetween(Window.unboundedPreceding, -1)
+            return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
         if self.slice is None:
             return rows.withColumn(name, combine([aggregate.over(earlier(self.keys, self.order))]))
@@ -77,10 +76,6 @@ class Ordering:
         total = combine([aggregate.over(earlier(group, self.order)), F.col("_carry")])
         return lookup(rows, carried, group).withColumn(name, total).drop("_carry")
 
-    def _window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        direction = F.desc_nulls_first if self.descending else F.asc_nulls_first
-        return Window.partitionBy(*keys).orderBy(*map(direction, order))
-
 
 def top_per_key(rows: DataFrame, keys: Sequence[str | Column], ranking: Sequence[str | Column]) -> DataFrame:
     """For each key, the one row that is greatest by ``ranking``, null being least.

@@ -22,8 +22,8 @@ def clipped_bounds(rows: DataFrame, group: str, amount: str, sigmas: int = 3, ma
     amount_type = rows.schema[amount].dataType
     unit = 10**amount_type.scale
     units = F.col("units")
-    counts = rows.where(F.isnotnull(amount)).groupBy(group, (F.col(amount) * unit).cast("bigint").alias("units")).count()
-    histogram = materialize(counts, "amounts").read()
+    amounts = rows.where(F.isnotnull(amount)).withColumn("units", (F.col(amount) * unit).cast("bigint"))
+    histogram = materialize(amounts.groupBy(group, "units").count(), "amounts").read()
 
     state, settled = _moments(histogram, [group]).withColumn("all", F.col("n")), []
     floor, ceiling = F.col("floor"), F.col("ceiling")

@@ -24,7 +24,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         own = types.index(field.dataType)
         cells += [F.lit(position), *blanks[:own], named(field.name), *blanks[own + 1 :]]
     values = rows.select(F.stack(F.lit(len(rows.columns)), *cells).alias("position", *slots))
-    counts = values.groupBy("position", *slots).count().withColumn("column_name", F.lit(rows.columns)[F.col("position")])
+    column_name = F.lit(rows.columns)[F.col("position")]
+    counts = values.groupBy("position", *slots).count().withColumn("column_name", column_name)
 
     count, present = F.col("count"), any_of(map(F.isnotnull, slots))
     measures = {
@@ -56,7 +57,9 @@ def group_sizes(rows: DataFrame, column_sets: Sequence[Sequence[str]]) -> DataFr
     return _summarize(filled.groupBy("column_set", "value").count(), "column_set", list(values), measures)
 
 
-def _summarize(counts: DataFrame, label: str, names: Sequence[str], measures: dict[str, Column], *more: Column) -> DataFrame:
+def _summarize(
+    counts: DataFrame, label: str, names: Sequence[str], measures: dict[str, Column], *more: Column
+) -> DataFrame:
     """Aggregate per name. A name without rows is listed too, with 0 for each of the ``measures``."""
     found = counts.groupBy(label).agg(*(measure.alias(name) for name, measure in measures.items()), *more)
     expected = small_frame(counts.sparkSession, [(name,) for name in names], f"{label} string")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.checks import per_rule, rule_frame
+from tidemark.operators.frames import summary_rows
 from tidemark.sources.table import StoredTable
 from tidemark.specs import Rule
 
@@ -60,7 +61,7 @@ def quantile_estimates(rows: DataFrame, columns: Sequence[str], quantiles: Mappi
         for name in columns
     ]
     picks = [F.get("found", position).alias(name) for position, name in enumerate(quantiles)]
-    return rows.agg(F.array(*summaries).alias("all")).select(F.inline("all")).select("column_name", "value_count", *picks)
+    return summary_rows(rows, summaries).select("column_name", "value_count", *picks)
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -78,7 +79,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
         )
         for name in columns
     ]
-    items = rows.agg(F.array(*summaries).alias("all")).select(F.inline("all")).select("*", F.inline("top"))
+    items = summary_rows(rows, summaries).select("*", F.inline("top"))
     return items.where(F.isnotnull("item") & (F.col("count") >= 0.75 * share * F.col("value_count"))).select(
         "column_name", F.col("item").alias("hot_value"), "value_count", F.col("count").alias("estimated_rows")
     )
@@ -121,7 +122,9 @@ def screen_orphans(
     return unknown(counted(rows), key_filter)
 
 
-def sampled_failures(rows: DataFrame, rules: Sequence[Rule], row_id: Column, one_in: int = 10, seed: int = 0) -> DataFrame:
+def sampled_failures(
+    rows: DataFrame, rules: Sequence[Rule], row_id: Column, one_in: int = 10, seed: int = 0
+) -> DataFrame:
     """Per row rule: its failures estimated from a sample of about one row in ``one_in``.
 
     A row is drawn by a hash of ``row_id``, which must differ even between equal rows. Unlike ``sample``, that

@@ -53,6 +53,17 @@ def quality_history(
     return described(totals, rules).select("as_of", *REPORT_COLUMNS, "row_count")
 
 
+def regressions(results: DataFrame) -> DataFrame:
+    """The rules in stored check results that had more failures when last checked than the time before."""
+    rule = ["table_name", "check_type", "detail", "severity"]
+    age = F.row_number().over(Window.partitionBy(*rule).orderBy(F.desc("checked_at")))
+    last_two = results.withColumn("age", age).where("age <= 2")
+    compared = last_two.groupBy(*rule).agg(
+        F.max_by("fail_count", "age").alias("failures_before"), F.min_by("fail_count", "age").alias("failures_now")
+    )
+    return compared.where("failures_now > failures_before")
+
+
 def category_shift(rows: DataFrame, columns: Sequence[str], is_baseline: Column, period: Column) -> DataFrame:
     """Per column and ``period``: the population stability index of its values against the baseline rows.
 

@@ -22,8 +22,8 @@ def version_order(spec: TableSpec, raw_columns: Sequence[str]) -> list[str]:
 
     Ranking on every value makes the winner independent of how rows are split or ordered.
     """
-    leading = [name.lower() for name in (spec.watermark, spec.arrival) if name]
-    return sorted(raw_columns, key=lambda name: leading.index(name.lower()) if name.lower() in leading else len(leading))
+    change_time, arrival = (spec.watermark or "").lower(), (spec.arrival or "").lower()
+    return sorted(raw_columns, key=lambda name: (name.lower() != change_time, name.lower() != arrival))
 
 
 def key_values(raw: DataFrame, spec: TableSpec) -> list[Column]:
@@ -83,7 +83,8 @@ def monthly_versions(raw: DataFrame, spec: TableSpec, columns: Sequence[str], mo
     raw, slim = narrowed(raw, spec, [spec.change_column, *columns])
     month = months.first_after(mapped_value(slim.change_time, raw.schema))
     # One version per month is left, so the window below is small for any record.
-    versions = clean(latest_rows(raw.where(month.isNotNull()), slim, per=[month]), slim, keep=[month.alias("first_month")])
+    monthly = latest_rows(raw.where(month.isNotNull()), slim, per=[month])
+    versions = clean(monthly, slim, keep=[month.alias("first_month")])
     superseded = F.lead("first_month", default=months.count).over(Window.partitionBy(*spec.key).orderBy("first_month"))
     return versions.select(*spec.key, *columns, "first_month", (superseded - 1).alias("last_month"))
 
@@ -128,9 +129,8 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str], compared:
 
     Returns the keys, ``change_type``, ``changed_columns`` and both rows as the structs ``old`` and ``new``.
     """
-    before, after = (
-        rows.select(*keys, F.struct(*rows.drop(*keys).columns).alias(side)) for side, rows in (("old", old), ("new", new))
-    )
+    values = F.struct(*old.drop(*keys).columns)
+    before, after = old.select(*keys, values.alias("old")), new.select(*keys, values.alias("new"))
     change_type = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     changes = before.join(after, list(keys), "full").select(
         *keys,

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.cleaning import load_projection
+from tidemark.operators.cleaning import rows_to_store
 from tidemark.operators.ordered import top_per_key
 from tidemark.plans.loader import APPEND, audited
 from tidemark.plans.routing import append_together
 from tidemark.sources.json_lines import LOADED, parse_lines
-from tidemark.sources.scratch import materialize
+from tidemark.sources.scratch import Written, temporary_tables
 from tidemark.sources.table import Epoch, StoredTable
 from tidemark.sources.zones import Zones
 from tidemark.specs import TableSpec
@@ -40,22 +42,20 @@ def load_json_lines(
     carried, loaded = lines.drop("payload").columns, F.col("outcome") == LOADED
 
     def write() -> int:
-        # Both routes read the parsed lines; parsing them twice would cost more than writing them down.
-        judged = parse_lines(lines, spec).withColumn("payload", F.when(~loaded, F.col("payload")))
-        parsed = materialize(judged, "lines").read()
-        good = parsed.where(loaded).select("record.*", *carried)
-        rows = load_projection(spec, good.schema, zones.domain.source_system, batch)(good, *carried)
-        refused = parsed.where(~loaded).drop("record").withColumn("batch_id", F.lit(batch.batch_id))
-        routes = [
-            (target, _unseen(rows, target, spec) if distinct else rows),
-            (zones.quarantine(spec.name, "LINES"), refused),
-        ]
-        return append_together(routes, epoch)[0]
+        with temporary_tables(zones.spark) as hold:
+            # Both routes read the parsed lines; parsing them twice would cost more than writing them down.
+            parsed = hold(parse_lines(lines, spec).withColumn("payload", F.when(~loaded, F.col("payload")))).read()
+            records = parsed.where(loaded).select("record.*", *carried)
+            rows = rows_to_store(records, spec, zones.domain.source_system, batch, *carried)
+            if distinct:
+                rows = _unseen(rows, target, spec, hold)
+            refused = parsed.where(~loaded).drop("record").withColumn("batch_id", F.lit(batch.batch_id))
+            return append_together([(target, rows), (zones.quarantine(spec.name, "LINES"), refused)], epoch)[0]
 
     return audited(zones, batch, spec.name, APPEND, write)
 
 
-def _unseen(rows: DataFrame, target: StoredTable, spec: TableSpec) -> DataFrame:
+def _unseen(rows: DataFrame, target: StoredTable, spec: TableSpec, hold: Callable[..., Written]) -> DataFrame:
     """One of each distinct row that the table does not hold yet, with its digest.
 
     Copies are dropped before they are shuffled. Of the table, only digests are read, and only within the rows' range
@@ -69,7 +69,9 @@ def _unseen(rows: DataFrame, target: StoredTable, spec: TableSpec) -> DataFrame:
         return distinct
 
     clustering = next((F.col(name) for name in spec.cluster_by if name in compared), F.lit(0))
-    written = materialize(distinct, "new-rows", low=F.min(clustering).cast("string"), high=F.max(clustering).cast("string"))
-    nearby = target.read().where(clustering.isNull() | clustering.between(written.metrics["low"], written.metrics["high"]))
-    known = nearby.select(ROW_DIGEST).join(written.read().select(ROW_DIGEST), ROW_DIGEST, "left_semi")
-    return written.read().join(known, ROW_DIGEST, "left_anti").select(*distinct.columns)
+    arrived = hold(distinct, low=F.min(clustering).cast("string"), high=F.max(clustering).cast("string"))
+    nearby = clustering.isNull() | clustering.between(arrived.metrics["low"], arrived.metrics["high"])
+    stored = target.read().where(nearby).select(ROW_DIGEST)
+    # In two steps, Spark can broadcast a small delivery both times and never has to shuffle the table.
+    known = stored.join(arrived.read().select(ROW_DIGEST), ROW_DIGEST, "left_semi")
+    return arrived.read().join(known, ROW_DIGEST, "left_anti").select(*distinct.columns)

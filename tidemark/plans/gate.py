@@ -1,20 +1,21 @@
-"""The quality gate: check stored tables, mark the failed ones in the audit log, and raise one error."""
+"""The quality gate: check stored tables, keep the results, mark failed tables in the audit log, and raise once."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.errors import QualityGateError, SpecError
-from tidemark.operators.checks import FAIL, OK, CleanedTables, quality_report
-from tidemark.session import small_frame
+from tidemark.operators.checks import FAIL, OK, REPORT_SCHEMA, CleanedTables, quality_report
+from tidemark.session import concurrently, small_frame
 from tidemark.sources.zones import Zones
 from tidemark.specs import Matches, Rule, rules_of
-from tidemark.specs.batch import DEFAULT_BATCH_ID
+from tidemark.specs.batch import DEFAULT_BATCH_ID, utc_now
 
 logger = logging.getLogger(__name__)
 
@@ -28,18 +29,24 @@ def enforce_checks(
 ) -> list[Row]:
     """Run every check of the enabled tables, or of those among ``tables``, and return the report.
 
-    If a check of severity ``error`` fails, all audit rows of the batch and each failed table are marked
-    with the whole run's failures, and ``QualityGateError`` is raised. The data stays as it is.
+    The report is also appended to the zones' check results. If a check of severity ``error`` fails, all audit rows
+    of the batch and each failed table are marked with the whole run's failures, and ``QualityGateError`` is raised.
+    The data stays as it is.
 
     Args:
         cleaned: Where the rows to check come from, if not from the cleaned zone.
     """
     rules = rules_of(zones.domain.select(tables))
     report = run_checks(zones.spark, cleaned or (lambda name: zones.cleaned(name).read()), rules)
-    if failed := failed_rules(rules, report):
-        error = QualityGateError([rule.token for rule in failed], list(dict.fromkeys(r.table for r in failed)), report)
-        zones.audit_log.mark_failed(batch_id, error.tables, error.failures)
-        raise error
+    failed = failed_rules(rules, report)
+    tokens, failed_tables = [rule.token for rule in failed], list(dict.fromkeys(rule.table for rule in failed))
+
+    writes = [partial(_store_report, zones, batch_id, report)]
+    if failed:
+        writes.append(partial(zones.audit_log.mark_failed, batch_id, failed_tables, tokens))
+    concurrently(zones.spark, writes)
+    if failed:
+        raise QualityGateError(tokens, failed_tables, report)
     return report
 
 
@@ -48,7 +55,7 @@ def run_checks(spark: SparkSession, tables: CleanedTables, rules: Sequence[Rule]
     report = sorted(quality_report(spark, tables, rules).collect(), key=lambda row: row.ordinal)
     for row in report:
         level = logging.INFO if row.status == OK else logging.WARNING
-        logger.log(level, "%s %s %s %s: %d failures", row.status, row.table_name, row.check_type, row.detail, row.fail_count)
+        logger.log(level, "%(status)s %(table_name)s %(check_type)s %(detail)s: %(fail_count)d failures", row.asDict())
     return report
 
 
@@ -66,3 +73,10 @@ def require_valid_patterns(spark: SparkSession, rules: Sequence[Rule]) -> None:
                 small_frame(spark, [("",)], "text string").select(F.col("text").rlike(rule.check.pattern)).collect()
             except PySparkException as error:
                 raise SpecError(f"{rule.token} has an invalid pattern") from error
+
+
+def _store_report(zones: Zones, batch_id: str, report: Sequence[Row]) -> None:
+    checked_at = utc_now().replace(tzinfo=None)
+    rows = [(batch_id, checked_at, *result) for result in report]
+    results = small_frame(zones.spark, rows, f"batch_id string, checked_at timestamp_ntz, {REPORT_SCHEMA}")
+    zones.check_results.append(results.coalesce(1))

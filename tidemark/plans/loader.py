@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from itertools import takewhile
 
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame
@@ -15,13 +17,14 @@ from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampT
 
 from tidemark.errors import LoadError, SpecError, TidemarkError
 from tidemark.functions.casts import unfit_message
-from tidemark.operators.cleaning import load_projection, source_type
+from tidemark.operators.cleaning import load_projection, rows_to_store, source_type
 from tidemark.operators.incremental import read_mark, rows_after_mark
-from tidemark.session import concurrently
+from tidemark.session import attempt_concurrently
 from tidemark.sources.audit_log import LoadRecord
-from tidemark.sources.table import Epoch
+from tidemark.sources.scratch import Written
+from tidemark.sources.table import Epoch, Snapshot, StoredTable
 from tidemark.sources.zones import RawSource, Zones
-from tidemark.specs import INCREMENTAL, Mapped, TableSpec
+from tidemark.specs import INCREMENTAL, TableSpec
 from tidemark.specs.batch import Batch, utc_now
 
 logger = logging.getLogger(__name__)
@@ -40,6 +43,28 @@ class LoadResult:
     target: DataFrame
 
 
+@dataclass(frozen=True)
+class _PlannedLoad:
+    """A spec that has been resolved against its raw and its stored table. Nothing is written yet."""
+
+    spec: TableSpec
+    mode: str
+    raw: DataFrame
+    project: Callable[[DataFrame], DataFrame]
+    target: StoredTable
+    base: Snapshot
+    started_at: datetime
+
+
+@dataclass(frozen=True)
+class _StagedLoad:
+    """A load whose rows are written but not visible yet, with the audit record that publishing it earns."""
+
+    plan: _PlannedLoad
+    written: Written
+    record: LoadRecord
+
+
 def load_tables(
     zones: Zones,
     batch: Batch | None = None,
@@ -50,36 +75,36 @@ def load_tables(
 ) -> list[LoadResult]:
     """Load the enabled tables, or those among ``tables``, and append one audit row per load.
 
-    All tables are written side by side and then published in the domain's order. If one fails, those
-    before it are published, it is logged as ``FAILED``, the later ones stay as they were, and ``LoadError``
-    is raised. Running the batch again then neither loses nor doubles a row.
+    All tables are written side by side and then published in the domain's order. If one fails, those before it are
+    published, it is logged as ``FAILED``, the later ones stay as they were, and ``LoadError`` is raised. Running the
+    batch again then neither loses nor doubles a row.
 
     Args:
         source: Where the raw rows come from, if not from the environment's raw zone.
         full_refresh: Rebuild incremental tables too, for example to pick up rows that came late.
     """
-    batch = batch or Batch()
-    loads = [_TableLoad(zones, spec, batch) for spec in zones.domain.select(tables)]
-    concurrently(zones.spark, [partial(load.attempt, load.plan, source or zones.raw, full_refresh) for load in loads])
-    concurrently(zones.spark, [partial(load.attempt, load.write) for load in _until_failure(loads)])
-
-    records = []
-    for load in loads:
-        load.attempt(load.publish)
-        records.append(load.record())
-        if load.error:
-            break
-    if records:
-        zones.audit_log.record(batch, records)
-    if failed := next((load for load in loads if load.error), None):
-        raise LoadError(failed.spec.name, failure_reason(failed.error)) from failed.error
-    return [LoadResult(load.spec.name, load.mode, load.staged.rows, load.target.read()) for load in loads]
+    batch, started_at = batch or Batch(), utc_now()
+    specs = zones.domain.select(tables)
+    plans = [partial(_plan, zones, spec, batch, source or zones.raw, full_refresh) for spec in specs]
+
+    results, records = [], []
+    for spec, attempt in zip(specs, _stage_all(zones, plans), strict=True):
+        try:
+            staged = attempt.result()
+            results.append(_publish(staged))
+        except Exception as error:
+            reason = failure_reason(error)
+            zones.audit_log.record(batch, [*records, LoadRecord(spec.name, spec.strategy, 0, reason, started_at)])
+            raise LoadError(spec.name, reason) from error
+        records.append(staged.record)
+    zones.audit_log.record(batch, records)
+    return results
 
 
 def append_delivery(zones: Zones, table: str, raw: DataFrame, batch: Batch, epoch: Epoch | None = None) -> int:
     """Clean and append all rows of a delivery that is known to be new, whatever their times, and log the load."""
     spec = zones.domain.table(table)
-    rows = load_projection(spec, raw.schema, zones.domain.source_system, batch)(raw)
+    rows = rows_to_store(raw, spec, zones.domain.source_system, batch)
     return audited(zones, batch, spec.name, APPEND, lambda: zones.cleaned(table).append(rows, epoch))
 
 
@@ -89,6 +114,11 @@ def load_mode(spec: TableSpec, target_exists: bool, full_refresh: bool = False)
     return APPEND if can_append and not full_refresh else FULL
 
 
+def stored_mark(target: StoredTable, base: Snapshot, spec: TableSpec) -> str:
+    """A stored table's high-water mark. Writes that a later append is known to exceed are not read."""
+    return read_mark(target.read(base.holding_greatest(spec.change_column)), spec)
+
+
 def audited(zones: Zones, batch: Batch, table: str, strategy: str, write: Callable[[], int]) -> int:
     """Run a write that returns its row count, and log it. A failure is logged and raised as ``LoadError``."""
     with logging_failure(zones, batch, table, strategy) as started_at:
@@ -117,67 +147,60 @@ def failure_reason(error: Exception) -> str:
     return unfit_message(error) or f"the load stopped with {condition or type(error).__name__}"
 
 
-class _TableLoad:
-    """One table on its way through a run: planned, written, then published."""
+def _stage_all(zones: Zones, plans: Sequence[Callable[[], _PlannedLoad]]) -> list[Future]:
+    """Each table's staged load or error. An invalid spec is raised at once, before any table is written."""
+    planned = attempt_concurrently(zones.spark, plans)
+    for attempt in planned:
+        if isinstance(attempt.exception(), SpecError):
+            raise attempt.exception()
+    # The run ends at the first table that fails, so those after it need not be written.
+    reached = [attempt.result() for attempt in takewhile(lambda attempt: attempt.exception() is None, planned)]
+    return attempt_concurrently(zones.spark, [partial(_stage, plan) for plan in reached]) + planned[len(reached) :]
 
-    def __init__(self, zones: Zones, spec: TableSpec, batch: Batch) -> None:
-        self.spec = spec
-        self.batch = batch
-        self.source_system = zones.domain.source_system
-        self.target = zones.cleaned(spec.name)
-        self.started_at = utc_now()
-        self.error: Exception | None = None
-
-    def attempt(self, step: Callable[..., None], *arguments: object) -> None:
-        """Take a step unless an earlier one failed. An invalid spec stops the whole run at once."""
-        if self.error:
-            return
-        try:
-            step(*arguments)
-        except SpecError:
-            raise
-        except Exception as error:
-            self.error = error
 
-    def plan(self, source: RawSource, full_refresh: bool) -> None:
-        """Resolve the spec against the raw and the stored table. Nothing is written yet."""
-        self.raw = source(self.spec)
-        try:
-            self.project = load_projection(self.spec, self.raw.schema, self.source_system, self.batch)
-            schema = self.project(self.raw).schema
-            if self.spec.strategy == INCREMENTAL and self.spec.change_time:
-                _require_usable_watermark(self.spec.change_time, self.raw.schema, schema)
-        except (AnalysisException, SpecError) as error:
-            raise SpecError(f"table {self.spec.name}: {str(error).strip().splitlines()[0]}") from error
-        self.base = self.target.snapshot()
-        self.mode = load_mode(self.spec, self.base.exists, full_refresh)
-        if self.mode == APPEND:
-            self.base.require_columns(schema)
-        elif self.spec.strategy == INCREMENTAL and self.spec.change_time is None:
-            logger.warning("%s is incremental but does not store its watermark, so it is rebuilt", self.spec.name)
-
-    def write(self) -> None:
-        rows = self.raw
-        if self.mode == APPEND:
-            rows = rows_after_mark(rows, self.spec, read_mark(self.target.read(self.base), self.spec))
-        self.staged = self.target.stage(self.project(rows))
-
-    def publish(self) -> None:
-        self.target.publish(self.staged, self.base, keep=None if self.mode == APPEND else ())
-        logger.info("%s: %s load of %d rows in batch %s", self.spec.name, self.mode, self.staged.rows, self.batch.batch_id)
-
-    def record(self) -> LoadRecord:
-        rows, reason = (0, failure_reason(self.error)) if self.error else (self.staged.rows, None)
-        return LoadRecord(self.spec.name, self.spec.strategy, rows, reason, self.started_at)
-
-
-def _require_usable_watermark(column: Mapped, raw: StructType, cleaned: StructType) -> None:
+def _plan(zones: Zones, spec: TableSpec, batch: Batch, source: RawSource, full_refresh: bool) -> _PlannedLoad:
+    started_at, raw = utc_now(), source(spec)
+    try:
+        project = load_projection(spec, raw.schema, zones.domain.source_system, batch)
+        schema = project(raw).schema
+        _require_usable_watermark(spec, raw.schema, schema)
+    except (AnalysisException, SpecError) as error:
+        raise SpecError(f"table {spec.name}: {str(error).strip().splitlines()[0]}") from error
+
+    target = zones.cleaned(spec.name)
+    base = target.snapshot()
+    mode = load_mode(spec, base.exists, full_refresh)
+    if mode == APPEND:
+        base.require_columns(schema)
+    elif spec.strategy == INCREMENTAL and spec.change_time is None:
+        logger.warning("%s is incremental but does not store its watermark, so it is rebuilt", spec.name)
+    return _PlannedLoad(spec, mode, raw, project, target, base, started_at)
+
+
+def _stage(plan: _PlannedLoad) -> _StagedLoad:
+    spec, rows = plan.spec, plan.raw
+    if plan.mode == APPEND:
+        rows = rows_after_mark(rows, spec, stored_mark(plan.target, plan.base, spec))
+    written = plan.target.stage(plan.project(rows))
+    return _StagedLoad(plan, written, LoadRecord(spec.name, spec.strategy, written.rows, None, plan.started_at))
+
+
+def _publish(staged: _StagedLoad) -> LoadResult:
+    plan = staged.plan
+    if plan.mode == APPEND:
+        rows = plan.target.publish(staged.written, plan.base, above=plan.spec.change_column)
+    else:
+        rows = plan.target.publish_instead(staged.written, plan.base)
+    logger.info("%s: %s load of %d rows", plan.spec.name, plan.mode, rows)
+    return LoadResult(plan.spec.name, plan.mode, rows, plan.target.read())
+
+
+def _require_usable_watermark(spec: TableSpec, raw: StructType, cleaned: StructType) -> None:
+    column = spec.change_time
+    if spec.strategy != INCREMENTAL or column is None:
+        return
     stored, timestamp = cleaned[column.target].dataType, TimestampType | TimestampNTZType
     if not isinstance(stored, timestamp | DateType):
         raise SpecError(f"watermark {column.source} must be stored as a date or timestamp")
     if isinstance(stored, DateType) and isinstance(source_type(raw, column.source), timestamp):
         raise SpecError(f"storing watermark {column.source} as a date would skip the rest of each day")
-
-
-def _until_failure(loads: Sequence[_TableLoad]) -> Sequence[_TableLoad]:
-    return loads[: next((position for position, load in enumerate(loads) if load.error), len(loads))]

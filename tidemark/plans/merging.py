@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import named
-from tidemark.operators.cleaning import faults, load_projection, without_clear_values
+from tidemark.operators.cleaning import clean, faults, lineage, rows_to_store, safe_raw_value, source_type
 from tidemark.operators.frames import lookup
 from tidemark.operators.incremental import missing_rows
 from tidemark.operators.ordered import top_per_key
 from tidemark.operators.versions import has_key, latest_rows, version_order
 from tidemark.plans.loader import audited
 from tidemark.session import concurrently
-from tidemark.sources.scratch import materialize
-from tidemark.sources.table import Epoch, StoredTable
+from tidemark.sources.scratch import temporary_tables
+from tidemark.sources.table import StoredTable
 from tidemark.sources.zones import Zones
 from tidemark.specs import TableSpec
 from tidemark.specs.batch import Batch
@@ -24,62 +24,61 @@ from tidemark.specs.batch import Batch
 MERGE = "merge"
 MISSING_KEY = "missing key"
 
-# Columns that a merged table holds after its lineage: the batch that first brought the record, and the raw
-# values that rank its stored version against later arrivals.
+# Columns that a merged table holds after its lineage: the batch that first brought the record, and those raw values
+# which its cleaned columns have lost but which are needed to rank it against later arrivals.
 FIRST_BATCH = "first_batch_id"
-VERSION_RANK = "version_rank"
+RAW_VALUE_PREFIX = "raw__"
+
+Replaces = Callable[[Column, Column], Column]
+"""Whether a new row replaces the stored one with the same key. Both are given as structs, the new one first."""
+
+
+def greater_by(*ranking: str) -> Replaces:
+    """A new row replaces a stored one only if it is strictly greater by these columns, null being least."""
+
+    def rank(row: Column) -> Column:
+        return F.struct(*(row[name].alias(name) for name in ranking))
+
+    return lambda new, old: rank(new) > rank(old)
 
 
 def upsert(
-    table: StoredTable,
-    changes: DataFrame,
-    keys: Sequence[str],
-    *,
-    newer_by: str | None = None,
-    preserve: Sequence[str] = (),
+    table: StoredTable, changes: DataFrame, keys: Sequence[str], replaces: Replaces, preserve: Sequence[str] = ()
 ) -> int:
     """Merge ``changes``, one row per key, into a table in one commit; return the rows inserted or replaced.
 
-    A change replaces the stored row whole, except for the columns to ``preserve``. With ``newer_by``, it does
-    so only if that column is strictly greater, null being least. Either way a replay changes no row.
-    Only the table's keys are scanned, and only the files that hold one of the changed keys are rewritten.
+    A change that ``replaces`` the stored row does so whole, except for the columns to ``preserve``. Only the table's
+    keys are scanned, and only the files that hold one of the changed keys are rewritten.
     """
     base = table.snapshot()
     if not base.exists:
-        return table.replace(changes)
+        return table.publish(table.stage(changes), base)
     base.require_columns(changes.schema)
-    names = base.schema.names
-    incoming = materialize(changes, "merge").read()
-    part = table.files_holding(lambda rows: lookup(rows, incoming.select(*keys), keys, "left_semi"), base)
-
-    def keyed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(F.struct(*keys).alias("key"), F.struct(*names).alias(side))
 
-    old, new = F.col("old"), F.col("new")
-    is_newer = F.struct(new[newer_by]) > F.struct(old[newer_by]) if newer_by else F.lit(True)
-    wins = old.isNull() | (new.isNotNull() & is_newer)
-    pairs = keyed(part.rows, "old").join(keyed(incoming, "new"), "key", "full")
-    merged = pairs.select(wins.alias("_won"), F.when(wins, new).otherwise(old).alias("row"), F.coalesce(old, new).alias("first"))
-    columns = [F.col("first" if name in preserve else "row")[name].alias(name) for name in names]
-
-    staged = table.stage(merged.select(*columns, "_won"), tally="_won")
+    with temporary_tables(table.spark) as hold:
+        incoming = hold(changes).read()
+        part = table.files_holding(lambda rows: lookup(rows, incoming.select(*keys), keys, "left_semi"), base)
+        staged = table.stage(_merged(part.rows, incoming, keys, replaces, preserve), tally="_won")
     if staged.metrics["_won"]:
-        table.publish(staged, base, keep=part.other_paths)
+        table.publish_instead(staged, base, keep=part.other_paths)
     return staged.metrics["_won"]
 
 
 def upsert_delivery(zones: Zones, table: str, raw: DataFrame, batch: Batch) -> int:
     """Merge a delivery so that the table holds the latest version so far of each record, and log the load.
 
-    The outcome does not depend on how rows are split into deliveries or on their order: a late, older
-    version never overwrites a newer one. Rows without a key go to the quarantine ``UNKEYED``.
+    The outcome does not depend on how rows are split into deliveries or on their order: a late, older version never
+    overwrites a newer one, and a replay changes nothing. Rows without a key go to the quarantine ``UNKEYED``.
     """
     spec = zones.domain.table(table)
-    project = load_projection(spec, raw.schema, zones.domain.source_system, batch)
-    rank = F.struct(*without_clear_values(spec, version_order(spec, _storable(raw, spec)))).alias(VERSION_RANK)
-    changes = project(latest_rows(raw, spec), _first_batch(batch), rank)
-    unkeyed = _rejected(raw, spec, F.when(~has_key(raw, spec), MISSING_KEY))
-    return _merge(zones, spec, batch, changes, VERSION_RANK, zones.quarantine(spec.name, "UNKEYED"), unkeyed)
+    keyed = has_key(raw, spec)
+    ranking, lost_values = _stored_ranking(raw, spec)
+    kept = [value.alias(name) for name, value in lost_values.items()]
+    versions = clean(raw.where(keyed), spec, batch.run_date, strict=True, keep=kept)
+    stamps = [*lineage(spec, zones.domain.source_system, batch), _first_batch(batch)]
+    changes = top_per_key(versions, spec.key, ranking).select(*spec.targets, *stamps, *lost_values)
+    unkeyed = _rejected(raw.where(~keyed), spec, F.lit(MISSING_KEY))
+    return _merge(zones, spec, batch, changes, greater_by(*ranking), zones.quarantine(spec.name, "UNKEYED"), unkeyed)
 
 
 def merge_text_import(zones: Zones, table: str, imported: DataFrame, batch: Batch) -> int:
@@ -90,23 +89,23 @@ def merge_text_import(zones: Zones, table: str, imported: DataFrame, batch: Batc
     """
     spec = zones.domain.table(table)
     reasons = [F.concat(F.lit(f"{column}: "), fault) for column, fault in faults(spec, imported.schema).items()]
-    reason = F.nullif(F.concat_ws(", ", *reasons, F.when(~has_key(imported, spec), MISSING_KEY)), F.lit(""))
+    reason = F.concat_ws(", ", *reasons, F.when(~has_key(imported, spec), MISSING_KEY))
+    rejected = _rejected(imported.where(reason != ""), spec, reason)
 
     # Text does not sort as its values do, so versions are ranked after conversion.
-    project = load_projection(spec, imported.schema, zones.domain.source_system, batch)
     arrival = (named(spec.arrival) if spec.arrival else F.lit(0)).alias("_arrival")
-    fit = project(imported.where(reason.isNull()), _first_batch(batch), arrival)
+    fit = imported.where(reason == "")
+    versions = rows_to_store(fit, spec, zones.domain.source_system, batch, _first_batch(batch), arrival)
     ranking = [spec.change_column, "_arrival", *(column.target for column in spec.mapped)]
-    changes = top_per_key(fit, spec.key, ranking).drop("_arrival")
+    changes = top_per_key(versions, spec.key, ranking).drop("_arrival")
     quarantine = zones.quarantine(spec.name, "IMPORT")
-    return _merge(zones, spec, batch, changes, spec.change_column, quarantine, _rejected(imported, spec, reason))
+    return _merge(zones, spec, batch, changes, greater_by(spec.change_column), quarantine, rejected)
 
 
 def store_current(zones: Zones, table: str, raw: DataFrame, batch: Batch) -> int:
     """Replace a table by the latest row of each record, as the starting point for text imports."""
     spec = zones.domain.table(table)
-    project = load_projection(spec, raw.schema, zones.domain.source_system, batch)
-    rows = project(latest_rows(raw, spec), _first_batch(batch))
+    rows = rows_to_store(latest_rows(raw, spec), spec, zones.domain.source_system, batch, _first_batch(batch))
     return audited(zones, batch, spec.name, MERGE, lambda: zones.cleaned(table).replace(rows))
 
 
@@ -116,12 +115,24 @@ def merge_action(batch_id: str) -> Column:
     return F.when(F.col("batch_id") == batch_id, touched).otherwise("unchanged")
 
 
+def _merged(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], replaces: Replaces, preserve: Sequence[str]
+) -> DataFrame:
+    """One row per key of either side, with ``_won`` set where it is the incoming one."""
+    names, old, new = stored.columns, F.col("_old"), F.col("_new")
+    row = F.struct(*names)
+    pairs = lookup(stored.select(*keys, row.alias("_old")), incoming.select(*keys, row.alias("_new")), keys, "full")
+    judged = pairs.withColumn("_won", old.isNull() | (new.isNotNull() & replaces(new, old)))
+    winner, first = F.when(F.col("_won"), new).otherwise(old), F.coalesce(old, new)
+    return judged.select(*((first if name in preserve else winner)[name].alias(name) for name in names), "_won")
+
+
 def _merge(
     zones: Zones,
     spec: TableSpec,
     batch: Batch,
     changes: DataFrame,
-    newer_by: str,
+    replaces: Replaces,
     quarantine: StoredTable,
     rejected: DataFrame,
 ) -> int:
@@ -132,7 +143,7 @@ def _merge(
         rejected = missing_rows(rejected, quarantine.read(base).where(F.col("batch_id") == batch.batch_id))
 
     def merge() -> int:
-        return upsert(zones.cleaned(spec.name), changes, spec.key, newer_by=newer_by, preserve=[FIRST_BATCH])
+        return upsert(zones.cleaned(spec.name), changes, spec.key, replaces, preserve=[FIRST_BATCH])
 
     def write() -> int:
         merged, set_aside = concurrently(zones.spark, [merge, lambda: quarantine.stage(rejected)])
@@ -142,13 +153,30 @@ def _merge(
     return audited(zones, batch, spec.name, MERGE, write)
 
 
+def _stored_ranking(raw: DataFrame, spec: TableSpec) -> tuple[list[str], dict[str, Column]]:
+    """The stored columns that rank a record's versions, and the raw values among them that cleaning would lose.
+
+    A masked column ranks by its digest, since its clear value must not be stored.
+    """
+    unconverted = {
+        column.source.lower(): column.target
+        for column in spec.mapped
+        if column.cast is None or column.cast.spark_type == source_type(raw.schema, column.source).simpleString()
+    }
+    order = version_order(spec, _storable(raw, spec))
+    lost = {RAW_VALUE_PREFIX + name: safe_raw_value(spec, name) for name in order if name.lower() not in unconverted}
+    return [unconverted.get(name.lower(), RAW_VALUE_PREFIX + name) for name in order], lost
+
+
 def _rejected(raw: DataFrame, spec: TableSpec, reason: Column) -> DataFrame:
-    return raw.where(reason.isNotNull()).select(*without_clear_values(spec, _storable(raw, spec)), reason.alias("reason"))
+    values = [safe_raw_value(spec, name).alias(name) for name in _storable(raw, spec)]
+    return raw.select(*values, reason.alias("reason"))
 
 
 def _storable(raw: DataFrame, spec: TableSpec) -> list[str]:
     """The raw columns that the spec names. Any other may be personal data that it drops on purpose."""
-    known = {name.lower() for name in (spec.watermark, spec.arrival, *(c.source for c in spec.mapped)) if name}
+    listed = (spec.watermark, spec.arrival, *(column.source for column in spec.mapped))
+    known = {name.lower() for name in listed if name}
     return [name for name in raw.columns if name.lower() in known]
 
 

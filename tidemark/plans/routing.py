@@ -7,17 +7,16 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidemark.operators.audit import CHECK_FAILURE_PREFIX
 from tidemark.operators.cascade import rejected_records
 from tidemark.operators.checks import breaks_a_rule, broken_rules
-from tidemark.operators.cleaning import load_projection
+from tidemark.operators.cleaning import rows_to_store
 from tidemark.plans.gate import failed_rules, run_checks
 from tidemark.plans.loader import APPEND, audited, logging_failure
 from tidemark.session import concurrently
 from tidemark.sources.audit_log import LoadRecord
-from tidemark.sources.scratch import materialize
+from tidemark.sources.scratch import temporary_tables
 from tidemark.sources.table import Epoch, StoredTable
 from tidemark.sources.zones import Zones
 from tidemark.specs import ERROR, rules_of
@@ -44,7 +43,7 @@ def load_with_quarantine(zones: Zones, table: str, raw: DataFrame, batch: Batch)
     are written before either is published, so a failed load changes neither.
     """
     spec = zones.domain.table(table)
-    rows = load_projection(spec, raw.schema, zones.domain.source_system, batch)(raw)
+    rows = rows_to_store(raw, spec, zones.domain.source_system, batch)
     refused = breaks_a_rule(spec, ERROR)
     routes = [
         (zones.cleaned(table), rows.where(~refused)),
@@ -56,13 +55,7 @@ def load_with_quarantine(zones: Zones, table: str, raw: DataFrame, batch: Batch)
 def append_together(routes: Sequence[tuple[StoredTable, DataFrame]], epoch: Epoch | None = None) -> list[int]:
     """Write rows for several tables side by side, and publish them only once all writes have succeeded."""
     staged = concurrently(routes[0][0].spark, [partial(table.stage, rows) for table, rows in routes])
-    counts = []
-    for (table, _), written in zip(routes, staged, strict=True):
-        base = table.snapshot()
-        if not base.includes(epoch):
-            table.publish(written, base, epoch=epoch)
-        counts.append(0 if base.includes(epoch) else written.rows)
-    return counts
+    return [table.publish(written, epoch=epoch) for (table, _), written in zip(routes, staged, strict=True)]
 
 
 def publish_if_valid(zones: Zones, table: str, raw: DataFrame, batch: Batch) -> Publication:
@@ -73,7 +66,7 @@ def publish_if_valid(zones: Zones, table: str, raw: DataFrame, batch: Batch) ->
     """
     spec, target = zones.domain.table(table), zones.cleaned(table)
     rules = [rule for rule in rules_of([spec]) if rule.check.severity == ERROR]
-    rows = load_projection(spec, raw.schema, zones.domain.source_system, batch)(raw)
+    rows = rows_to_store(raw, spec, zones.domain.source_system, batch)
 
     with logging_failure(zones, batch, spec.name, APPEND) as started_at:
         base, staged = target.snapshot(), target.stage(rows)
@@ -101,14 +94,15 @@ def quarantine_with_dependents(zones: Zones, records: Mapping[str, DataFrame]) -
     ``reason``. ``records`` must include every table that one of them refers to.
     """
     specs = [zones.domain.table(name) for name in records]
-    written = concurrently(zones.spark, [partial(materialize, rows, "records") for rows in records.values()])
-    current = {spec.name: folder.read() for spec, folder in zip(specs, written, strict=True)}
-    rejected = rejected_records(specs, current)
-
-    writes = []
-    for spec in specs:
-        rows, verdicts = current[spec.name], rejected[spec.name]
-        kept = rows.join(verdicts, spec.record_id, "left_anti")
-        writes.append(partial(zones.cleaned(spec.name).replace, kept))
-        writes.append(partial(zones.quarantine(spec.name, "CASCADE").replace, rows.join(verdicts, spec.record_id)))
-    concurrently(zones.spark, writes)
+    with temporary_tables(zones.spark) as hold:
+        held = concurrently(zones.spark, [partial(hold, rows) for rows in records.values()])
+        current = {spec.name: written.read() for spec, written in zip(specs, held, strict=True)}
+        rejected = rejected_records(specs, current, hold)
+
+        writes = []
+        for spec in specs:
+            rows, verdicts = current[spec.name], rejected[spec.name]
+            kept, set_aside = rows.join(verdicts, spec.record_id, "left_anti"), rows.join(verdicts, spec.record_id)
+            writes.append(partial(zones.cleaned(spec.name).replace, kept))
+            writes.append(partial(zones.quarantine(spec.name, "CASCADE").replace, set_aside))
+        concurrently(zones.spark, writes)

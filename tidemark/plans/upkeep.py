@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date
+import math
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.errors import SpecError
+from tidemark.functions.calendar import wall_clock
 from tidemark.operators.cleaning import clean, derived_value, lineage
-from tidemark.operators.incremental import missing_rows
-from tidemark.plans.loader import audited
+from tidemark.operators.incremental import missing_rows, rows_after_mark
+from tidemark.plans.loader import audited, stored_mark
+from tidemark.sources.table import StoredTable
 from tidemark.sources.zones import Zones
 from tidemark.specs.batch import Batch
 from tidemark.specs.tables import RUN_DATE, Derived
@@ -20,17 +24,29 @@ ROWS_PER_FILE = 2_000_000
 MIN_ROWS_PER_FILE = 25_000
 
 
-def backfill(zones: Zones, table: str, raw: DataFrame, batch: Batch) -> int:
-    """Append the late, tied and untimed rows that incremental loads skipped, and log the load.
+def backfill(zones: Zones, table: str, raw: DataFrame, batch: Batch, lookback: timedelta | None = None) -> int:
+    """Append the rows that a table lacks, such as the late, tied and untimed ones that its mark hid; log the load.
 
     Afterwards the table holds the rows that a full refresh would, and a second backfill appends nothing.
     Columns derived from the run date differ between runs, so they play no part in finding what is missing.
+
+    With a ``lookback``, only rows that changed within that time before the mark are compared, and newer ones are
+    appended as they are. That is cheap enough to replace the regular load, but leaves out older and untimed rows.
     """
     spec, target = zones.domain.table(table), zones.cleaned(table)
-    source = clean(raw, spec, batch.run_date, strict=True)
-    missing = missing_rows(source, target.read(), ignore=spec.run_dependent)
+    cleaned = partial(clean, spec=spec, run_date=batch.run_date, strict=True)
+    base = target.snapshot()
+    stored = target.read(base)
+    if lookback is None:
+        missing = missing_rows(cleaned(raw), stored, ignore=spec.run_dependent)
+    else:
+        mark, time = stored_mark(target, base, spec), F.col(spec.change_column)
+        since = wall_clock(mark) - lookback
+        recent = cleaned(rows_after_mark(raw, spec, since))
+        late = missing_rows(recent.where(time <= mark), stored.where(time > since), ignore=spec.run_dependent)
+        missing = late.unionByName(recent.where(time > mark))
     rows = missing.select(*spec.targets, *lineage(spec, zones.domain.source_system, batch))
-    return audited(zones, batch, spec.name, BACKFILL, lambda: target.append(rows))
+    return audited(zones, batch, spec.name, BACKFILL, lambda: target.publish(target.stage(rows), base))
 
 
 def roll_back(zones: Zones, table: str, batch_id: str) -> int:
@@ -65,21 +81,20 @@ def refresh_derived(zones: Zones, table: str, column: str, run_date: date) -> Da
     return refreshed(stale(before))
 
 
-def recluster(zones: Zones, table: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+def recluster(table: StoredTable, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Rewrite a table into even files whose ranges of clustering values meet at most in an end point.
 
     Appends are each clustered on their own, so over time every value ends up in many small files. A row's
     place in its old file breaks ties in the sort: it spreads a dominant value, or even identical rows, over
-    adjacent files, and it is the same when a task is retried.
+    adjacent files, and it is the same when a task is retried. A table without clustering is just compacted.
     """
-    target = zones.cleaned(table)
-    base = target.snapshot()
-    rows = target.read(base)
+    base = table.snapshot()
+    rows = table.read(base)
     count = rows.count()
-    busy_cores = min(zones.spark.sparkContext.defaultParallelism, count // MIN_ROWS_PER_FILE)
-    files = max(-(-count // rows_per_file), busy_cores, 1)
-    placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    ordered = placed.repartitionByRange(files, *target.cluster_by, "_place").drop("_place")
-    if target.cluster_by:
-        ordered = ordered.sortWithinPartitions(*target.cluster_by)
-    target.publish(target.stage(ordered, arranged=True), base, keep=())
+    busy_cores = min(table.spark.sparkContext.defaultParallelism, count // MIN_ROWS_PER_FILE)
+    files = max(math.ceil(count / rows_per_file), busy_cores, 1)
+    placed = rows.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    ordered = placed.repartitionByRange(files, *table.cluster_by, "_place").drop("_place")
+    if table.cluster_by:
+        ordered = ordered.sortWithinPartitions(*table.cluster_by)
+    table.publish_instead(table.stage(ordered, arranged=True), base)

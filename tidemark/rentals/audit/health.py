@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 from tidemark.functions.calendar import day_of, hour_of
 from tidemark.operators import audit
 from tidemark.plans.loader import load_tables
+from tidemark.rentals.quality.checks import gated_log
 from tidemark.rentals.raw import RawTables, empty_zones
 from tidemark.rentals.tables import INSPECTION, PROPERTY, RESIDENT
+from tidemark.sources.views import create_view
 from tidemark.sources.zones import DEFAULT_ENVIRONMENT
-from tidemark.specs import Unique, rules_of
 from tidemark.specs.batch import Batch
 
 
 def audit_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Every logged load with its health, day, hour and recency rank; also the temporary view ``audit_summary``."""
-    summary = audit.summarize_loads(RawTables(spark, folder).audit_log())
-    summary.createOrReplaceTempView("audit_summary")
-    return summary
+    """Every logged load with its health, day, hour and recency rank: what dashboards, alerts and retries read.
+
+    It is also offered as the temporary view ``audit_summary``, which reads the log anew for every query.
+    """
+    raw = RawTables(spark, folder)
+    create_view(spark, "audit_summary", audit.summary_query(f"({raw.audit_log_query()})"), temporary=True)
+    return audit.summarize_loads(raw.audit_log())
 
 
 def audit_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,26 +41,39 @@ def time_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_recency_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Each logged load's rank within its table, newest first."""
-    return audit.with_recency_rank(RawTables(spark, folder).audit_log().select("audit_id", "table_name", "started_at"))
+    summary = audit.summarize_loads(RawTables(spark, folder).audit_log())
+    return summary.select("audit_id", "table_name", "started_at", "recency_rank")
 
 
 def audit_retry_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """The tables whose newest load failed, as the table list for a selective rerun."""
+    """The tables whose newest load failed, as the table list for a selective rerun.
+
+    A load without a start time counts as newest. If several tie for newest, one failure among them is enough.
+    """
     return audit.retry_candidates(RawTables(spark, folder).audit_log())
 
 
 def audit_health_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Loads by health per table and day, with subtotals per table, per day and overall."""
+    """Loads by health per table and day, with subtotals per table, per day and overall.
+
+    ``level`` tells a subtotal from the group of loads that have no start day.
+    """
     return audit.health_dashboard(RawTables(spark, folder).audit_log())
 
 
 def audit_batch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each batch succeeded, recovered through retries, or still has failed tables."""
+    """Whether each batch succeeded, recovered through retries, or still has failed tables.
+
+    Retries reuse the batch id, so each table is judged by its newest load within the batch.
+    """
     return audit.batch_outcomes(RawTables(spark, folder).audit_log())
 
 
 def run_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """One marker row per logged run: its batch, environment and completion time."""
+    """One marker row per logged run: its batch, environment and completion time.
+
+    Downstream jobs wait for such a row. A batch that was retried has one per invocation.
+    """
     return audit.run_manifests(RawTables(spark, folder).audit_log(), DEFAULT_ENVIRONMENT)
 
 
@@ -70,8 +87,6 @@ def audit_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_mark_failed(spark: SparkSession, folder: str) -> DataFrame:
-    """A stored copy of the load log after the manual loads of inspections were marked for repeated ids."""
-    log = empty_zones(spark).audit_log
-    log.table.append(RawTables(spark, folder).audit_log())
-    log.mark_failed("manual", [INSPECTION.name], [rule.token for rule in rules_of([INSPECTION], Unique)])
-    return log.read().select("audit_id", "batch_id", "table_name", "pipeline_status", "error_message")
+    """A stored copy of the load log after the manual loads of inspections were marked with their failed checks."""
+    log = gated_log(RawTables(spark, folder), [INSPECTION.name])
+    return log.select("audit_id", "batch_id", "table_name", "pipeline_status", "error_message")

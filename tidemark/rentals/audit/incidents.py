@@ -11,20 +11,34 @@ from tidemark.rentals.raw import RawTables
 
 
 def audit_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Each run of consecutive failed loads of a table, with the time it took to recover."""
+    """Each run of consecutive failed loads of a table, with the time it took to recover.
+
+    A streak is one incident however often it was retried. It ends with the next load that did not fail; until then its
+    recovery is null.
+    """
     return alerts.failure_streaks(RawTables(spark, folder).audit_log())
 
 
 def audit_freshness_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per table at the start of 2026: whether it has loaded, and brought rows, within the last 48 hours."""
+    """Per table at the start of 2026: whether it has loaded, and brought rows, within the last 48 hours.
+
+    This finds what the health of single loads cannot: a table that is no longer scheduled, or whose source has dried
+    up.
+    """
     return alerts.freshness_alerts(RawTables(spark, folder).audit_log(), as_of=datetime(2026, 1, 1))
 
 
 def audit_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """The loads with over five times, or under a fifth of, the median rows of their table's 14 loads before."""
+    """The loads with over five times, or under a fifth of, the median rows of their table's 14 loads before.
+
+    A doubled or cut-off extract loads without an error, and shows only in its size. Only successful loads count.
+    """
     return alerts.volume_anomalies(RawTables(spark, folder).audit_log())
 
 
 def audit_failure_causes(spark: SparkSession, folder: str) -> DataFrame:
-    """Per table and check: the loads that it failed, read from the logged failure summaries."""
+    """Per table and check: the loads that it failed, read from the logged failure summaries.
+
+    It shows which rules cost the most runs. Failures that name no check of their own table count as ``other``.
+    """
     return alerts.failure_causes(RawTables(spark, folder).audit_log())

@@ -166,6 +166,15 @@ marks AS (
     FROM spec_tables LEFT JOIN all_rows USING (table_name)
     GROUP BY table_name
 ),
+-- The landed rows of the incremental tables, each with the greatest change time that landed before it.
+arrivals AS (
+    SELECT table_name, landed_at, changed_at,
+           max(changed_at) OVER (
+               PARTITION BY table_name ORDER BY landed_at RANGE UNBOUNDED PRECEDING EXCLUDE GROUP
+           ) AS mark
+    FROM all_rows
+    WHERE landed_at IS NOT NULL AND table_name <> 'RESIDENT'
+),
 -- One row per non-null value under a referential rule, with the first landing of its parent.
 links AS (
     SELECT c.*, ordinal, split_part(detail, ' ', 1) AS column_name,

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators.cleaning import clean, load_projection
+from tidemark.operators.cleaning import clean, rows_to_store
 from tidemark.rentals.raw import END_2025, START_2026, RawTables
 from tidemark.rentals.tables import INSPECTION, LEASE, PROPERTY, RENTALS, RESIDENT, WORK_ORDER
 from tidemark.specs import Derived, TableSpec
@@ -39,9 +39,8 @@ def derive_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def stamp_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Homes as the batch ``b1`` would store them at the start of 2026, lineage included."""
-    raw = RawTables(spark, folder).of(PROPERTY)
     batch = Batch("b1", START_2026, started_at=datetime(2026, 1, 1, tzinfo=UTC))
-    return load_projection(PROPERTY, raw.schema, RENTALS.source_system, batch)(raw)
+    return rows_to_store(RawTables(spark, folder).of(PROPERTY), PROPERTY, RENTALS.source_system, batch)
 
 
 def days_between(spark: SparkSession, folder: str) -> DataFrame:

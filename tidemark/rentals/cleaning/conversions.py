@@ -1,4 +1,4 @@
-"""How the hand-kept text import of homes converts, value by value and in total."""
+"""How raw values convert: in total, and value by value for the hand-kept text import of homes."""
 
 from __future__ import annotations
 
@@ -7,16 +7,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tidemark.functions.casts import ColumnType, Date, Float, Integer, Number, Text, Timestamp
-from tidemark.operators.diagnostics import conversion_report
+from tidemark.operators.diagnostics import conversion_report, rounding_losses
+from tidemark.operators.frames import labelled, union_all
 from tidemark.rentals.raw import RawTables
-from tidemark.rentals.tables import PROPERTY
+from tidemark.rentals.tables import PROPERTY, RENTALS
 
 
 def cast_failure_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per column of the import, how many values would fail a strict load, and why."""
+    """Per column of the import, how many values would fail a strict load, and why.
+
+    A strict load stops at the first unfit value. This counts all of them, each value once, and never fails.
+    """
     return conversion_report(RawTables(spark, folder).read("PROPERTY_IMPORT"), PROPERTY)
 
 
+def rounding_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rounded column of the five tables: the values that rounding changes, and its total before and after.
+
+    The two control totals explain why sums in the cleaned zone differ from those of the source system.
+    """
+    raw = RawTables(spark, folder)
+    return union_all(labelled(rounding_losses(raw.of(spec), spec), table_name=spec.name) for spec in RENTALS.tables)
+
+
 def cast_varchar(spark: SparkSession, folder: str) -> DataFrame:
     """Each imported market code as text of at most ten characters."""
     return _conversion(spark, folder, "mkt_cd", Text(10))

@@ -21,6 +21,10 @@ USUAL_SCORE = 80
 USUAL_FAILURE_RATE = 0.15
 USUAL_HOME = {"square_footage": 1700, "bedroom_count": 3, "bathroom_count": 2}
 
+# Limits that keep the expected rent finite for absurd dates and sizes.
+MAX_TREND_YEARS = 10
+MAX_LOG_RENT = 30
+
 
 def predict_work_order_cost(spark: SparkSession, folder: str) -> DataFrame:
     """The cost to expect of each work order from July 2025 on.
@@ -33,17 +37,21 @@ def predict_work_order_cost(spark: SparkSession, folder: str) -> DataFrame:
     usable = RawTables(spark, folder).current(WORK_ORDER, *columns).where(F.isnotnull("created_date") & (estimate > 0))
     orders = materialize(usable, "orders").read()
 
-    invoiced = orders.where((F.col("created_date") < MID_2025) & (F.col("work_order_status") == "COMPLETED") & (actual > 0))
+    is_past = F.col("created_date") < MID_2025
+    invoiced = orders.where(is_past & (F.col("work_order_status") == "COMPLETED") & (actual > 0))
     path = scratch_path(spark, "cost-model")
     training = invoiced.withColumn("overrun", F.log(actual) - F.log(estimate))
     CategoryEffects.fit(training, "overrun", [[factor] for factor in factors], path)
 
-    scored = CategoryEffects.load(spark, path).predict(orders.where(F.col("created_date") >= MID_2025), "overrun")
+    scored = CategoryEffects.load(spark, path).predict(orders.where(~is_past), "overrun")
     return scored.select("work_order_id", estimate, actual, (estimate * F.exp("overrun")).alias("predicted_cost_usd"))
 
 
 def forecast_load_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows to expect of each load in December 2025: its table's level times the weekday's rhythm."""
+    """The rows to expect of each load in December 2025: its table's level times the weekday's rhythm.
+
+    Alerts that compare a load with this figure do not go off on every quiet weekend.
+    """
     loads = (
         RawTables(spark, folder)
         .audit_log()
@@ -54,20 +62,25 @@ def forecast_load_volume(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "volume-model")
     # Appends follow the week and refreshes do not. The level is fitted again once the rhythm is known.
     factors = [["table_name"], ["load_strategy", "weekday"], ["table_name", "load_strategy"]]
-    CategoryEffects.fit(loads.where(is_past).withColumn("size", F.log("rows_loaded")), "size", factors, path, shrinkage=0)
+    training = loads.where(is_past).withColumn("size", F.log("rows_loaded"))
+    CategoryEffects.fit(training, "size", factors, path, shrinkage=0)
 
     model = CategoryEffects.load(spark, path)
-    known = loads.where(~is_past).join(model.stages[0], "table_name", "left_semi")
-    return model.predict(known, "size").select("audit_id", "table_name", "rows_loaded", F.exp("size").alias("expected_rows"))
+    scored = model.predict(loads.where(~is_past).join(model.stages[0], "table_name", "left_semi"), "size")
+    return scored.select("audit_id", "table_name", "rows_loaded", F.exp("size").alias("expected_rows"))
 
 
 def rent_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """For each lease from 2025 on: the usual rent of such a home then, and how far its own is from it."""
+    """For each lease from 2025 on: the usual rent of such a home then, and how far its own is from it.
+
+    A weekly or doubled rent can lie well inside the fixed range. The model knows market, size, lease type and the trend
+    over time; a score of 0.7 means half or twice the usual rent.
+    """
     raw, rent = RawTables(spark, folder), F.col("monthly_rent_usd")
     leases = raw.current(LEASE, "property_id", "lease_type", "lease_start_date", "monthly_rent_usd")
     usable = leases.where(F.isnotnull("lease_start_date") & (rent > 0))
     numbers = {f"relative_{name}": _relative_size(F.col(name), usual) for name, usual in USUAL_HOME.items()}
-    numbers["years"] = _clamped(F.datediff("lease_start_date", F.lit(START_2025)) / 365.25, 10)
+    numbers["years"] = _clamped(F.datediff("lease_start_date", F.lit(START_2025)) / 365.25, MAX_TREND_YEARS)
     described = lookup(usable, raw.current(PROPERTY, "market_code", *USUAL_HOME), ["property_id"], "inner")
     rows = materialize(described.withColumns(numbers), "rents").read()
 
@@ -76,30 +89,30 @@ def rent_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     training = rows.where(is_past).withColumn("log_rent", F.log(rent))
     LinearModel.fit(training, "log_rent", [["market_code"], ["lease_type"]], list(numbers), path)
 
-    expected = F.exp(_clamped(F.col("log_rent"), 30))
-    return (
-        LinearModel.load(spark, path)
-        .predict(rows.where(~is_past), "log_rent")
-        .select("lease_id", rent, expected.alias("expected_rent_usd"), F.abs(F.log(rent / expected)).alias("anomaly_score"))
-    )
+    scored = LinearModel.load(spark, path).predict(rows.where(~is_past), "log_rent")
+    expected = F.exp(_clamped(F.col("log_rent"), MAX_LOG_RENT))
+    distance = F.abs(F.log(rent / expected))
+    return scored.select("lease_id", rent, expected.alias("expected_rent_usd"), distance.alias("anomaly_score"))
 
 
 def predict_inspection_failure(spark: SparkSession, folder: str) -> DataFrame:
-    """The chance that each inspection from July 2025 on fails, from its type, inspector and the home's record."""
+    """The chance that each inspection from July 2025 on fails, from its type, inspector and the home's record.
+
+    It tells which homes to prepare. Nothing from the day of the visit or later goes into its prediction.
+    """
     raw, verdict = RawTables(spark, folder), F.col("pass_fail_indicator")
-    columns = ("property_id", "inspection_type", "inspection_date", "inspector_id", "overall_score", "pass_fail_indicator")
-    dated = raw.current(INSPECTION, *columns).dropna(subset="inspection_date")
+    visit_day, factors = ["property_id", "inspection_date"], ["inspection_type", "inspector_id"]
+    current = raw.current(INSPECTION, *visit_day, *factors, "overall_score", "pass_fail_indicator")
     failed = F.when(verdict.isin("PASS", "FAIL"), verdict == "FAIL")
-    visits = materialize(dated.withColumn("failed", failed), "visits").read()
+    visits = materialize(current.dropna(subset="inspection_date").withColumn("failed", failed), "visits").read()
 
-    visit_day = ["property_id", "inspection_date"]
     record = record_before(visits, raw.current(WORK_ORDER, "property_id", "created_date"))
     rows = materialize(lookup(visits.dropna(subset="failed"), record, visit_day), "visit-inputs").read()
 
     is_past = F.col("inspection_date") < MID_2025
     path = scratch_path(spark, "inspection-model")
     training = rows.where(is_past).withColumn("outcome", F.col("failed").cast("double"))
-    LogisticModel.fit(training, "outcome", [["inspection_type"], ["inspector_id"]], record.drop(*visit_day).columns, path)
+    LogisticModel.fit(training, "outcome", [[factor] for factor in factors], record.drop(*visit_day).columns, path)
 
     scored = LogisticModel.load(spark, path).predict(rows.where(~is_past), "fail_probability")
     return scored.select("inspection_id", "failed", "fail_probability")
@@ -109,7 +122,8 @@ def record_before(visits: DataFrame, orders: DataFrame) -> DataFrame:
     """Per home and day of a visit: its scores, failures and repairs on strictly earlier days."""
     score = F.col("overall_score")
     events = union_all([visits, orders.withColumnRenamed("created_date", "inspection_date")])
-    days = events.dropna(subset=["property_id", "inspection_date"]).groupBy("property_id", "inspection_date").agg(
+    per_day = events.dropna(subset=["property_id", "inspection_date"]).groupBy("property_id", "inspection_date")
+    days = per_day.agg(
         F.count("inspection_id").alias("visits"),
         F.sum(F.when(score.between(0, 100), score - USUAL_SCORE)).cast("double").alias("score_surplus"),
         F.sum(F.col("failed").cast("double") - USUAL_FAILURE_RATE).alias("failure_surplus"),

@@ -23,10 +23,16 @@ SUGGESTION_SCHEMA = "table_name string, column_name string, setting string, sugg
 
 
 def clipped_cost_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    """Per work order type: the range of costs that is left after removing outliers up to ten times over."""
+    """Per work order type: the range of costs that is left after removing outliers up to ten times over.
+
+    One fixed range has to admit a new roof, and so cannot catch an absurd lock change. An outlier lies more than three
+    standard deviations from the mean; removing the worst ones uncovers the next.
+    """
     orders = RawTables(spark, folder).current(WORK_ORDER, "work_order_type", "actual_cost_usd")
     bounds = clipped_bounds(orders, "work_order_type", "actual_cost_usd")
-    return bounds.toDF("work_order_type", "rounds", "kept_orders", "removed_orders", "min_cost", "max_cost", "mean_cost")
+    return bounds.toDF(
+        "work_order_type", "rounds", "kept_orders", "removed_orders", "min_cost", "max_cost", "mean_cost"
+    )
 
 
 def suggest_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +73,8 @@ def _suggestions(config: dict) -> list[tuple]:
             rows.append((table, watermark, "watermark", watermark, None))
         rows += [(table, key, "primary_key", key, None) for key in entry.get("primary_keys", ())]
         for column in entry["transforms"]:
-            rows += [(table, column["source_col"], key, column[key], None) for key in ("cast", "pii_mask") if key in column]
+            settings = [setting for setting in ("cast", "pii_mask") if setting in column]
+            rows += [(table, column["source_col"], setting, column[setting], None) for setting in settings]
         for check in entry["quality_checks"]:
             ordinal += 1
             rows.append((table, check.get("column") or check["columns"][0], check["type"], json.dumps(check), ordinal))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +11,11 @@ from tidemark.operators.frames import labelled, union_all
 from tidemark.session import small_frame
 
 
-def row_counts(snapshots: Mapping[tuple, DataFrame], labels: Sequence[str], name: str = "target_rows") -> DataFrame:
-    """One row per snapshot with the text ``labels`` of its key and its number of rows, all in one aggregation."""
-    spark = next(iter(snapshots.values())).sparkSession
+def row_counts(snapshots: Mapping[tuple, DataFrame], key_schema: str) -> DataFrame:
+    """One row per snapshot with the columns of its key and its ``target_rows``, all in one aggregation."""
+    every_key = small_frame(next(iter(snapshots.values())).sparkSession, snapshots, key_schema)
     marked = [
-        labelled(rows.select(F.lit(1).alias("row")), **dict(zip(labels, key, strict=True)))
+        labelled(rows.select(F.lit(1).alias("row")), **dict(zip(every_key.columns, key, strict=True)))
         for key, rows in snapshots.items()
     ]
-    every_key = small_frame(spark, snapshots, ", ".join(f"{label} string" for label in labels))
-    return union_all([*marked, every_key]).groupBy(*labels).agg(F.count("row").alias(name))
+    return union_all([*marked, every_key]).groupBy(*every_key.columns).agg(F.count("row").alias("target_rows"))

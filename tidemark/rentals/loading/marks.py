@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import incremental
+from tidemark.operators import arrivals, incremental
 from tidemark.operators.cleaning import clean
 from tidemark.operators.frames import labelled, union_all
 from tidemark.plans.loader import LoadResult
@@ -17,6 +17,8 @@ from tidemark.rentals.tables import INCREMENTAL_TABLES, LANDED_AT, RENTALS, WORK
 from tidemark.session import concurrently
 from tidemark.specs import TableSpec
 
+LOOKBACK_DAYS = (1, 3, 7, 30, 90, 365)
+
 
 def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
     """The mark that each incremental table has after a full load. One in the future stops all later appends."""
@@ -38,7 +40,11 @@ def filter_after_mark(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def high_water_marks(spark: SparkSession, folder: str) -> DataFrame:
-    """Per incremental table as loaded before 2025: its mark, and the later rows it would append and skip."""
+    """Per incremental table as loaded before 2025: its mark, and the later rows it would append and skip.
+
+    It is a dry run of the next load. Each pending row counts once as new, tied, late or untimed, and only the new ones
+    would be stored.
+    """
     raw = RawTables(spark, folder)
 
     def preview(spec: TableSpec) -> DataFrame:
@@ -49,7 +55,10 @@ def high_water_marks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_source_target(spark: SparkSession, folder: str) -> DataFrame:
-    """Per incremental table and month of change: the rows and whole records that two yearly loads lost."""
+    """Per incremental table and month of change: the rows and whole records that two yearly loads lost.
+
+    A record is lost if none of its versions reached the stored table. Untimed rows form a month of their own.
+    """
     raw = RawTables(spark, folder)
     loads = load_two_years(empty_zones(spark), raw, [spec.name for spec in INCREMENTAL_TABLES])
 
@@ -61,10 +70,33 @@ def reconcile_source_target(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def arrival_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per incremental table and month of landing: how late its rows came, and how many were behind the mark."""
+    """Per incremental table and month of landing: how late its rows came, and how many were behind the mark.
+
+    It tells whether appending is safe for a table, or whether it needs a look-back, a merge or a stream. A delay runs
+    from a row's change to its landing, in whole seconds, and can be negative.
+    """
+    return arrivals.arrival_delays(_arrivals(spark, folder))
+
+
+def lookback_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per incremental table and length of look-back: how many of the rows behind its mark that would recover.
+
+    A longer look-back compares more rows on every load, so this shows where the gain levels off.
+    """
+    return arrivals.lookback_coverage(_arrivals(spark, folder), LOOKBACK_DAYS)
+
+
+def future_change_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per incremental table: the rows dated over a day into the future, and the good rows that they shut out.
+
+    One wrong clock is enough to stop a table from growing while all its loads still succeed.
+    """
+    return arrivals.future_changes(_arrivals(spark, folder))
+
+
+def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
     raw = RawTables(spark, folder)
-    arrivals = union_all(
+    return union_all(
         raw.of(spec).select(F.lit(spec.name).alias("table_name"), LANDED_AT, F.col(spec.watermark).alias("changed_at"))
         for spec in INCREMENTAL_TABLES
     )
-    return incremental.arrival_delays(arrivals)

@@ -17,7 +17,11 @@ from tidemark.specs.batch import Batch
 
 
 def upsert_work_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per work order after merging three deliveries, with the batch of its version and its first one."""
+    """One row per work order after merging three deliveries, with the batch of its version and its first one.
+
+    Unlike appends, merges keep the ids unique. The latest version wins whenever it arrives, and replaces the stored one
+    whole. Rows without an id are quarantined.
+    """
     zones = empty_zones(spark)
     for number, delivery in enumerate(deliveries(RawTables(spark, folder).of(WORK_ORDER), START_2025, MID_2025), 1):
         upsert_delivery(zones, WORK_ORDER.name, delivery, Batch(f"b{number}"))
@@ -25,7 +29,11 @@ def upsert_work_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_property_import(spark: SparkSession, folder: str) -> DataFrame:
-    """The current homes after merging the hand-kept import into them, and what the merge did to each."""
+    """The current homes after merging the hand-kept import into them, and what the merge did to each.
+
+    Typed-in lists hold mistakes, so rows that do not convert are quarantined instead of failing the load. An imported
+    row replaces a known home only if it was changed later; no home is deleted.
+    """
     raw, zones = RawTables(spark, folder), empty_zones(spark)
     store_current(zones, PROPERTY.name, raw.of(PROPERTY), Batch("start"))
     merge_text_import(zones, PROPERTY.name, raw.read("PROPERTY_IMPORT"), Batch("import"))
@@ -33,7 +41,11 @@ def merge_property_import(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_inspection_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line that the field devices sent: its cleaned inspection if it loaded, else why it did not."""
+    """Every line that the field devices sent: its cleaned inspection if it loaded, else why it did not.
+
+    A line is ``malformed`` unless it is one JSON object, and ``unfit`` if a value does not fit its column. Such lines
+    are quarantined as they came, so one broken device cannot hold up the others.
+    """
     zones = empty_zones(spark)
     load_json_lines(zones, INSPECTION.name, RawTables(spark, folder).read("INSPECTION_FEED"), Batch())
     loaded = labelled(zones.cleaned(INSPECTION.name).read(), outcome=LOADED)
@@ -42,7 +54,11 @@ def load_inspection_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_after_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """For four deliveries of inspections: whether each was published or held back, and for which rules."""
+    """For four deliveries of inspections: whether each was published or held back, and for which rules.
+
+    The regular job checks after readers can already see the rows. Here a delivery is checked first, together with what
+    is published, and a single error holds all of it back.
+    """
     zones, outcomes = empty_zones(spark), []
     inspections = RawTables(spark, folder).of(INSPECTION)
     for number, delivery in enumerate(deliveries(inspections, MID_2024, START_2025, MID_2025), 1):
@@ -60,7 +76,11 @@ def publish_after_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_work_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Every work order row with the rules it breaks, read back from the cleaned table and the quarantine."""
+    """Every work order row with the rules it breaks, read back from the cleaned table and the quarantine.
+
+    A row that breaks an error rule is ``quarantined``, so the table passes those rules by construction. One that only
+    breaks a warn rule is stored and reported as ``warned``.
+    """
     zones = empty_zones(spark)
     load_with_quarantine(zones, WORK_ORDER.name, RawTables(spark, folder).of(WORK_ORDER), Batch())
     verdict = {"disposition": disposition(WORK_ORDER), "failed_rules": broken_rules(WORK_ORDER)}
@@ -70,7 +90,11 @@ def quarantine_work_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cascade_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every home, resident, lease and inspection that must go for the others to pass all rules, and why."""
+    """Every home, resident, lease and inspection that must go for the others to pass all rules, and why.
+
+    Removing a bad home would orphan its residents and their leases, so rejection follows the references. The reason is
+    ``own`` for a broken row rule, else ``orphan`` for an unknown parent, else ``parent`` for a rejected one.
+    """
     raw, zones = RawTables(spark, folder), empty_zones(spark)
     specs = [PROPERTY, RESIDENT, LEASE, INSPECTION]
     quarantine_with_dependents(zones, {spec.name: raw.current(spec) for spec in specs})

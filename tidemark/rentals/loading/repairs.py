@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,15 @@ from tidemark.rentals.tables import INSPECTION, LEASE, WORK_ORDER
 from tidemark.sources.zones import RawSource
 from tidemark.specs.batch import Batch
 
+LOOKBACK = timedelta(days=30)
+
 
 def backfill_missed_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The late, tied and untimed inspections that two incremental loads skipped and a backfill then stored."""
+    """The late, tied and untimed inspections that two incremental loads skipped and a backfill then stored.
+
+    Rows are compared on all cleaned columns and counted, so a row sent three times and stored once is added twice.
+    Afterwards the table equals a full refresh, though no stored row was rewritten.
+    """
     raw, zones = RawTables(spark, folder), empty_zones(spark)
     load_tables(zones, Batch("b1"), [INSPECTION.name], source=raw.before(MID_2025))
     load_tables(zones, Batch("b2"), [INSPECTION.name], source=raw.of)
@@ -24,15 +32,30 @@ def backfill_missed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return zones.cleaned(INSPECTION.name).read().where("batch_id = 'backfill'").select(*INSPECTION.targets, "batch_id")
 
 
+def load_with_lookback(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored inspections after a full load and an append that also looks 30 days behind the mark.
+
+    That catches tied and moderately late rows without doubling any, and compares only a month of the table.
+    """
+    raw, zones = RawTables(spark, folder), empty_zones(spark)
+    load_tables(zones, Batch("b1"), [INSPECTION.name], source=raw.before(START_2025))
+    backfill(zones, INSPECTION.name, raw.of(INSPECTION), Batch("b2"), LOOKBACK)
+    return zones.cleaned(INSPECTION.name).read().select(*INSPECTION.targets, "batch_id")
+
+
 def rollback_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The work orders' rows and mark after each of four steps: two loads, undoing the second, and a third."""
+    """The work orders' rows and mark after each of four steps: two loads, undoing the second, and a third.
+
+    A load is undone by the batch id on its rows. The mark falls back with them, so the next load fetches them again.
+    """
     raw, zones = RawTables(spark, folder), empty_zones(spark)
 
     def load(batch_id: str, source: RawSource) -> int:
         return load_tables(zones, Batch(batch_id), [WORK_ORDER.name], source=source)[0].rows_loaded
 
     def state(step: int, row_change: int) -> DataFrame:
-        return zones.cleaned(WORK_ORDER.name).read().agg(
+        stored = zones.cleaned(WORK_ORDER.name).read()
+        return stored.agg(
             F.lit(step).alias("step"),
             F.lit(row_change).cast("bigint").alias("row_change"),
             F.count("*").alias("target_rows"),
@@ -50,7 +73,11 @@ def rollback_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_active_lease_flags(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored leases whose active flag, set at the start of 2025, changes when it is recomputed at the end."""
+    """The stored leases whose active flag, set at the start of 2025, changes when it is recomputed at the end.
+
+    Appends never revisit a row, so an expired lease stays flagged active until this runs. It reads only the stored
+    table and judges every stored version on its own.
+    """
     zones = empty_zones(spark)
     load_tables(zones, Batch(run_date=START_2025), [LEASE.name], source=RawTables(spark, folder).of)
     changed = refresh_derived(zones, LEASE.name, "is_active_lease", END_2025)
@@ -58,12 +85,18 @@ def refresh_active_lease_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recluster_work_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Per creation date: the rows, cost and files of the work orders, once three appends have been reclustered."""
+    """Per creation date: the rows, cost and files of the work orders, once three appends have been reclustered.
+
+    Each append spreads over all dates. After the rewrite the files follow each other in date order, so a filter on a
+    period opens only a few.
+    """
     zones = empty_zones(spark)
     for number, delivery in enumerate(deliveries(RawTables(spark, folder).of(WORK_ORDER), START_2025, MID_2025), 1):
         append_delivery(zones, WORK_ORDER.name, delivery, Batch(f"b{number}"))
-    recluster(zones, WORK_ORDER.name)
-    return zones.cleaned(WORK_ORDER.name).read().groupBy("created_date").agg(
+    table = zones.cleaned(WORK_ORDER.name)
+    recluster(table)
+    per_day = table.read().groupBy("created_date")
+    return per_day.agg(
         F.count("*").alias("row_count"),
         F.sum("actual_cost_usd").alias("actual_cost_total"),
         F.count_distinct("_metadata.file_path").alias("file_count"),

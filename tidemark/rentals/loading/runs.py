@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import suppress
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.errors import QualityGateError
 from tidemark.operators.frames import labelled, union_all
-from tidemark.plans.loader import load_tables
+from tidemark.plans.loader import LoadResult, load_tables
 from tidemark.plans.run import retry_failed, run_batch
 from tidemark.rentals.loading.counts import row_counts
 from tidemark.rentals.raw import MID_2024, MID_2025, START_2025, RawTables, empty_zones
 from tidemark.rentals.tables import INSPECTION, LEASE, RENTALS, RESIDENT
 from tidemark.session import concurrently
-from tidemark.sources.zones import Zones
+from tidemark.sources.zones import RawSource, Zones
 from tidemark.specs.batch import Batch
 
 LOAD = ["batch_id", "table_name"]
 
 
 def load_validate_audit_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The audit log after one full run: all five tables loaded, logged and checked, and the failed ones marked."""
+    """The audit log after the regular job has run once into empty zones: one row per table.
+
+    All five tables are loaded and logged before any is checked. A table that breaks a rule of severity ``error``
+    keeps its rows, but its log row becomes ``FAILED`` and lists the failures of the whole run.
+    """
     zones = empty_zones(spark)
     with suppress(QualityGateError):
         run_batch(zones, Batch("b1"), source=RawTables(spark, folder).of)
@@ -31,7 +37,11 @@ def load_validate_audit_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scheduled_run_sequence(spark: SparkSession, folder: str) -> DataFrame:
-    """The health of every load in four runs on a growing raw zone; the second run finds nothing new."""
+    """The health of every load in four runs on a growing raw zone, as an operator would see it afterwards.
+
+    The second run finds nothing new. Checks cover whole tables, so once a record has a second version, its table
+    fails every later run; that does not stop those runs from loading.
+    """
     raw, zones = RawTables(spark, folder), empty_zones(spark)
     sources = {"b1": raw.before(START_2025), "b2": raw.before(START_2025), "b3": raw.before(MID_2025), "b4": raw.of}
     targets = {}
@@ -39,26 +49,32 @@ def scheduled_run_sequence(spark: SparkSession, folder: str) -> DataFrame:
         with suppress(QualityGateError):
             run_batch(zones, Batch(batch_id), source=source)
         targets.update({(batch_id, spec.name): zones.cleaned(spec.name).read() for spec in RENTALS.tables})
-    loads = zones.audit_log.summary().join(row_counts(targets, LOAD), LOAD)
+    loads = zones.audit_log.summary().join(row_counts(targets, "batch_id string, table_name string"), LOAD)
     return loads.select(*LOAD, "rows_loaded", "target_rows", "error_message", "health_status", "recency_rank")
 
 
 def load_selected_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The loads of a batch for named tables and of one for all, while inspections are disabled."""
+    """The loads of a batch for named tables and of one for all, while inspections are disabled.
+
+    Names match in any case, tables load in the specs' order, and naming a disabled table does not load it.
+    """
     raw, zones = RawTables(spark, folder), empty_zones(spark, RENTALS.edited(INSPECTION.name, enabled=False))
     batches = {"s1": (["lease", "Property", "inspection"], raw.before(START_2025)), "s2": ([], raw.of)}
     targets = {
-        (batch_id, load.table): load.target
+        (batch_id, load.table, position): load.target
         for batch_id, (tables, source) in batches.items()
-        for load in load_tables(zones, Batch(batch_id), tables, source=source)
+        for position, load in enumerate(load_tables(zones, Batch(batch_id), tables, source=source), 1)
     }
-    load_order = F.row_number().over(Window.partitionBy("batch_id").orderBy("completed_at")).alias("load_order")
-    logged = zones.audit_log.read().select(*LOAD, load_order, "load_strategy", "rows_loaded")
-    return logged.join(row_counts(targets, LOAD), LOAD)
+    loads = zones.audit_log.read().join(row_counts(targets, "batch_id string, table_name string, load_order int"), LOAD)
+    return loads.select(*LOAD, "load_order", "load_strategy", "rows_loaded", "target_rows")
 
 
 def retry_failed_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The log after a run and a retry that rebuilds only its failed tables from their records' latest rows."""
+    """The log after a run and a retry that rebuilds only its failed tables from their records' latest rows.
+
+    The retry reuses the batch id. So a table that fails again has both its rows marked with the new failures, while
+    one that recovers keeps its old failed row beside the new successful one.
+    """
     raw, zones = RawTables(spark, folder), empty_zones(spark)
     first = Batch("b1")
     with suppress(QualityGateError):
@@ -70,25 +86,30 @@ def retry_failed_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_per_environment(spark: SparkSession, folder: str) -> DataFrame:
-    """What the same specs load and log in three environments that share a root but no zone."""
-    raw, root, specs = RawTables(spark, folder), empty_zones(spark).root, [RESIDENT, INSPECTION]
-    extracts = {None: raw.before(MID_2024), "QA": raw.before(MID_2025), "PROD": raw.of}
+    """What the same specs load and log in three environments that share a root but no zone.
+
+    Production gets all residents and inspections. The default environment and ``QA`` get older, smaller extracts.
+    """
+    raw, default, specs = RawTables(spark, folder), empty_zones(spark), [RESIDENT, INSPECTION]
 
-    def load(environment: str | None) -> DataFrame:
-        zones = Zones(spark, root, RENTALS, environment)
-        concurrently(spark, [partial(extracts[environment](spec).write.parquet, zones.raw_path(spec)) for spec in specs])
+    def load(zones: Zones, extract: RawSource) -> DataFrame:
+        concurrently(spark, [partial(extract(spec).write.parquet, zones.raw_path(spec)) for spec in specs])
         targets = {(load.table,): load.target for load in load_tables(zones, tables=[spec.name for spec in specs])}
         logged = zones.audit_log.read().groupBy(*LOAD).agg(F.count("*").alias("audit_rows"))
         return labelled(
-            logged.join(row_counts(targets, ["table_name"]), "table_name"),
+            logged.join(row_counts(targets, "table_name string"), "table_name"),
             env_prefix=zones.environment,
             raw_zone=zones.raw_zone,
             cleaned_zone=zones.cleaned_zone,
             audit_zone=zones.audit_zone,
         )
 
-    loads = union_all(concurrently(spark, [partial(load, environment) for environment in extracts]))
-    return loads.select(
+    environments = [
+        partial(load, default, raw.before(MID_2024)),
+        partial(load, replace(default, environment="QA"), raw.before(MID_2025)),
+        partial(load, replace(default, environment="PROD"), raw.of),
+    ]
+    return union_all(concurrently(spark, environments)).select(
         "env_prefix", "table_name", "raw_zone", "cleaned_zone", "audit_zone", "batch_id", "target_rows", "audit_rows"
     )
 
@@ -98,3 +119,19 @@ def zone_scan(spark: SparkSession, folder: str) -> DataFrame:
     loaded = empty_zones(spark, environment="QA")
     load_tables(loaded, Batch(run_date=START_2025), [LEASE.name], source=RawTables(spark, folder).of)
     return Zones(spark, loaded.root, RENTALS, "QA").cleaned("lease").read().select(*LEASE.targets)
+
+
+def stored_contents(loads: Sequence[LoadResult], batch_ids: Sequence[str]) -> DataFrame:
+    """Per loaded table: its rows from each batch, its distinct ids and its newest change, to verify a restart by."""
+
+    def contents(load: LoadResult) -> DataFrame:
+        spec = RENTALS.table(load.table)
+        change_time = F.col(spec.change_column) if spec.change_time else F.lit(None).cast("timestamp_ntz")
+        return load.target.agg(
+            F.lit(spec.name).alias("table_name"),
+            *(F.count_if(F.col("batch_id") == batch_id).alias(f"{batch_id}_rows") for batch_id in batch_ids),
+            F.count_distinct(spec.record_id).alias("distinct_ids"),
+            F.max(change_time).alias("newest_change"),
+        )
+
+    return union_all(map(contents, loads))

@@ -1,4 +1,8 @@
-"""Loads of single tables, replayed from the raw rows' landing times."""
+"""Loads of single tables, replayed from the raw rows' landing times.
+
+An append takes only the rows that changed strictly after the table's newest change. It neither updates nor
+de-duplicates, so repeated rows and ids stay, while tied, older and untimed rows come in only by a full load.
+"""
 
 from __future__ import annotations
 
@@ -21,27 +25,43 @@ from tidemark.specs.batch import Batch
 
 
 def load_property(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored homes after a first full load and an append above the high-water mark a year later."""
+    """The stored homes after a first full load and an append above the high-water mark a year later.
+
+    Floor areas are rounded to whole feet and prices to cents. Each row is stamped with the batch that brought it.
+    """
     return _after_two_yearly_loads(spark, folder, PROPERTY)
 
 
 def load_resident(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored residents, with names and contacts masked, after the second of two full refreshes."""
+    """The stored residents, with names and contacts masked, after the second of two full refreshes.
+
+    The source overwrites residents in place and has no change time, so each load replaces the table. Equal values get
+    equal digests, which lets later jobs match people without seeing who they are.
+    """
     return _after_two_yearly_loads(spark, folder, RESIDENT)
 
 
 def load_work_order(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored work orders, with days to complete and cost variance, after a full load and an append."""
+    """The stored work orders, with days to complete and cost variance, after a full load and an append.
+
+    Both derived values use the cleaned inputs: calendar days instead of elapsed time, and costs already in cents.
+    """
     return _after_two_yearly_loads(spark, folder, WORK_ORDER)
 
 
 def load_lease(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored leases after a full load and an append, each flagged active as of its own load."""
+    """The stored leases after a full load and an append, each flagged active as of its own load.
+
+    The term counts the month boundaries crossed. Stored flags go stale; ``refresh_active_lease_flags`` renews them.
+    """
     return _after_two_yearly_loads(spark, folder, LEASE)
 
 
 def load_inspection(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored inspections, each with its grade, after a full load and an append."""
+    """The stored inspections, each with its grade, after a full load and an append.
+
+    The grade comes from the score before rounding, and a missing score is an F.
+    """
     return _after_two_yearly_loads(spark, folder, INSPECTION)
 
 
@@ -83,27 +103,33 @@ def load_clustered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_bootstrap_fallback(spark: SparkSession, folder: str) -> DataFrame:
-    """Which way the loader takes with the work orders, and what it writes, in five states of target and spec."""
+    """Which way the loader takes with the work orders, and what it writes, in five states of target and spec.
+
+    It rebuilds the table if that is missing, if the spec does not store its watermark, or if told to. Otherwise it
+    appends, even to an empty table. The log always names the configured strategy, not the way taken.
+    """
     raw, tables = RawTables(spark, folder), [WORK_ORDER.name]
 
-    def outcome(scenario: str, earlier: RawSource | None, domain: Domain = RENTALS, force: bool = False) -> DataFrame:
+    def load(scenario: str, earlier: RawSource | None, domain: Domain, force: bool) -> tuple[LoadResult, DataFrame]:
         zones = empty_zones(spark)
         if earlier:
-            load_tables(zones, Batch("b1"), tables, source=earlier)
-        (load,) = load_tables(zones.with_domain(domain), Batch("b2"), tables, source=raw.of, full_refresh=force)
-        logged = labelled(zones.audit_log.read().where("batch_id = 'b2'"), scenario=scenario, load_mode=load.mode)
-        return logged.join(row_counts({(scenario,): load.target}, ["scenario"]), "scenario")
+            load_tables(zones, Batch("earlier"), tables, source=earlier)
+        (result,) = load_tables(zones.with_domain(domain), Batch(scenario), tables, source=raw.of, full_refresh=force)
+        return result, zones.audit_log.read().withColumnRenamed("batch_id", "scenario")
 
     last_year = raw.before(START_2025)
-    scenarios = [
-        partial(outcome, "missing", None),
-        partial(outcome, "empty", lambda spec: raw.of(spec).where(F.lit(False))),
-        partial(outcome, "filled", last_year),
-        partial(outcome, "unmapped", last_year, RENTALS.edited(WORK_ORDER.name, watermark=LANDED_AT)),
-        partial(outcome, "forced", last_year, force=True),
-    ]
-    outcomes = union_all(concurrently(spark, scenarios))
-    return outcomes.select("scenario", "load_mode", "load_strategy", "rows_loaded", "target_rows")
+    scenarios = {
+        "missing": (None, RENTALS, False),
+        "empty": (lambda spec: raw.of(spec).where(F.lit(False)), RENTALS, False),
+        "filled": (last_year, RENTALS, False),
+        "unmapped": (last_year, RENTALS.edited(WORK_ORDER.name, watermark=LANDED_AT), False),
+        "forced": (last_year, RENTALS, True),
+    }
+    outcomes = concurrently(spark, [partial(load, name, *setup) for name, setup in scenarios.items()])
+    targets = {(name, result.mode): result.target for name, (result, _) in zip(scenarios, outcomes, strict=True)}
+    logged = union_all(log for _, log in outcomes)
+    loads = logged.join(row_counts(targets, "scenario string, load_mode string"), "scenario")
+    return loads.select("scenario", "load_mode", "load_strategy", "rows_loaded", "target_rows")
 
 
 def failed_refresh_keeps_target(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,18 +154,27 @@ def failed_refresh_keeps_target(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """What three batches of leases store while the spec is edited: reordered columns pass, a lost one does not."""
+    """What three batches of leases store while the spec is edited: reordered columns pass, a lost one does not.
+
+    Appends match columns by name. A batch whose columns or types differ from the table's is logged as failed before
+    anything is written.
+    """
     raw, zones = RawTables(spark, folder), empty_zones(spark)
     rent, deposit = LEASE.column("monthly_rent_usd"), LEASE.column("security_deposit_usd")
     swapped = [{rent: deposit, deposit: rent}.get(column, column) for column in LEASE.columns]
     shortened = [column for column in LEASE.columns if column != deposit]
-    batches = [("b1", LEASE.columns, raw.before(START_2025)), ("b2", swapped, raw.before(MID_2025)), ("b3", shortened, raw.of)]
+    batches = [
+        ("b1", LEASE.columns, raw.before(START_2025)),
+        ("b2", swapped, raw.before(MID_2025)),
+        ("b3", shortened, raw.of),
+    ]
     for batch_id, columns, source in batches:
         edited = zones.with_domain(RENTALS.edited(LEASE.name, columns=columns))
         with suppress(LoadError):
             load_tables(edited, Batch(batch_id), [LEASE.name], source=source)
 
-    stored = zones.cleaned(LEASE.name).read().groupBy("batch_id").agg(
+    leases = zones.cleaned(LEASE.name).read()
+    stored = leases.groupBy("batch_id").agg(
         F.count("*").alias("stored_rows"),
         F.sum(rent.target).alias("rent_total"),
         F.sum(deposit.target).alias("deposit_total"),

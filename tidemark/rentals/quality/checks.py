@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.errors import QualityGateError
 from tidemark.operators import checks
-from tidemark.operators.trend import quality_history
+from tidemark.operators.trend import quality_history, regressions
 from tidemark.plans.gate import enforce_checks
-from tidemark.rentals.raw import REPORTING_MONTHS, RawTables, empty_zones
-from tidemark.rentals.tables import LANDED_AT, LEASE, PROPERTY, RENTALS, RESIDENT, WORK_ORDER
+from tidemark.plans.run import run_batch
+from tidemark.rentals.raw import REPORTING_MONTHS, START_2025, RawTables, empty_zones
+from tidemark.rentals.tables import INSPECTION, LANDED_AT, LEASE, PROPERTY, RENTALS, RESIDENT, WORK_ORDER
 from tidemark.specs import (
     ERROR,
     AcceptedValues,
@@ -27,6 +28,7 @@ from tidemark.specs import (
     Unique,
     rules_of,
 )
+from tidemark.specs.batch import DEFAULT_BATCH_ID, Batch
 
 # Checks that are run on demand, beside those that every load runs.
 FORMAT_CHECKS = {
@@ -50,7 +52,11 @@ DERIVED_VALUE_CHECKS = {
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The failure count and status of every rule of the five tables."""
+    """The failure count and status of every rule of the five tables.
+
+    A rule without failures is ``OK``; otherwise its severity makes it a ``FAIL`` or a ``WARN``. All rules run, so one
+    look shows everything that is wrong. Nothing is loaded or marked.
+    """
     return _report(spark, folder, rules_of(RENTALS.tables))
 
 
@@ -80,31 +86,55 @@ def check_referential(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_regex(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether ids, codes and digests have their format, as a whole."""
+    """Whether ids, codes and digests have their format, as a whole.
+
+    A trailing space or line break is a failure. The rule on digests proves that no address was stored in clear.
+    """
     return _report(spark, folder, _instead(FORMAT_CHECKS))
 
 
 def check_unique_composite(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether people, work order versions and lease terms repeat, by keys of several columns."""
+    """Whether people, work order versions and lease terms repeat, by keys of several columns.
+
+    Appended tables repeat their ids by design; a key that includes the change time finds the rows that were sent twice.
+    """
     return _report(spark, folder, _instead(COMPOSITE_KEY_CHECKS))
 
 
 def check_derived_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether completion times, cost variances and lease terms are plausible."""
+    """Whether completion times, cost variances and lease terms are plausible.
+
+    A rule on a derived value relates several columns, such as a job completed before it was created.
+    """
     return _report(spark, folder, _instead(DERIVED_VALUE_CHECKS))
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """A stored copy of the load log after homes, residents and leases were checked for the batch ``manual``."""
+    """A stored copy of the load log after homes, residents and leases were checked for the batch ``manual``.
+
+    Checks can run without a load, for instance after a rule has changed. Every log row of the batch and a failed
+    table is marked, however old, so that the table comes up for a retry. A pass clears no earlier mark.
+    """
+    return gated_log(RawTables(spark, folder), [PROPERTY.name, RESIDENT.name, LEASE.name])
+
+
+def check_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    """The rules of homes and inspections that fail more often after the second of two runs than after the first.
+
+    A rule that has failed once keeps failing, so its status says nothing about new data; the stored results do.
+    """
     raw, zones = RawTables(spark, folder), empty_zones(spark)
-    zones.audit_log.table.append(raw.audit_log())
-    with suppress(QualityGateError):
-        enforce_checks(zones, "manual", [PROPERTY.name, RESIDENT.name, LEASE.name], cleaned=raw.cleaned)
-    return zones.audit_log.read()
+    for batch_id, source in (("b1", raw.before(START_2025)), ("b2", raw.of)):
+        with suppress(QualityGateError):
+            run_batch(zones, Batch(batch_id), [PROPERTY.name, INSPECTION.name], source=source)
+    return regressions(zones.check_results.read())
 
 
 def quality_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored history of every rule's result on each month start, over the rows that had landed by then."""
+    """The stored history of every rule's result on each month start, over the rows that had landed by then.
+
+    It dates the start of a problem. Counts only grow, except for references, which heal when a late parent lands.
+    """
     raw, history = RawTables(spark, folder), empty_zones(spark).audit_table("CHECK_HISTORY")
 
     def with_landing(name: str) -> DataFrame:
@@ -114,6 +144,15 @@ def quality_trend(spark: SparkSession, folder: str) -> DataFrame:
     return history.read()
 
 
+def gated_log(raw: RawTables, tables: Sequence[str]) -> DataFrame:
+    """Store the log of past loads, run the gate for the manual loads of some tables, and return the marked log."""
+    zones = empty_zones(raw.spark)
+    zones.audit_log.table.append(raw.audit_log())
+    with suppress(QualityGateError):
+        enforce_checks(zones, DEFAULT_BATCH_ID, tables, cleaned=raw.cleaned)
+    return zones.audit_log.read()
+
+
 def _report(spark: SparkSession, folder: str, rules: Sequence[Rule]) -> DataFrame:
     return checks.quality_report(spark, RawTables(spark, folder).cleaned, rules)
 

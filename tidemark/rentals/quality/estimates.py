@@ -13,15 +13,23 @@ from tidemark.rentals.tables import LANDED_AT, PROPERTY, RENTALS, WORK_ORDER
 from tidemark.specs import Range, RowCheck, TableSpec, rules_of
 
 # The columns in which catch-all ids and placeholder contacts tend to appear.
-SKEW_PRONE_COLUMNS = {"WORK_ORDER": ["PROPERTY_ID", "VENDOR_ID"], "LEASE": ["PROPERTY_ID"], "RESIDENT": ["EMAIL_ADDRESS"]}
+SKEW_PRONE_COLUMNS = {
+    "WORK_ORDER": ["PROPERTY_ID", "VENDOR_ID"],
+    "LEASE": ["PROPERTY_ID"],
+    "RESIDENT": ["EMAIL_ADDRESS"],
+}
 
 
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Per table and month of landing: its distinct ids and those to date, estimated from stored sketches."""
+    """Per table and month of landing: its distinct ids and those to date, estimated from stored sketches.
+
+    Sketches combine, so a new month costs a scan of its own rows only. The standard error is under one percent.
+    """
     raw, store = RawTables(spark, folder), empty_zones(spark).audit_table("KEY_SKETCHES")
 
     def monthly_sketches(spec: TableSpec) -> DataFrame:
-        rows = raw.cleaned(spec.name, keep=[month_of(F.col(LANDED_AT)).alias("landed_month")]).dropna(subset="landed_month")
+        month = month_of(F.col(LANDED_AT)).alias("landed_month")
+        rows = raw.cleaned(spec.name, keep=[month]).dropna(subset="landed_month")
         return labelled(sketches.distinct_sketches(rows, ["landed_month"], spec.record_id), table_name=spec.name)
 
     store.append(union_all(map(monthly_sketches, RENTALS.tables)))
@@ -30,7 +38,10 @@ def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_range_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    """The 1st, 50th and 99th percentile of every column with a range rule, to tune its bounds by."""
+    """The 1st, 50th and 99th percentile of every column with a range rule, to tune its bounds by.
+
+    Each estimate is a value of its column, at most one 5,000th of the rows away from the exact position.
+    """
     raw = RawTables(spark, folder)
 
     def quantiles(spec: TableSpec) -> DataFrame:
@@ -42,7 +53,10 @@ def approx_range_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The values that hold about a hundredth or more of a key or contact column."""
+    """The values that hold about a hundredth or more of a key or contact column.
+
+    They are catch-all ids and placeholders, which distort reports and make joins lopsided. Addresses appear as digests.
+    """
     raw = RawTables(spark, folder)
     return union_all(
         labelled(sketches.frequent_values(raw.cleaned(table), columns), table_name=table)
@@ -51,14 +65,20 @@ def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_orphan_screen(spark: SparkSession, folder: str) -> DataFrame:
-    """Unknown homes among the work orders, found with a stored Bloom filter: a few are missed, none is wrong."""
+    """Unknown homes among the work orders, found with a stored Bloom filter: a few are missed, none is wrong.
+
+    The filter takes about two bytes per home, so the largest table is screened without a join to the homes themselves.
+    """
     raw, known_homes = RawTables(spark, folder), empty_zones(spark).audit_table("PROPERTY__KEY_FILTER")
     sketches.store_key_filter(known_homes, raw.cleaned(PROPERTY.name), "property_id")
     return sketches.screen_orphans(raw.cleaned(WORK_ORDER.name), "property_id", known_homes.read())
 
 
 def sampled_quality_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    """The failures of the work orders' row rules, estimated from a repeatable sample of one row in ten."""
+    """The failures of the work orders' row rules, estimated from a repeatable sample of one row in ten.
+
+    It is a first look at rules that are costly to evaluate. The same files always give the same sample.
+    """
     place = F.struct("_metadata.file_name", "_metadata.row_index").alias("place")
     orders = RawTables(spark, folder).cleaned(WORK_ORDER.name, keep=[place])
     return sketches.sampled_failures(orders, rules_of([WORK_ORDER], RowCheck), F.col("place"))

@@ -2,37 +2,59 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import month_of
-from tidemark.operators.diagnostics import duplicate_keys, failing_row_counts, orphan_values
+from tidemark.operators.checks import row_rules_by_table
+from tidemark.operators.diagnostics import duplicate_keys, failing_row_counts, orphan_values, unaccepted_values
 from tidemark.operators.frames import labelled, union_all
 from tidemark.operators.intervals import overlap_counts
 from tidemark.operators.ordered import top_per_key
 from tidemark.operators.profiling import group_sizes, profile_columns
 from tidemark.operators.trend import category_shift
 from tidemark.operators.versions import differing_columns
-from tidemark.rentals.raw import START_2025, RawTables
+from tidemark.rentals.raw import START_2024, START_2025, RawTables
 from tidemark.rentals.tables import INSPECTION, LANDED_AT, LEASE, RENTALS, RESIDENT, WORK_ORDER
-from tidemark.specs import References, rules_of
+from tidemark.specs import AcceptedValues, References, rules_of
 
 
 def duplicate_key_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The ids behind the failed uniqueness checks, with their rows and distinct versions."""
+    """The ids behind the failed uniqueness checks, with their rows and distinct versions.
+
+    Several versions mean that the record changed; more rows than versions mean that it was sent again.
+    """
     raw = RawTables(spark, folder)
-    return union_all(labelled(duplicate_keys(raw.cleaned(spec.name), spec), table_name=spec.name) for spec in RENTALS.tables)
+    return union_all(
+        labelled(duplicate_keys(raw.cleaned(spec.name), spec), table_name=spec.name) for spec in RENTALS.tables
+    )
 
 
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The values behind the failed referential checks, with the id that a merely mistyped one stands for."""
+    """The values behind the failed referential checks, with the id that a merely mistyped one stands for.
+
+    A value counts as mistyped if it is a known id once trimmed and upper-cased.
+    """
     return orphan_values(RawTables(spark, folder).cleaned, rules_of(RENTALS.tables, References))
 
 
+def unaccepted_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The codes behind the failed accepted-values checks, with the code that a merely mistyped one stands for.
+
+    A mistyped code needs a fix at the source. A frequent one without a repair is probably new, and needs listing.
+    """
+    raw, lists = RawTables(spark, folder), row_rules_by_table(rules_of(RENTALS.tables, AcceptedValues))
+    return union_all(
+        labelled(unaccepted_values(raw.cleaned(table), [rule.check for rule in rules]), table_name=table)
+        for table, rules in lists.items()
+    )
+
+
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact counts for every mapped column of the five tables, as the basis for casts, keys and checks."""
+    """Exact counts for every mapped column of the five tables, as the basis for casts, keys and checks.
+
+    Masked columns are profiled by their digests. Empty text is a value, not a null.
+    """
     raw = RawTables(spark, folder)
     return union_all(
         labelled(profile_columns(raw.cleaned(spec.name).select(*(c.target for c in spec.mapped))), table_name=spec.name)
@@ -41,13 +63,20 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def masked_value_exposure(spark: SparkSession, folder: str) -> DataFrame:
-    """For each masked column and for the full name: how many digests single out a row, and the commonest one's rows."""
+    """For each masked column and for the full name: how many digests single out a row, and the commonest one's rows.
+
+    Masks are unsalted, so a lone digest still tracks one person and a common one is easily guessed. The result holds
+    only counts.
+    """
     column_sets = [*([column.target] for column in RESIDENT.mapped if column.mask), ["first_name", "last_name"]]
     return group_sizes(RawTables(spark, folder).cleaned(RESIDENT.name), column_sets)
 
 
 def quality_by_market(spark: SparkSession, folder: str) -> DataFrame:
-    """Per table and market of its rows' homes: the rows that break error rules or only warn rules."""
+    """Per table and market of its rows' homes: the rows that break error rules or only warn rules.
+
+    It points to the offices that enter bad data. Rows of unknown homes form the null market, so every row counts once.
+    """
     raw, counts = RawTables(spark, folder), ("row_count", "error_rows", "warn_rows")
     # Counting per home first leaves one row per table for the join, even for a home with a third of all rows.
     per_home = union_all(
@@ -63,7 +92,11 @@ def quality_by_market(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resident_lease_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    """The residents whose copy of their lease's terms differs from their newest lease."""
+    """The residents whose copy of their lease's terms differs from their newest lease.
+
+    The source copies home, dates and rent onto the resident, and the copies drift. The newest lease is the one that
+    starts last.
+    """
     raw, terms = RawTables(spark, folder), ["property_id", "lease_start_date", "lease_end_date", "monthly_rent_usd"]
     leases = raw.current(LEASE, "primary_resident_id", *terms).withColumnRenamed("primary_resident_id", "resident_id")
     newest = top_per_key(leases.dropna(subset="resident_id"), ["resident_id"], ["lease_start_date", "lease_id"])
@@ -78,14 +111,22 @@ def resident_lease_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overlapping_leases(spark: SparkSession, folder: str) -> DataFrame:
-    """The leases that share a day with other leases of the same home, and with how many."""
+    """The leases that share a day with other leases of the same home, and with how many.
+
+    A home let twice has two different lease ids, so no uniqueness rule sees it. A renewal from the next day is no
+    overlap.
+    """
     span = ("property_id", "lease_start_date", "lease_end_date")
     return overlap_counts(RawTables(spark, folder).current(LEASE, *span), *span).where("overlap_count > 0")
 
 
 def category_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Per month of landing after 2024: how far the mix of each work order code has moved from that year's."""
+    """Per month of landing after 2024: how far the mix of each work order code has moved from that year's.
+
+    The measure is the population stability index, beside the number of codes that 2024 never had. It notices a change
+    in the source even while every code is still an accepted one.
+    """
     orders = RawTables(spark, folder).cleaned(WORK_ORDER.name, keep=[month_of(F.col(LANDED_AT)).alias("month")])
     month, codes = F.col("month"), ["work_order_type", "work_order_status", "priority_code"]
-    shifts = category_shift(orders.where(month >= date(2024, 1, 1)), codes, is_baseline=month < START_2025, period=month)
+    shifts = category_shift(orders.where(month >= START_2024), codes, is_baseline=month < START_2025, period=month)
     return shifts.withColumnRenamed("period", "landed_month")

@@ -3,7 +3,8 @@ WITH sets AS (
            unnest(range(1, 6)) AS position
 ),
 sizes AS (
-    SELECT column_set, [first_name, last_name, email_address, phone_number, first_name || last_name][position] AS digest,
+    SELECT column_set,
+           [first_name, last_name, email_address, phone_number, first_name || last_name][position] AS digest,
            count(*) AS n
     FROM resident, sets
     WHERE digest IS NOT NULL

@@ -18,10 +18,12 @@ from tidemark.rentals.tables import LANDED_AT, PROPERTY, RENTALS
 from tidemark.sources.audit_log import AUDIT_SCHEMA
 from tidemark.sources.files import Files
 from tidemark.sources.scratch import scratch_path
-from tidemark.sources.zones import RawSource, Zones
+from tidemark.sources.views import parquet_query
+from tidemark.sources.zones import DEFAULT_ENVIRONMENT, RawSource, Zones
 from tidemark.specs import Domain, TableSpec
 
 # The days on which the jobs replay loads and report.
+START_2024 = date(2024, 1, 1)
 MID_2024 = date(2024, 7, 1)
 START_2025 = date(2025, 1, 1)
 MID_2025 = date(2025, 7, 1)
@@ -82,9 +84,15 @@ class RawTables:
 
     def audit_log(self) -> DataFrame:
         """The log of past loads. A missing log reads as empty."""
-        path = f"{self.folder}/load_audit_log.parquet"
-        paths = [path] if Files(self.spark, path).exists(path) else []
-        return self.spark.read.schema(AUDIT_SCHEMA).parquet(*paths)
+        return self.spark.read.schema(AUDIT_SCHEMA).parquet(*(f"{self.folder}/{name}" for name in self._audit_files()))
+
+    def audit_log_query(self) -> str:
+        """The same as SQL text, for views."""
+        return parquet_query(AUDIT_SCHEMA, self.folder, self._audit_files())
+
+    def _audit_files(self) -> list[str]:
+        name = "load_audit_log.parquet"
+        return [name] if Files(self.spark, self.folder).exists(f"{self.folder}/{name}") else []
 
 
 def landed_before(day: date, by: str = LANDED_AT) -> Column:
@@ -101,6 +109,6 @@ def deliveries(raw: DataFrame, *cutoffs: date, by: str = LANDED_AT) -> list[Data
     return [*parts, raw]
 
 
-def empty_zones(spark: SparkSession, domain: Domain = RENTALS, environment: str | None = None) -> Zones:
+def empty_zones(spark: SparkSession, domain: Domain = RENTALS, environment: str = DEFAULT_ENVIRONMENT) -> Zones:
     """New zones in the shared folder, so that a replay starts from nothing and disturbs no other."""
     return Zones(spark, scratch_path(spark, "zones"), domain, environment)

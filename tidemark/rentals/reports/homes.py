@@ -13,7 +13,11 @@ UNFINISHED_STATUSES = ("OPEN", "IN_PROGRESS", "ON_HOLD")
 
 
 def property_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored periods in which each home kept its market, status and price."""
+    """The stored periods in which each home kept its market, status and price.
+
+    They answer what was true of a home at any moment: ``valid_from`` is inclusive, ``valid_to`` exclusive, and there
+    are no gaps. A version that landed late takes its place by its change time.
+    """
     tracked = ["market_code", "property_status", "list_price_usd"]
     periods = state_periods(RawTables(spark, folder).of(PROPERTY), PROPERTY, tracked)
     history = empty_zones(spark).side_table("PROPERTY__HISTORY")
@@ -22,7 +26,10 @@ def property_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def property_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """The homes that a refresh would add to, or change in, the table as it stood at the start of 2025."""
+    """The homes that a refresh would add to, or change in, the table as it stood at the start of 2025.
+
+    It lets someone approve a refresh beforehand. A newer change time alone does not count as a change.
+    """
     raw = RawTables(spark, folder)
     compared = [name for name in PROPERTY.targets if name not in (*PROPERTY.key, PROPERTY.change_column)]
     old = current_records(raw.before(START_2025)(PROPERTY), PROPERTY)
@@ -76,7 +83,11 @@ def property_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inspection_grades_by_market(spark: SparkSession, folder: str) -> DataFrame:
-    """The number and share of each inspection grade per market and quarter."""
+    """The number and share of each inspection grade per market and quarter.
+
+    Each inspection counts once, in its latest version and in its home's current market. ``unscored`` tells how many of
+    the F grades only lack a score.
+    """
     raw = RawTables(spark, folder)
     inspections = raw.current(INSPECTION, "property_id", "inspection_date", "overall_score", "inspection_grade")
     quarter = F.trunc("inspection_date", "quarter").alias("quarter_start")

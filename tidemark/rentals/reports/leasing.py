@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.masking import sha256_mask
+from tidemark.functions.people import plain_email, plain_phone
 from tidemark.operators.diagnostics import tidy_key
 from tidemark.operators.frames import lookup
 from tidemark.operators.graph import chain_roots
-from tidemark.operators.identity import match_people, plain_email, plain_phone, shared_contact_clusters
+from tidemark.operators.identity import match_people, shared_contact_clusters
 from tidemark.operators.versions import latest_rows, monthly_versions, narrowed
 from tidemark.rentals.raw import REPORTING_MONTHS, RawTables
 from tidemark.rentals.tables import LEASE, PROPERTY, RESIDENT
@@ -17,7 +18,10 @@ from tidemark.sources.scratch import materialize
 
 
 def monthly_rent_roll(spark: SparkSession, folder: str) -> DataFrame:
-    """Per month start and market: the active leases and their rent, by the versions known to be valid then."""
+    """Per month start and market: the active leases and their rent, by the versions known to be valid then.
+
+    Each lease and home is taken in its last version before that day, so later changes do not rewrite past months.
+    """
     raw, months = RawTables(spark, folder), REPORTING_MONTHS
     terms = ["property_id", "lease_status", "lease_start_date", "lease_end_date", "monthly_rent_usd"]
     first = F.greatest("first_month", months.last_until(F.date_sub("lease_start_date", 1)) + 1)
@@ -30,10 +34,10 @@ def monthly_rent_roll(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("leases"), F.sum("monthly_rent_usd").alias("rent"))
     )
     # Both sides have at most one row per home and month.
-    markets = monthly_versions(raw.of(PROPERTY), PROPERTY, ["market_code"], months).withColumnRenamed("property_id", "home")
+    markets = monthly_versions(raw.of(PROPERTY), PROPERTY, ["market_code"], months)
     valid_then = F.expr("property_id = home AND month BETWEEN first_month AND last_month")
     return (
-        per_home.join(markets, valid_then, "left")
+        per_home.join(markets.withColumnRenamed("property_id", "home"), valid_then, "left")
         .groupBy(months.date_of(F.col("month")).alias("as_of"), "market_code")
         .agg(
             F.sum("leases").alias("active_leases"),
@@ -48,14 +52,14 @@ def lease_renewal_chains(spark: SparkSession, folder: str) -> DataFrame:
 
     A lease renews the one of the same home and resident that ends the day before it starts.
     """
-    tenancy = ["property_id", "primary_resident_id"]
-    current = RawTables(spark, folder).current(LEASE, *tenancy, "lease_start_date", "lease_end_date", "monthly_rent_usd")
+    raw, tenancy = RawTables(spark, folder), ["property_id", "primary_resident_id"]
+    current = raw.current(LEASE, *tenancy, "lease_start_date", "lease_end_date", "monthly_rent_usd")
     leases = materialize(current.where("lease_start_date <= lease_end_date"), "leases").read()
 
     held = leases.dropna(subset=tenancy)
     next_start = F.date_add("lease_end_date", 1).alias("lease_start_date")
     ended = held.groupBy(*tenancy, next_start).agg(F.min("lease_id").alias("parent"))
-    links = lookup(held, ended, [*tenancy, "lease_start_date"], "inner").select(F.col("lease_id").alias("node"), "parent")
+    links = lookup(held, ended, [*tenancy, "lease_start_date"], "inner").selectExpr("lease_id AS node", "parent")
 
     rooted = leases.join(chain_roots(links), F.col("lease_id") == F.col("node"), "left").select(
         "lease_id",
@@ -63,7 +67,9 @@ def lease_renewal_chains(spark: SparkSession, folder: str) -> DataFrame:
         F.zeroifnull("steps").cast("int").alias("renewal_number"),
         "monthly_rent_usd",
     )
-    roots = leases.selectExpr("lease_id AS root_lease_id", "lease_start_date AS tenancy_start", "monthly_rent_usd AS first_rent")
+    roots = leases.selectExpr(
+        "lease_id AS root_lease_id", "lease_start_date AS tenancy_start", "monthly_rent_usd AS first_rent"
+    )
     return rooted.join(roots, "root_lease_id").select(
         "lease_id",
         "root_lease_id",
@@ -74,14 +80,22 @@ def lease_renewal_chains(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resident_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Each resident's person or household, found through shared digests of mail addresses and phone numbers."""
+    """Each resident's person or household, found through shared digests of mail addresses and phone numbers.
+
+    Links chain to any length, and a cluster is named after its least resident id. Empty contacts and those that more
+    than 20 residents give link nobody.
+    """
     names = ("email_address", "phone_number")
     contacts = {name: F.nullif(F.col(name), sha256_mask(F.lit(""))) for name in names}
     return shared_contact_clusters(RawTables(spark, folder).current(RESIDENT, *names), "resident_id", contacts)
 
 
 def match_residents_fuzzy(spark: SparkSession, folder: str) -> DataFrame:
-    """Each resident record's person, matched on the raw names and contacts despite typos and changes."""
+    """Each resident record's person, matched on the raw names and contacts despite typos and changes.
+
+    People who return get a new id, and digests differ after the slightest variation, so this works before masking. A
+    person is named after their least resident id, and ``matched_on`` lists the kinds of contact that linked the record.
+    """
     raw, spec = narrowed(RawTables(spark, folder).of(RESIDENT), RESIDENT, ["phone_number"])
     contacts = {
         "email": plain_email(F.col("email_addr")),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,15 +9,17 @@ from tidemark.functions.calendar import seconds_between
 from tidemark.operators.frames import lookup
 from tidemark.operators.intervals import covering_ranges, daily_balance, next_events
 from tidemark.operators.versions import state_periods
-from tidemark.rentals.raw import END_2025, RawTables
+from tidemark.rentals.raw import END_2025, START_2024, RawTables
 from tidemark.rentals.tables import INSPECTION, LEASE, WORK_ORDER
 
-BACKLOG_START = date(2024, 1, 1)
 FOLLOWUP_DAYS = 30
 
 
 def vendor_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Per vendor: the time and cost of their completed work orders. Negative durations are ignored."""
+    """Per vendor: how fast they complete work orders, what those cost, and how often they exceed the estimate.
+
+    The median is exact. Orders completed before they were created count in the costs but not in the times.
+    """
     columns = ("vendor_id", "work_order_status", "days_to_complete", "actual_cost_usd", "cost_variance_usd")
     completed = RawTables(spark, folder).current(WORK_ORDER, *columns).where("work_order_status = 'COMPLETED'")
     days, orders = F.col("days"), F.col("orders")
@@ -44,7 +44,11 @@ def vendor_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def work_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
-    """Per market and day of 2024 and 2025: the work orders opened, completed and still open."""
+    """Per market and day of 2024 and 2025: the work orders opened, completed and still open.
+
+    Quiet days are listed too, so the series can be charted as it is. Cancelled orders and those with impossible dates
+    are left out.
+    """
     raw = RawTables(spark, folder)
     created, completed = F.col("created_date"), F.col("completed_date")
     orders = raw.current(WORK_ORDER, "property_id", "work_order_status", "created_date", "completed_date").where(
@@ -54,17 +58,21 @@ def work_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
         "market_code", F.posexplode(F.array(created, completed)).alias("closed", "day")
     )
     moves = moves.dropna(subset="day").withColumn("opened", 1 - F.col("closed"))
-    backlog = daily_balance(moves, "market_code", BACKLOG_START, END_2025)
+    backlog = daily_balance(moves, "market_code", START_2024, END_2025)
     return backlog.withColumnsRenamed({"day": "backlog_date", "closed": "completed", "open": "open_orders"})
 
 
 def work_order_status_durations(spark: SparkSession, folder: str) -> DataFrame:
-    """Per move from one status to another: how often work orders made it, and after how many hours."""
+    """Per move from one status to another: how often work orders made it, and after how many hours.
+
+    It shows where jobs wait. The clock starts at the first version with a status, so edits in between do not reset it.
+    """
     stays = state_periods(RawTables(spark, folder).of(WORK_ORDER), WORK_ORDER, ["work_order_status"])
     seconds = seconds_between(F.col("valid_from"), F.col("valid_to"))
     return (
         stays.dropna(subset="valid_to")
-        .groupBy(F.col("work_order_status").alias("from_status"), F.col("next_state.work_order_status").alias("to_status"))
+        .withColumns({"from_status": F.col("work_order_status"), "to_status": F.col("next_state.work_order_status")})
+        .groupBy("from_status", "to_status")
         .agg(
             F.count("*").alias("transitions"),
             (F.sum(seconds).cast("double") / F.count("*") / 3600).alias("avg_hours"),
@@ -74,18 +82,26 @@ def work_order_status_durations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def failed_inspection_followups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each failed inspection with the first repair opened at its home within 30 days, if there was one."""
+    """Each failed inspection with the first repair opened at its home within 30 days, if there was one.
+
+    Failures without one are the homes that still need attention. A repair opened on the same day counts.
+    """
     raw = RawTables(spark, folder)
     inspections = raw.current(INSPECTION, "property_id", "inspection_date", "pass_fail_indicator")
     failed = inspections.where("pass_fail_indicator = 'FAIL'").drop("pass_fail_indicator")
     orders = raw.current(WORK_ORDER, "property_id", "created_date")
-    followed = next_events(failed, "inspection_date", orders, "property_id", "created_date", "work_order_id", FOLLOWUP_DAYS)
+    followed = next_events(
+        failed, "inspection_date", orders, "property_id", "created_date", "work_order_id", within_days=FOLLOWUP_DAYS
+    )
     return followed.withColumnRenamed("days_until", "days_to_followup")
 
 
 def work_order_lease_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    """Each work order with the leases that covered its home on the day it was opened, and the newest of them."""
+    """Each work order with the leases that covered its home on the day it was opened, and the newest of them.
+
+    It separates repairs during a tenancy from those of a vacant home, which have no lease.
+    """
     raw, span = RawTables(spark, folder), ("property_id", "lease_start_date", "lease_end_date")
-    orders = raw.current(WORK_ORDER, "property_id", "created_date")
-    covered = covering_ranges(orders, "created_date", raw.current(LEASE, *span), *span, ["lease_start_date", "lease_id"])
+    orders, leases = raw.current(WORK_ORDER, "property_id", "created_date"), raw.current(LEASE, *span)
+    covered = covering_ranges(orders, "created_date", leases, *span, ranking=["lease_start_date", "lease_id"])
     return covered.select(*orders.columns, F.col("covering").alias("covering_leases"), "best.lease_id")

@@ -1,5 +1,8 @@
 WITH RECURSIVE contacts AS (
-    FROM (SELECT resident_id, unnest([1, 2]) AS kind, unnest([email_address, phone_number]) AS digest FROM current_resident)
+    FROM (
+        SELECT resident_id, unnest([1, 2]) AS kind, unnest([email_address, phone_number]) AS digest
+        FROM current_resident
+    )
     WHERE digest <> sha256('')
     QUALIFY count(*) OVER (PARTITION BY kind, digest) <= 20
 ),

@@ -13,7 +13,11 @@ from tidemark.specs.config import read_domain
 
 
 def onboard_new_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored orders after customers and orders were loaded and checked by their spec entries."""
+    """The stored orders after customers and orders were loaded and checked by their spec entries.
+
+    It shows that a new domain needs a spec file and no code, even for masked keys and for columns derived from derived
+    ones.
+    """
     with as_file(files(__package__) / "tables.yaml") as spec_file:
         sales = read_domain(spec_file)
     zones = Zones(spark, scratch_path(spark, "zones"), sales)

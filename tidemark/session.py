@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -67,11 +67,15 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side and return their results in order.
+def attempt_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[Future[T]]:
+    """Run independent Spark actions side by side until all have ended; each future holds a result or an error.
 
-    All jobs finish before the first error is raised. They inherit the caller's job group and tags.
+    The actions inherit the caller's job group and tags.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    return [future.result() for future in futures]
+        return [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+
+
+def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+    """The results of independent Spark actions, run side by side. All of them end before the first error is raised."""
+    return [attempt.result() for attempt in attempt_concurrently(spark, jobs)]

@@ -1 +1 @@
-"""Where rows are read and kept: zones, stored tables, the audit log, JSON lines and scratch space."""
+"""Where rows are read and kept: zones, stored tables, views, the audit log, JSON lines and scratch space."""

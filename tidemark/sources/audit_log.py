@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -12,12 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructType, TimestampNTZType
 
+from tidemark.errors import ConcurrentWriteError
+from tidemark.functions.columns import all_of
 from tidemark.operators.audit import CHECK_FAILURE_PREFIX, FAILED, SUCCESS, summarize_loads
 from tidemark.session import small_frame
 from tidemark.sources.table import StoredTable
 from tidemark.specs.batch import Batch, utc_now
 
 MAX_MESSAGE_LENGTH = 4000
+# How often marking starts over because another run has logged a load meanwhile.
+MARK_RETRIES = 10
 
 AUDIT_SCHEMA = (
     StructType()
@@ -49,11 +54,10 @@ class LoadRecord:
 
 
 class AuditLog:
-    """The audit log kept in a stored table. Its times are UTC."""
+    """The audit log kept in a stored table, which any number of runs and streams may share. Its times are UTC."""
 
     def __init__(self, table: StoredTable) -> None:
         self.table = table
-        self._views: set[str] = set()
 
     def read(self) -> DataFrame:
         """All rows as of now. A log that does not exist yet reads as empty."""
@@ -63,17 +67,11 @@ class AuditLog:
         """The log as of now with each load's health, day, hour and recency rank."""
         return summarize_loads(self.read())
 
-    def create_summary_view(self, name: str = "audit_summary") -> None:
-        """Offer the summary to SQL as a temporary view, which follows every later write through this log."""
-        self._views.add(name)
-        self._refresh_views()
-
     def record(self, batch: Batch, loads: Sequence[LoadRecord]) -> None:
         """Append one row per load, creating the log if it is missing."""
         spark = self.table.spark
         rows = [_audit_row(batch, load, spark.sparkContext.sparkUser()) for load in loads]
         self.table.append(small_frame(spark, rows, AUDIT_SCHEMA).coalesce(1))
-        self._refresh_views()
 
     def mark_failed(self, batch_id: str, tables: Sequence[str], failures: Sequence[str]) -> int:
         """Mark every row of a batch and these tables as failed by checks; return how many rows changed.
@@ -81,17 +79,15 @@ class AuditLog:
         Rows logged later under the same batch id are not affected, so a successful retry stays one.
         """
         message = (CHECK_FAILURE_PREFIX + ", ".join(failures))[:MAX_MESSAGE_LENGTH]
-        marked = F.col("pipeline_status").eqNullSafe(FAILED) & F.col("error_message").eqNullSafe(message)
-        changed = self.table.exists() and self.table.update(
-            (F.col("batch_id") == batch_id) & F.col("table_name").isin(*tables) & ~marked,
-            {"pipeline_status": F.lit(FAILED), "error_message": F.lit(message)},
-        )
-        self._refresh_views()
-        return int(changed)
-
-    def _refresh_views(self) -> None:
-        for name in self._views:
-            self.summary().createOrReplaceTempView(name)
+        marks = {"pipeline_status": F.lit(FAILED), "error_message": F.lit(message)}
+        marked = all_of(F.col(name).eqNullSafe(mark) for name, mark in marks.items())
+        unmarked = (F.col("batch_id") == batch_id) & F.col("table_name").isin(*tables) & ~marked
+        if not self.table.exists():
+            return 0
+        for _ in range(MARK_RETRIES):
+            with suppress(ConcurrentWriteError):
+                return self.table.update(unmarked, marks)
+        return self.table.update(unmarked, marks)
 
 
 def _audit_row(batch: Batch, load: LoadRecord, user: str) -> tuple:

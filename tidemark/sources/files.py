@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+# A rename onto a taken name fails on HDFS but overwrites on other file systems, so threads take turns.
+_NAMING = Lock()
+
 
 class Files:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._location = location
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def count(self, pattern: str) -> int:
-        """How many paths match a glob pattern."""
-        return len(self._system.globStatus(self._path(pattern)) or ())
-
     def names(self, pattern: str) -> list[str]:
         """The last part of each path that matches a glob pattern."""
         return [status.getPath().getName() for status in self._system.globStatus(self._path(pattern)) or ()]
@@ -29,14 +32,21 @@ class Files:
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a file. It must not exist yet."""
-        with closing(self._system.create(self._path(path), False)) as stream:
+    def create_text(self, path: str, text: str) -> None:
+        """Create a file that no reader sees half written. Raises ``FileExistsError`` if the name is taken."""
+        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
+        with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
-
-    def make_folder(self, path: str) -> None:
-        self._system.mkdirs(self._path(path))
-
-    def rename(self, source: str, target: str) -> bool:
-        """Give a path a name that is still free; false if that name is taken."""
-        return not self.exists(target) and self._system.rename(self._path(source), self._path(target))
+        with _NAMING:
+            if not self.exists(path) and self._system.rename(draft, self._path(path)):
+                return
+        raise FileExistsError(path) if self.exists(path) else OSError(f"could not create {path}")
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """A new folder with a random name below the location. That folder alone is removed after the block."""
+        own_folder = f"{self._location}/temporary-{uuid.uuid4().hex}"
+        try:
+            yield own_folder
+        finally:
+            self._system.delete(self._path(own_folder), True)

@@ -47,7 +47,8 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """
     names = list(dict.fromkeys(column.source for column in spec.mapped))
     # Going through a generator keeps the optimizer from copying the parse into every later filter.
-    parsed = lines.select(F.struct("*").alias("_line"), F.explode(F.array(_parse(F.col("payload"), names))).alias("_json"))
+    parsed_once = F.explode(F.array(_parse(F.col("payload"), names)))
+    parsed = lines.select(F.struct("*").alias("_line"), parsed_once.alias("_json"))
     tagged = {name: F.col("_json")[name] for name in names}
     fields = parsed.select("*", *(F.substr(value, F.lit(2)).alias(name) for name, value in tagged.items()))
 
@@ -58,7 +59,8 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     bad_column = F.when(well_formed, F.coalesce(*(F.when(condition, name) for name, condition in unfit.items())))
     judged = fields.withColumn("bad_column", bad_column)
     outcome = F.when(~well_formed, MALFORMED).when(F.isnotnull("bad_column"), UNFIT).otherwise(LOADED)
-    return judged.select("_line.*", F.struct(*map(named, names)).alias("record"), outcome.alias("outcome"), "bad_column")
+    record = F.struct(*map(named, names))
+    return judged.select("_line.*", record.alias("record"), outcome.alias("outcome"), "bad_column")
 
 
 def _parse(payload: Column, names: Sequence[str]) -> Column:

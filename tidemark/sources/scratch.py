@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.errors import TidemarkError
+from tidemark.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -45,26 +47,34 @@ def write_folder(rows: DataFrame, path: str, unwritten: Sequence[str] = (), **me
     return Written(rows.sparkSession, path, stored.schema.toNullable(), seen.pop("rows"), seen)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave the setting out."""
-    context = spark.sparkContext
-    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
-        return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise TidemarkError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
-    return context.getCheckpointDir()
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/tidemark/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str, **metrics: Column) -> Written:
-    """Cut a plan's lineage by writing its rows to the shared folder.
+    """Cut a plan's lineage by writing its rows to the shared folder, where they stay for frames that read them later.
 
-    Unlike a cached or checkpointed frame, the written table keeps column pruning and tells the
-    optimizer its true size.
+    Unlike a cached or checkpointed frame, the written table keeps column pruning and tells the optimizer its
+    true size.
     """
     return write_folder(rows, scratch_path(rows.sparkSession, purpose), **metrics)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[..., Written]]:
+    """Give ``hold(rows, **metrics)``, which works like ``materialize`` for tables that end with the ``with`` block."""
+    with Files(spark, _scratch_root(spark)).temporary_folder() as folder:
+        yield lambda rows, **metrics: write_folder(rows, f"{folder}/{uuid.uuid4().hex}", **metrics)
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    """The library's part of the folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    context = spark.sparkContext
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise TidemarkError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/tidemark"

@@ -1,21 +1,22 @@
 """Parquet tables that change wholly or not at all.
 
-Spark's own ``overwrite`` deletes the old rows before the new ones exist, and a crashed ``append`` can
-leave some of its files behind, which would raise the high-water mark and hide the rest forever. So every
-write goes to a folder of its own and only becomes visible when a small commit file lists it::
+Spark's own ``overwrite`` deletes the old rows before the new ones exist, and a crashed ``append`` can leave some of
+its files behind, which would raise the high-water mark and hide the rest forever. So every write goes to a folder of
+its own and only becomes visible when a small commit file lists it::
 
     <table>/data/<write id>/part-*.parquet
-    <table>/commits/0000000001.json      {"schema": ..., "paths": [...], "progress": {...}}
+    <table>/commits/0000000001.json      {"schema": ..., "paths": [...], ...}
 
-No file is ever changed or deleted, so a reader is never disturbed. A table has one writer at a time.
+No file of a table is ever changed or deleted, so a reader is never disturbed.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from pyspark.sql.types import StructType
 from tidemark.errors import ConcurrentWriteError, MissingTableError, SchemaDriftError
 from tidemark.sources.files import Files
 from tidemark.sources.scratch import Written, write_folder
+from tidemark.sources.views import create_view, parquet_query
 
 
 @dataclass(frozen=True)
@@ -36,12 +38,19 @@ class Epoch:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A table as of one commit. Version 0 is a table that does not exist yet."""
+    """A table as of one commit. Version 0 is a table that does not exist yet.
+
+    Attributes:
+        paths: The folders and files that hold its rows, oldest first.
+        progress: Per stream, the last micro-batch that was written.
+        exceeded: Per column, how many of the oldest paths are known not to hold its greatest value.
+    """
 
     version: int = 0
     schema: StructType | None = None
     paths: Sequence[str] = ()
     progress: Mapping[str, int] = field(default_factory=dict)
+    exceeded: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def exists(self) -> bool:
@@ -51,11 +60,15 @@ class Snapshot:
         """Whether this micro-batch has been written already."""
         return epoch is not None and self.progress.get(epoch.stream, -1) >= epoch.number
 
+    def holding_greatest(self, column: str) -> Snapshot:
+        """The part of the table that holds a column's greatest value: after an incremental load, just that load."""
+        return replace(self, paths=self.paths[self.exceeded.get(column, 0) :], exceeded={})
+
     def require_columns(self, schema: StructType) -> None:
         """Reject rows whose column names or types differ from the table's. Their order does not matter."""
         if not self.exists:
             return
-        stored, given = ({f"{c.name.lower()} {c.dataType.simpleString()}" for c in s} for s in (self.schema, schema))
+        stored, given = _columns(self.schema), _columns(schema)
         if stored != given:
             raise SchemaDriftError(
                 f"columns differ from the stored table: missing {sorted(stored - given)}, new {sorted(given - stored)}"
@@ -72,24 +85,33 @@ class TablePart:
 
 
 class StoredTable:
-    """The table at ``path``. Every write stores rows with equal ``cluster_by`` values together."""
+    """The table at ``path``. Any number of writers may append at once; other changes need the table to themselves.
+
+    Args:
+        cluster_by: The columns whose equal values every write stores together.
+        view: The name under which SQL finds the table. Every write points that view at the new rows.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, cluster_by: Sequence[str] = ()) -> None:
+    def __init__(self, spark: SparkSession, path: str, cluster_by: Sequence[str] = (), view: str | None = None) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.cluster_by = tuple(cluster_by)
+        self.view = view
         self._files = Files(spark, self.path)
 
+    def exists(self) -> bool:
+        return not self._is_unused(1)
+
     def snapshot(self) -> Snapshot:
-        """The newest commit. Commits are numbered without gaps, so their count names it."""
-        version = self._files.count(f"{self.path}/commits/*.json")
+        """The newest commit. Commits are numbered without gaps, so a few probes find it without listing them."""
+        unused = 1
+        while not self._is_unused(unused):
+            unused *= 2
+        version = bisect_left(range(1, unused), True, lo=unused // 2, key=self._is_unused)
         if version == 0:
             return Snapshot()
         commit = json.loads(self._files.read_text(self._commit_path(version)))
-        return Snapshot(version, StructType.fromJson(commit["schema"]), commit["paths"], commit["progress"])
-
-    def exists(self) -> bool:
-        return self._files.exists(self._commit_path(1))
+        return Snapshot(**commit | {"schema": StructType.fromJson(commit["schema"])})
 
     def read(self, snapshot: Snapshot | None = None, *, if_missing: StructType | str | None = None) -> DataFrame:
         """The rows as of now; later writes do not change the frame.
@@ -100,35 +122,27 @@ class StoredTable:
         schema = snapshot.schema if snapshot.exists else if_missing
         if schema is None:
             raise MissingTableError(f"there is no table at {self.path}; it has not been loaded yet")
-        return self._scan(schema, snapshot.paths)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{path}" for path in snapshot.paths))
 
     def append(self, rows: DataFrame, epoch: Epoch | None = None) -> int:
         """Add rows, creating the table if needed, and return their number."""
-        if epoch and self.snapshot().includes(epoch):
-            return 0
-        staged = self.stage(rows)
-        self.publish(staged, self.snapshot(), epoch=epoch)
-        return staged.rows
+        return self.publish(self.stage(rows), epoch=epoch)
 
     def replace(self, rows: DataFrame, epoch: Epoch | None = None) -> int:
         """Replace the table's rows and schema, and return the new number of rows."""
         base = self.snapshot()
-        if base.includes(epoch):
-            return 0
-        staged = self.stage(rows)
-        self.publish(staged, base, keep=(), epoch=epoch)
-        return staged.rows
+        return 0 if base.includes(epoch) else self.publish_instead(self.stage(rows), base, epoch=epoch)
 
     def rewrite(self, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]) -> int:
         """Rewrite only the files that hold an affected row, and return the number of affected rows.
 
-        ``affected`` filters the stored rows. ``change`` gets all rows of their files and returns what takes
-        their place. Other files stay as they are, so the cost follows the change and not the table.
+        ``affected`` filters the stored rows. ``change`` gets all rows of their files and returns what takes their
+        place. Other files stay as they are, so the cost follows the change and not the table.
         """
         base = self.snapshot()
         part = self.files_holding(affected, base)
         if part.affected_rows:
-            self.publish(self.stage(change(part.rows)), base, keep=part.other_paths)
+            self.publish_instead(self.stage(change(part.rows)), base, keep=part.other_paths)
         return part.affected_rows
 
     def update(self, condition: Column, values: Mapping[str, Column]) -> int:
@@ -150,7 +164,7 @@ class StoredTable:
         located = self.read(base).withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
         rows_per_file = dict(affected(located).groupBy("_file").count().collect())
         return TablePart(
-            self._scan(base.schema, sorted(rows_per_file)),
+            self.read(replace(base, paths=sorted(rows_per_file))),
             sum(rows_per_file.values()),
             self._without(base.paths, set(rows_per_file)),
         )
@@ -171,33 +185,60 @@ class StoredTable:
         return write_folder(rows, f"{self.path}/data/{uuid.uuid4().hex}", list(counted), **counted)
 
     def publish(
-        self, staged: Written, base: Snapshot, *, keep: Sequence[str] | None = None, epoch: Epoch | None = None
-    ) -> None:
-        """Make staged rows visible, beside all of ``base`` or only the paths to ``keep``.
+        self, staged: Written, base: Snapshot | None = None, *, epoch: Epoch | None = None, above: str | None = None
+    ) -> int:
+        """Add staged rows to the table and return their number; 0 for a micro-batch that it holds already.
 
-        Fails if the table has changed since ``base``.
+        Args:
+            base: The state by which the rows were chosen, which must still be the newest. Without it they join
+                whatever other writers have added meanwhile.
+            above: A column in which every staged row is greater than all stored ones.
         """
-        adds_to_table = base.exists and (keep is None or len(keep) > 0)
-        if adds_to_table:
-            base.require_columns(staged.schema)
-        new_paths = [staged.path.rpartition("/")[2]] if staged.rows else []
-        commit = {
-            "schema": (base.schema if adds_to_table else staged.schema).jsonValue(),
-            "paths": [*(base.paths if keep is None else keep), *new_paths],
-            "progress": {**base.progress, **({epoch.stream: epoch.number} if epoch else {})},
-        }
-        draft = f"{self.path}/commits/{uuid.uuid4().hex}.draft"
-        self._files.write_text(draft, json.dumps(commit))
-        if not self._files.rename(draft, self._commit_path(base.version + 1)):
-            raise ConcurrentWriteError(f"another writer changed {self.path}; run the job again")
+        while not (stored := base or self.snapshot()).includes(epoch):
+            if above and staged.rows:
+                stored = replace(stored, exceeded={above: len(stored.paths)})
+            try:
+                return self._commit(stored, staged, epoch)
+            except ConcurrentWriteError:
+                if base:
+                    raise
+        return 0
+
+    def publish_instead(
+        self, staged: Written, base: Snapshot, *, keep: Sequence[str] = (), epoch: Epoch | None = None
+    ) -> int:
+        """Put staged rows in the place of all of ``base`` but the paths to ``keep``, and return their number."""
+        return self._commit(Snapshot(base.version, base.schema if keep else None, keep, base.progress), staged, epoch)
+
+    def point_view(self, if_missing: StructType | None = None) -> None:
+        """Point the table's view at its current rows. A missing table needs ``if_missing`` to get an empty view."""
+        snapshot = self.snapshot()
+        if schema := snapshot.schema or if_missing:
+            create_view(self.spark, self.view, parquet_query(schema, f"{self.path}/data", snapshot.paths))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or never published writes, for a retention job to remove once no run is active."""
         used = {path.partition("/")[0] for path in self.snapshot().paths}
         return [f"{self.path}/data/{name}" for name in self._files.names(f"{self.path}/data/*") if name not in used]
 
-    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{path}" for path in paths))
+    def _commit(self, kept: Snapshot, staged: Written, epoch: Epoch | None) -> int:
+        """Write the next version, made of what is kept and the staged rows. Fails if another writer was faster."""
+        if kept.schema:
+            kept.require_columns(staged.schema)
+        commit = {
+            "version": kept.version + 1,
+            "schema": (kept.schema or staged.schema).jsonValue(),
+            "paths": [*kept.paths, staged.path.rpartition("/")[2]] if staged.rows else kept.paths,
+            "progress": {**kept.progress, epoch.stream: epoch.number} if epoch else kept.progress,
+            "exceeded": kept.exceeded,
+        }
+        try:
+            self._files.create_text(self._commit_path(commit["version"]), json.dumps(commit))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"another writer changed {self.path}; run the job again") from error
+        if self.view:
+            self.point_view()
+        return staged.rows
 
     def _without(self, paths: Sequence[str], files: set[str]) -> list[str]:
         """The paths less some files. A folder that loses a file is replaced by its remaining files."""
@@ -210,5 +251,12 @@ class StoredTable:
                 spelled_out.append(path)
         return [path for path in spelled_out if path not in files]
 
+    def _is_unused(self, version: int) -> bool:
+        return not self._files.exists(self._commit_path(version))
+
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}.json"
+
+
+def _columns(schema: StructType) -> set[str]:
+    return {f"{column.name.lower()} {column.dataType.simpleString()}" for column in schema}

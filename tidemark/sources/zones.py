@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.sources.audit_log import AuditLog
+from tidemark.operators.audit import summary_query
+from tidemark.sources.audit_log import AUDIT_SCHEMA, AuditLog
 from tidemark.sources.table import StoredTable
+from tidemark.sources.views import create_view
 from tidemark.specs.tables import Domain, TableSpec, require_identifier
 
 DEFAULT_ENVIRONMENT = "DEV"
@@ -17,24 +19,69 @@ RawSource = Callable[[TableSpec], DataFrame]
 """Anything that gives the raw rows of a table, in place of the Parquet folders of the raw zone."""
 
 
+@dataclass(frozen=True)
 class Zones:
     """Where one domain's tables live in one environment: ``<root>/<zone>/<schema>/<table>``."""
 
-    def __init__(self, spark: SparkSession, root: str, domain: Domain, environment: str | None = None) -> None:
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.domain = domain
-        self.environment = require_identifier(environment or DEFAULT_ENVIRONMENT, "environment")
-        self.raw_zone = f"{self.environment}_RZ"
-        self.cleaned_zone = f"{self.environment}_RCZ"
-        self.audit_zone = f"{self.environment}_AUDIT"
+    spark: SparkSession
+    root: str
+    domain: Domain
+    environment: str = DEFAULT_ENVIRONMENT
+    has_views: bool = field(default=False, kw_only=True)
+
+    def __post_init__(self) -> None:
+        require_identifier(self.environment, "environment")
+
+    @property
+    def raw_zone(self) -> str:
+        return f"{self.environment}_RZ"
+
+    @property
+    def cleaned_zone(self) -> str:
+        return f"{self.environment}_RCZ"
+
+    @property
+    def audit_zone(self) -> str:
+        return f"{self.environment}_AUDIT"
+
+    @property
+    def audit_log(self) -> AuditLog:
+        """One row per table load."""
+        return AuditLog(self.audit_table("LOAD_LOG"))
+
+    @property
+    def manifests(self) -> StoredTable:
+        """One row per run whose loads all completed."""
+        return self.audit_table("RUN_MANIFEST")
+
+    @property
+    def check_results(self) -> StoredTable:
+        """One row per rule and time that it was checked, warnings and passes included."""
+        return self.audit_table("CHECK_RESULTS")
 
     def with_domain(self, domain: Domain) -> Zones:
         """The same zones under edited specs."""
-        return Zones(self.spark, self.root, domain, self.environment)
+        return replace(self, domain=domain)
+
+    def with_views(self) -> Zones:
+        """Offer the tables to SQL, and return zones whose writes keep those views current.
+
+        The views are named like ``DEV_RCZ_SHOP.ITEM`` and ``DEV_AUDIT_SHOP.LOAD_SUMMARY``. Every session that shares
+        the catalog can read them without this library.
+        """
+        zones = replace(self, has_views=True)
+        audit_database = f"{self.audit_zone}_{self.domain.audit_schema}"
+        for database in (f"{self.cleaned_zone}_{self.domain.target_schema}", audit_database):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        for spec in self.domain.tables:
+            zones.cleaned(spec.name).point_view()
+        log = zones.audit_log.table
+        log.point_view(if_missing=AUDIT_SCHEMA)
+        create_view(self.spark, f"{audit_database}.LOAD_SUMMARY", summary_query(log.view))
+        return zones
 
     def raw_path(self, spec: TableSpec) -> str:
-        return f"{self.root}/{self.raw_zone}/{self.domain.source_schema}/{spec.name}"
+        return self._path(self.raw_zone, self.domain.source_schema, spec.name)
 
     def raw(self, spec: TableSpec) -> DataFrame:
         """A table of the raw zone, which is plain Parquet and only ever read."""
@@ -51,25 +98,22 @@ class Zones:
 
     def side_table(self, name: str, cluster_by: Sequence[str] = ()) -> StoredTable:
         """Any table in the domain's schema of the cleaned zone."""
-        folder = f"{self.root}/{self.cleaned_zone}/{self.domain.target_schema}"
-        return StoredTable(self.spark, f"{folder}/{require_identifier(name, 'table')}", cluster_by)
+        return self._table(self.cleaned_zone, self.domain.target_schema, name, cluster_by)
 
     def audit_table(self, name: str, cluster_by: Sequence[str] = ()) -> StoredTable:
         """Any table in the domain's schema of the audit zone."""
-        return StoredTable(self.spark, self.audit_path(name), cluster_by)
+        return self._table(self.audit_zone, self.domain.audit_schema, name, cluster_by)
 
-    def audit_path(self, name: str) -> str:
-        return f"{self.root}/{self.audit_zone}/{self.domain.audit_schema}/{require_identifier(name, 'table')}"
+    def stream_progress(self, job: str) -> str:
+        """The checkpoint folder of a streaming job."""
+        return f"{self._path(self.audit_zone, self.domain.audit_schema, 'STREAMS')}/{job}"
 
-    @cached_property
-    def audit_log(self) -> AuditLog:
-        """One row per table load."""
-        return AuditLog(self.audit_table("LOAD_LOG"))
+    def _table(self, zone: str, schema: str, name: str, cluster_by: Sequence[str]) -> StoredTable:
+        view = f"{zone}_{schema}.{name}" if self.has_views else None
+        return StoredTable(self.spark, self._path(zone, schema, name), cluster_by, view)
 
-    @cached_property
-    def manifests(self) -> StoredTable:
-        """One row per run whose loads all completed."""
-        return self.audit_table("RUN_MANIFEST")
+    def _path(self, zone: str, schema: str, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{zone}/{schema}/{require_identifier(name, 'table')}"
 
 
 def file_source(zones: Zones, format: str, options: Mapping[str, str] | None = None) -> RawSource:

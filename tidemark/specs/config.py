@@ -11,7 +11,9 @@ from pathlib import Path
 import yaml
 
 from tidemark.errors import SpecError
+from tidemark.functions.calendar import days_between, month_boundaries
 from tidemark.functions.casts import column_type
+from tidemark.functions.derived import active_in_period, amount_variance, score_bands
 from tidemark.specs.checks import WARN, AcceptedValues, Check, Matches, NotNull, Range, References, Unique, names_of
 from tidemark.specs.tables import FULL_REFRESH, Derived, Domain, Mapped, TableSpec
 
@@ -25,10 +27,20 @@ _CHECK_KEYS = {
     References.kind: ("column ref_table ref_column", ""),
 }
 
+# The functions that a derived column may name in place of an SQL expression.
+_FUNCTIONS = {
+    function.__name__: function
+    for function in (days_between, month_boundaries, amount_variance, active_in_period, score_bands)
+}
+
 
 def read_domain(path: str | Path) -> Domain:
     """The domain described by a spec file."""
-    return domain_from(yaml.safe_load(Path(path).read_text(encoding="utf-8")))
+    try:
+        config = yaml.safe_load(Path(path).read_text(encoding="utf-8"))
+    except (OSError, yaml.YAMLError) as error:
+        raise SpecError(f"cannot read the spec file: {error}") from error
+    return domain_from(config)
 
 
 def domain_from(config: Mapping) -> Domain:
@@ -72,8 +84,7 @@ def _table(entry: Mapping) -> TableSpec:
 
 def _column(entry: Mapping) -> Mapped | Derived:
     if isinstance(entry, Mapping) and entry.get("derived"):
-        _expect_keys(entry, "a derived column", "derived target_col expression")
-        return Derived(entry["target_col"], entry["expression"])
+        return _derived(entry)
     _expect_keys(entry, "a mapped column", "source_col target_col", "cast format pii_mask derived")
     if entry.get("format") and not entry.get("cast"):
         raise SpecError(f"column {entry['target_col']} has a format but no cast")
@@ -81,6 +92,16 @@ def _column(entry: Mapping) -> Mapped | Derived:
     return Mapped(entry["source_col"], entry["target_col"], cast, entry.get("pii_mask") or None)
 
 
+def _derived(entry: Mapping) -> Derived:
+    if "function" not in entry:
+        _expect_keys(entry, "a derived column", "derived target_col expression")
+        return Derived(entry["target_col"], entry["expression"])
+    _expect_keys(entry, "a derived column", "derived target_col function inputs")
+    if entry["function"] not in _FUNCTIONS:
+        raise SpecError(f"unknown function {entry['function']!r}; use one of {sorted(_FUNCTIONS)}")
+    return Derived(entry["target_col"], _FUNCTIONS[entry["function"]], entry["inputs"])
+
+
 def _checks(entry: Mapping) -> list[Check]:
     kind = entry.get("type") if isinstance(entry, Mapping) else None
     if kind not in _CHECK_KEYS:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
@@ -56,7 +57,12 @@ class Derived:
     def __post_init__(self) -> None:
         require_identifier(self.target, "column")
         object.__setattr__(self, "inputs", names_of(self.inputs))
-        if not callable(self.expression) and not (isinstance(self.expression, str) and self.expression.strip()):
+        if callable(self.expression):
+            try:
+                inspect.signature(self.expression).bind(*self.inputs)
+            except TypeError as error:
+                raise SpecError(f"the inputs of derived column {self.target} do not fit its function") from error
+        elif not isinstance(self.expression, str) or not self.expression.strip():
             raise SpecError(f"derived column {self.target} needs an expression")
 
     @property
@@ -97,7 +103,7 @@ class TableSpec:
     enabled: bool = True
 
     def __post_init__(self) -> None:
-        for attribute, normalize in (("columns", tuple), ("checks", tuple), ("key", names_of), ("cluster_by", names_of)):
+        for attribute, normalize in dict(columns=tuple, checks=tuple, key=names_of, cluster_by=names_of).items():
             object.__setattr__(self, attribute, normalize(getattr(self, attribute)))
         require_identifier(self.name, "table")
         if problem := next(self._problems(), None):

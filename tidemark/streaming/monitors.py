@@ -7,6 +7,7 @@ do not depend on how the input is split or ordered.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from tidemark.operators.audit import table_health
 from tidemark.operators.checks import described, failure_counters, per_rule
 from tidemark.operators.cleaning import clean
 from tidemark.operators.frames import labelled, lookup
-from tidemark.plans.merging import upsert
-from tidemark.sources.scratch import materialize
+from tidemark.plans.merging import greater_by, upsert
+from tidemark.session import concurrently
+from tidemark.sources.scratch import temporary_tables
 from tidemark.sources.table import Epoch
 from tidemark.sources.zones import Zones
 from tidemark.specs import References, RowCheck, TableSpec, rules_of
@@ -62,7 +64,7 @@ class HealthBoard:
 
     def watch(self, log: DataFrame) -> DataStreamWriter:
         def store(changed: DataFrame, epoch: Epoch) -> None:
-            upsert(self.board, changed, ["table_name"])
+            upsert(self.board, changed, ["table_name"], greater_by("loads"))
 
         return for_each_batch(table_health(log), self.zones, self.name, store, mode="update")
 
@@ -91,33 +93,36 @@ class RepeatedKeys:
             .groupBy("key", "whole_key", F.when(~F.col("whole_key"), F.col("landed_at")).alias("landing"))
             .agg(F.count("*").alias("rows"), F.min_by("landed_at", "batch_time").alias("first_read"))
         )
-
-        def store(changed: DataFrame, epoch: Epoch) -> None:
-            entries = materialize(changed, "key-counts").read()
-            repeated = entries.where("whole_key AND rows > 1")
-            landed_now = lookup(entries.where("NOT whole_key"), repeated.select("key"), ["key"], "left_semi")
-            # A key's very first row was no violation when it came, so it has to be stored now.
-            landed_first = repeated.select("key", "first_read", F.lit(1))
-            self.landings.append(landed_now.select("key", "landing", "rows").union(landed_first), epoch)
-
-        return for_each_batch(counts, self.zones, self.name, store, mode="update")
+        return for_each_batch(counts, self.zones, self.name, self._store, mode="update")
 
     def read(self) -> DataFrame:
         """One row per repeated key, null included: its rows, and when the first and the second of them landed."""
+        # A landing is stored again whenever it gains rows, so its greatest count is the current one.
         landings = self.landings.read().groupBy("key", "landing").agg(F.max("rows").alias("rows"))
-        in_time = Window.partitionBy("key").orderBy("landing")
-        first_two = landings.dropna(subset="landing").withColumn("place", F.row_number().over(in_time)).where("place <= 2")
+        place = F.row_number().over(Window.partitionBy("key").orderBy("landing"))
+        first_two = landings.dropna(subset="landing").withColumn("place", place).where("place <= 2")
         second = first_two.where("place = 2 OR rows > 1").groupBy("key").agg(F.min("landing").alias("repeated_at"))
-        totals = landings.groupBy("key").agg(F.sum("rows").alias("row_count"), F.min("landing").alias("first_landed_at"))
+        totals = landings.groupBy("key").agg(
+            F.sum("rows").alias("row_count"), F.min("landing").alias("first_landed_at")
+        )
         return lookup(totals, second, ["key"]).withColumnRenamed("key", self.spec.record_id)
 
+    def _store(self, changed: DataFrame, epoch: Epoch) -> None:
+        with temporary_tables(self.zones.spark) as hold:
+            entries = hold(changed.where("NOT whole_key OR rows > 1")).read()
+            repeated = entries.where("whole_key")
+            landed_now = lookup(entries.where("NOT whole_key"), repeated.select("key"), ["key"], "left_semi")
+            # A key's very first row was no violation when it came, so it has to be stored now.
+            landed_first = repeated.select("key", "first_read", F.lit(1))
+            self.landings.append(landed_now.select("key", "landing", "rows").union(landed_first), epoch)
+
 
 class LateParents:
     """Child rows whose parent had not landed within a grace period after them.
 
-    A stream-stream join would have to keep every parent row. Instead one table holds each parent's earliest
-    landing, and another only the child landings that are still unmet. A parent's earliest landing can only move
-    back, so a child that is met once never has to be looked at again.
+    A stream-stream join would have to keep every row of both sides. Instead one table holds the parents' landings,
+    and another only the child landings that are still unmet. A parent's earliest landing can only move back, so a
+    child that is met once never has to be looked at again.
     """
 
     def __init__(self, zones: Zones, table: str, reference: References, grace: timedelta = timedelta(hours=24)) -> None:
@@ -126,8 +131,8 @@ class LateParents:
         self.reference = reference
         self.grace = grace
         self.name = f"{self.spec.name}__{reference.subject}__UNMET"
-        self.unmet = zones.audit_table(self.name, cluster_by=["key"])
-        self.parents = zones.audit_table(f"{self.name}__PARENTS", cluster_by=["key"])
+        self.unmet = zones.audit_table(self.name)
+        self.parents = zones.audit_table(f"{self.name}__PARENTS")
 
     def watch(self, children: DataFrame, parents: DataFrame) -> DataStreamWriter:
         parent_spec = self.zones.domain.table(self.reference.parent_table)
@@ -138,23 +143,26 @@ class LateParents:
 
     def read(self) -> DataFrame:
         """One row per key with violations: their number, the first one, and when the parent landed, if ever."""
-        return self.unmet.read().groupBy(F.col("key").alias(self.reference.column)).agg(
+        per_key = self.unmet.read().groupBy(F.col("key").alias(self.reference.column))
+        return per_key.agg(
             F.sum("rows").alias("violating_rows"),
             F.min("landed_at").alias("first_violation_at"),
             F.min("parent_landed_at").alias("parent_landed_at"),
         )
 
     def _store(self, rows: DataFrame, epoch: Epoch) -> None:
-        earliest = F.min("landed_at").alias("parent_landed_at")
-        # The time left until a fixed day is greater for an earlier landing, so it serves as the merge's rank.
-        lead = (F.lit("2000-01-01").cast("timestamp_ntz") - F.col("parent_landed_at")).alias("earliness")
-        upsert(self.parents, rows.where("is_parent").groupBy("key").agg(earliest).select("*", lead), ["key"], newer_by="earliness")
-
-        waiting = rows.where("NOT is_parent").groupBy("key", "landed_at").agg(F.count("*").alias("rows"))
+        new_parents = rows.where("is_parent").groupBy("key").agg(F.min("landed_at").alias("landed_at"))
+        children = rows.where("NOT is_parent").groupBy("key", "landed_at").agg(F.count("*").alias("rows"))
         if self.unmet.exists():
-            waiting = waiting.unionByName(self.unmet.read().drop("parent_landed_at"))
-        met = F.col("parent_landed_at") <= F.col("landed_at") + self.grace
-        self.unmet.replace(lookup(waiting, self.parents.read().drop("earliness"), ["key"]).where(~met.eqNullSafe(True)), epoch)
+            children = children.unionByName(self.unmet.read().drop("parent_landed_at"))
+
+        with temporary_tables(self.zones.spark) as hold:
+            writes = [partial(hold, children), partial(self.parents.append, new_parents, epoch)]
+            waiting = concurrently(self.zones.spark, writes)[0].read()
+            wanted = self.parents.read().join(waiting.select("key").distinct(), "key", "left_semi")
+            earliest = wanted.groupBy("key").agg(F.min("landed_at").alias("parent_landed_at"))
+            met = F.col("parent_landed_at") <= F.col("landed_at") + self.grace
+            self.unmet.replace(lookup(waiting, earliest, ["key"]).where(~met.eqNullSafe(True)), epoch)
 
 
 def _arrivals(raw: DataFrame, spec: TableSpec, column: str) -> DataFrame:

@@ -38,7 +38,7 @@ def for_each_batch(
         with session_settings(session, {"spark.sql.adaptive.enabled": "true"}):
             store(rows, Epoch(f"{name}:{query_id}", number))
 
-    checkpoint = f"{zones.audit_path('STREAMS')}/{name}"
+    checkpoint = zones.stream_progress(name)
     return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
