@@ -128,9 +128,10 @@ def test_people_are_matched_by_name_and_contact_together(frame):
     contacts = {"email": plain_email(F.col("email")), "phone": plain_phone(F.col("phone")), "home": F.col("home")}
     found = match_people(records, "id", "first", "last", contacts, weak_contacts=["home"]).collect()
     assert {row.id: row.person_id for row in found} == {key: key[0] + "1" for key in rows_of(records, "id")}
-    assert {row.id: (row.records, row.matched_on) for row in found if row.id in ("a2", "b1")} == {
+    assert {row.id: (row.records, row.matched_on) for row in found if row.id in ("a2", "b1", "c1")} == {
         "a2": (6, "email,phone"),
-        "b1": (1, None),
+        "b1": (2, "email"),
+        "c1": (1, None),
     }
 
 

@@ -175,4 +175,6 @@ def names_of(names: str | Sequence[str]) -> tuple[str, ...]:
 
 
 def _literal(bound: Bound) -> Column:
-    return wall_clock(bound) if isinstance(bound, date) else F.lit(bound)
+    if isinstance(bound, date):
+        return wall_clock(bound)
+    return F.lit(float(bound) if isinstance(bound, int) and bound.bit_length() > 63 else bound)
