@@ -6,6 +6,7 @@ import json
 import math
 import random
 from decimal import Decimal
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -135,6 +136,31 @@ def test_people_are_matched_by_name_and_contact_together(frame):
     }
 
 
+def test_made_up_people_are_told_apart_and_followed_through_typos(frame):
+    # Invented names. Pairs of people share a surname and a phone, and every name has a namesake elsewhere.
+    draw = random.Random(7)
+
+    def word():
+        return "".join(draw.choices(ascii_lowercase, k=draw.randint(5, 9)))
+
+    def mistyped(name):
+        at = draw.randrange(1, len(name) - 1)
+        slips = ["", "x", name[at] * 2]
+        swapped = name[:at] + name[at + 1] + name[at] + name[at + 2 :]
+        return draw.choice([swapped, *(name[:at] + slip + name[at + 1 :] for slip in slips)])
+
+    names = [(word(), surname) for surname in [word() for _ in range(100)] for _ in range(2)] * 2
+    rows = []
+    for person, (first, last) in enumerate(names):
+        old_email, new_email, phone = f"old{person}", f"new{person}", f"phone{person // 2}"
+        rows.append((person * 10, first, last, old_email, phone))
+        rows.append((person * 10 + 1, mistyped(first), last.upper(), new_email, phone))
+        rows.append((person * 10 + 2, first, mistyped(last), old_email, None))
+    records = frame("id int, first string, last string, email string, phone string", *rows)
+    found = match_people(records, "id", "first", "last", {name: F.col(name) for name in ("email", "phone")})
+    assert rows_of(found, "id", "person_id") == [(row[0], row[0] // 10 * 10) for row in rows]
+
+
 def test_returning_residents_are_found(spark, sample_folder):
     people = match_residents_fuzzy(spark, sample_folder).toPandas()
     # The number in a sample resident's mail address is the same whenever that person returns.
