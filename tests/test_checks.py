@@ -16,6 +16,7 @@ CASES = [
     ("v int", [-1, 0, 100, 101, None], Range("v", 0, 100), 2),
     ("v int", [-1, 0, 100, 101, None], Range("v", low=0), 1),
     ("v int", [-1, 0, 1], Range("v", high=0), 1),
+    ("v double", [1e19, 1e21], Range("v", high=10**20), 1),
     ("v date", [date(2023, 12, 31), date(2024, 1, 1)], Range("v", low=date(2024, 1, 1)), 1),
     ("v string", ["K1", "xK1y", "K1\n", "X", "", None], Matches("v", "K[0-9]|X"), 3),
     ("v string", ["OPEN", "open", "", "it's", None], AcceptedValues("v", ["OPEN", "it's"]), 2),

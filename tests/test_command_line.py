@@ -65,6 +65,19 @@ def test_a_table_is_loaded_checked_and_repaired(zones, command, frame, capsys):
     assert (command("retry --rebuild"), stored()) == (0, ["h1", "late"])
 
 
+@pytest.mark.parametrize(("line", "expected"), [("ingest", ["h1", "h1", "late"]), ("ingest --merge", ["h1", "late"])])
+def test_an_ingest_takes_each_file_once(zones, command, frame, line, expected):
+    for delivery in ([home("h1", 2)], [home("h1", 3), home("late", 1)]):
+        frame(RAW_HOME, *delivery).write.parquet(zones.raw_path(HOME), mode="append")
+        assert [command(line), command(line)] == [0, 0]
+    assert rows_of(zones.cleaned("HOME").read(), "id") == expected
+
+
+def test_an_ingest_refuses_to_load_a_loaded_table_again(zones, command, frame):
+    frame(RAW_HOME, home("h1", 2)).write.parquet(zones.raw_path(HOME))
+    assert [command("load"), command("ingest")] == [0, EXIT_INVALID]
+
+
 def test_text_files_are_loaded_into_views(spark, zones, command, frame):
     frame("id string, changed string", ("h;1", "01/31/2024")).write.csv(zones.raw_path(HOME), header=True, sep=";")
     as_text = "--raw-format csv --raw-option header true --raw-option sep ;"

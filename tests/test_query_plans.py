@@ -15,6 +15,7 @@ from tidemark.rentals.quality import checks, estimates, findings
 from tidemark.rentals.raw import RawTables
 from tidemark.rentals.reports import homes, leasing, maintenance
 from tidemark.session import session_settings
+from tidemark.sources.table import StoredTable
 from tidemark.specs.batch import Batch
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -96,3 +97,12 @@ def test_a_lookup_splits_a_hot_key_even_against_an_aggregate(spark):
 def test_a_lookup_refuses_keys_that_would_hash_differently(frame):
     with pytest.raises(TypeError, match="key"):
         lookup(frame("key int", 1), frame("key bigint", 1), ["key"])
+
+
+def test_a_filter_on_the_clustering_column_reads_a_small_part_of_a_table(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), cluster_by=["day"])
+    table.replace(spark.range(1_000_000).selectExpr("id", "date_add(DATE '2024-01-01', int(id % 500)) AS day"))
+    two_days = table.read().where("day BETWEEN '2024-06-01' AND '2024-06-02'")
+    assert len(two_days.collect()) == 4_000
+    scan = two_days._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 200_000

@@ -71,6 +71,7 @@ def test_spec_file_describes_a_domain():
         ("min: 0", "min: low"),
         ("values: [false]", "values: []"),
         ("column: IS_FREE", "column: NOWHERE"),
+        ("ref_table: PERSON", "ref_table: DRAFT"),
         ("target_col: OWNER", "target_col: item_id"),
         ("target_col: A}", "target_col: BATCH_ID}"),
         ('"PRICE = 0"', '"PRICE = 0", pii_mask: SHA256'),

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import random
+from contextlib import contextmanager
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.compare import in_order, rows_of
 from tests.homes import RAW_HOME, VISIT, day, home
 from tidemark.rentals.streams.replay import replay
-from tidemark.sources.audit_log import AuditLog
+from tidemark.sources.audit_log import AuditLog, LoadRecord
+from tidemark.specs.batch import Batch
 from tidemark.streaming import (
+    DailyRuleCounts,
+    HealthBoard,
     LateParents,
     RepeatedKeys,
     append_distinct_lines,
@@ -22,6 +28,22 @@ from tidemark.streaming import (
 )
 
 
+@contextmanager
+def crashing_after_each_micro_batch():
+    """Streams that are built in the block store a micro-batch and then fail, before their progress is saved."""
+    for_each_batch = DataStreamWriter.foreachBatch
+
+    def crashing(writer, store):
+        def store_and_crash(rows, number):
+            store(rows, number)
+            raise OSError("crashed after the micro-batch was stored")
+
+        return for_each_batch(writer, store_and_crash)
+
+    with patch.object(DataStreamWriter, "foreachBatch", crashing):
+        yield
+
+
 def test_a_micro_batch_that_is_replayed_after_a_crash_is_stored_once(spark, zones, frame, tmp_path, monkeypatch):
     inbox = str(tmp_path / "inbox")
     frame(RAW_HOME, home("a", 5), home("a", 5), home("late", 1), home(None, None)).write.parquet(inbox)
@@ -40,6 +62,32 @@ def test_a_micro_batch_that_is_replayed_after_a_crash_is_stored_once(spark, zone
     assert rows_of(zones.cleaned("HOME").read(), "home_id") == [None, "a", "a", "late"]
 
 
+@pytest.mark.parametrize("watched", ["days", "repeats", "parents", "health"])
+def test_a_monitor_counts_nothing_twice_when_every_micro_batch_crashes_once(spark, zones, frame, tmp_path, watched):
+    homes = frame(RAW_HOME, home("a", 1, landed=9), home(None, 1))
+    visits = frame("id int, home string, landed timestamp_ntz", (1, "a", day(1)))
+    zones.audit_log.record(Batch(), [LoadRecord("T", "incremental", 1)])
+    monitor, inputs, counted, expected = {
+        "days": (DailyRuleCounts(zones, "HOME"), [homes], "row_count", [4, 4]),
+        "repeats": (RepeatedKeys(zones, "HOME"), [homes], "row_count", [2, 2]),
+        "parents": (LateParents(zones, "VISIT", VISIT.checks[0]), [visits, homes], "violating_rows", [2]),
+        "health": (HealthBoard(zones), [zones.audit_log.read()], "loads", [2]),
+    }[watched]
+    inboxes = {str(tmp_path / f"inbox-{position}"): rows for position, rows in enumerate(inputs)}
+
+    def run():
+        streams = [read_deliveries(spark, inbox, rows.schema) for inbox, rows in inboxes.items()]
+        run_available(spark, monitor.watch(*streams))
+
+    for _ in range(2):
+        for inbox, rows in inboxes.items():
+            rows.write.parquet(inbox, mode="append")
+        with crashing_after_each_micro_batch(), pytest.raises(StreamingQueryException, match="crashed"):
+            run()
+        run()
+    assert rows_of(monitor.read(), counted) == expected
+
+
 def test_an_unfit_value_fails_the_stream(spark, zones, frame):
     deliveries = [frame(RAW_HOME, home("a", 1)), frame(RAW_HOME, home("b", 1), home("c", 1, rooms="many"))]
     with pytest.raises(StreamingQueryException, match="rooms does not fit"):

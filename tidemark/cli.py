@@ -24,6 +24,7 @@ from tidemark.sources.zones import DEFAULT_ENVIRONMENT, RawSource, Zones, catalo
 from tidemark.specs import INCREMENTAL, TableSpec
 from tidemark.specs.batch import DEFAULT_BATCH_ID, Batch, utc_now
 from tidemark.specs.config import read_domain
+from tidemark.streaming import append_stream, read_deliveries, run_available, upsert_stream
 
 logger = logging.getLogger(__name__)
 
@@ -68,6 +69,19 @@ def retry(spark: SparkSession, options: Namespace) -> None:
     retry_failed(zones, _batch(options), options.tables, source=_source(zones, options), rebuild=options.rebuild)
 
 
+def ingest(spark: SparkSession, options: Namespace) -> None:
+    """Load the raw Parquet files that are new since the last ingest, whatever their change times."""
+    zones = _zones(spark, options)
+    specs, job = zones.domain.select(options.tables), upsert_stream if options.merge else append_stream
+    for spec in specs:
+        stored = zones.cleaned(spec.name).snapshot()
+        if stored.paths and not stored.progress and not options.merge:
+            raise SpecError(f"table {spec.name} was loaded by other means; a first ingest would double its rows")
+    for spec in specs:
+        deliveries = read_deliveries(spark, zones.raw_path(spec), zones.raw(spec).schema)
+        run_available(spark, job(zones, spec.name, deliveries))
+
+
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Append the rows that incremental loads skipped."""
     zones, batch = _zones(spark, options), _batch(options)
@@ -159,6 +173,7 @@ def _parser() -> ArgumentParser:
         options_of(command, loading)("--full-refresh", dest="refresh", action="store_true", help="rebuild every table")
     options_of(check, batched)
     options_of(retry, loading)("--rebuild", action="store_true", help="replace each table by its records' latest rows")
+    options_of(ingest, in_zones)("--merge", action="store_true", help="keep one row per key instead of appending")
     options_of(backfill, loading)("--lookback-days", type=float, help="look only this far behind the high-water mark")
     options_of(rollback, in_zones)("--batch-id", required=True, help="the batch to undo")
     options_of(recluster, in_zones)

@@ -33,7 +33,7 @@ FAULTS = (TOO_LONG, MALFORMED, OVERFLOW)
 NUMBER_TEXT = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 ISO_DATE_TEXT = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_TEXT = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
-US_DATE_TEXT = r"([0-9]{2})/([0-9]{2})/([0-9]{4})"
+US_DATE_TEXT = r"([0-9]{2})/([0-9]{2})/(?!0000)([0-9]{4})"
 
 _UNFIT_MESSAGE = re.compile(r"a value of .+? does not fit \w+(?:\([0-9,]+\))?")
 
@@ -175,8 +175,11 @@ class Temporal(ColumnType):
         if self.format:
             pattern = F.lit(self.format)
             return F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern))
-        iso = F.regexp_replace(text, rf"\A{US_DATE_TEXT}\z", "$3-$1-$2")
-        return F.regexp_extract(iso, rf"\A{ISO_DATE_TEXT}(?:{TIME_TEXT})?\z", 0).try_cast("timestamp_ntz")
+        return (
+            F.when(matches_whole(text, f"{ISO_DATE_TEXT}(?:{TIME_TEXT})?"), text)
+            .when(matches_whole(text, US_DATE_TEXT), F.regexp_replace(text, US_DATE_TEXT, "$3-$1-$2"))
+            .try_cast("timestamp_ntz")
+        )
 
 
 @dataclass(frozen=True)

@@ -20,6 +20,11 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value as a selected column that the optimizer cannot copy into every later filter on it."""
+    return F.explode(F.array(value))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if any condition is; false without conditions."""
     return reduce(or_, conditions, F.lit(False))

@@ -7,6 +7,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import matches_whole
+
 # Below this length, dropping a letter turns too many different names into the same one.
 MIN_LETTERS_FOR_TYPO = 5
 
@@ -21,7 +23,9 @@ _BASE_LETTERS = {
 def plain_name(name: Column) -> Column:
     """A name as lower-case letters without accents, spaces or punctuation; empty if nothing is left."""
     unaccented = F.translate(F.lower(name), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    return F.coalesce(F.regexp_replace(F.replace(unaccented, F.lit("ß"), F.lit("ss")), r"\P{L}+", ""), F.lit(""))
+    letters = F.regexp_replace(F.replace(unaccented, F.lit("ß"), F.lit("ss")), r"\P{L}+", "")
+    # Most names need nothing but lower case, which costs a fraction of the rest.
+    return F.when(matches_whole(name, "[A-Za-z]*"), F.lower(name)).when(name.isNotNull(), letters).otherwise("")
 
 
 def plain_email(address: Column) -> Column:

@@ -40,7 +40,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     own, so one key may hold any share of ``rows``; it also sorts faster than ids with a long common prefix.
     Spark still broadcasts a side that it measures as small. The keys must have the same types on both sides.
     """
-    if differing := [key for key in keys if rows.schema[key].dataType != table.schema[key].dataType]:
+    left, right = ({name.lower(): kind for name, kind in side.dtypes} for side in (rows, table))
+    if differing := [key for key in keys if left[key.lower()] != right[key.lower()]]:
         raise TypeError(f"the two sides of a lookup differ in the type of {', '.join(differing)}")
     theirs = {key: f"_their_{key}" for key in keys}
     same_key = [F.xxhash64(*keys) == F.xxhash64(*theirs.values())]

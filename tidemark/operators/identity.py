@@ -70,7 +70,9 @@ def match_people(
     )
     is_weak = F.col("kind").isin(*weak_contacts)
     with temporary_tables(records.sparkSession) as hold:
-        held = stacked(hold(people).read(), {name: F.col(name) for name in contacts}, *_CONTACT, [record_id, *_NAME])
+        people = hold(people).read()
+        everyone = materialize(people.select(record_id), "records").read()
+        held = stacked(people, {name: F.col(name) for name in contacts}, *_CONTACT, keep=[record_id, *_NAME])
         shared = hold(_under_telling_contacts(held, is_weak)).read()
         spellings = shared.groupBy(*_CONTACT, *_NAME, "names").agg(
             F.min(record_id).alias("leader"), F.count("*").alias("holders")
@@ -81,7 +83,7 @@ def match_people(
 
     kinds = F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("matched_on")
     evidence = links.groupBy(F.col("a").alias(record_id)).agg(kinds)
-    found = clusters(records.select(record_id), record_id, links).join(evidence, record_id, "left")
+    found = clusters(everyone, record_id, links).join(evidence, record_id, "left")
     return found.withColumnsRenamed({"cluster_id": "person_id", "cluster_size": "records"})
 
 
@@ -100,7 +102,7 @@ def _similar_spellings(spellings: DataFrame, is_weak: Column) -> DataFrame:
     """Links ``a``, ``b``, ``kind`` between the leaders of spellings that have a key in common under one contact."""
     # A telling contact has few spellings, so its keys are made and matched where they lie, after the shuffle.
     by_contact = spellings.where(is_weak | (F.col("names") > 1)).repartition(*_CONTACT)
-    keyed = by_contact.select(*_CONTACT, "leader", F.inline(F.array_distinct(_name_keys(is_weak))))
+    keyed = by_contact.select(*_CONTACT, "leader", F.inline(_name_keys(is_weak))).dropna(subset="key")
     same_key = Window.partitionBy("key", *_CONTACT)
     groups = keyed.withColumns(
         {
@@ -117,7 +119,7 @@ def _name_keys(is_weak: Column) -> Column:
     """The keys that spellings of one name have in common, each with the part of the name that it has ``left_out``.
 
     A key links its spellings only if all that know the part left out agree on it: "J. Park" joins "Jo Park" unless
-    there is also a "Jun Park".
+    there is also a "Jun Park". A key that needs a missing part is null.
     """
     first, last, stem = (F.nullif(F.col(part), F.lit("")) for part in _NAME)
     nothing, unknown = F.lit(None).cast("string"), F.lit("?")
@@ -135,8 +137,7 @@ def _name_keys(is_weak: Column) -> Column:
         F.transform(surnames, lambda surname: key(initial, surname, spelled_out)),
         F.array(key(unknown, stem, first), key(spelled_out, unknown, stem)),
     )
-    formed = F.filter(F.flatten(F.array_compact(tolerant)), lambda entry: entry["key"].isNotNull())
-    return F.when(is_weak, exact).otherwise(formed)
+    return F.when(is_weak, exact).otherwise(F.flatten(F.array_compact(tolerant)))
 
 
 def _whole_name() -> Column:

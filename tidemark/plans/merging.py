@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import named
+from tidemark.functions.columns import computed_once, named
 from tidemark.operators.cleaning import clean, faults, lineage, rows_to_store, safe_raw_value, source_type
 from tidemark.operators.frames import lookup
 from tidemark.operators.incremental import missing_rows
@@ -90,11 +90,11 @@ def merge_text_import(zones: Zones, table: str, imported: DataFrame, batch: Batc
     spec = zones.domain.table(table)
     reasons = [F.concat(F.lit(f"{column}: "), fault) for column, fault in faults(spec, imported.schema).items()]
     reason = F.concat_ws(", ", *reasons, F.when(~has_key(imported, spec), MISSING_KEY))
-    rejected = _rejected(imported.where(reason != ""), spec, reason)
+    judged = imported.withColumn("_reason", computed_once(reason))
+    fit, rejected = judged.where("_reason = ''"), _rejected(judged.where("_reason != ''"), spec, F.col("_reason"))
 
     # Text does not sort as its values do, so versions are ranked after conversion.
     arrival = (named(spec.arrival) if spec.arrival else F.lit(0)).alias("_arrival")
-    fit = imported.where(reason == "")
     versions = rows_to_store(fit, spec, zones.domain.source_system, batch, _first_batch(batch), arrival)
     ranking = [spec.change_column, "_arrival", *(column.target for column in spec.mapped)]
     changes = top_per_key(versions, spec.key, ranking).drop("_arrival")

@@ -69,12 +69,12 @@ def audit_batch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return audit.batch_outcomes(RawTables(spark, folder).audit_log())
 
 
-def run_manifest(spark: SparkSession, folder: str) -> DataFrame:
+def run_manifest(spark: SparkSession, folder: str, environment: str = DEFAULT_ENVIRONMENT) -> DataFrame:
     """One marker row per logged run: its batch, environment and completion time.
 
     Downstream jobs wait for such a row. A batch that was retried has one per invocation.
     """
-    return audit.run_manifests(RawTables(spark, folder).audit_log(), DEFAULT_ENVIRONMENT)
+    return audit.run_manifests(RawTables(spark, folder).audit_log(), environment)
 
 
 def audit_append(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,13 +19,13 @@ def audit_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.failure_streaks(RawTables(spark, folder).audit_log())
 
 
-def audit_freshness_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per table at the start of 2026: whether it has loaded, and brought rows, within the last 48 hours.
+def audit_freshness_alerts(spark: SparkSession, folder: str, as_of: datetime = datetime(2026, 1, 1)) -> DataFrame:
+    """Per table: whether it has loaded, and brought rows, within the 48 hours up to ``as_of``.
 
     This finds what the health of single loads cannot: a table that is no longer scheduled, or whose source has dried
     up.
     """
-    return alerts.freshness_alerts(RawTables(spark, folder).audit_log(), as_of=datetime(2026, 1, 1))
+    return alerts.freshness_alerts(RawTables(spark, folder).audit_log(), as_of)
 
 
 def audit_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:

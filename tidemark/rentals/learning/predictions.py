@@ -1,4 +1,7 @@
-"""Predictions for recent rows from models of earlier ones. Each job saves its model and scores with the saved one."""
+"""Predictions for recent rows from models of earlier ones.
+
+Each job trains on the rows before the day ``since``, saves its model, and scores the other rows with the saved one.
+"""
 
 from __future__ import annotations
 
@@ -26,8 +29,8 @@ MAX_TREND_YEARS = 10
 MAX_LOG_RENT = 30
 
 
-def predict_work_order_cost(spark: SparkSession, folder: str) -> DataFrame:
-    """The cost to expect of each work order from July 2025 on.
+def predict_work_order_cost(spark: SparkSession, folder: str, since: date = MID_2025) -> DataFrame:
+    """The cost to expect of each recent work order, as a better budget than its estimate.
 
     The model learns by what factor the invoice exceeds the estimate for each type, priority and vendor.
     """
@@ -37,7 +40,7 @@ def predict_work_order_cost(spark: SparkSession, folder: str) -> DataFrame:
     usable = RawTables(spark, folder).current(WORK_ORDER, *columns).where(F.isnotnull("created_date") & (estimate > 0))
     orders = materialize(usable, "orders").read()
 
-    is_past = F.col("created_date") < MID_2025
+    is_past = F.col("created_date") < since
     invoiced = orders.where(is_past & (F.col("work_order_status") == "COMPLETED") & (actual > 0))
     path = scratch_path(spark, "cost-model")
     training = invoiced.withColumn("overrun", F.log(actual) - F.log(estimate))
@@ -47,8 +50,8 @@ def predict_work_order_cost(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("work_order_id", estimate, actual, (estimate * F.exp("overrun")).alias("predicted_cost_usd"))
 
 
-def forecast_load_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows to expect of each load in December 2025: its table's level times the weekday's rhythm.
+def forecast_load_volume(spark: SparkSession, folder: str, since: date = DECEMBER_2025) -> DataFrame:
+    """The rows to expect of each recent load: its table's level times the weekday's rhythm.
 
     Alerts that compare a load with this figure do not go off on every quiet weekend.
     """
@@ -58,7 +61,7 @@ def forecast_load_volume(spark: SparkSession, folder: str) -> DataFrame:
         .where("pipeline_status = 'SUCCESS' AND rows_loaded > 0")
         .withColumn("weekday", F.weekday(F.col("started_at").cast("date")))
     )
-    is_past = F.col("started_at") < wall_clock(DECEMBER_2025)
+    is_past = F.col("started_at") < wall_clock(since)
     path = scratch_path(spark, "volume-model")
     # Appends follow the week and refreshes do not. The level is fitted again once the rhythm is known.
     factors = [["table_name"], ["load_strategy", "weekday"], ["table_name", "load_strategy"]]
@@ -70,8 +73,8 @@ def forecast_load_volume(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("audit_id", "table_name", "rows_loaded", F.exp("size").alias("expected_rows"))
 
 
-def rent_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """For each lease from 2025 on: the usual rent of such a home then, and how far its own is from it.
+def rent_anomaly_scores(spark: SparkSession, folder: str, since: date = START_2025) -> DataFrame:
+    """For each recent lease: the usual rent of such a home then, and how far its own is from it.
 
     A weekly or doubled rent can lie well inside the fixed range. The model knows market, size, lease type and the trend
     over time; a score of 0.7 means half or twice the usual rent.
@@ -80,11 +83,11 @@ def rent_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     leases = raw.current(LEASE, "property_id", "lease_type", "lease_start_date", "monthly_rent_usd")
     usable = leases.where(F.isnotnull("lease_start_date") & (rent > 0))
     numbers = {f"relative_{name}": _relative_size(F.col(name), usual) for name, usual in USUAL_HOME.items()}
-    numbers["years"] = _clamped(F.datediff("lease_start_date", F.lit(START_2025)) / 365.25, MAX_TREND_YEARS)
+    numbers["years"] = _clamped(F.datediff("lease_start_date", F.lit(since)) / 365.25, MAX_TREND_YEARS)
     described = lookup(usable, raw.current(PROPERTY, "market_code", *USUAL_HOME), ["property_id"], "inner")
     rows = materialize(described.withColumns(numbers), "rents").read()
 
-    is_past = F.col("lease_start_date") < START_2025
+    is_past = F.col("lease_start_date") < since
     path = scratch_path(spark, "rent-model")
     training = rows.where(is_past).withColumn("log_rent", F.log(rent))
     LinearModel.fit(training, "log_rent", [["market_code"], ["lease_type"]], list(numbers), path)
@@ -95,8 +98,8 @@ def rent_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("lease_id", rent, expected.alias("expected_rent_usd"), distance.alias("anomaly_score"))
 
 
-def predict_inspection_failure(spark: SparkSession, folder: str) -> DataFrame:
-    """The chance that each inspection from July 2025 on fails, from its type, inspector and the home's record.
+def predict_inspection_failure(spark: SparkSession, folder: str, since: date = MID_2025) -> DataFrame:
+    """The chance that each recent inspection fails, from its type, inspector and the home's record.
 
     It tells which homes to prepare. Nothing from the day of the visit or later goes into its prediction.
     """
@@ -109,7 +112,7 @@ def predict_inspection_failure(spark: SparkSession, folder: str) -> DataFrame:
     record = record_before(visits, raw.current(WORK_ORDER, "property_id", "created_date"))
     rows = materialize(lookup(visits.dropna(subset="failed"), record, visit_day), "visit-inputs").read()
 
-    is_past = F.col("inspection_date") < MID_2025
+    is_past = F.col("inspection_date") < since
     path = scratch_path(spark, "inspection-model")
     training = rows.where(is_past).withColumn("outcome", F.col("failed").cast("double"))
     LogisticModel.fit(training, "outcome", [[factor] for factor in factors], record.drop(*visit_day).columns, path)

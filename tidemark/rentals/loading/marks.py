@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +40,8 @@ def filter_after_mark(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.rows_after_mark(raw.of(WORK_ORDER), WORK_ORDER, mark).select("wo_id", "updated_at", LANDED_AT)
 
 
-def high_water_marks(spark: SparkSession, folder: str) -> DataFrame:
-    """Per incremental table as loaded before 2025: its mark, and the later rows it would append and skip.
+def high_water_marks(spark: SparkSession, folder: str, loaded_on: date = START_2025) -> DataFrame:
+    """Per incremental table as loaded on a past day: its mark, and the later rows it would append and skip.
 
     It is a dry run of the next load. Each pending row counts once as new, tied, late or untimed, and only the new ones
     would be stored.
@@ -48,7 +49,7 @@ def high_water_marks(spark: SparkSession, folder: str) -> DataFrame:
     raw = RawTables(spark, folder)
 
     def preview(spec: TableSpec) -> DataFrame:
-        target, pending = deliveries(raw.cleaned(spec.name, keep=[LANDED_AT]), START_2025)
+        target, pending = deliveries(raw.cleaned(spec.name, keep=[LANDED_AT]), loaded_on)
         return incremental.preview_increment(target, pending, spec)
 
     return union_all(concurrently(spark, [partial(preview, spec) for spec in INCREMENTAL_TABLES]))

@@ -18,21 +18,27 @@ from tidemark.rentals.loading.counts import row_counts
 from tidemark.rentals.raw import MID_2024, MID_2025, START_2025, RawTables, empty_zones
 from tidemark.rentals.tables import INSPECTION, LEASE, RENTALS, RESIDENT
 from tidemark.session import concurrently
-from tidemark.sources.zones import RawSource, Zones
+from tidemark.sources.zones import DEFAULT_ENVIRONMENT, RawSource, Zones
 from tidemark.specs.batch import Batch
 
 LOAD = ["batch_id", "table_name"]
 
 
-def load_validate_audit_run(spark: SparkSession, folder: str) -> DataFrame:
+def load_validate_audit_run(
+    spark: SparkSession,
+    folder: str,
+    batch_id: str = "b1",
+    tables: Sequence[str] | None = None,
+    environment: str = DEFAULT_ENVIRONMENT,
+) -> DataFrame:
     """The audit log after the regular job has run once into empty zones: one row per table.
 
-    All five tables are loaded and logged before any is checked. A table that breaks a rule of severity ``error``
+    All tables are loaded and logged before any is checked. A table that breaks a rule of severity ``error``
     keeps its rows, but its log row becomes ``FAILED`` and lists the failures of the whole run.
     """
-    zones = empty_zones(spark)
+    zones = empty_zones(spark, environment=environment)
     with suppress(QualityGateError):
-        run_batch(zones, Batch("b1"), source=RawTables(spark, folder).of)
+        run_batch(zones, Batch(batch_id), tables, source=RawTables(spark, folder).of)
     return zones.audit_log.read()
 
 

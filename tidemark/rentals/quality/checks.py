@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.errors import QualityGateError
+from tidemark.functions.calendar import MonthStarts
 from tidemark.operators import checks
 from tidemark.operators.trend import quality_history, regressions
 from tidemark.plans.gate import enforce_checks
@@ -130,7 +131,7 @@ def check_regressions(spark: SparkSession, folder: str) -> DataFrame:
     return regressions(zones.check_results.read())
 
 
-def quality_trend(spark: SparkSession, folder: str) -> DataFrame:
+def quality_trend(spark: SparkSession, folder: str, months: MonthStarts = REPORTING_MONTHS) -> DataFrame:
     """The stored history of every rule's result on each month start, over the rows that had landed by then.
 
     It dates the start of a problem. Counts only grow, except for references, which heal when a late parent lands.
@@ -140,7 +141,7 @@ def quality_trend(spark: SparkSession, folder: str) -> DataFrame:
     def with_landing(name: str) -> DataFrame:
         return raw.cleaned(name, keep=[LANDED_AT])
 
-    history.replace(quality_history(spark, with_landing, rules_of(RENTALS.tables), REPORTING_MONTHS, LANDED_AT))
+    history.replace(quality_history(spark, with_landing, rules_of(RENTALS.tables), months, LANDED_AT))
     return history.read()
 
 

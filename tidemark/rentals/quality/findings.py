@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tidemark.operators.ordered import top_per_key
 from tidemark.operators.profiling import group_sizes, profile_columns
 from tidemark.operators.trend import category_shift
 from tidemark.operators.versions import differing_columns
-from tidemark.rentals.raw import START_2024, START_2025, RawTables
+from tidemark.rentals.raw import RawTables
 from tidemark.rentals.tables import INSPECTION, LANDED_AT, LEASE, RENTALS, RESIDENT, WORK_ORDER
 from tidemark.specs import AcceptedValues, References, rules_of
 
@@ -120,13 +122,14 @@ def overlapping_leases(spark: SparkSession, folder: str) -> DataFrame:
     return overlap_counts(RawTables(spark, folder).current(LEASE, *span), *span).where("overlap_count > 0")
 
 
-def category_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Per month of landing after 2024: how far the mix of each work order code has moved from that year's.
+def category_drift(spark: SparkSession, folder: str, baseline_year: int = 2024) -> DataFrame:
+    """Per month of landing after a baseline year: how far the mix of each work order code has moved from it.
 
-    The measure is the population stability index, beside the number of codes that 2024 never had. It notices a change
+    The measure is the population stability index, beside the number of codes that year lacked. It notices a change
     in the source even while every code is still an accepted one.
     """
     orders = RawTables(spark, folder).cleaned(WORK_ORDER.name, keep=[month_of(F.col(LANDED_AT)).alias("month")])
     month, codes = F.col("month"), ["work_order_type", "work_order_status", "priority_code"]
-    shifts = category_shift(orders.where(month >= START_2024), codes, is_baseline=month < START_2025, period=month)
+    compared = orders.where(month >= date(baseline_year, 1, 1))
+    shifts = category_shift(compared, codes, is_baseline=F.year(month) == baseline_year, period=month)
     return shifts.withColumnRenamed("period", "landed_month")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,14 +27,14 @@ def property_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.read()
 
 
-def property_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """The homes that a refresh would add to, or change in, the table as it stood at the start of 2025.
+def property_snapshot_diff(spark: SparkSession, folder: str, since: date = START_2025) -> DataFrame:
+    """The homes that a refresh would add to, or change in, the table as it stood on an earlier day.
 
     It lets someone approve a refresh beforehand. A newer change time alone does not count as a change.
     """
     raw = RawTables(spark, folder)
     compared = [name for name in PROPERTY.targets if name not in (*PROPERTY.key, PROPERTY.change_column)]
-    old = current_records(raw.before(START_2025)(PROPERTY), PROPERTY)
+    old = current_records(raw.before(since)(PROPERTY), PROPERTY)
     return snapshot_diff(old, raw.current(PROPERTY), PROPERTY.key, compared).select(
         "property_id",
         "change_type",
@@ -42,15 +44,15 @@ def property_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def property_overview(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per home at the end of 2025, with its residents, leases, repairs and last inspection.
+def property_overview(spark: SparkSession, folder: str, as_of: date = END_2025) -> DataFrame:
+    """One row per home with its residents, its leases active on ``as_of``, its repairs and its last inspection.
 
     Each table is reduced to one row per home before the joins, so none multiplies another's counts.
     """
     raw, home = RawTables(spark, folder), "property_id"
     residents = raw.current(RESIDENT, home).groupBy(home).agg(F.count("*").alias("residents"))
     leases = (
-        raw.current(LEASE, home, "is_active_lease", run_date=END_2025)
+        raw.current(LEASE, home, "is_active_lease", run_date=as_of)
         .groupBy(home)
         .agg(F.count_if("is_active_lease").alias("active_leases"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.calendar import MonthStarts
 from tidemark.functions.masking import sha256_mask
 from tidemark.functions.people import plain_email, plain_phone
 from tidemark.operators.diagnostics import tidy_key
@@ -17,12 +18,12 @@ from tidemark.rentals.tables import LEASE, PROPERTY, RESIDENT
 from tidemark.sources.scratch import materialize
 
 
-def monthly_rent_roll(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_rent_roll(spark: SparkSession, folder: str, months: MonthStarts = REPORTING_MONTHS) -> DataFrame:
     """Per month start and market: the active leases and their rent, by the versions known to be valid then.
 
     Each lease and home is taken in its last version before that day, so later changes do not rewrite past months.
     """
-    raw, months = RawTables(spark, folder), REPORTING_MONTHS
+    raw = RawTables(spark, folder)
     terms = ["property_id", "lease_status", "lease_start_date", "lease_end_date", "monthly_rent_usd"]
     first = F.greatest("first_month", months.last_until(F.date_sub("lease_start_date", 1)) + 1)
     last = F.least("last_month", months.last_until(F.col("lease_end_date")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +14,6 @@ from tidemark.operators.versions import state_periods
 from tidemark.rentals.raw import END_2025, START_2024, RawTables
 from tidemark.rentals.tables import INSPECTION, LEASE, WORK_ORDER
 
-FOLLOWUP_DAYS = 30
-
 
 def vendor_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Per vendor: how fast they complete work orders, what those cost, and how often they exceed the estimate.
@@ -43,8 +43,10 @@ def vendor_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def work_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
-    """Per market and day of 2024 and 2025: the work orders opened, completed and still open.
+def work_order_backlog(
+    spark: SparkSession, folder: str, first_day: date = START_2024, last_day: date = END_2025
+) -> DataFrame:
+    """Per market and day of a period: the work orders opened, completed and still open.
 
     Quiet days are listed too, so the series can be charted as it is. Cancelled orders and those with impossible dates
     are left out.
@@ -58,7 +60,7 @@ def work_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
         "market_code", F.posexplode(F.array(created, completed)).alias("closed", "day")
     )
     moves = moves.dropna(subset="day").withColumn("opened", 1 - F.col("closed"))
-    backlog = daily_balance(moves, "market_code", START_2024, END_2025)
+    backlog = daily_balance(moves, "market_code", first_day, last_day)
     return backlog.withColumnsRenamed({"day": "backlog_date", "closed": "completed", "open": "open_orders"})
 
 
@@ -81,8 +83,8 @@ def work_order_status_durations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def failed_inspection_followups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each failed inspection with the first repair opened at its home within 30 days, if there was one.
+def failed_inspection_followups(spark: SparkSession, folder: str, within_days: int = 30) -> DataFrame:
+    """Each failed inspection with the first repair opened at its home soon afterwards, if there was one.
 
     Failures without one are the homes that still need attention. A repair opened on the same day counts.
     """
@@ -90,10 +92,8 @@ def failed_inspection_followups(spark: SparkSession, folder: str) -> DataFrame:
     inspections = raw.current(INSPECTION, "property_id", "inspection_date", "pass_fail_indicator")
     failed = inspections.where("pass_fail_indicator = 'FAIL'").drop("pass_fail_indicator")
     orders = raw.current(WORK_ORDER, "property_id", "created_date")
-    followed = next_events(
-        failed, "inspection_date", orders, "property_id", "created_date", "work_order_id", within_days=FOLLOWUP_DAYS
-    )
-    return followed.withColumnRenamed("days_until", "days_to_followup")
+    found = next_events(failed, "inspection_date", orders, "property_id", "created_date", "work_order_id", within_days)
+    return found.withColumnRenamed("days_until", "days_to_followup")
 
 
 def work_order_lease_attribution(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidemark.functions.columns import named
+from tidemark.functions.columns import computed_once, named
 from tidemark.operators.cleaning import faults
 from tidemark.specs import TableSpec
 
@@ -46,9 +46,7 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     an object or does not fit its type, ``bad_column`` naming the first such; otherwise it is ``loaded``.
     """
     names = list(dict.fromkeys(column.source for column in spec.mapped))
-    # Going through a generator keeps the optimizer from copying the parse into every later filter.
-    parsed_once = F.explode(F.array(_parse(F.col("payload"), names)))
-    parsed = lines.select(F.struct("*").alias("_line"), parsed_once.alias("_json"))
+    parsed = lines.select(F.struct("*").alias("_line"), computed_once(_parse(F.col("payload"), names)).alias("_json"))
     tagged = {name: F.col("_json")[name] for name in names}
     fields = parsed.select("*", *(F.substr(value, F.lit(2)).alias(name) for name, value in tagged.items()))
 

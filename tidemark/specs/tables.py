@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from tidemark.errors import SpecError
 from tidemark.functions.casts import ColumnType, Temporal
 from tidemark.functions.masking import MASKS
-from tidemark.specs.checks import Check, names_of
+from tidemark.specs.checks import Check, References, names_of
 
 FULL_REFRESH = "full_refresh"
 INCREMENTAL = "incremental"
@@ -119,7 +119,7 @@ class TableSpec:
         stored = Counter(name.lower() for name in (*self.targets, *LINEAGE_COLUMNS))
         yield from (f"column {name} is listed twice or reserved for lineage" for name, n in stored.items() if n > 1)
         used = [*self.cluster_by, *(name for check in self.checks for name in check.inputs)]
-        yield from (f"it has no cleaned column {name}" for name in used if name.lower() not in stored)
+        yield from (f"it has no cleaned column {name}" for name in used if not self.stores(name))
         mapped = {column.target.lower() for column in self.mapped}
         yield from (f"key column {name} is not a mapped column" for name in self.key if name.lower() not in mapped)
         change_time = self.change_time
@@ -173,6 +173,10 @@ class TableSpec:
             raise SpecError(f"table {self.name}: this job needs a key of exactly one column")
         return self.key[0]
 
+    def stores(self, name: str) -> bool:
+        """Whether the cleaned table has this column, lineage included."""
+        return name.lower() in map(str.lower, (*self.targets, *LINEAGE_COLUMNS))
+
     def column(self, target: str) -> Mapped | Derived:
         """The column with this cleaned name."""
         for column in self.columns:
@@ -204,6 +208,10 @@ class Domain:
         names = Counter(table.name.upper() for table in self.tables)
         if repeated := [name for name, n in names.items() if n > 1]:
             raise SpecError(f"tables are listed twice: {', '.join(repeated)}")
+        for rule in rules_of(self.tables, References):
+            parent = self.find(rule.check.parent_table)
+            if parent and not parent.stores(rule.check.parent_column):
+                raise SpecError(f"table {rule.table}: {rule.check.detail} names a column that does not exist")
 
     def find(self, name: str) -> TableSpec | None:
         """The spec with this name in any case, if there is one."""
