@@ -95,6 +95,4 @@ def recluster(table: StoredTable, rows_per_file: int = ROWS_PER_FILE) -> None:
     files = max(math.ceil(count / rows_per_file), busy_cores, 1)
     placed = rows.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
     ordered = placed.repartitionByRange(files, *table.cluster_by, "_place").drop("_place")
-    if table.cluster_by:
-        ordered = ordered.sortWithinPartitions(*table.cluster_by)
     table.publish_instead(table.stage(ordered, arranged=True), base)

@@ -87,7 +87,8 @@ def resident_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     than 20 residents give link nobody.
     """
     names = ("email_address", "phone_number")
-    contacts = {name: F.nullif(F.col(name), sha256_mask(F.lit(""))) for name in names}
+    # As bytes, the digests are half as much to shuffle.
+    contacts = {name: F.unhex(F.nullif(F.col(name), sha256_mask(F.lit("")))) for name in names}
     return shared_contact_clusters(RawTables(spark, folder).current(RESIDENT, *names), "resident_id", contacts)
 
 

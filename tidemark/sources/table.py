@@ -137,12 +137,12 @@ class StoredTable:
         """Rewrite only the files that hold an affected row, and return the number of affected rows.
 
         ``affected`` filters the stored rows. ``change`` gets all rows of their files and returns what takes their
-        place. Other files stay as they are, so the cost follows the change and not the table.
+        place. Nothing is shuffled and other files stay as they are, so the cost follows the change and not the table.
         """
         base = self.snapshot()
         part = self.files_holding(affected, base)
         if part.affected_rows:
-            self.publish_instead(self.stage(change(part.rows)), base, keep=part.other_paths)
+            self.publish_instead(self.stage(change(part.rows), arranged=True), base, keep=part.other_paths)
         return part.affected_rows
 
     def update(self, condition: Column, values: Mapping[str, Column]) -> int:
@@ -176,11 +176,12 @@ class StoredTable:
         It also sizes the files: a dominant value is split over several and rare ones share one.
 
         Args:
-            arranged: The rows are laid out already and keep their partitions.
+            arranged: The rows lie in the right partitions already, and are only sorted.
             tally: A boolean column that is not stored; its true rows are counted as the metric of that name.
         """
-        if self.cluster_by and not arranged:
-            rows = rows.hint("rebalance", *self.cluster_by).sortWithinPartitions(*self.cluster_by)
+        if self.cluster_by:
+            gathered = rows if arranged else rows.hint("rebalance", *self.cluster_by)
+            rows = gathered.sortWithinPartitions(*self.cluster_by)
         counted = {tally: F.count_if(tally)} if tally else {}
         return write_folder(rows, f"{self.path}/data/{uuid.uuid4().hex}", list(counted), **counted)
 
