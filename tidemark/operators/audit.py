@@ -59,6 +59,7 @@ def summary_query(log: str) -> str:
             GROUP BY table_name, load_hour
             WINDOW newest_first AS (PARTITION BY table_name ORDER BY load_hour DESC NULLS FIRST)
         ),
+        -- One row per hour with the loads of all newer hours opens that hour's running sum.
         ranks AS (
             SELECT table_name, started_at, is_start, 1 - loads + sum(loads) OVER within_hour AS recency_rank
             FROM (

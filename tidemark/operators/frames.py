@@ -49,6 +49,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Scanned rows in at least one partition per core, for work that costs far more per row than a shuffle does."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Each row as often as its column ``copies`` says. Many copies of one row are made by many tasks."""
     count = F.col(copies)

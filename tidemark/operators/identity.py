@@ -59,7 +59,8 @@ def match_people(
     since households share them. Matches chain, so a person is followed through a new phone and then a new address.
 
     ``weak_contacts``, such as the home, count only together with an equal, complete name. Null and empty contacts
-    link nobody. Neither the result nor any table left behind holds a personal value.
+    link nobody. Nor does one that is given under more than ``PLACEHOLDER_HOLDERS`` names, since it would merge
+    namesakes; its holders are matched by their other contacts. No personal value is returned or left in a table.
     """
     people = records.select(
         record_id,

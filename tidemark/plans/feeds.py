@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.cleaning import rows_to_store
+from tidemark.operators.frames import on_all_cores
 from tidemark.operators.ordered import top_per_key
 from tidemark.plans.loader import APPEND, audited
 from tidemark.plans.routing import append_together
@@ -44,7 +45,8 @@ def load_json_lines(
     def write() -> int:
         with temporary_tables(zones.spark) as hold:
             # Both routes read the parsed lines; parsing them twice would cost more than writing them down.
-            parsed = hold(parse_lines(lines, spec).withColumn("payload", F.when(~loaded, F.col("payload")))).read()
+            judged = parse_lines(on_all_cores(lines), spec)
+            parsed = hold(judged.withColumn("payload", F.when(~loaded, F.col("payload")))).read()
             records = parsed.where(loaded).select("record.*", *carried)
             rows = rows_to_store(records, spec, zones.domain.source_system, batch, *carried)
             if distinct:
