@@ -117,3 +117,10 @@ def test_run_parameters_are_validated():
     for invalid in (lambda: Batch(""), lambda: Batch("x" * 51), lambda: Domain("a/b", [])):
         with pytest.raises(SpecError):
             invalid()
+
+
+def test_a_spec_for_some_columns_keeps_what_they_are_derived_from():
+    assert LEASE.only(["LEASE_TERM_MONTHS"]).targets == ["lease_start_date", "lease_end_date", "lease_term_months"]
+    item = domain_from(yaml.safe_load(SPEC_FILE)).table("ITEM")
+    assert (item.only(["is_free"]).targets, item.only(["is_free"]).key) == (["PRICE", "IS_FREE"], ())
+    assert item.only(["item_id"]).key == ("ITEM_ID",)

@@ -118,7 +118,7 @@ def health(spark: SparkSession, options: Namespace) -> None:
 
 def draft(spark: SparkSession, options: Namespace) -> None:
     """Print a spec file drafted from the values of new Parquet tables."""
-    tables = {name: spark.read.parquet(f"{options.folder}/{name}") for name in options.tables}
+    tables = {name.removesuffix(".parquet"): spark.read.parquet(f"{options.folder}/{name}") for name in options.tables}
     config = draft_config(tables, options.source_system, options.arrival_col)
     print(yaml.safe_dump(config, sort_keys=False, default_flow_style=None, allow_unicode=True, width=120))
 

@@ -50,9 +50,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Scanned rows in at least one partition per core, for work that costs far more per row than a shuffle does."""
+    """The rows spread so that every core gets some, for work that costs far more than scanning and shuffling them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    filled_partitions = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(cores) if filled_partitions < cores else rows
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

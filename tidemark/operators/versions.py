@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,7 +13,7 @@ from tidemark.functions.calendar import MonthStarts
 from tidemark.functions.columns import all_of, labels_where, named
 from tidemark.operators.cleaning import clean, mapped_value
 from tidemark.operators.ordered import HOT_KEY_ROWS, Ordering, in_order, top_per_key
-from tidemark.specs.tables import Derived, TableSpec
+from tidemark.specs.tables import TableSpec
 
 
 def version_order(spec: TableSpec, raw_columns: Sequence[str]) -> list[str]:
@@ -50,16 +49,8 @@ def narrowed(raw: DataFrame, spec: TableSpec, wanted: Sequence[str]) -> tuple[Da
     Columns that rank after the last needed one only choose between rows that agree on everything needed,
     so they are neither read nor shuffled.
     """
-    needed = {name.lower() for name in (*spec.key, *wanted)}
-    for column in reversed(spec.columns):
-        if isinstance(column, Derived) and column.target.lower() in needed:
-            if not column.inputs:
-                return raw, spec
-            needed.update(name.lower() for name in column.inputs)
-    columns = [column for column in spec.columns if column.target.lower() in needed]
-    slim = replace(spec, columns=columns, checks=(), cluster_by=())
-    read = {column.source.lower() for column in slim.mapped}
-    read.update(name.lower() for column in columns if isinstance(column, Derived) for name in column.inputs)
+    slim = spec.only([*spec.key, *wanted])
+    read = {name for column in slim.columns for name in column.mentions}
     order = version_order(spec, raw.columns)
     last = max(position for position, name in enumerate(order) if name.lower() in read)
     return raw.drop(*order[last + 1 :]), slim

@@ -54,7 +54,7 @@ def run_checks(spark: SparkSession, tables: CleanedTables, rules: Sequence[Rule]
     """Evaluate rules, log each result, and return the report: one row per rule, in order."""
     report = sorted(quality_report(spark, tables, rules).collect(), key=lambda row: row.ordinal)
     for row in report:
-        level = logging.INFO if row.status == OK else logging.WARNING
+        level = {OK: logging.INFO, FAIL: logging.ERROR}.get(row.status, logging.WARNING)
         logger.log(level, "%(status)s %(table_name)s %(check_type)s %(detail)s: %(fail_count)d failures", row.asDict())
     return report
 

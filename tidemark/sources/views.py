@@ -18,8 +18,8 @@ def parquet_query(schema: StructType, folder: str, paths: Sequence[str]) -> str:
     """The query for the rows of some files or subfolders of a folder. Without any, it gives no rows."""
     if not paths:
         return f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema.toDDL()}>>))"
-    pattern = folder + "/{" + ",".join(paths) + "}"
-    return f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.{quoted(pattern)}"
+    pattern = paths[0] if len(paths) == 1 else "{" + ",".join(paths) + "}"
+    return f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.{quoted(f'{folder}/{pattern}')}"
 
 
 def create_view(spark: SparkSession, name: str, query: str, *, temporary: bool = False) -> None:

@@ -41,6 +41,11 @@ class Mapped:
         if self.mask is not None and self.mask not in MASKS:
             raise SpecError(f"unknown mask {self.mask!r} for {self.target}; use one of {sorted(MASKS)}")
 
+    @property
+    def mentions(self) -> set[str]:
+        """The lower-case name of the column it reads."""
+        return {self.source.lower()}
+
 
 @dataclass(frozen=True)
 class Derived:
@@ -173,6 +178,16 @@ class TableSpec:
             raise SpecError(f"table {self.name}: this job needs a key of exactly one column")
         return self.key[0]
 
+    def only(self, targets: Iterable[str]) -> TableSpec:
+        """A spec for just some cleaned columns and those they are derived from. It needs fewer raw columns."""
+        needed = {name.lower() for name in targets}
+        for column in reversed(self.columns):
+            if isinstance(column, Derived) and column.target.lower() in needed:
+                needed |= column.mentions
+        columns = [column for column in self.columns if column.target.lower() in needed]
+        key = self.key if needed.issuperset(map(str.lower, self.key)) else ()
+        return replace(self, columns=columns, key=key, checks=(), cluster_by=())
+
     def stores(self, name: str) -> bool:
         """Whether the cleaned table has this column, lineage included."""
         return name.lower() in map(str.lower, (*self.targets, *LINEAGE_COLUMNS))

@@ -1,7 +1,7 @@
 """Checks that watch a stream. ``watch`` gives the job that keeps a table current, and ``read`` its result.
 
 No monitor uses an event-time watermark: rows land months late, and every one of them has to count. The results
-do not depend on how the input is split or ordered.
+do not depend on how the input is split or ordered. A stream needs only the raw columns that its monitor reads.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ class DailyRuleCounts:
     def watch(self, raw: DataFrame) -> DataStreamWriter:
         rules = rules_of([self.spec], RowCheck)
         change_date = day_of(F.col(self.spec.change_column)).alias("change_date")
-        counters = clean(raw, self.spec).groupBy(change_date).agg(*failure_counters(rules))
+        checked = self.spec.only([self.spec.change_column, *(rule.check.column for rule in rules)])
+        counters = clean(raw, checked).groupBy(change_date).agg(*failure_counters(rules))
 
         def store(days: DataFrame, epoch: Epoch) -> None:
             report = described(per_rule(days, rules, keep=["change_date"]), rules)
@@ -168,4 +169,4 @@ class LateParents:
 def _arrivals(raw: DataFrame, spec: TableSpec, column: str) -> DataFrame:
     """One cleaned column as ``key``, with the time its row landed."""
     landed = F.col(spec.arrival_column).alias("landed_at")
-    return clean(raw, spec, keep=[landed]).select(F.col(column).alias("key"), "landed_at")
+    return clean(raw, spec.only([column]), keep=[landed]).select(F.col(column).alias("key"), "landed_at")
