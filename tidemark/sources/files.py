@@ -46,6 +46,7 @@ class Files:
     def temporary_folder(self) -> Iterator[str]:
         """A new folder with a random name below the location. That folder alone is removed after the block."""
         own_folder = f"{self._location}/temporary-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(own_folder))
         try:
             yield own_folder
         finally:
