@@ -6,14 +6,14 @@ import random
 from datetime import date, timedelta
 from decimal import Decimal
 from fractions import Fraction
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 
 from tests.compare import in_order, rows_of
 from tidemark.errors import TidemarkError
 from tidemark.operators.graph import chain_roots, clusters
-from tidemark.operators.intervals import covering_ranges, next_events, overlap_counts
+from tidemark.operators.intervals import covering_ranges, daily_balance, next_events, overlap_counts
 from tidemark.operators.outliers import clipped_bounds
 
 
@@ -64,6 +64,21 @@ def test_next_events(frame):
     assert rows_of(found, "event", "days_until", "id") == expected
 
 
+def test_daily_balance(frame):
+    first, period = date(1969, 12, 20), range(25)
+    moves = [(key, day, number % 3, number % 2) for number, key, day in EVENTS if day]
+    moves += [("only before", first - timedelta(1), 2, 0), ("only after", first + timedelta(25), 1, 0)]
+    rows = frame("key string, day date, opened int, closed int", *moves)
+
+    expected = []
+    for key, offset in product({move[0] for move in moves}, period):
+        day = first + timedelta(offset)
+        today = [move for move in moves if move[:2] == (key, day)]
+        balance = sum(opened - closed for k, d, opened, closed in moves if k == key and d <= day)
+        expected.append((key, day, sum(move[2] for move in today), sum(move[3] for move in today), balance))
+    assert rows_of(daily_balance(rows, "key", first, first + timedelta(period[-1]))) == in_order(expected)
+
+
 def test_clusters_of_a_long_path_a_star_and_scattered_edges(frame):
     draw = random.Random(4)
     edges = [

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tests.homes import RAW_HOME, home
-from tidemark import Batch, Domain, LoadError, TableSpec, load_tables
+from tests.homes import HOME, RAW_HOME, home
+from tidemark import Batch, Domain, LoadError, SpecError, TableSpec, load_tables
+from tidemark.operators.versions import current_records
 from tidemark.plans import merging, routing, upkeep
 from tidemark.plans.loader import append_delivery
 from tidemark.specs import Mapped, Range, References
@@ -51,6 +52,21 @@ def test_ties_are_broken_by_raw_values_however_the_rows_are_split(zones, raw, sp
     assert stored(zones, "owner") == [max(sha256(name).hexdigest() for name in (b"Ann", b"Bob"))]
 
 
+def test_change_times_that_come_as_text_rank_by_their_value(zones, frame):
+    text_times = RAW_HOME.replace("changed timestamp_ntz", "changed string")
+    versions = frame(text_times, ("a", "1", "Ann", "12/31/2023", None), ("a", "2", "Ann", "01/01/2024", None))
+    merging.upsert_delivery(zones, "HOME", versions, Batch())
+    assert (stored(zones, "rooms"), rows_of(current_records(versions, HOME), "rooms")) == ([2], [2])
+
+
+def test_a_merged_batch_cannot_be_rolled_back(zones, raw):
+    for batch_id, changed in (("b1", 1), ("b2", 2)):
+        merging.upsert_delivery(zones, "HOME", raw(home("a", changed)), Batch(batch_id))
+    with pytest.raises(SpecError, match="merged"):
+        upkeep.roll_back(zones, "HOME", "b2")
+    assert stored(zones, "home_id") == ["a"]
+
+
 def test_replaying_a_batch_does_not_double_its_quarantined_rows(zones, raw):
     delivery = raw(home("a", 1), home(None, 1), home(None, 1))
     for _ in range(2):
@@ -129,6 +145,8 @@ def test_refreshing_a_derived_column_changes_nothing_else(zones, raw):
     assert upkeep.refresh_derived(zones, "HOME", "is_recent", date(2024, 1, 21)).isEmpty()
     assert stored(zones, "home_id", "is_recent") == [("a", False), ("b", True), ("c", None)]
     assert rows_of(zones.cleaned("HOME").read().drop("is_recent")) == rows_of(before.drop("is_recent"))
+    with pytest.raises(SpecError, match="run date"):
+        upkeep.refresh_derived(zones, "HOME", "rooms", date(2024, 1, 21))
 
 
 def test_reclustering_gives_even_files_in_order_and_a_batch_can_still_be_undone(zones, raw):

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tidemark.errors import SpecError
 from tidemark.functions.casts import FAULTS, Integer, Number
 from tidemark.functions.columns import any_of, named
 from tidemark.operators.checks import CleanedTables, KeyFamily, breaks_a_rule, child_rows, key_families
@@ -87,6 +88,8 @@ def rounding_losses(raw: DataFrame, spec: TableSpec) -> DataFrame:
                 "cleaned_total": F.sum(cleaned).cast(CONTROL_TOTAL),
             }
             totals.append(F.struct(*(figure.alias(name) for name, figure in figures.items())))
+    if not totals:
+        raise SpecError(f"table {spec.name}: it rounds no decimal column")
     return summary_rows(raw, totals)
 
 

@@ -7,11 +7,12 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidemark.errors import SpecError
 from tidemark.functions.calendar import MonthStarts
 from tidemark.functions.columns import all_of, labels_where, named
-from tidemark.operators.cleaning import clean, mapped_value
+from tidemark.operators.cleaning import clean, mapped_value, source_type
 from tidemark.operators.ordered import HOT_KEY_ROWS, Ordering, in_order, top_per_key
 from tidemark.specs.tables import TableSpec
 
@@ -25,6 +26,20 @@ def version_order(spec: TableSpec, raw_columns: Sequence[str]) -> list[str]:
     return sorted(raw_columns, key=lambda name: (name.lower() != change_time, name.lower() != arrival))
 
 
+def is_text_change_time(raw: DataFrame, spec: TableSpec, name: str) -> bool:
+    """Whether a raw column holds the change time as text, which does not sort as its values do."""
+    is_change_time = spec.change_time is not None and name.lower() in spec.change_time.mentions
+    return is_change_time and isinstance(source_type(raw.schema, name), StringType)
+
+
+def version_ranking(raw: DataFrame, spec: TableSpec) -> list[Column]:
+    """The values of ``version_order``. A change time that comes as text is converted first."""
+    return [
+        mapped_value(spec.change_time, raw.schema) if is_text_change_time(raw, spec, name) else named(name)
+        for name in version_order(spec, raw.columns)
+    ]
+
+
 def key_values(raw: DataFrame, spec: TableSpec) -> list[Column]:
     """The cleaned key of a raw row."""
     if not spec.key:
@@ -39,8 +54,7 @@ def has_key(raw: DataFrame, spec: TableSpec) -> Column:
 
 def latest_rows(raw: DataFrame, spec: TableSpec, per: Sequence[Column] = ()) -> DataFrame:
     """The latest raw row of each record, or of each record and value of ``per``. Rows without a key have none."""
-    ranking = [named(name) for name in version_order(spec, raw.columns)]
-    return top_per_key(raw.where(has_key(raw, spec)), [*key_values(raw, spec), *per], ranking)
+    return top_per_key(raw.where(has_key(raw, spec)), [*key_values(raw, spec), *per], version_ranking(raw, spec))
 
 
 def narrowed(raw: DataFrame, spec: TableSpec, wanted: Sequence[str]) -> tuple[DataFrame, TableSpec]:
@@ -91,7 +105,7 @@ def state_periods(
     """
     key, time = spec.record_id, spec.change_column
     raw, slim = narrowed(raw, spec, [time, *tracked])
-    rank = F.struct(*map(named, version_order(slim, raw.columns))).alias("_version")
+    rank = F.struct(*version_ranking(raw, slim)).alias("_version")
     versions = clean(raw, slim, keep=[rank]).dropna(subset=time)
     states = versions.select(key, F.col(time).alias("valid_from"), F.struct(*tracked).alias("state"), "_version")
 

@@ -12,7 +12,7 @@ from tidemark.operators.cleaning import clean, faults, lineage, rows_to_store, s
 from tidemark.operators.frames import lookup
 from tidemark.operators.incremental import missing_rows
 from tidemark.operators.ordered import top_per_key
-from tidemark.operators.versions import has_key, latest_rows, version_order
+from tidemark.operators.versions import has_key, is_text_change_time, latest_rows, version_order
 from tidemark.plans.loader import audited
 from tidemark.session import concurrently
 from tidemark.sources.scratch import temporary_tables
@@ -158,14 +158,16 @@ def _stored_ranking(raw: DataFrame, spec: TableSpec) -> tuple[list[str], dict[st
 
     A masked column ranks by its digest, since its clear value must not be stored.
     """
-    unconverted = {
+    ranked_as_cleaned = {
         column.source.lower(): column.target
         for column in spec.mapped
-        if column.cast is None or column.cast.spark_type == source_type(raw.schema, column.source).simpleString()
+        if column.cast is None
+        or column.cast.spark_type == source_type(raw.schema, column.source).simpleString()
+        or is_text_change_time(raw, spec, column.source)
     }
-    order = version_order(spec, _storable(raw, spec))
-    lost = {RAW_VALUE_PREFIX + name: safe_raw_value(spec, name) for name in order if name.lower() not in unconverted}
-    return [unconverted.get(name.lower(), RAW_VALUE_PREFIX + name) for name in order], lost
+    order = [name.lower() for name in version_order(spec, _storable(raw, spec))]
+    lost = {RAW_VALUE_PREFIX + name: safe_raw_value(spec, name) for name in order if name not in ranked_as_cleaned}
+    return [ranked_as_cleaned.get(name, RAW_VALUE_PREFIX + name) for name in order], lost
 
 
 def _rejected(raw: DataFrame, spec: TableSpec, reason: Column) -> DataFrame:

@@ -14,10 +14,11 @@ from tidemark.functions.calendar import wall_clock
 from tidemark.operators.cleaning import clean, derived_value, lineage
 from tidemark.operators.incremental import missing_rows, rows_after_mark
 from tidemark.plans.loader import audited, stored_mark
+from tidemark.plans.merging import FIRST_BATCH
 from tidemark.sources.table import StoredTable
 from tidemark.sources.zones import Zones
 from tidemark.specs.batch import Batch
-from tidemark.specs.tables import RUN_DATE, Derived
+from tidemark.specs.tables import RUN_DATE
 
 BACKFILL = "backfill"
 ROWS_PER_FILE = 2_000_000
@@ -54,7 +55,10 @@ def roll_back(zones: Zones, table: str, batch_id: str) -> int:
 
     The mark falls back with them, so the next run loads them again. The batch's audit rows stay.
     """
-    return zones.cleaned(table).delete(F.col("batch_id") == batch_id)
+    target = zones.cleaned(table)
+    if FIRST_BATCH in target.read().columns:
+        raise SpecError(f"table {table} is merged, and no longer holds the versions that a batch replaced")
+    return target.delete(F.col("batch_id") == batch_id)
 
 
 def refresh_derived(zones: Zones, table: str, column: str, run_date: date) -> DataFrame:
@@ -62,9 +66,10 @@ def refresh_derived(zones: Zones, table: str, column: str, run_date: date) -> Da
 
     The raw table is not read, lineage stays as it is, and only files that hold a changed row are rewritten.
     """
-    derived, target = zones.domain.table(table).column(column), zones.cleaned(table)
-    if not isinstance(derived, Derived):
-        raise SpecError(f"table {table}: {column} is not a derived column")
+    spec, target = zones.domain.table(table), zones.cleaned(table)
+    derived = spec.column(column)
+    if derived.target not in spec.run_dependent:
+        raise SpecError(f"table {table}: {column} is not derived from the run date")
 
     def with_fresh(rows: DataFrame) -> DataFrame:
         redated = rows.withColumns({"_loaded_on": F.col(RUN_DATE), RUN_DATE: F.lit(run_date)})
