@@ -19,6 +19,9 @@ from tidemark.models.effects import CategoryEffects
 from tidemark.sources.files import Files
 
 MIN_TRAINING_ROWS = 50
+# Rows with a larger error in the logarithm get next to no weight. It is not zero, so that some weight always remains.
+MAX_LOG_ERROR = 1.6
+OUTLIER_WEIGHT = 1e-6
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,7 @@ class LinearModel(_Regression):
     @staticmethod
     def _regress(training: DataFrame) -> Model:
         residual = F.abs(F.col("label") - F.col("_effects"))
-        weighted = training.withColumn("weight", F.when(residual < 1.6, 1.0).otherwise(1e-6))
+        weighted = training.withColumn("weight", F.when(residual < MAX_LOG_ERROR, 1.0).otherwise(OUTLIER_WEIGHT))
         return LinearRegression(solver="normal", regParam=1e-4, weightCol="weight").fit(weighted)
 
     @staticmethod

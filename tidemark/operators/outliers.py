@@ -1,4 +1,8 @@
-"""Range bounds learned by sigma clipping."""
+"""Range bounds learned by sigma clipping.
+
+Amounts are counted in their smallest unit, such as cents. Their sums are then whole numbers, so a value that lies
+exactly on a limit is judged exactly, and the same way however the rows are partitioned.
+"""
 
 from __future__ import annotations
 
@@ -21,58 +25,64 @@ def clipped_bounds(rows: DataFrame, group: str, amount: str, sigmas: int = 3, ma
     """
     amount_type = rows.schema[amount].dataType
     unit = 10**amount_type.scale
-    units = F.col("units")
     amounts = rows.where(F.isnotnull(amount)).withColumn("units", (F.col(amount) * unit).cast("bigint"))
     histogram = materialize(amounts.groupBy(group, "units").count(), "amounts").read()
-
-    state, settled = _moments(histogram, [group]).withColumn("all", F.col("n")), []
-    floor, ceiling = F.col("floor"), F.col("ceiling")
-    limits = {"floor": F.greatest("low", _limit(-sigmas)), "ceiling": F.least("high", _limit(sigmas))}
-    has_outlier = (F.col("low") < F.col("high")) & ((F.col("low") < floor) | (F.col("high") > ceiling))
-    for passes in range(max_passes + 1):
-        is_open = has_outlier & F.lit(passes < max_passes)
-        written = materialize(state.withColumns(limits), "moments", open=F.count_if(is_open))
-        if written.metrics["open"] < written.rows or not written.rows:
-            settled.append(written.read().where(~is_open).withColumn("passes", F.lit(passes)))
-        if not written.metrics["open"]:
-            break
-        cuts = written.read().where(is_open).select(group, "all", floor, ceiling)
-        state = _moments(lookup(histogram, cuts, [group], "inner").where(units.between(floor, ceiling)), [group, "all"])
-
-    return union_all(settled).select(
+    return _settled_moments(histogram, group, sigmas, max_passes).select(
         group,
         "passes",
-        F.col("n").alias("kept"),
-        (F.col("all") - F.col("n")).alias("removed"),
+        "kept",
+        (F.col("initial") - F.col("kept")).alias("removed"),
         *((F.col(bound).cast("decimal(19,0)") / unit).cast(amount_type).alias(bound) for bound in ("low", "high")),
-        (F.col("sum").cast("double") / F.col("n") / unit).alias("mean"),
+        (F.col("total").cast("double") / F.col("kept") / unit).alias("mean"),
     )
 
 
+def _settled_moments(histogram: DataFrame, group: str, sigmas: int, max_passes: int) -> DataFrame:
+    """Each group's moments when clipping ends for it, with its ``initial`` rows and the ``passes`` it took."""
+    low, high, floor, ceiling = map(F.col, ("low", "high", "floor", "ceiling"))
+    # The limits never widen beyond the remaining values, so a removed value cannot return.
+    limits = {"floor": F.greatest(low, _limit(-sigmas)), "ceiling": F.least(high, _limit(sigmas))}
+    has_outlier = (low < high) & ((low < floor) | (high > ceiling))
+
+    moments, settled = _moments(histogram, [group]).withColumn("initial", F.col("kept")), []
+    for passes in range(max_passes + 1):
+        goes_on = has_outlier & F.lit(passes < max_passes)
+        groups = materialize(moments.withColumns(limits), "moments", going_on=F.count_if(goes_on))
+        going_on = groups.metrics["going_on"]
+        if going_on < groups.rows or not going_on:
+            settled.append(groups.read().where(~goes_on).withColumn("passes", F.lit(passes)))
+        if not going_on:
+            break
+        cuts = groups.read().where(goes_on).select(group, "initial", floor, ceiling)
+        remaining = lookup(histogram, cuts, [group], "inner").where(F.col("units").between(floor, ceiling))
+        moments = _moments(remaining, [group, "initial"])
+    return union_all(settled)
+
+
 def _moments(histogram: DataFrame, by: list[str]) -> DataFrame:
-    """Count, sum, extremes, deviation, and ``spread``: n squared times the variance, which is a whole number."""
+    """Count, total, extremes, deviation, and ``spread``: the variance times the squared count, a whole number."""
     weighted = F.col("units").cast("decimal(19,0)") * F.col("count")
-    n, total, squares = F.sum("count"), F.sum(weighted), F.sum(weighted * F.col("units"))
-    spread = F.try_multiply(squares, n) - F.try_multiply(total, total)
-    beyond_38_digits = F.greatest(squares.cast("double") * n - F.pow(total, 2), F.lit(0.0))
+    kept, total, squares = F.sum("count"), F.sum(weighted), F.sum(weighted * F.col("units"))
+    spread = F.try_multiply(squares, kept) - F.try_multiply(total, total)
+    beyond_38_digits = F.greatest(squares.cast("double") * kept - F.pow(total, 2), F.lit(0.0))
     return histogram.groupBy(*by).agg(
-        n.alias("n"),
-        total.alias("sum"),
+        kept.alias("kept"),
+        total.alias("total"),
         F.min("units").alias("low"),
         F.max("units").alias("high"),
         spread.alias("spread"),
-        (F.sqrt(F.coalesce(spread.cast("double"), beyond_38_digits)) / n).alias("deviation"),
+        (F.sqrt(F.coalesce(spread.cast("double"), beyond_38_digits)) / kept).alias("deviation"),
     )
 
 
 def _limit(sigmas: int) -> Column:
     """The outermost whole number within ``sigmas`` deviations above the mean, or below it if they are negative.
 
-    Floating point finds the nearest candidate. Whether that one is still inside is decided in whole numbers,
-    since a value can lie exactly on the limit.
+    Floating point finds the nearest candidate. Whether that one is still inside is decided in whole numbers, unless
+    they outgrow 38 digits.
     """
-    bound = F.col("sum").cast("double") / F.col("n") + F.col("deviation") * sigmas
+    bound = F.col("total").cast("double") / F.col("kept") + F.col("deviation") * sigmas
     nearest, outward = F.round(bound).cast("bigint"), 1 if sigmas > 0 else -1
-    distance = F.try_multiply(nearest.cast("decimal(38,0)"), "n") - F.col("sum")
+    distance = F.try_multiply(nearest.cast("decimal(38,0)"), "kept") - F.col("total")
     inside = F.try_multiply(distance, distance) <= F.try_multiply("spread", F.lit(sigmas**2))
     return F.when(F.coalesce(inside, (nearest - bound) * outward <= 0), nearest).otherwise(nearest - outward)

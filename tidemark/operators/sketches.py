@@ -143,11 +143,13 @@ def sampled_failures(
 
 
 def _word(key: Column, words: int) -> Column:
+    """The number of the filter's word that holds a key."""
     return F.pmod(F.xxhash64(key), words)
 
 
 def _bits(key: Column) -> Column:
-    positions = F.xxhash64(F.lit("bits"), key)
-    one = F.lit(1).cast("bigint")
-    picked = (F.shiftright(positions, 6 * turn).bitwiseAND(63).cast("int") for turn in range(BITS_PER_KEY))
-    return reduce(lambda bits, position: bits.bitwiseOR(F.call_function("shiftleft", one, position)), picked, one - 1)
+    """The bits that a key sets in its word. Each is picked by six bits of a second hash."""
+    second_hash, one = F.xxhash64(F.lit("bits"), key), F.lit(1).cast("bigint")
+    positions = [F.shiftright(second_hash, 6 * turn).bitwiseAND(63).cast("int") for turn in range(BITS_PER_KEY)]
+    masks = [F.call_function("shiftleft", one, position) for position in positions]
+    return reduce(lambda bits, mask: bits.bitwiseOR(mask), masks)

@@ -22,21 +22,26 @@ def vendor_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """
     columns = ("vendor_id", "work_order_status", "days_to_complete", "actual_cost_usd", "cost_variance_usd")
     completed = RawTables(spark, folder).current(WORK_ORDER, *columns).where("work_order_status = 'COMPLETED'")
-    days, orders = F.col("days"), F.col("orders")
+    duration = F.when(F.col("days_to_complete") >= 0, F.col("days_to_complete"))
     # One row per vendor and duration is bounded by the calendar, and is enough for an exact median.
-    durations = completed.groupBy("vendor_id", F.expr("if(days_to_complete >= 0, days_to_complete, NULL) AS days")).agg(
+    durations = completed.groupBy("vendor_id", duration.alias("days")).agg(
         F.count("*").alias("orders"),
         F.sum("actual_cost_usd").alias("cost"),
         F.sum("cost_variance_usd").alias("variance"),
         F.count_if(F.col("cost_variance_usd") > 0).alias("overruns"),
     )
-    timed, vendor = F.sum(F.when(days.isNotNull(), orders)), Window.partitionBy("vendor_id")
-    placed = durations.withColumn("past_half", 2 * timed.over(vendor.orderBy(days)) - timed.over(vendor))
-    lower, upper = F.min(F.when(F.col("past_half") >= 0, days)), F.min(F.when(F.col("past_half") > 0, days))
+
+    days, orders, vendor = F.col("days"), F.col("orders"), Window.partitionBy("vendor_id")
+    timed_orders = F.sum(F.when(days.isNotNull(), orders))
+    placed = durations.withColumns(
+        {"at_most_as_long": timed_orders.over(vendor.orderBy(days)), "half": timed_orders.over(vendor) / 2}
+    )
+    lower_middle = F.min(F.when(F.col("at_most_as_long") >= F.col("half"), days))
+    upper_middle = F.min(F.when(F.col("at_most_as_long") > F.col("half"), days))
     return placed.groupBy("vendor_id").agg(
         F.sum(orders).alias("completed_orders"),
-        (F.sum(days * orders) / timed).alias("avg_days"),
-        ((lower + upper) / 2).alias("median_days"),
+        (F.sum(days * orders) / timed_orders).alias("avg_days"),
+        ((lower_middle + upper_middle) / 2).alias("median_days"),
         F.sum("cost").cast("decimal(20,2)").alias("actual_cost_total"),
         F.sum("variance").cast("decimal(21,2)").alias("variance_total"),
         F.sum("overruns").alias("overrun_orders"),

@@ -88,6 +88,7 @@ class RepeatedKeys:
         self.landings = zones.audit_table(self.name, cluster_by=["key"])
 
     def watch(self, raw: DataFrame) -> DataStreamWriter:
+        # "first_read" is the landing of a row from the key's first micro-batch, which need not be its earliest.
         rows = _arrivals(raw, self.spec, self.spec.record_id).withColumn("batch_time", F.current_timestamp())
         counts = (
             rows.withColumn("whole_key", F.explode(F.array(F.lit(True), F.lit(False))))
