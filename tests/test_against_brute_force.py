@@ -13,6 +13,7 @@ import pytest
 from tests.compare import in_order, rows_of
 from tidemark.errors import TidemarkError
 from tidemark.operators.graph import chain_roots, clusters
+from tidemark.operators.identity import shared_contact_clusters
 from tidemark.operators.intervals import covering_ranges, daily_balance, next_events, overlap_counts
 from tidemark.operators.outliers import clipped_bounds
 
@@ -95,6 +96,15 @@ def test_clusters_of_a_long_path_a_star_and_scattered_edges(frame):
     assert rows_of(found) == [(node, min(group), len(group)) for node, group in groups.items()]
 
 
+def test_a_contact_links_its_holders_up_to_the_limit_and_nobody_beyond(frame):
+    holders = {"pair": 2, "at the limit": 3, "one more": 4, "placeholder": 500, None: 2}
+    rows = [(f"{phone}-{number:03d}", phone) for phone, count in holders.items() for number in range(count)]
+    records = frame("id string, phone string", *rows)
+    found = shared_contact_clusters(records, "id", {"phone": records.phone}, placeholder_holders=3)
+    expected = [(key, f"{phone}-000" if phone in ("pair", "at the limit") else key) for key, phone in rows]
+    assert rows_of(found, "id", "cluster_id") == in_order(expected)
+
+
 def test_roots_of_a_long_chain_with_branches(frame):
     draw = random.Random(6)
     parents = {node: node - 1 for node in range(1, 65)}

@@ -34,12 +34,16 @@ def shared_contact_clusters(
     columns = [value.alias(name) for name, value in contacts.items()]
     records = materialize(records.select(record_id, *columns), "contacts").read()
     held = stacked(records, {name: F.col(name) for name in contacts}, *_CONTACT, keep=[record_id]).dropna()
-    shared = (
-        held.groupBy(*_CONTACT)
-        .agg(F.min(record_id).alias("b"), F.count("*").alias("holders"))
-        .where(F.col("holders").between(2, placeholder_holders))
+    # One holder too many proves a placeholder. Spark applies a rank filter before the shuffle as well, so the other
+    # holders of a placeholder, who would not be linked anyway, never reach a common task.
+    same_contact = Window.partitionBy("value", "kind")
+    ranked = held.withColumn("place", F.row_number().over(same_contact.orderBy(record_id)))
+    edges = (
+        ranked.where(F.col("place") <= placeholder_holders + 1)
+        .withColumns({"b": F.min(record_id).over(same_contact), "holders": F.count("*").over(same_contact)})
+        .where(F.col("holders") <= placeholder_holders)
+        .select(F.col(record_id).alias("a"), "b")
     )
-    edges = lookup(held, shared, _CONTACT, "inner").select(F.col(record_id).alias("a"), "b")
     return clusters(records.select(record_id), record_id, edges)
 
 

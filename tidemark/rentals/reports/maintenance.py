@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import seconds_between
-from tidemark.operators.frames import lookup
 from tidemark.operators.intervals import covering_ranges, daily_balance, next_events
 from tidemark.operators.versions import state_periods
 from tidemark.rentals.raw import END_2025, START_2024, RawTables
@@ -61,10 +60,15 @@ def work_order_backlog(
     orders = raw.current(WORK_ORDER, "property_id", "work_order_status", "created_date", "completed_date").where(
         ~F.col("work_order_status").eqNullSafe("CANCELLED") & (F.coalesce(completed, created) >= created)
     )
-    moves = lookup(orders, raw.markets(), ["property_id"]).select(
-        "market_code", F.posexplode(F.array(created, completed)).alias("closed", "day")
+    # Counting first bounds a home's rows in the join by the calendar, even if it has a third of all orders.
+    per_home = orders.groupBy("property_id", created, completed).count()
+    count, none = F.col("count"), F.lit(0).cast("bigint")
+    opening_and_closing = F.stack(F.lit(2), created, count, none, completed, none, count)
+    moves = (
+        per_home.join(raw.markets(), "property_id", "left")
+        .select("market_code", opening_and_closing.alias("day", "opened", "closed"))
+        .dropna(subset="day")
     )
-    moves = moves.dropna(subset="day").withColumn("opened", 1 - F.col("closed"))
     backlog = daily_balance(moves, "market_code", first_day, last_day)
     return backlog.withColumnsRenamed({"day": "backlog_date", "closed": "completed", "open": "open_orders"})
 
