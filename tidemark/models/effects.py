@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.operators.frames import lookup
+from tidemark.operators.skew import spread_join
 from tidemark.sources.files import Files
 from tidemark.sources.scratch import write_folder
 
@@ -73,6 +73,6 @@ class CategoryEffects:
         """Add the prediction as column ``name``. An unseen category has no effect."""
         rows = rows.withColumn(name, F.lit(self.base))
         for stage in self.stages:
-            joined = lookup(rows, stage, stage.columns[:-1])
+            joined = spread_join(rows, stage, stage.columns[:-1], "left", nulls_match=True)
             rows = joined.withColumn(name, F.col(name) + F.zeroifnull("effect")).drop("effect")
         return rows

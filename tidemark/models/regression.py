@@ -1,43 +1,51 @@
-"""MLlib regressions over a few numbers plus one feature that sums up any number of categories."""
+"""Regressions over a few numbers plus one feature that sums up any number of categories.
+
+They are fitted by iteratively reweighted least squares, one aggregation per pass. A slight pull towards the starting
+coefficients makes every fit well posed, so the same model serves any number of rows and even a single outcome.
+"""
 
 from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import combinations_with_replacement
 from typing import ClassVar, Self
 
-from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.models.effects import CategoryEffects
+from tidemark.errors import TidemarkError
+from tidemark.models.effects import MEDIAN_ACCURACY, CategoryEffects
 from tidemark.sources.files import Files
+from tidemark.sources.scratch import temporary_tables
+
+RIDGE = 0.01
+TOLERANCE = 1e-3
+MAX_PASSES = 200
+# The scale, in median absolute residuals, at which the Cauchy loss is 95% as efficient as squares on normal errors.
+CAUCHY_SCALE = 3.54
+LEAST_SCALE = 0.01
 
-MIN_TRAINING_ROWS = 50
-# Rows with a larger error in the logarithm get next to no weight. It is not zero, so that some weight always remains.
-MAX_LOG_ERROR = 1.6
-OUTLIER_WEIGHT = 1e-6
+Loss = Callable[[Column, Column], tuple[Column, Column]]
+"""From a row's label and score: the row's weight, and how strongly it pulls the score up."""
 
 
 @dataclass(frozen=True)
 class _Regression(ABC):
-    """Category effects, and a regression on their sum and on ``numbers``.
+    """Category effects, and a regression on their sum and on some numbers.
 
-    The numbers should be centred so that 0 is typical, since that is what a null reads as. With too few training
-    rows for a regression, the effects alone predict.
+    ``scales`` holds each number's median and spread in the training rows. A null reads as the median. Far from it a
+    number's influence levels off smoothly, so an absurd input neither steers the fit nor gives an absurd prediction.
     """
 
     effects: CategoryEffects
-    numbers: Sequence[str]
-    regression: Model | None
+    scales: Mapping[str, Sequence[float]]
+    coefficients: Sequence[float] = ()
 
     robust: ClassVar[bool]
-    model_type: ClassVar[type]
 
     @classmethod
     def fit(
@@ -45,71 +53,104 @@ class _Regression(ABC):
     ) -> Self:
         """Fit on ``training``, which is read several times, and save the model to ``path``."""
         effects = CategoryEffects.fit(training, label, factors, f"{path}/effects", robust=cls.robust)
-        regression = None
-        if training.count() >= MIN_TRAINING_ROWS:
-            regression = cls._regress(_with_features(training, effects, numbers).withColumn("label", F.col(label)))
-            regression.save(f"{path}/regression")
-        description = {"numbers": list(numbers), "regression": regression is not None}
+        model = cls(effects, _scales(training, numbers))
+        features = {f"x{position}": feature for position, feature in enumerate(model._features())}
+        rows = effects.predict(training, "_effects").withColumns(features).select(*features, F.col(label).alias("y"))
+        with temporary_tables(training.sparkSession) as hold:
+            model = replace(model, coefficients=model._solve(hold(rows).read()))
+        description = {"scales": model.scales, "coefficients": model.coefficients}
         Files(training.sparkSession, path).create_text(f"{path}/model.json", json.dumps(description))
-        return cls(effects, numbers, regression)
+        return model
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The model that ``fit`` saved."""
         description = json.loads(Files(spark, path).read_text(f"{path}/model.json"))
-        regression = cls.model_type.load(f"{path}/regression") if description["regression"] else None
-        return cls(CategoryEffects.load(spark, f"{path}/effects"), description["numbers"], regression)
+        return cls(CategoryEffects.load(spark, f"{path}/effects"), **description)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction as column ``name``. It is never null."""
-        featured = _with_features(rows, self.effects, self.numbers)
-        if self.regression is None:
-            return featured.select(*rows.columns, F.col("_effects").alias(name))
-        return self.regression.transform(featured).select(*rows.columns, self._prediction().alias(name))
+        prediction = self._from_score(_score(self.coefficients, self._features()))
+        return self.effects.predict(rows, "_effects").select(*rows.columns, prediction.alias(name))
+
+    def _features(self) -> list[Column]:
+        levelled = [F.tanh((F.col(name) - centre) / spread) for name, (centre, spread) in self.scales.items()]
+        known = [F.zeroifnull(F.nanvl(number, F.lit(0.0))) for number in levelled]
+        return [F.lit(1.0), F.col("_effects") - self.effects.base, *known]
 
-    @staticmethod
     @abstractmethod
-    def _regress(training: DataFrame) -> Model:
-        """Fit the regression on ``features`` and ``label``."""
+    def _solve(self, rows: DataFrame) -> list[float]:
+        """The coefficients for rows that hold the features, then the label ``y``."""
 
     @staticmethod
     @abstractmethod
-    def _prediction() -> Column:
-        """The prediction among the columns that the regression adds."""
+    def _from_score(score: Column) -> Column:
+        """The prediction for a weighted sum of the features."""
 
 
 class LinearModel(_Regression):
-    """Predicts the logarithm of an amount. Rows off by a factor of about five or more are not learned from."""
+    """Predicts an amount or its logarithm. Under the Cauchy loss, the further off a row is, the less it counts."""
 
     robust = True
-    model_type = LinearRegressionModel
 
-    @staticmethod
-    def _regress(training: DataFrame) -> Model:
-        residual = F.abs(F.col("label") - F.col("_effects"))
-        weighted = training.withColumn("weight", F.when(residual < MAX_LOG_ERROR, 1.0).otherwise(OUTLIER_WEIGHT))
-        return LinearRegression(solver="normal", regParam=1e-4, weightCol="weight").fit(weighted)
+    def _solve(self, rows: DataFrame) -> list[float]:
+        start = [self.effects.base, 1.0, *[0.0] * len(self.scales)]
+        residual = F.abs(F.col("y") - _score(start, [*map(F.col, rows.columns[:-1])]))
+        usual = rows.agg(F.percentile_approx(residual, 0.5, MEDIAN_ACCURACY)).collect()[0][0] or 0.0
+        scale = max(CAUCHY_SCALE * usual, LEAST_SCALE)
+
+        def cauchy(label: Column, score: Column) -> tuple[Column, Column]:
+            weight = 1 / (1 + F.pow((label - score) / scale, 2))
+            return weight, weight * (label - score)
+
+        return _reweighted_least_squares(rows, start, cauchy)
 
     @staticmethod
-    def _prediction() -> Column:
-        return F.col("prediction")
+    def _from_score(score: Column) -> Column:
+        return score
 
 
 class LogisticModel(_Regression):
-    """Predicts the probability that a label of 0 or 1 is 1."""
+    """Predicts the probability that a label of 0 or 1 is 1. Without training rows, that is one half."""
 
     robust = False
-    model_type = LogisticRegressionModel
 
-    @staticmethod
-    def _regress(training: DataFrame) -> Model:
-        return LogisticRegression(family="binomial", regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
+    def _solve(self, rows: DataFrame) -> list[float]:
+        def log_loss(label: Column, score: Column) -> tuple[Column, Column]:
+            probability = self._from_score(score)
+            return probability * (1 - probability), label - probability
 
-    @staticmethod
-    def _prediction() -> Column:
-        return vector_to_array(F.col("probability"))[1]
+        return _reweighted_least_squares(rows, [0.0] * (2 + len(self.scales)), log_loss)
 
-
-def _with_features(rows: DataFrame, effects: CategoryEffects, numbers: Sequence[str]) -> DataFrame:
-    values = [F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in ("_effects", *numbers)]
-    return effects.predict(rows, "_effects").withColumn("features", array_to_vector(F.array(*values)))
+    @staticmethod
+    def _from_score(score: Column) -> Column:
+        return 1 / (1 + F.exp(-score))
+
+
+def _scales(training: DataFrame, numbers: Sequence[str]) -> dict[str, list[float]]:
+    """Per number that varies: its median, and twice the distance from its 5th to its 95th percentile."""
+    values = (F.col(name).cast("double") for name in numbers)
+    quantiles = [F.percentile_approx(value, [0.05, 0.5, 0.95], MEDIAN_ACCURACY) for value in values]
+    found = zip(numbers, training.agg(F.array(*quantiles), F.count("*")).collect()[0][0], strict=True)
+    return {name: [marks[1], 2 * (marks[2] - marks[0])] for name, marks in found if marks and marks[0] < marks[2]}
+
+
+def _score(coefficients: Sequence[float], features: Sequence[Column]) -> Column:
+    return sum(feature * coefficient for coefficient, feature in zip(coefficients, features, strict=True))
+
+
+def _reweighted_least_squares(rows: DataFrame, start: Sequence[float], loss: Loss) -> list[float]:
+    names, coefficients = rows.columns[:-1], np.array(start)
+    pulls = [f"sum(pull * {name})" for name in names]
+    products = [f"sum(weight * {one} * {other})" for one, other in combinations_with_replacement(names, 2)]
+    for _ in range(MAX_PASSES):
+        weight, pull = loss(F.col("y"), _score(coefficients.tolist(), [*map(F.col, names)]))
+        sums = rows.withColumns({"weight": weight, "pull": pull}).selectExpr(*pulls, *products).collect()[0]
+        gradient, upper = np.split(np.array([total or 0.0 for total in sums]), [len(names)])
+        curvature = np.zeros((len(names), len(names)))
+        curvature[np.triu_indices(len(names))] = curvature.T[np.triu_indices(len(names))] = upper
+        step = np.linalg.solve(curvature + RIDGE * np.eye(len(names)), gradient - RIDGE * (coefficients - start))
+        coefficients += step
+        if np.abs(step).max() <= TOLERANCE:
+            return coefficients.tolist()
+    raise TidemarkError(f"the regression did not converge in {MAX_PASSES} passes")

@@ -8,7 +8,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import shuffle_partitions, small_frame
+from tidemark.operators.frames import lookup
+from tidemark.session import byte_setting, estimated_bytes, shuffle_partitions, small_frame
 
 SAMPLED_SHARE = 0.01
 # A key that the sample meets less often than this is too small to be worth splitting.
@@ -16,33 +17,50 @@ LEAST_SIGHTINGS = 5
 
 
 def spread_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+    *,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """``rows.join(table, keys, how)``, with the rows of each hot key dealt out over many tasks.
 
     A key is hot if it holds more of ``rows`` than one shuffle partition should. Its rows are cut into slices by
     their input partition and the columns ``spread_by``, and its rows of ``table`` are copied to every slice. Hot keys
     are found in a sample, which decides only how the work is divided. That reads the keys of ``rows`` once more, so
-    ``rows`` should be cheap to compute. The keys must have the same types on both sides.
+    ``rows`` should be cheap to compute. A table that Spark broadcasts anyway needs none of this. The keys must have
+    the same types on both sides.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be spread: it would repeat the unmatched rows of the table")
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
         raise TypeError(f"the two sides of a join differ in the types of {', '.join(keys)}")
-    hot = hot_keys(rows, keys)
+    join = lookup if nulls_match else lambda left, right, on, kind: left.join(right, on, kind)
+    is_broadcast = estimated_bytes(table) <= byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    hot = {} if is_broadcast else hot_keys(rows, keys)
     if not hot:
-        return rows.join(table, list(keys), how)
+        return join(rows, table, list(keys), how)
 
     slices = F.broadcast(small_frame(rows.sparkSession, hot.items(), "_hot_key bigint, _slices bigint"))
     count = F.coalesce("_slices", F.lit(1))
 
     def sliced(side: DataFrame, slice_number: Column) -> DataFrame:
         marked = side.join(slices, F.xxhash64(*keys) == F.col("_hot_key"), "left")
-        return marked.withColumn("_slice", slice_number).drop("_hot_key", "_slices")
+        return marked.withColumn("_hot_slice", slice_number).drop("_hot_key", "_slices")
 
     dealt = sliced(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), count))
     copied = sliced(table, F.explode(F.sequence(F.lit(0), count - 1)))
-    return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
+    return join(dealt, copied, [*keys, "_hot_slice"], how).drop("_hot_slice")
+
+
+def flag_listed(rows: DataFrame, column: str, listed: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: whether the value of ``column`` is among the distinct values in the only column of ``listed``."""
+    kind = rows.select(column).union(listed).schema[0].dataType
+    values = listed.toDF("_value").select(F.col("_value").cast(kind), F.lit(True).alias(flag))
+    joined = spread_join(rows.withColumn("_value", F.col(column).cast(kind)), values, ["_value"], "left")
+    return joined.withColumn(flag, F.isnotnull(flag)).drop("_value")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:

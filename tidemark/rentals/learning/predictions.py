@@ -13,20 +13,15 @@ from pyspark.sql import functions as F
 from tidemark.functions.calendar import wall_clock
 from tidemark.models import CategoryEffects, LinearModel, LogisticModel
 from tidemark.operators.frames import lookup, union_all
+from tidemark.operators.skew import spread_join
 from tidemark.rentals.raw import MID_2025, START_2025, RawTables
 from tidemark.rentals.tables import INSPECTION, LEASE, PROPERTY, WORK_ORDER
 from tidemark.sources.scratch import materialize, scratch_path
+from tidemark.specs import Range, rules_of
 
 DECEMBER_2025 = date(2025, 12, 1)
 
-# Typical values. They only centre the inputs, so that an unknown one reads as ordinary.
-USUAL_SCORE = 80
-USUAL_FAILURE_RATE = 0.15
-USUAL_HOME = {"square_footage": 1700, "bedroom_count": 3, "bathroom_count": 2}
-
-# Limits that keep the expected rent finite for absurd dates and sizes.
-MAX_TREND_YEARS = 10
-MAX_LOG_RENT = 30
+HOME_SIZES = ("square_footage", "bedroom_count", "bathroom_count")
 
 
 def predict_work_order_cost(spark: SparkSession, folder: str, since: date = MID_2025) -> DataFrame:
@@ -81,10 +76,9 @@ def rent_anomaly_scores(spark: SparkSession, folder: str, since: date = START_20
     """
     raw, rent = RawTables(spark, folder), F.col("monthly_rent_usd")
     leases = raw.current(LEASE, "property_id", "lease_type", "lease_start_date", "monthly_rent_usd")
-    usable = leases.where(F.isnotnull("lease_start_date") & (rent > 0))
-    numbers = {f"relative_{name}": _relative_size(F.col(name), usual) for name, usual in USUAL_HOME.items()}
-    numbers["years"] = _clamped(F.datediff("lease_start_date", F.lit(since)) / 365.25, MAX_TREND_YEARS)
-    described = lookup(usable, raw.current(PROPERTY, "market_code", *USUAL_HOME), ["property_id"], "inner")
+    usable = materialize(leases.where(F.isnotnull("lease_start_date") & (rent > 0)), "leases").read()
+    numbers = {f"log_{name}": F.log1p(name) for name in HOME_SIZES} | {"day": F.unix_date("lease_start_date")}
+    described = spread_join(usable, raw.current(PROPERTY, "market_code", *HOME_SIZES), ["property_id"])
     rows = materialize(described.withColumns(numbers), "rents").read()
 
     is_past = F.col("lease_start_date") < since
@@ -93,7 +87,7 @@ def rent_anomaly_scores(spark: SparkSession, folder: str, since: date = START_20
     LinearModel.fit(training, "log_rent", [["market_code"], ["lease_type"]], list(numbers), path)
 
     scored = LinearModel.load(spark, path).predict(rows.where(~is_past), "log_rent")
-    expected = F.exp(_clamped(F.col("log_rent"), MAX_LOG_RENT))
+    expected = F.exp("log_rent")
     distance = F.abs(F.log(rent / expected))
     return scored.select("lease_id", rent, expected.alias("expected_rent_usd"), distance.alias("anomaly_score"))
 
@@ -106,13 +100,17 @@ def predict_inspection_failure(spark: SparkSession, folder: str, since: date = M
     raw, verdict = RawTables(spark, folder), F.col("pass_fail_indicator")
     visit_day, factors = ["property_id", "inspection_date"], ["inspection_type", "inspector_id"]
     current = raw.current(INSPECTION, *visit_day, *factors, "overall_score", "pass_fail_indicator")
-    failed = F.when(verdict.isin("PASS", "FAIL"), verdict == "FAIL")
-    visits = materialize(current.dropna(subset="inspection_date").withColumn("failed", failed), "visits").read()
+    failed, is_past = F.when(verdict.isin("PASS", "FAIL"), verdict == "FAIL"), F.col("inspection_date") < since
+    visits = materialize(
+        current.dropna(subset="inspection_date").withColumn("failed", failed),
+        "visits",
+        usual_score=F.zeroifnull(F.avg(F.when(is_past, _valid_score()))),
+        usual_failure_rate=F.zeroifnull(F.avg(F.when(is_past, F.col("failed").cast("double")))),
+    )
 
-    record = record_before(visits, raw.current(WORK_ORDER, "property_id", "created_date"))
-    rows = materialize(lookup(visits.dropna(subset="failed"), record, visit_day), "visit-inputs").read()
+    record = record_before(visits.read(), raw.current(WORK_ORDER, "property_id", "created_date"), **visits.metrics)
+    rows = materialize(lookup(visits.read().dropna(subset="failed"), record, visit_day), "visit-inputs").read()
 
-    is_past = F.col("inspection_date") < since
     path = scratch_path(spark, "inspection-model")
     training = rows.where(is_past).withColumn("outcome", F.col("failed").cast("double"))
     LogisticModel.fit(training, "outcome", [[factor] for factor in factors], record.drop(*visit_day).columns, path)
@@ -121,15 +119,14 @@ def predict_inspection_failure(spark: SparkSession, folder: str, since: date = M
     return scored.select("inspection_id", "failed", "fail_probability")
 
 
-def record_before(visits: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per home and day of a visit: its scores, failures and repairs on strictly earlier days."""
-    score = F.col("overall_score")
+def record_before(visits: DataFrame, orders: DataFrame, usual_score: float, usual_failure_rate: float) -> DataFrame:
+    """Per home and day of a visit: its scores, failures and repairs on strictly earlier days, beyond the usual."""
     events = union_all([visits, orders.withColumnRenamed("created_date", "inspection_date")])
     per_day = events.dropna(subset=["property_id", "inspection_date"]).groupBy("property_id", "inspection_date")
     days = per_day.agg(
         F.count("inspection_id").alias("visits"),
-        F.sum(F.when(score.between(0, 100), score - USUAL_SCORE)).cast("double").alias("score_surplus"),
-        F.sum(F.col("failed").cast("double") - USUAL_FAILURE_RATE).alias("failure_surplus"),
+        F.sum(_valid_score() - usual_score).alias("score_surplus"),
+        F.sum(F.col("failed").cast("double") - usual_failure_rate).alias("failure_surplus"),
         F.count("work_order_id").alias("repairs"),
     )
     # One row per day keeps this window small even for a community of many dwellings.
@@ -146,10 +143,7 @@ def record_before(visits: DataFrame, orders: DataFrame) -> DataFrame:
     return days.withColumns(inputs).where("visits > 0").select("property_id", "inspection_date", *inputs)
 
 
-def _relative_size(value: Column, usual: float) -> Column:
-    """The logarithm of a size over the usual one; null for a size too absurd to be real."""
-    return F.when(value.between(usual / 5, usual * 5), F.log(value / usual))
-
-
-def _clamped(value: Column, limit: float) -> Column:
-    return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))
+def _valid_score() -> Column:
+    """The overall score, or null if it breaks the table's range rule."""
+    (rule,) = rules_of([INSPECTION], Range)
+    return F.when(~rule.check.broken(), F.col(rule.check.column).cast("double"))
