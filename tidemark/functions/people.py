@@ -12,6 +12,9 @@ from tidemark.functions.columns import matches_whole
 # Below this length, dropping a letter turns too many different names into the same one.
 MIN_LETTERS_FOR_TYPO = 5
 
+# What people enter before the @ when they have no address to give.
+PLACEHOLDER_MAILBOXES = ("none", "noemail", "nomail", "noreply", "no-reply", "unknown")
+
 # The accented Latin letters with their base letters.
 _BASE_LETTERS = {
     letter: base
@@ -29,9 +32,9 @@ def plain_name(name: Column) -> Column:
 
 
 def plain_email(address: Column) -> Column:
-    """A mail address in lower case without white space, reading " at " as @; empty if it has no @."""
+    """A mail address in lower case without white space, reading " at " as @; empty without @ or for a placeholder."""
     joined = F.regexp_replace(F.regexp_replace(F.lower(address), r"\s+at\s+", "@"), r"\s+", "")
-    return F.regexp_extract(joined, r"\A[^@]+@.+", 0)
+    return F.regexp_extract(joined, rf"\A(?!(?:{'|'.join(PLACEHOLDER_MAILBOXES)})@)[^@]+@.+", 0)
 
 
 def plain_phone(number: Column) -> Column:

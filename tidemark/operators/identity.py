@@ -12,12 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.people import one_letter_less, plain_name, within_one_typo
-from tidemark.operators.frames import lookup, stacked
+from tidemark.operators.frames import stacked
 from tidemark.operators.graph import clusters
-from tidemark.sources.scratch import materialize, temporary_tables
+from tidemark.operators.skew import spread_join
+from tidemark.sources.scratch import Written, materialize, temporary_tables
 
-# A contact that more people than this give is a placeholder, such as 000-000-0000, and identifies nobody.
+# Without names to go by, a contact that more people than this give is taken for a placeholder.
 PLACEHOLDER_HOLDERS = 20
+# The share of records that repeat an earlier person, against which the chance of a namesake is weighed.
+RETURN_RATE = 0.1
+# How common a name is gets judged as if so many more people, all with other names, had been seen.
+UNSEEN_PEOPLE = 1000
 
 _CONTACT = ["kind", "value"]
 # The stem is a surname up to its first hyphen.
@@ -54,17 +59,21 @@ def match_people(
     last_name: str,
     contacts: Mapping[str, Column],
     weak_contacts: Sequence[str] = (),
+    min_score: float = 0.5,
 ) -> DataFrame:
-    """Each record's ``person_id``, that person's number of ``records``, and the contacts it was ``matched_on``.
+    """Each record's ``person_id``, that person's ``records``, the contacts it was ``matched_on``, and a ``score``.
 
     Two records are one person if they share a contact and their names agree, ignoring case, accents, spacing and
     order, up to one typo or a second surname. An initial or a missing part of the name matches if only one name
     under that contact fits it. A name alone is not enough, since namesakes are common; nor is a contact alone,
     since households share them. Matches chain, so a person is followed through a new phone and then a new address.
-
     ``weak_contacts``, such as the home, count only together with an equal, complete name. Null and empty contacts
-    link nobody. Nor does one that is given under more than ``PLACEHOLDER_HOLDERS`` names, since it would merge
-    namesakes; its holders are matched by their other contacts. No personal value is returned or left in a table.
+    link nobody.
+
+    Every contact counts, however many give it, but is weighed by that: a link's score is the chance that it is no
+    meeting of namesakes, which falls with the names under the contact and with how common the name is elsewhere.
+    Links from ``min_score`` up are made, and a record's score is that of its best one, or null. A name that occurs
+    nowhere else always scores at least 2/3. Only ids and digests are written to tables, and only ids are returned.
     """
     people = records.select(
         record_id,
@@ -74,41 +83,69 @@ def match_people(
         *(value.alias(name) for name, value in contacts.items()),
     )
     is_weak = F.col("kind").isin(*weak_contacts)
+    given = stacked(people, {name: F.col(name) for name in contacts}, *_CONTACT, keep=[record_id, *_NAME])
     with temporary_tables(records.sparkSession) as hold:
-        people = hold(people).read()
-        everyone = materialize(people.select(record_id), "records").read()
-        held = stacked(people, {name: F.col(name) for name in contacts}, *_CONTACT, keep=[record_id, *_NAME])
-        shared = hold(_under_telling_contacts(held, is_weak)).read()
-        spellings = shared.groupBy(*_CONTACT, *_NAME, "names").agg(
+        held = hold(_digests(given, record_id, is_weak)).read()
+        everyone = materialize(held.where(F.col("kind") == next(iter(contacts))).select(record_id), "records").read()
+        usable = held.dropna(subset="contact")
+        spellings = usable.groupBy("spelling", "kind", "contact", "name").agg(
             F.min(record_id).alias("leader"), F.count("*").alias("holders")
         )
-        same_spelling = lookup(shared.drop("names"), spellings.where("holders > 1"), [*_CONTACT, *_NAME], "inner")
-        links = same_spelling.select(F.col(record_id).alias("a"), F.col("leader").alias("b"), "kind")
-        links = materialize(links.union(_similar_spellings(spellings, is_weak)), "links").read()
+        credible = hold(_scored(hold(spellings)).where(F.col("score") >= min_score)).read()
+
+        repeated = credible.where("holders > 1").select("spelling", "leader", "score")
+        equal = spread_join(usable, repeated, ["spelling"]).select(record_id, "leader", "kind", "score")
+        names = people.select(F.col(record_id).alias("leader"), *_NAME)
+        similar = _similar_spellings(credible.where(~is_weak & (F.col("names") > 1)).join(names, "leader"))
+        links = materialize(similar.union(equal), "links").read()
 
     kinds = F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("matched_on")
-    evidence = links.groupBy(F.col("a").alias(record_id)).agg(kinds)
+    evidence = links.groupBy(F.col("a").alias(record_id)).agg(kinds, F.max("score").alias("score"))
     found = clusters(everyone, record_id, links).join(evidence, record_id, "left")
     return found.withColumnsRenamed({"cluster_id": "person_id", "cluster_size": "records"})
 
 
-def _under_telling_contacts(held: DataFrame, is_weak: Column) -> DataFrame:
-    """The rows whose contact could link them: shared, and no placeholder. Adds the contact's number of ``names``."""
+def _digests(given: DataFrame, record_id: str, is_weak: Column) -> DataFrame:
+    """Digests of each ``contact``, of the ``name`` within its kind, and of the ``spelling`` under that contact.
+
+    The contact is null if it can link nobody.
+    """
+
+    def digest(*parts: str | Column) -> Column:
+        return F.unhex(F.left(F.sha2(F.concat_ws("\n", "kind", *parts), 256), F.lit(32)))
+
     has_first, has_last = F.col("first") != "", F.col("last") != ""
-    usable = held.where((F.col("value") != "") & F.when(is_weak, has_first & has_last).otherwise(has_first | has_last))
-    spellings = usable.groupBy(*_CONTACT, F.when(is_weak, _whole_name()).otherwise(F.concat_ws(" ", *_NAME))).count()
-    counts = spellings.groupBy(*_CONTACT).agg(F.sum("count").alias("holders"), F.count("*").alias("names"))
-    can_link = F.col("holders") > F.when(is_weak, F.col("names")).otherwise(1)
-    telling = counts.where(can_link & (F.col("names") <= PLACEHOLDER_HOLDERS))
-    return lookup(usable, telling.drop("holders"), _CONTACT, "inner")
-
-
-def _similar_spellings(spellings: DataFrame, is_weak: Column) -> DataFrame:
-    """Links ``a``, ``b``, ``kind`` between the leaders of spellings that have a key in common under one contact."""
-    # A telling contact has few spellings, so its keys are made and matched where they lie, after the shuffle.
-    by_contact = spellings.where(is_weak | (F.col("names") > 1)).repartition(*_CONTACT)
-    keyed = by_contact.select(*_CONTACT, "leader", F.inline(_name_keys(is_weak))).dropna(subset="key")
-    same_key = Window.partitionBy("key", *_CONTACT)
+    is_usable = (F.col("value") != "") & F.when(is_weak, has_first & has_last).otherwise(has_first | has_last)
+    spelling = F.when(is_weak, _whole_name()).otherwise(F.concat_ws(" ", *_NAME))
+    return given.select(
+        record_id,
+        "kind",
+        F.when(is_usable, digest("value")).alias("contact"),
+        digest(_whole_name()).alias("name"),
+        digest("value", spelling).alias("spelling"),
+    )
+
+
+def _scored(spellings: Written) -> DataFrame:
+    """The spellings that do not have their contact to themselves, with its number of ``names`` and their ``score``."""
+    rows = spellings.read()
+    per_contact = rows.groupBy("contact").agg(F.count("*").alias("names"), F.sum("holders").alias("givers"))
+    per_name = rows.groupBy("name").agg((F.count_distinct("contact") - 1).alias("elsewhere")).where("elsewhere > 0")
+    shared = spread_join(spread_join(rows, per_contact.where("givers > 1"), ["contact"]), per_name, ["name"], "left")
+    per_kind = F.broadcast(rows.groupBy("kind").agg(F.count("*").alias("population")))
+
+    share = (F.zeroifnull("elsewhere") + RETURN_RATE / 2) / (F.col("population") + UNSEEN_PEOPLE)
+    namesakes = (F.col("names") - 1) * share
+    return shared.join(per_kind, "kind").withColumn("score", RETURN_RATE / (RETURN_RATE + namesakes))
+
+
+def _similar_spellings(spellings: DataFrame) -> DataFrame:
+    """Links ``a``, ``b``, ``kind``, ``score`` between the leaders of spellings with a common key under one contact.
+
+    Rows are grouped by contact and key together, so the names under a frequent contact spread over all tasks.
+    """
+    keyed = spellings.select("contact", "kind", "score", "leader", F.inline(_name_keys())).dropna(subset="key")
+    same_key = Window.partitionBy("key", "contact")
     groups = keyed.withColumns(
         {
             "b": F.min("leader").over(same_key),
@@ -117,10 +154,10 @@ def _similar_spellings(spellings: DataFrame, is_weak: Column) -> DataFrame:
         }
     )
     linked = groups.where("shared").withColumn("doubts", F.count_if("disagrees").over(same_key)).where("doubts = 0")
-    return linked.select(F.col("leader").alias("a"), "b", "kind").distinct()
+    return linked.select(F.col("leader").alias("a"), "b", "kind", "score").distinct()
 
 
-def _name_keys(is_weak: Column) -> Column:
+def _name_keys() -> Column:
     """The keys that spellings of one name have in common, each with the part of the name that it has ``left_out``.
 
     A key links its spellings only if all that know the part left out agree on it: "J. Park" joins "Jo Park" unless
@@ -142,7 +179,7 @@ def _name_keys(is_weak: Column) -> Column:
         F.transform(surnames, lambda surname: key(initial, surname, spelled_out)),
         F.array(key(unknown, stem, first), key(spelled_out, unknown, stem)),
     )
-    return F.when(is_weak, exact).otherwise(F.flatten(F.array_compact(tolerant)))
+    return F.flatten(F.array_compact(tolerant))
 
 
 def _whole_name() -> Column:
