@@ -6,6 +6,7 @@ import json
 import math
 import random
 from decimal import Decimal
+from importlib.resources import files
 from string import ascii_lowercase
 
 import numpy as np
@@ -14,19 +15,35 @@ from pyspark.sql import functions as F
 
 from tests.compare import database, rows_of
 from tidemark.functions.people import plain_email, plain_phone
-from tidemark.models import CategoryEffects, LinearModel
+from tidemark.models import CategoryEffects, LinearModel, LogisticModel
 from tidemark.operators.drafting import draft_config
 from tidemark.operators.identity import match_people
 from tidemark.rentals.learning import predictions, rules
 from tidemark.rentals.reports.leasing import match_residents_fuzzy
+from tidemark.session import small_frame
+from tidemark.sources import scratch
 
 
 def log_error(predicted, actual):
     return np.abs(np.log(predicted.astype(float) / actual.astype(float)))
 
 
+def by_sql(folder, query):
+    """The rows of a query over the cleaned views of the plain SQL."""
+    views = (files("tidemark.rentals") / "cleaned_tables.sql").read_text(encoding="utf-8")
+    return database(folder).sql(f"{views}\n{query}").fetchall()
+
+
+def ids_by_sql(folder, query):
+    return sorted(row[0] for row in by_sql(folder, query))
+
+
 def test_predicted_costs_beat_the_estimates(spark, sample_folder):
-    orders = predictions.predict_work_order_cost(spark, sample_folder).where("actual_cost_usd > 0").toPandas()
+    orders = predictions.predict_work_order_cost(spark, sample_folder).toPandas()
+    recent = "SELECT work_order_id FROM current_work_order WHERE created_date > '2025-06-30' AND estimated_cost_usd > 0"
+    assert sorted(orders.work_order_id) == ids_by_sql(sample_folder, recent)
+    invoiced = ids_by_sql(sample_folder, f"{recent} AND work_order_status = 'COMPLETED' AND actual_cost_usd > 0")
+    orders = orders[orders.work_order_id.isin(invoiced)]
     baseline = log_error(orders.estimated_cost_usd, orders.actual_cost_usd).mean()
     assert log_error(orders.predicted_cost_usd, orders.actual_cost_usd).mean() <= 0.65 * baseline
 
@@ -39,12 +56,20 @@ def test_volume_forecasts_beat_each_tables_median(spark, sample_folder):
     )
     baseline = log_error(loads.table_name.map(dict(medians.fetchall())), loads.rows_loaded).mean()
     assert log_error(loads.expected_rows, loads.rows_loaded).mean() <= 0.65 * baseline
+    assert sorted(loads.audit_id) == ids_by_sql(
+        sample_folder,
+        "SELECT audit_id FROM load_audit_log WHERE pipeline_status = 'SUCCESS' AND rows_loaded > 0 "
+        "QUALIFY started_at >= '2025-12-01' AND min(started_at) OVER (PARTITION BY table_name) < '2025-12-01'",
+    )
 
 
 def test_expected_rents_beat_any_single_rent(spark, sample_folder):
     leases = predictions.rent_anomaly_scores(spark, sample_folder).toPandas()
-    logs = np.log(leases.monthly_rent_usd.astype(float))
-    assert leases.anomaly_score.median() <= 0.3 * (logs - logs.median()).abs().median()
+    usable = "FROM current_lease SEMI JOIN current_property USING (property_id) WHERE monthly_rent_usd > 0"
+    recent = f"SELECT lease_id {usable} AND lease_start_date >= '2025-01-01'"
+    assert sorted(leases.lease_id) == ids_by_sql(sample_folder, recent)
+    [[usual]] = by_sql(sample_folder, f"SELECT median(monthly_rent_usd) {usable} AND lease_start_date < '2025-01-01'")
+    assert leases.anomaly_score.median() <= 0.3 * log_error(np.array(usual), leases.monthly_rent_usd).median()
     assert np.allclose(leases.anomaly_score, log_error(leases.expected_rent_usd, leases.monthly_rent_usd))
 
 
@@ -54,6 +79,23 @@ def test_failing_inspections_get_higher_probabilities(spark, sample_folder):
     rank_sum = visits.fail_probability.rank()[visits.failed].sum()
     area_under_curve = (rank_sum - failed * (failed + 1) / 2) / (failed * passed)
     assert area_under_curve >= 0.8
+    assert sorted(visits.inspection_id) == ids_by_sql(
+        sample_folder,
+        "SELECT inspection_id FROM current_inspection "
+        "WHERE inspection_date >= '2025-07-01' AND pass_fail_indicator IN ('PASS', 'FAIL')",
+    )
+
+
+@pytest.mark.parametrize(("rows", "rate"), [(0, 0.5), (1, 1.0), (45, 0.1), (1000, 0.1), (1000, 0.0)])
+def test_probabilities_stay_between_0_and_1_for_any_training_set(frame, tmp_path, rows, rate):
+    draw = random.Random(rows)
+    examples = [(draw.choice("abcdef"), draw.gauss(0, 1), float(draw.random() < rate)) for _ in range(rows)]
+    training = frame("kind string, x double, y double", *examples)
+    model = LogisticModel.fit(training, "y", [["kind"]], ["x"], str(tmp_path))
+    inputs = [(kind, x) for kind in ("a", "b", "new", None) for x in (-1e300, 0.0, 1e300, math.nan, None)]
+    probabilities = rows_of(model.predict(frame("kind string, x double", *inputs), "p"), "p")
+    assert all(0 < probability < 1 for probability in probabilities)
+    assert np.median(probabilities) == pytest.approx(rate, abs=0.15)
 
 
 def test_an_inspections_own_result_does_not_reach_its_prediction(frame):
@@ -63,7 +105,7 @@ def test_an_inspections_own_result_does_not_reach_its_prediction(frame):
     def inputs_of_last_day(score, failed):
         schema = "inspection_id int, property_id string, n int, overall_score double, failed boolean"
         visits = frame(schema, (1, "h", 0, 70.0, True), (2, "h", 5, score, failed), (3, "h", 5, score, failed))
-        return rows_of(predictions.record_before(visits.select("*", day), orders))[-1]
+        return rows_of(predictions.record_before(visits.select("*", day), orders, 80.0, 0.15))[-1]
 
     assert inputs_of_last_day(10.0, True) == inputs_of_last_day(99.0, False)
 
@@ -95,7 +137,8 @@ def test_a_regression_learns_a_slope_and_survives_having_no_rows(spark, frame, t
     inputs = [(draw.choice("ab"), draw.uniform(-1, 1)) for _ in range(400)]
     on_the_line = [(kind, x, (kind == "a") + x / 2) for kind, x in inputs]
     training = frame("kind string, x double, y double", *on_the_line, ("a", 0.0, 99.0))
-    for name, rows, expected in (("full", training, [1.5, 0.0]), ("empty", training.limit(0), [0.0, 0.0])):
+    at_the_median = np.median([x for _, x in inputs]) / 2
+    for name, rows, expected in (("full", training, [1.5, at_the_median]), ("empty", training.limit(0), [0.0, 0.0])):
         LinearModel.fit(rows, "y", [["kind"]], ["x"], str(tmp_path / name))
         model = LinearModel.load(spark, str(tmp_path / name))
         scored = model.predict(frame("kind string, x double", ("a", 1.0), ("b", None)), "y")
@@ -161,6 +204,43 @@ def test_made_up_people_are_told_apart_and_followed_through_typos(frame):
     assert rows_of(found, "id", "person_id") == [(row[0], row[0] // 10 * 10) for row in rows]
 
 
+def test_no_number_of_holders_removes_a_contact_but_a_common_name_weakens_it(spark):
+    # Made-up people, each twice in a home of many others. Only Kim Lee has namesakes in further homes.
+    def crowd(home, size):
+        surname = "translate(string(id), '0123456789', 'abcdefghij')"
+        return spark.range(size).selectExpr(f"'{home}' || id", f"'{home}'", surname, f"'{home}'")
+
+    named = {"ann": ("Miller", "small"), "bo": ("Stone", "large"), "kim": ("Lee", "large")}
+    twice = [(f"{first}{copy}", first, last, home) for first, (last, home) in named.items() for copy in (1, 2)]
+    namesakes = [(f"namesake{number}", "kim", "Lee", f"home{number}") for number in range(9)]
+    records = small_frame(spark, twice + namesakes, "id string, first string, last string, home string")
+    records = records.union(crowd("small", 20)).union(crowd("large", 30_000))
+
+    def matches(**options):
+        found = match_people(records, "id", "first", "last", {"home": F.col("home")}, ["home"], **options)
+        return dict(found.where("id != person_id").select("id", "score").collect())
+
+    assert sorted(matches()) == ["ann2", "bo2"]
+    scores = matches(min_score=0)
+    assert 1 > scores["ann2"] > scores["bo2"] > 0.5 > scores["kim2"] > 0
+
+
+def test_no_name_or_contact_is_written_to_the_shared_folder(frame, monkeypatch):
+    written, write_folder = [], scratch.write_folder
+
+    def recording(*arguments, **metrics):
+        folder = write_folder(*arguments, **metrics)
+        written.append(str(folder.read().collect()))
+        return folder
+
+    monkeypatch.setattr(scratch, "write_folder", recording)
+    # A made-up person.
+    records = frame("id int, first string, last string", (1, "Secretia", "Secret"), (2, "Secretya", "Secret"))
+    found = match_people(records, "id", "first", "last", {"email": F.lit("secret@example.test")})
+    assert rows_of(found, "person_id") == [1, 1]
+    assert written and "secret" not in "".join(written).lower()
+
+
 def test_returning_residents_are_found(spark, sample_folder):
     people = match_residents_fuzzy(spark, sample_folder).toPandas()
     # The number in a sample resident's mail address is the same whenever that person returns.
@@ -221,3 +301,11 @@ def test_drafted_casts_lose_nothing_and_leave_room(frame):
     casts = [column.get("cast") for column in entry["transforms"]]
     assert casts == ["INTEGER", "NUMBER(9,3)", "VARCHAR(20)", None, None, "FLOAT"]
     assert (entry["primary_keys"], empty["quality_checks"]) == (["id"], [])
+
+
+@pytest.mark.parametrize("codes", [35, 40, 200])
+def test_a_drafted_list_holds_every_frequent_code(spark, codes):
+    table = spark.range(codes * 20).selectExpr(f"'CODE' || id % {codes} AS state")
+    (entry,) = draft_config({"T": table}, "TEST")["tables"]
+    (listed,) = [check["values"] for check in entry["quality_checks"] if check["type"] == "accepted_values"]
+    assert listed == sorted(f"CODE{number}" for number in range(codes))

@@ -34,10 +34,9 @@ MOST = 0.9
 NEARLY_ALL = 0.97
 # Text with at most this share of fractions is a count. An amount has more, and must not be rounded to whole numbers.
 STRAY_FRACTIONS = 0.01
-# A code is accepted if it has this share of a column's values, and a list has at most this many codes.
+# A code is accepted if it has this share of a column's values. The sketch tracks ten times as many as can have it.
 CODE_SHARE = 0.005
-MAX_CODES = 30
-TRACKED_VALUES = 2_000
+TRACKED_VALUES = round(10 / CODE_SHARE)
 # Text that is too long fails a load, so a limit leaves this much room beyond the longest value seen.
 TEXT_HEADROOM = 1.5
 TEXT_LIMITS = (10, 20, 30, 50, 100, 255, 1000, 4000)
@@ -179,6 +178,6 @@ def _figures(cells: DataFrame) -> DataFrame:
         share(moment != moment.cast("date")).alias("times"),
         share((text.contains("@") & matches_whole(text, _EMAIL)) | is_phone).alias("contacts"),
         F.percentile_approx(F.when(F.abs(number) < float("inf"), number), [0.05, 0.95], 1000).alias("usual"),
-        commonest(text, MAX_CODES).alias("values"),
+        commonest(text, round(1 / CODE_SHARE)).alias("values"),
         commonest(F.regexp_replace(text, "[1-9]", "0"), 1).alias("shapes"),
     )
