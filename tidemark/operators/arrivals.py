@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import hour_of, month_of, whole_seconds_between
-from tidemark.operators.frames import lookup, stacked
+from tidemark.operators.frames import stacked
 from tidemark.operators.ordered import Ordering, exact_quantiles
+from tidemark.operators.skew import spread_join
 from tidemark.sources.scratch import materialize
 
 
@@ -85,4 +86,4 @@ def _with_marks(arrivals: DataFrame) -> DataFrame:
     by_landing = Ordering(["table_name"], ["landed_at"], "hour")
     marks = by_landing.max_before(deliveries.withColumn("hour", hour_of(F.col("landed_at"))), F.col("newest"), "mark")
     # Written down, the marks have a known size. If deliveries are few, the rows are then joined without a shuffle.
-    return lookup(rows, materialize(marks.select(*delivery, "mark"), "marks").read(), delivery)
+    return spread_join(rows, materialize(marks.select(*delivery, "mark"), "marks").read(), delivery, "left")

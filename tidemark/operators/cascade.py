@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.errors import SpecError
 from tidemark.operators.checks import breaks_a_rule
 from tidemark.operators.frames import union_all
+from tidemark.operators.skew import flag_listed
 from tidemark.session import concurrently
 from tidemark.sources.scratch import Written
 from tidemark.specs import References, TableSpec
@@ -38,7 +39,7 @@ def rejected_records(
         dependents = {}
         for spec in specs:
             hits = [
-                _referring(records[spec.name], column, fresh[parent.name], parent, "left_semi").select(spec.record_id)
+                _referring(records[spec.name], column, fresh[parent.name], parent, found=True).select(spec.record_id)
                 for column, parent in parents[spec.name]
                 if parent.name in fresh
             ]
@@ -69,16 +70,16 @@ def _directly_rejected(
     rows, broken = records[spec.name], breaks_a_rule(spec)
     own = rows.where(broken).select(spec.record_id, F.lit(OWN).alias("reason"))
     orphans = [
-        _referring(rows.where(~broken), column, records[parent.name], parent, "left_anti").select(spec.record_id)
+        _referring(rows.where(~broken), column, records[parent.name], parent, found=False).select(spec.record_id)
         for column, parent in parents
     ]
     return own.union(union_all(orphans).distinct().withColumn("reason", F.lit(ORPHAN))) if orphans else own
 
 
-def _referring(children: DataFrame, column: str, targets: DataFrame, parent: TableSpec, how: str) -> DataFrame:
-    # Both sides are plain scans, so adaptive execution can split a parent with many children.
-    keys = targets.select(F.col(parent.record_id).alias("_parent"))
-    return children.where(F.isnotnull(column)).join(keys, F.col(column) == F.col("_parent"), how)
+def _referring(children: DataFrame, column: str, targets: DataFrame, parent: TableSpec, found: bool) -> DataFrame:
+    """The children whose non-null reference is among the ``targets``, or those whose reference is not."""
+    flagged = flag_listed(children.where(F.isnotnull(column)), column, targets.select(parent.record_id), "_found")
+    return flagged.where(F.col("_found") == found)
 
 
 def _written(frames: Mapping[str, DataFrame], hold: Callable[[DataFrame], Written]) -> dict[str, Written]:

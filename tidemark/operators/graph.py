@@ -1,7 +1,7 @@
 """Chains and clusters of linked records, in a number of passes that is logarithmic in their length.
 
-Every pass is written to the shared folder. That keeps plans short, lets a lost executor cost at most one
-pass, and makes both sides of each join a plain scan, whose hot keys adaptive execution can split.
+Every pass is written to the shared folder for as long as the job runs. That keeps plans short, and lets a lost
+executor cost at most one pass. Nodes with very many links are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.errors import TidemarkError
-from tidemark.operators.frames import lookup, union_all
+from tidemark.operators.frames import union_all
+from tidemark.operators.skew import spread_join
 from tidemark.sources.scratch import materialize, temporary_tables
 
 
@@ -21,7 +22,7 @@ def clusters(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """
     labels = _component_labels(edges)
     summary = labels.groupBy("label").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    members = lookup(labels, summary, ["label"]).select(F.col("node").alias(node), "cluster_id", "cluster_size")
+    members = spread_join(labels, summary, ["label"], spread_by=["node"]).drop("label").withColumnRenamed("node", node)
     return nodes.join(members, node, "left").withColumns(
         {"cluster_id": F.coalesce("cluster_id", node), "cluster_size": F.coalesce("cluster_size", F.lit(1))}
     )
@@ -32,24 +33,26 @@ def chain_roots(links: DataFrame) -> DataFrame:
 
     In each pass a node that has not reached its root takes over its ancestor's ancestor, doubling its reach.
     """
-    start = materialize(links.selectExpr("node", "parent AS root", "1L AS steps", "false AS done"), "chains")
-    pending, remaining, finished = start.read(), start.rows, []
-    while remaining:
-        if len(finished) > start.rows.bit_length():
-            raise TidemarkError("the links form a cycle")
-        ancestors = union_all([pending, *finished]).select(
-            F.col("node").alias("root"), F.struct("root", "steps", "done").alias("further")
-        )
-        advanced = pending.join(ancestors, "root", "left").select(
-            "node",
-            F.coalesce("further.root", "root").alias("root"),
-            (F.col("steps") + F.zeroifnull("further.steps")).alias("steps"),
-            F.coalesce("further.done", F.lit(True)).alias("done"),
-        )
-        result = materialize(advanced, "chains", remaining=F.count_if(~F.col("done")))
-        finished.append(result.read().where("done"))
-        pending, remaining = result.read().where("NOT done"), result.metrics["remaining"]
-    return union_all(finished or [pending]).drop("done")
+    with temporary_tables(links.sparkSession) as hold:
+        start = hold(links.selectExpr("node", "parent AS root", "1L AS steps", "false AS done"))
+        pending, remaining, finished = start.read(), start.rows, []
+        while remaining:
+            if len(finished) > start.rows.bit_length():
+                raise TidemarkError("the links form a cycle")
+            result = hold(_jumped(pending, union_all([pending, *finished])), remaining=F.count_if(~F.col("done")))
+            finished.append(result.read().where("done"))
+            pending, remaining = result.read().where("NOT done"), result.metrics["remaining"]
+        return materialize(union_all(finished or [pending]).drop("done"), "chains").read()
+
+
+def _jumped(pending: DataFrame, known: DataFrame) -> DataFrame:
+    ancestors = known.select(F.col("node").alias("root"), F.struct("root", "steps", "done").alias("further"))
+    return spread_join(pending, ancestors, ["root"], "left").select(
+        "node",
+        F.coalesce("further.root", "root").alias("root"),
+        (F.col("steps") + F.zeroifnull("further.steps")).alias("steps"),
+        F.coalesce("further.done", F.lit(True)).alias("done"),
+    )
 
 
 def _component_labels(edges: DataFrame) -> DataFrame:
@@ -66,7 +69,7 @@ def _component_labels(edges: DataFrame) -> DataFrame:
 
         labels = passes.pop()
         for leaders in reversed(passes):
-            later = leaders.join(labels.toDF("label", "final"), "label", "left")
+            later = spread_join(leaders, labels.toDF("label", "final"), ["label"], "left", ["node"])
             labels = later.select("node", F.coalesce("final", "label").alias("label"))
         return materialize(labels, "labels").read()
 
@@ -86,8 +89,9 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        edges = edges.join(leaders.toDF(end, "label"), end).withColumn(end, F.col("label")).drop("label")
+    for end, other_end in (("a", "b"), ("b", "a")):
+        merged = spread_join(edges, leaders.toDF(end, "label"), [end], spread_by=[other_end])
+        edges = merged.withColumn(end, F.col("label")).drop("label")
     return edges
 
 

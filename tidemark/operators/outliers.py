@@ -6,11 +6,13 @@ exactly on a limit is judged exactly, and the same way however the rows are part
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.frames import lookup, union_all
-from tidemark.sources.scratch import materialize
+from tidemark.sources.scratch import Written, materialize, temporary_tables
 
 
 def clipped_bounds(rows: DataFrame, group: str, amount: str, sigmas: int = 3, max_passes: int = 10) -> DataFrame:
@@ -26,8 +28,10 @@ def clipped_bounds(rows: DataFrame, group: str, amount: str, sigmas: int = 3, ma
     amount_type = rows.schema[amount].dataType
     unit = 10**amount_type.scale
     amounts = rows.where(F.isnotnull(amount)).withColumn("units", (F.col(amount) * unit).cast("bigint"))
-    histogram = materialize(amounts.groupBy(group, "units").count(), "amounts").read()
-    return _settled_moments(histogram, group, sigmas, max_passes).select(
+    with temporary_tables(rows.sparkSession) as hold:
+        histogram = hold(amounts.groupBy(group, "units").count()).read()
+        settled = materialize(_settled_moments(histogram, group, sigmas, max_passes, hold), "moments").read()
+    return settled.select(
         group,
         "passes",
         "kept",
@@ -37,7 +41,9 @@ def clipped_bounds(rows: DataFrame, group: str, amount: str, sigmas: int = 3, ma
     )
 
 
-def _settled_moments(histogram: DataFrame, group: str, sigmas: int, max_passes: int) -> DataFrame:
+def _settled_moments(
+    histogram: DataFrame, group: str, sigmas: int, max_passes: int, hold: Callable[..., Written]
+) -> DataFrame:
     """Each group's moments when clipping ends for it, with its ``initial`` rows and the ``passes`` it took."""
     low, high, floor, ceiling = map(F.col, ("low", "high", "floor", "ceiling"))
     # The limits never widen beyond the remaining values, so a removed value cannot return.
@@ -47,7 +53,7 @@ def _settled_moments(histogram: DataFrame, group: str, sigmas: int, max_passes:
     moments, settled = _moments(histogram, [group]).withColumn("initial", F.col("kept")), []
     for passes in range(max_passes + 1):
         goes_on = has_outlier & F.lit(passes < max_passes)
-        groups = materialize(moments.withColumns(limits), "moments", going_on=F.count_if(goes_on))
+        groups = hold(moments.withColumns(limits), going_on=F.count_if(goes_on))
         going_on = groups.metrics["going_on"]
         if going_on < groups.rows or not going_on:
             settled.append(groups.read().where(~goes_on).withColumn("passes", F.lit(passes)))

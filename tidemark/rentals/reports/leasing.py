@@ -9,9 +9,9 @@ from tidemark.functions.calendar import MonthStarts
 from tidemark.functions.masking import sha256_mask
 from tidemark.functions.people import plain_email, plain_phone
 from tidemark.operators.diagnostics import tidy_key
-from tidemark.operators.frames import lookup
 from tidemark.operators.graph import chain_roots
 from tidemark.operators.identity import match_people, shared_contact_clusters
+from tidemark.operators.skew import spread_join
 from tidemark.operators.versions import latest_rows, monthly_versions, narrowed
 from tidemark.rentals.raw import REPORTING_MONTHS, RawTables
 from tidemark.rentals.tables import LEASE, PROPERTY, RESIDENT
@@ -60,23 +60,18 @@ def lease_renewal_chains(spark: SparkSession, folder: str) -> DataFrame:
     held = leases.dropna(subset=tenancy)
     next_start = F.date_add("lease_end_date", 1).alias("lease_start_date")
     ended = held.groupBy(*tenancy, next_start).agg(F.min("lease_id").alias("parent"))
-    links = lookup(held, ended, [*tenancy, "lease_start_date"], "inner").selectExpr("lease_id AS node", "parent")
+    links = spread_join(held, ended, [*tenancy, "lease_start_date"]).selectExpr("lease_id AS node", "parent")
 
-    rooted = leases.join(chain_roots(links), F.col("lease_id") == F.col("node"), "left").select(
+    terms = F.struct("lease_id", "lease_start_date", "monthly_rent_usd")
+    roots = leases.select(F.col("lease_id").alias("root"), terms.alias("first"))
+    renewals = spread_join(chain_roots(links), roots, ["root"])
+    first = F.coalesce("first", terms)
+    return leases.join(renewals, F.col("lease_id") == F.col("node"), "left").select(
         "lease_id",
-        F.coalesce("root", "lease_id").alias("root_lease_id"),
+        first["lease_id"].alias("root_lease_id"),
         F.zeroifnull("steps").cast("int").alias("renewal_number"),
-        "monthly_rent_usd",
-    )
-    roots = leases.selectExpr(
-        "lease_id AS root_lease_id", "lease_start_date AS tenancy_start", "monthly_rent_usd AS first_rent"
-    )
-    return rooted.join(roots, "root_lease_id").select(
-        "lease_id",
-        "root_lease_id",
-        "renewal_number",
-        "tenancy_start",
-        (F.col("monthly_rent_usd") - F.col("first_rent")).alias("rent_change_usd"),
+        first["lease_start_date"].alias("tenancy_start"),
+        (F.col("monthly_rent_usd") - first["monthly_rent_usd"]).alias("rent_change_usd"),
     )
 
 
