@@ -29,7 +29,7 @@ def test_the_view_is_empty_without_a_log_and_sees_files_that_others_add(spark, s
     assert (without_log.count(), reader.table("audit_summary").count()) == (0, 0)
 
     log.write.parquet(str(tmp_path / "load_audit_log.parquet"))
-    audit_summary(reader, str(tmp_path))
+    assert reader.table("audit_summary").count() == log.count()
     log.write.parquet(str(tmp_path / "load_audit_log.parquet"), mode="append")
     assert reader.table("audit_summary").count() == 2 * log.count()
     assert reader.table("audit_summary").dtypes == without_log.dtypes

@@ -18,6 +18,11 @@ CASES = [
     ("v int", [-1, 0, 1], Range("v", high=0), 1),
     ("v double", [1e19, 1e21], Range("v", high=10**20), 1),
     ("v date", [date(2023, 12, 31), date(2024, 1, 1)], Range("v", low=date(2024, 1, 1)), 1),
+    ("v int, w int", [(1, 2), (2, 2), (5, 2), (4, 2), (-1, None), (9, None)], Range("v", "w", "2 * w"), 2),
+    ("v int, w int", [(-1, None), (9, None)], Range("v", 0, "w"), 1),
+    ("v date", [date(2024, 1, 1), date(2024, 1, 2)], Range("v", high="current_date").as_of(date(2024, 1, 1)), 1),
+    ("v string", ["12", "1a", "٣", ":", "12\n"], Matches("v", "[[:digit:]]+"), 4),
+    ("v string", ["a_B", "a b", "[:x:]"], Matches("v", r"[^[:space:][:digit:]]+|\[:x:]"), 1),
     ("v string", ["K1", "xK1y", "K1\n", "X", "", None], Matches("v", "K[0-9]|X"), 3),
     ("v string", ["OPEN", "open", "", "it's", None], AcceptedValues("v", ["OPEN", "it's"]), 2),
     ("v bigint", [12, 13], AcceptedValues("v", [12]), 1),

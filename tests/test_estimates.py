@@ -110,3 +110,11 @@ def test_the_sample_does_not_depend_on_partitioning(spark):
     one, many = (sketches.sampled_failures(rows.repartition(n), rules, F.col("id")).collect() for n in (1, 7))
     assert one == many
     assert one[0].estimated_failures == pytest.approx(10_000, rel=0.1)
+
+
+def test_files_of_one_name_in_many_partition_folders_are_sampled_independently(spark, sample_folder, tmp_path):
+    orders = RawTables(spark, sample_folder).read("WORK_ORDER").limit(1500).coalesce(1)
+    in_threes = orders.withColumn("part", F.floor(F.monotonically_increasing_id() / 3))
+    in_threes.write.partitionBy("part").parquet(str(tmp_path / "raw_work_order.parquet"))
+    (sampled,) = set(rows_of(estimates.sampled_quality_estimate(spark, str(tmp_path)), "sampled_rows"))
+    assert abs(sampled - 150) <= 1.5 * math.sqrt(1500) + 2

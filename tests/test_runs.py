@@ -185,7 +185,7 @@ def test_the_mark_is_read_from_the_newest_append_and_survives_repairs(zones, hom
 
     def mark_and_writes_read():
         base = table.snapshot()
-        return stored_mark(table, base, HOME), len(base.holding_greatest("changed_at").paths)
+        return stored_mark(table, base, HOME), len(base.holding_greatest("changed_at").folders)
 
     for batch_id, changed in (("b1", 2), ("b2", 4), ("b3", 6), ("nothing new", 6)):
         load_tables(zones, Batch(batch_id), ["HOME"], source=homes(home("h1", changed)))

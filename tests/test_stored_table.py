@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -82,27 +83,46 @@ def test_a_replayed_micro_batch_is_stored_once(table, frame):
     assert table.read().count() == 3
 
 
-def test_updates_and_deletes_rewrite_only_the_files_they_touch(spark, table):
-    table.append(spark.range(0, 8, numPartitions=4).withColumn("tag", F.lit(None).cast("string")))
-    before = set(table.read().inputFiles())
+def test_updates_and_deletes_rewrite_only_the_folders_they_touch(spark, table):
+    for first in range(0, 8, 2):
+        table.append(spark.range(first, first + 2).withColumn("tag", F.lit(None).cast("string")))
+    before = set(table.snapshot().folders)
     assert table.update(F.col("id") == 0, {"tag": F.lit("gone")}) == 1
-    assert len(before - set(table.read().inputFiles())) == 1
+    assert len(before - set(table.snapshot().folders)) == 1
     assert table.delete(F.col("tag") == "gone") == 1
     assert table.delete(F.col("id") == 7) == 1
-    assert len(before - set(table.read().inputFiles())) == 2
+    assert len(before - set(table.snapshot().folders)) == 2
     version = table.snapshot().version
     assert table.delete(F.col("id") == 99) == 0
     assert (rows_of(table.read(), "id"), table.snapshot().version) == ([1, 2, 3, 4, 5, 6], version)
 
+    dead = {file for folder in table.unused_folders() for file in Path(folder).glob("*.parquet")}
+    assert len(set(Path(table.path).rglob("*.parquet")) - dead) == len(table.read().inputFiles())
 
-def test_a_dominant_clustering_value_is_spread_over_files(spark, tmp_path):
+
+def test_only_folders_that_this_run_wrote_are_ever_removed(spark, table):
+    table.replace(spark.range(2))
+    table.replace(spark.range(3))
+    foreign = Path(table.path, "data", "written-by-another-run")
+    foreign.mkdir()
+    assert table.remove_own_unused_folders() == table.unused_folders() == [str(foreign)]
+    assert table.read().count() == 3
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_the_files_of_a_write_follow_each_other_and_share_out_a_dominant_value(spark, tmp_path, adaptive):
     table = StoredTable(spark, str(tmp_path), cluster_by=["market"])
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 2 = 0, -1, id % 50) AS market", "hash(id) AS v")
-    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
-        table.replace(rows)
-    files = dict(table.read().groupBy("market").agg(F.count_distinct("_metadata.file_name")).collect())
-    assert files[-1] > 2
-    assert min(files.values()) == 1
+    markets = spark.range(0, 60_000, numPartitions=8).withColumn("market", F.expr("if(id % 2 = 0, -1, id % 50)"))
+    identical_if_dominant = markets.selectExpr("market", "if(market < 0, 0, hash(id)) AS v")
+    small_files = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+    small_files["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "100b"
+    with session_settings(spark, {"spark.sql.adaptive.enabled": adaptive, **small_files}):
+        assert table.replace(identical_if_dominant) == 60_000
+    per_file = table.read().groupBy("_metadata.file_name")
+    ranges = rows_of(per_file.agg(F.min("market"), F.max("market")).drop("file_name"))
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
+    assert sum(low == -1 for low, _ in ranges) > 2
+    assert sum(high > 0 for _, high in ranges) > 2
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):

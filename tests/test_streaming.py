@@ -13,8 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tests.compare import in_order, rows_of
 from tests.homes import RAW_HOME, VISIT, day, home
-from tidemark.rentals.streams.replay import replay
 from tidemark.sources.audit_log import AuditLog, LoadRecord
+from tidemark.sources.scratch import scratch_path
 from tidemark.specs.batch import Batch
 from tidemark.streaming import (
     DailyRuleCounts,
@@ -25,9 +25,20 @@ from tidemark.streaming import (
     append_stream,
     read_deliveries,
     run_available,
+    upsert_stream,
 )
 
 
+def replay(spark, job, *inputs):
+    """Run a job, which takes one stream per input, anew after each round of deliveries has landed."""
+    inboxes = [scratch_path(spark, "inbox") for _ in inputs]
+    for arriving in zip(*inputs, strict=True):
+        landing = dict(zip(inboxes, arriving, strict=True))
+        for inbox, rows in landing.items():
+            rows.write.parquet(inbox, mode="append")
+        run_available(spark, job(*(read_deliveries(spark, inbox, rows.schema) for inbox, rows in landing.items())))
+
+
 @contextmanager
 def crashing_after_each_micro_batch():
     """Streams that are built in the block store a micro-batch and then fail, before their progress is saved."""
@@ -60,6 +71,17 @@ def test_a_micro_batch_that_is_replayed_after_a_crash_is_stored_once(spark, zone
     assert zones.cleaned("HOME").read().count() == 4
     run()
     assert rows_of(zones.cleaned("HOME").read(), "home_id") == [None, "a", "a", "late"]
+    assert rows_of(zones.audit_log.read(), "rows_loaded", "pipeline_status") == [(4, "SUCCESS")]
+
+
+@pytest.mark.parametrize("job", [append_stream, upsert_stream])
+def test_a_replayed_micro_batch_is_logged_once(spark, zones, frame, tmp_path, job):
+    inbox = str(tmp_path / "inbox")
+    frame(RAW_HOME, home("a", 1), home("b", 1)).write.parquet(inbox)
+    with crashing_after_each_micro_batch(), pytest.raises(StreamingQueryException, match="crashed"):
+        run_available(spark, job(zones, "HOME", read_deliveries(spark, inbox, RAW_HOME)))
+    run_available(spark, job(zones, "HOME", read_deliveries(spark, inbox, RAW_HOME)))
+    assert rows_of(zones.audit_log.summary(), "rows_loaded", "health_status") == [(2, "HEALTHY")]
 
 
 @pytest.mark.parametrize("watched", ["days", "repeats", "parents", "health"])
@@ -122,6 +144,8 @@ def test_repeats_are_found_when_rows_come_in_any_order(spark, zones, frame):
         if len(landings) > 1:
             expected.append((key, len(landings), *[*sorted(filter(None, landings)), None, None][:2]))
     assert rows_of(monitor.read()) == in_order(expected)
+    state = spark.read.format("statestore").load(zones.stream_progress(monitor.name))
+    assert state.count() == len({row[0] for row in rows})
 
 
 def test_a_parent_that_is_read_late_still_counts_by_when_it_landed(spark, zones, frame):
@@ -136,3 +160,14 @@ def test_a_parent_that_is_read_late_still_counts_by_when_it_landed(spark, zones,
     monitor = LateParents(zones, "VISIT", VISIT.checks[0])
     replay(spark, monitor.watch, children, parents)
     assert rows_of(monitor.read()) == [("a", 2, day(1), day(3)), ("never", 2, day(3), None)]
+
+
+def test_a_micro_batch_of_one_row_writes_one_finding_however_many_are_stored(spark, zones, frame):
+    schema = "id int, home string, landed timestamp_ntz"
+    orphans = [frame(schema, *((0, f"h{n}", day(1)) for n in range(200))), frame(schema, (0, "h7", day(2)))]
+    monitor = LateParents(zones, "VISIT", VISIT.checks[0])
+    replay(spark, monitor.watch, orphans, [frame(RAW_HOME, home("other", 1)), frame(RAW_HOME)])
+    first, second = (monitor.unmet.snapshot(version) for version in (1, 2))
+    assert second.folders[:-1] == first.folders
+    assert [monitor.unmet.read(state).count() for state in (first, second)] == [200, 201]
+    assert rows_of(monitor.read().where("violating_rows > 1")) == [("h7", 2, day(1), None)]

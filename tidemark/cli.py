@@ -14,7 +14,8 @@ from tidemark.errors import QualityGateError, SpecError, TidemarkError
 from tidemark.operators.alerts import freshness_alerts
 from tidemark.operators.audit import table_health
 from tidemark.operators.drafting import draft_config
-from tidemark.plans import upkeep
+from tidemark.plans import migration, upkeep
+from tidemark.plans.erasure import erase_records
 from tidemark.plans.gate import enforce_checks
 from tidemark.plans.loader import load_tables
 from tidemark.plans.run import retry_failed, run_batch
@@ -25,6 +26,7 @@ from tidemark.specs import INCREMENTAL, TableSpec
 from tidemark.specs.batch import DEFAULT_BATCH_ID, Batch, utc_now
 from tidemark.specs.config import read_domain
 from tidemark.streaming import append_stream, read_deliveries, run_available, upsert_stream
+from tidemark.streaming.loading import append_job
 
 logger = logging.getLogger(__name__)
 
@@ -60,7 +62,7 @@ def load(spark: SparkSession, options: Namespace) -> None:
 
 def check(spark: SparkSession, options: Namespace) -> None:
     """Only check the stored tables."""
-    enforce_checks(_zones(spark, options), options.batch_id, options.tables)
+    enforce_checks(_zones(spark, options), options.batch_id, options.tables, run_date=options.run_date)
 
 
 def retry(spark: SparkSession, options: Namespace) -> None:
@@ -75,7 +77,8 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     specs, job = zones.domain.select(options.tables), upsert_stream if options.merge else append_stream
     for spec in specs:
         stored = zones.cleaned(spec.name).snapshot()
-        if stored.paths and not stored.progress and not options.merge:
+        was_ingested = any(stream.startswith(append_job(spec)) for stream in stored.progress)
+        if stored.folders and not was_ingested and not options.merge:
             raise SpecError(f"table {spec.name} was loaded by other means; a first ingest would double its rows")
     for spec in specs:
         deliveries = read_deliveries(spark, zones.raw_path(spec), zones.raw(spec).schema)
@@ -87,7 +90,7 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
     zones, batch = _zones(spark, options), _batch(options)
     lookback = None if options.lookback_days is None else timedelta(days=options.lookback_days)
     for spec in _incremental_tables(zones, options):
-        rows = upkeep.backfill(zones, spec.name, _source(zones, options)(spec), batch, lookback)
+        rows = upkeep.backfill(zones, spec.name, _source(zones, options), batch, lookback)
         logger.info("%s: %d rows backfilled", spec.name, rows)
 
 
@@ -107,6 +110,20 @@ def recluster(spark: SparkSession, options: Namespace) -> None:
             upkeep.recluster(table)
 
 
+def migrate(spark: SparkSession, options: Namespace) -> None:
+    """Carry the stored tables over from an older spec file, without reading the raw zone."""
+    zones, old = _zones(spark, options), read_domain(options.old_spec)
+    for spec in zones.domain.select(options.tables):
+        if old.find(spec.name) and zones.cleaned(spec.name).exists():
+            logger.info("%s: %d rows migrated", spec.name, migration.migrate(zones, old.table(spec.name)))
+
+
+def erase(spark: SparkSession, options: Namespace) -> None:
+    """Erase records and the references to them, and print the replaced folders that must still be removed."""
+    for folder in erase_records(_zones(spark, options), options.table, spark.read.parquet(options.ids)):
+        print(folder)
+
+
 def health(spark: SparkSession, options: Namespace) -> None:
     """Show each table's newest load and whether its data is fresh."""
     zones = _zones(spark, options)
@@ -152,11 +169,12 @@ def _parser() -> ArgumentParser:
     option("--views", action="store_true", help="keep a view of each table in the Spark catalog")
 
     batched = ArgumentParser(add_help=False, parents=[in_zones])
-    batched.add_argument("--batch-id", default=DEFAULT_BATCH_ID, help="the name of the batch (default: %(default)s)")
+    option = batched.add_argument
+    option("--batch-id", default=DEFAULT_BATCH_ID, help="the name of the batch (default: %(default)s)")
+    option("--run-date", type=date.fromisoformat, default=utc_now().date(), help="default: today in UTC")
 
     loading = ArgumentParser(add_help=False, parents=[batched])
     option = loading.add_argument
-    option("--run-date", type=date.fromisoformat, default=utc_now().date(), help="default: today in UTC")
     option("--raw-format", default="parquet", help="the file format of the raw zone (default: %(default)s)")
     option("--raw-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a reader option")
     option("--raw-namespace", help="read the raw tables from this catalog namespace instead of the raw zone")
@@ -177,6 +195,10 @@ def _parser() -> ArgumentParser:
     options_of(backfill, loading)("--lookback-days", type=float, help="look only this far behind the high-water mark")
     options_of(rollback, in_zones)("--batch-id", required=True, help="the batch to undo")
     options_of(recluster, in_zones)
+    options_of(migrate, in_zones)("--old-spec", required=True, help="the spec file by which the tables were loaded")
+    option = options_of(erase, in_zones)
+    option("--from", dest="table", required=True, help="the table that holds the records")
+    option("--ids", required=True, help="a Parquet file or folder whose only column holds their ids")
     options_of(health, in_zones)
     option = options_of(draft)
     option("--folder", required=True, help="the folder that holds the raw tables")

@@ -15,10 +15,11 @@ from __future__ import annotations
 import re
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, StringType, StructType, VariantType
 
 from tidemark.errors import SpecError
 from tidemark.functions.columns import matches_whole
@@ -28,6 +29,8 @@ MALFORMED = "malformed"
 OVERFLOW = "overflow"
 FAULTS = (TOO_LONG, MALFORMED, OVERFLOW)
 
+FULL_PRECISION = 6
+
 # The text forms that convert, outer spaces aside. Spark's own casts are looser: they read "2024" as a
 # date and "1e3" or "NaN" as numbers.
 NUMBER_TEXT = r"[+-]?[0-9]+(?:\.[0-9]+)?"
@@ -191,10 +194,42 @@ class Date(Temporal):
 
 @dataclass(frozen=True)
 class Timestamp(Temporal):
-    """A wall-clock time without a zone, to the microsecond."""
+    """A wall-clock time without a zone. Digits of a second beyond ``precision``, or the microsecond, are cut off."""
 
+    precision: int = FULL_PRECISION
     spark_type = "timestamp_ntz"
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.precision <= 9:
+            raise SpecError(f"no timestamp has precision {self.precision}")
+
+    def convert(self, value: Column, source: DataType) -> Column:
+        moment = super().convert(value, source)
+        if self.precision >= FULL_PRECISION:
+            return moment
+        surplus = F.extract(F.lit("second"), moment) % F.lit(Decimal(1).scaleb(-self.precision))
+        return moment - F.make_dt_interval(secs=surplus)
+
+
+@dataclass(frozen=True)
+class Instant(Timestamp):
+    """A point in time. Wall-clock values and text are read in the session's time zone."""
+
+    spark_type = "timestamp"
+
+
+@dataclass(frozen=True)
+class Variant(ColumnType):
+    """A document or any other value with its own structure. A JSON null becomes null."""
+
+    spark_type = "variant"
+
+    def convert(self, value: Column, source: DataType) -> Column:
+        if isinstance(source, VariantType):
+            return F.when(~F.is_variant_null(value), value)
+        is_nested = isinstance(source, StructType | MapType | ArrayType)
+        return F.to_variant_object(value) if is_nested else value.try_cast(self.spark_type)
+
 
 @dataclass(frozen=True)
 class Boolean(ColumnType):
@@ -212,20 +247,33 @@ _TYPE_NAMES = {
     "string": (Text, 1),
     "varchar": (Text, 1),
     "text": (Text, 1),
+    "char": (Text, 1),
+    "character": (Text, 1),
+    "nchar": (Text, 1),
+    "nvarchar": (Text, 1),
     "bigint": (Integer, 0),
     "integer": (Integer, 0),
     "int": (Integer, 0),
+    "smallint": (Integer, 0),
+    "tinyint": (Integer, 0),
+    "byteint": (Integer, 0),
     "double": (Float, 0),
+    "doubleprecision": (Float, 0),
     "float": (Float, 0),
+    "real": (Float, 0),
     "decimal": (Number, 2),
     "number": (Number, 2),
     "numeric": (Number, 2),
     "date": (Date, 0),
-    "timestamp_ntz": (Timestamp, 0),
-    "timestamp": (Timestamp, 0),
-    "datetime": (Timestamp, 0),
+    "timestamp_ntz": (Timestamp, 1),
+    "timestamp": (Timestamp, 1),
+    "datetime": (Timestamp, 1),
+    "timestamp_ltz": (Instant, 1),
     "boolean": (Boolean, 0),
+    "variant": (Variant, 0),
 }
+# Without a length, these hold one character. They are never padded.
+_FIXED_TEXT_NAMES = ("char", "character", "nchar")
 
 
 def column_type(text: str, format: str | None = None) -> ColumnType:
@@ -237,11 +285,11 @@ def column_type(text: str, format: str | None = None) -> ColumnType:
     arguments = [int(number) for number in written[2].split(",")] if written[2] else []
     if len(arguments) > most:
         raise SpecError(f"column type {text!r} has too many arguments")
-    if format is None:
-        return kind(*arguments)
-    if not issubclass(kind, Temporal):
+    if issubclass(kind, Temporal):
+        return kind(format, *arguments)
+    if format is not None:
         raise SpecError(f"column type {text!r} takes no format")
-    return kind(format)
+    return Text(1) if written[1] in _FIXED_TEXT_NAMES and not arguments else kind(*arguments)
 
 
 def is_number_text(text: Column) -> Column:

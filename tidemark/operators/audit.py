@@ -74,6 +74,18 @@ def summary_query(log: str) -> str:
     """
 
 
+def newest_loads_query(log: str) -> str:
+    """The SQL for each table's newest load with its health. It shuffles only one row per table and task."""
+    return f"""
+        SELECT * EXCEPT (recency_rank), {_HEALTH_STATUS} AS health_status
+        FROM (
+            SELECT *, rank() OVER (PARTITION BY table_name ORDER BY started_at DESC NULLS FIRST) AS recency_rank
+            FROM {log}
+        )
+        WHERE recency_rank = 1
+    """
+
+
 def summarize_loads(log: DataFrame) -> DataFrame:
     """Every audit row with its ``health_status``, ``load_date``, ``load_hour`` and ``recency_rank``."""
     return log.sparkSession.sql(summary_query("{log}"), log=log)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import any_of, labels_where
 from tidemark.operators.frames import stacked, union_all
+from tidemark.operators.skew import flag_listed
 from tidemark.session import small_frame
 from tidemark.specs import ERROR, WARN, References, RowCheck, Rule, TableSpec, Unique, rules_of
 
@@ -137,10 +138,20 @@ def described(counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def broken_rules(spec: TableSpec) -> Column:
     """The tokens of the row rules that a cleaned row breaks, in rule order; null if it breaks none."""
-    broken: dict[str, list[Column]] = {}
-    for rule in rules_of([spec], RowCheck):
-        broken.setdefault(rule.token, []).append(rule.check.broken())
-    return labels_where({token: any_of(conditions) for token, conditions in broken.items()}, ", ")
+    return _tokens((rule, rule.check.broken()) for rule in rules_of([spec], RowCheck))
+
+
+def with_broken_rules(rows: DataFrame, spec: TableSpec, tables: CleanedTables, name: str) -> DataFrame:
+    """Add the tokens of the row rules and references that each row breaks, in rule order; null if it breaks none."""
+    judged, verdicts = rows, []
+    for rule in rules_of([spec]):
+        if isinstance(check := rule.check, RowCheck):
+            verdicts.append((rule, check.broken()))
+        elif isinstance(check, References):
+            parents, found = tables(check.parent_table).select(check.parent_column).distinct(), f"_found_{rule.ordinal}"
+            judged = flag_listed(judged, check.column, parents, found)
+            verdicts.append((rule, F.isnotnull(check.column) & ~F.col(found)))
+    return judged.select(*rows.columns, _tokens(verdicts).alias(name))
 
 
 def breaks_a_rule(spec: TableSpec, severity: str | None = None) -> Column:
@@ -156,6 +167,13 @@ def disposition(spec: TableSpec) -> Column:
     )
 
 
+def _tokens(verdicts: Iterable[tuple[Rule, Column]]) -> Column:
+    broken: dict[str, list[Column]] = {}
+    for rule, is_broken in verdicts:
+        broken.setdefault(rule.token, []).append(is_broken)
+    return labels_where({token: any_of(conditions) for token, conditions in broken.items()}, ", ")
+
+
 def _key_failures(family: KeyFamily, tables: CleanedTables) -> DataFrame:
     own = F.col("own_rows")
     failures = {rule.ordinal: F.count_if(own > 1) for rule in family.unique}

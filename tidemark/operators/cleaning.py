@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StringType, StructType, VariantType
 
-from tidemark.errors import SpecError
+from tidemark.functions.casts import Variant
 from tidemark.functions.columns import named
 from tidemark.functions.masking import MASKS
+from tidemark.functions.nested import comparable, source_value
+from tidemark.functions.sql_text import with_today_as
 from tidemark.specs.batch import Batch, utc_now
 from tidemark.specs.tables import LINEAGE_COLUMNS, RUN_DATE, Derived, Mapped, TableSpec
 
@@ -52,23 +55,24 @@ def lineage(spec: TableSpec, source_system: str, batch: Batch) -> list[Column]:
 
 def mapped_value(column: Mapped, schema: StructType, strict: bool = False) -> Column:
     """The cleaned value of one mapped column, as an expression over raw rows of ``schema``."""
-    value, source = named(column.source), source_type(schema, column.source)
+    value, source = _input_of(column, schema)
     if column.cast:
         value = column.cast.strict(value, source, column.source) if strict else column.cast.convert(value, source)
     return MASKS[column.mask](value) if column.mask else value
 
 
 def derived_value(column: Derived) -> Column:
-    """The expression of one derived column."""
+    """The expression of one derived column. ``CURRENT_DATE()`` in it means the run date."""
     if callable(column.expression):
         return column.expression(*map(named, column.inputs))
-    return F.expr(column.expression)
+    return F.expr(with_today_as(column.expression, RUN_DATE))
 
 
-def safe_raw_value(spec: TableSpec, name: str) -> Column:
+def safe_raw_value(spec: TableSpec, schema: StructType, name: str) -> Column:
     """A raw column as it may be stored outside the raw zone: unconverted, but masked if the spec masks it."""
     masks = {column.source.lower(): MASKS[column.mask] for column in spec.mapped if column.mask}
-    return masks[name.lower()](named(name)) if name.lower() in masks else named(name)
+    value = comparable(*source_value(schema, name))
+    return masks[name.lower()](value) if name.lower() in masks else value
 
 
 def faults(spec: TableSpec, schema: StructType) -> dict[str, Column]:
@@ -76,17 +80,27 @@ def faults(spec: TableSpec, schema: StructType) -> dict[str, Column]:
     found: dict[str, list[Column]] = {}
     for column in spec.mapped:
         if column.cast:
-            fault = column.cast.fault(named(column.source), source_type(schema, column.source))
-            found.setdefault(column.source, []).append(fault)
+            found.setdefault(column.source, []).append(column.cast.fault(*_input_of(column, schema)))
     return {source: F.coalesce(*per_mapping) for source, per_mapping in found.items()}
 
 
-def source_type(schema: StructType, name: str) -> DataType:
-    """The type of a raw column, whose name matches in any case."""
-    for field in schema:
-        if field.name.lower() == name.lower():
-            return field.dataType
-    raise SpecError(f"the raw table has no column {name}")
+def flattened(raw: DataFrame, spec: TableSpec) -> tuple[DataFrame, TableSpec]:
+    """The raw rows with each mapped nested field as a column of its own, and the spec that maps those instead."""
+    top_level = {name.lower() for name in raw.columns}
+    names = {column: f"nested_{column.target}" for column in spec.mapped if column.source.lower() not in top_level}
+    if not names:
+        return raw, spec
+    fields = {name: _input_of(column, raw.schema)[0] for column, name in names.items()}
+    columns = [replace(column, source=names[column]) if column in names else column for column in spec.columns]
+    watermark = names.get(spec.change_time, spec.watermark)
+    return raw.withColumns(fields), replace(spec, columns=columns, watermark=watermark)
+
+
+def _input_of(column: Mapped, schema: StructType) -> tuple[Column, DataType]:
+    """A mapped column's raw value and type. A variant that is masked or becomes a scalar is read as its text."""
+    value, source = source_value(schema, column.source)
+    stays_document = column.mask is None and isinstance(column.cast, Variant | None)
+    return (value.cast("string"), StringType()) if source == VariantType() and not stays_document else (value, source)
 
 
 def _cleaned_columns(spec: TableSpec, schema: StructType, strict: bool) -> list[Column]:

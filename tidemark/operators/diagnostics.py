@@ -13,9 +13,10 @@ from pyspark.sql.types import DecimalType
 
 from tidemark.errors import SpecError
 from tidemark.functions.casts import FAULTS, Integer, Number
-from tidemark.functions.columns import any_of, named
+from tidemark.functions.columns import any_of
+from tidemark.functions.nested import source_value
 from tidemark.operators.checks import CleanedTables, KeyFamily, breaks_a_rule, child_rows, key_families
-from tidemark.operators.cleaning import faults, mapped_value, source_type
+from tidemark.operators.cleaning import faults, mapped_value
 from tidemark.operators.frames import lookup, stacked, summary_rows, union_all
 from tidemark.session import small_frame
 from tidemark.specs import ERROR, WARN, AcceptedValues, Rule, TableSpec
@@ -76,10 +77,10 @@ def rounding_losses(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """
     totals = []
     for column in spec.mapped:
-        is_decimal = isinstance(source_type(raw.schema, column.source), DecimalType)
-        if is_decimal and isinstance(column.cast, Integer | Number) and not column.mask:
+        value, raw_type = source_value(raw.schema, column.source)
+        if isinstance(raw_type, DecimalType) and isinstance(column.cast, Integer | Number) and not column.mask:
             cleaned = mapped_value(column, raw.schema)
-            sent = F.when(cleaned.isNotNull(), named(column.source))
+            sent = F.when(cleaned.isNotNull(), value)
             figures = {
                 "column_name": F.lit(column.target),
                 "value_count": F.count(cleaned),
@@ -97,7 +98,7 @@ def conversion_report(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Per mapped raw column: how many values are null, too long, malformed, overflowing or fit."""
     found, fit = faults(spec, raw.schema), F.lit("fit")
     verdicts = {
-        name: F.when(named(name).isNull(), "null").otherwise(F.coalesce(found.get(name, fit), fit))
+        name: F.coalesce(F.when(source_value(raw.schema, name)[0].isNull(), "null"), found.get(name, fit), fit)
         for name in (column.source for column in spec.mapped)
     }
     counts = stacked(raw, verdicts, "source_column", "verdict").groupBy("source_column", "verdict").count()

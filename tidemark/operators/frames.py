@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import named
+from tidemark.functions.nested import comparable
+from tidemark.session import byte_setting, estimated_bytes
+
 COPIES_PER_TASK = 10_000
 
 
@@ -52,8 +56,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """The rows spread so that every core gets some, for work that costs far more than scanning and shuffling them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    filled_partitions = rows.select(F.spark_partition_id()).distinct().count()
-    return rows.repartition(cores) if filled_partitions < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def in_ranges(rows: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
+    """The rows sorted into partitions whose ranges of ``order`` meet at most in an end point.
+
+    A hash of the row and of its input partition breaks ties. That spreads a dominant value, or even identical rows,
+    over adjacent partitions, and is the same when a task is retried.
+    """
+    if partitions is None and _fills_one_partition(rows):
+        return rows.coalesce(1).sortWithinPartitions(*order)
+    placed = rows.withColumn("_place", F.xxhash64(F.spark_partition_id(), row_hash(rows)))
+    ranges = placed.repartitionByRange(*([partitions] if partitions else []), *order, "_place").drop("_place")
+    return ranges.sortWithinPartitions(*order) if order else ranges
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A 64-bit hash of all of a row's values."""
+    return F.xxhash64(*(comparable(named(field.name), field.dataType) for field in rows.schema))
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
@@ -64,3 +85,13 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     size = F.least(count - F.col("_offset"), F.lit(COPIES_PER_TASK)).cast("int")
     spread = chunks.repartition(*chunks.columns)
     return spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size))).drop(copies, "_offset", "_copy")
+
+
+def _fills_one_partition(rows: DataFrame) -> bool:
+    """Whether adaptive execution would merge all ranges again, so that sampling their bounds is not worth a pass."""
+    spark, adaptive = rows.sparkSession, "spark.sql.adaptive"
+    switches = ("enabled", "coalescePartitions.enabled")
+    if any(spark.conf.get(f"{adaptive}.{name}").lower() != "true" for name in switches):
+        return False
+    sizes = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    return estimated_bytes(rows) <= min(byte_setting(spark, f"{adaptive}.{name}") for name in sizes)

@@ -54,14 +54,17 @@ def quality_history(
 
 
 def regressions(results: DataFrame) -> DataFrame:
-    """The rules in stored check results that had more failures when last checked than the time before."""
-    rule = ["table_name", "check_type", "detail", "severity"]
-    age = F.row_number().over(Window.partitionBy(*rule).orderBy(F.desc("checked_at")))
+    """The rules in stored check results that had more failures when last checked than the time before.
+
+    Rules are told apart by their whole definition, so one that was edited starts anew.
+    """
+    rule = ["rule_id", "table_name", "check_type", "detail", "severity"]
+    age = F.dense_rank().over(Window.partitionBy(*rule).orderBy(F.desc("checked_at")))
     last_two = results.withColumn("age", age).where("age <= 2")
     compared = last_two.groupBy(*rule).agg(
         F.max_by("fail_count", "age").alias("failures_before"), F.min_by("fail_count", "age").alias("failures_now")
     )
-    return compared.where("failures_now > failures_before")
+    return compared.where("failures_now > failures_before").drop("rule_id")
 
 
 def category_shift(rows: DataFrame, columns: Sequence[str], is_baseline: Column, period: Column) -> DataFrame:

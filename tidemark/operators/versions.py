@@ -11,8 +11,9 @@ from pyspark.sql.types import StringType
 
 from tidemark.errors import SpecError
 from tidemark.functions.calendar import MonthStarts
-from tidemark.functions.columns import all_of, labels_where, named
-from tidemark.operators.cleaning import clean, mapped_value, source_type
+from tidemark.functions.columns import all_of, labels_where
+from tidemark.functions.nested import comparable, source_type, source_value
+from tidemark.operators.cleaning import clean, mapped_value
 from tidemark.operators.ordered import HOT_KEY_ROWS, Ordering, in_order, top_per_key
 from tidemark.specs.tables import TableSpec
 
@@ -28,16 +29,17 @@ def version_order(spec: TableSpec, raw_columns: Sequence[str]) -> list[str]:
 
 def is_text_change_time(raw: DataFrame, spec: TableSpec, name: str) -> bool:
     """Whether a raw column holds the change time as text, which does not sort as its values do."""
-    is_change_time = spec.change_time is not None and name.lower() in spec.change_time.mentions
+    is_change_time = spec.change_time is not None and name.lower() == spec.change_time.source.lower()
     return is_change_time and isinstance(source_type(raw.schema, name), StringType)
 
 
 def version_ranking(raw: DataFrame, spec: TableSpec) -> list[Column]:
-    """The values of ``version_order``. A change time that comes as text is converted first."""
-    return [
-        mapped_value(spec.change_time, raw.schema) if is_text_change_time(raw, spec, name) else named(name)
-        for name in version_order(spec, raw.columns)
-    ]
+    """The values of ``version_order``. A change time that comes as text or as a nested field is converted first."""
+    names = [name for name in version_order(spec, raw.columns) if not is_text_change_time(raw, spec, name)]
+    values = [comparable(*source_value(raw.schema, name)) for name in names]
+    if spec.change_time and spec.change_time.source.lower() not in map(str.lower, names):
+        values.insert(0, mapped_value(spec.change_time, raw.schema))
+    return values
 
 
 def key_values(raw: DataFrame, spec: TableSpec) -> list[Column]:

@@ -11,7 +11,7 @@ from tidemark.operators.cleaning import rows_to_store
 from tidemark.operators.frames import on_all_cores
 from tidemark.operators.ordered import top_per_key
 from tidemark.plans.loader import APPEND, audited
-from tidemark.plans.routing import append_together
+from tidemark.plans.routing import append_together, delivery_epoch
 from tidemark.sources.json_lines import LOADED, parse_lines
 from tidemark.sources.scratch import Written, temporary_tables
 from tidemark.sources.table import Epoch, StoredTable
@@ -34,15 +34,16 @@ def load_json_lines(
     """Append the lines whose ``payload`` is a JSON object that fits the spec, and log the load.
 
     Loaded rows keep the lines' other columns after their lineage. The remaining lines go unchanged, and so
-    unmasked, to the quarantine ``LINES`` with their ``outcome`` and ``bad_column``.
+    unmasked, to the quarantine ``LINES`` with their ``outcome`` and ``bad_column``. Loading the same lines under the
+    same batch id or ``epoch`` again completes an interrupted load, and otherwise changes nothing.
 
     With ``distinct``, a cleaned row that the table holds already, or that comes twice, is stored only once. The
     table then has one more column, the digest by which its rows are compared.
     """
-    spec, target = zones.domain.table(table), zones.cleaned(table)
+    spec = zones.domain.table(table)
     carried, loaded = lines.drop("payload").columns, F.col("outcome") == LOADED
 
-    def write() -> int:
+    def write(target: StoredTable) -> int:
         with temporary_tables(zones.spark) as hold:
             # Both routes read the parsed lines; parsing them twice would cost more than writing them down.
             judged = parse_lines(on_all_cores(lines), spec)
@@ -52,7 +53,8 @@ def load_json_lines(
             if distinct:
                 rows = _unseen(rows, target, spec, hold)
             refused = parsed.where(~loaded).drop("record").withColumn("batch_id", F.lit(batch.batch_id))
-            return append_together([(target, rows), (zones.quarantine(spec.name, "LINES"), refused)], epoch)[0]
+            routes = [(zones.quarantine(spec.name, "LINES"), refused), (target, rows)]
+            return append_together(routes, epoch or delivery_epoch(batch, lines))
 
     return audited(zones, batch, spec.name, APPEND, write)
 

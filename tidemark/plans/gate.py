@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.errors import PySparkException
@@ -19,6 +20,8 @@ from tidemark.specs.batch import DEFAULT_BATCH_ID, utc_now
 
 logger = logging.getLogger(__name__)
 
+RESULTS_SCHEMA = f"batch_id string, checked_at timestamp_ntz, {REPORT_SCHEMA}, rule_id string"
+
 
 def enforce_checks(
     zones: Zones,
@@ -26,6 +29,7 @@ def enforce_checks(
     tables: Sequence[str] | None = None,
     *,
     cleaned: CleanedTables | None = None,
+    run_date: date | None = None,
 ) -> list[Row]:
     """Run every check of the enabled tables, or of those among ``tables``, and return the report.
 
@@ -35,13 +39,14 @@ def enforce_checks(
 
     Args:
         cleaned: Where the rows to check come from, if not from the cleaned zone.
+        run_date: What ``CURRENT_DATE()`` means in the checks; by default today in UTC.
     """
-    rules = rules_of(zones.domain.select(tables))
+    rules = rules_of(spec.as_of(run_date or utc_now().date()) for spec in zones.domain.select(tables))
     report = run_checks(zones.spark, cleaned or (lambda name: zones.cleaned(name).read()), rules)
     failed = failed_rules(rules, report)
     tokens, failed_tables = [rule.token for rule in failed], list(dict.fromkeys(rule.table for rule in failed))
 
-    writes = [partial(_store_report, zones, batch_id, report)]
+    writes = [partial(_store_report, zones, batch_id, rules, report)]
     if failed:
         writes.append(partial(zones.audit_log.mark_failed, batch_id, failed_tables, tokens))
     concurrently(zones.spark, writes)
@@ -75,8 +80,7 @@ def require_valid_patterns(spark: SparkSession, rules: Sequence[Rule]) -> None:
                 raise SpecError(f"{rule.token} has an invalid pattern") from error
 
 
-def _store_report(zones: Zones, batch_id: str, report: Sequence[Row]) -> None:
+def _store_report(zones: Zones, batch_id: str, rules: Sequence[Rule], report: Sequence[Row]) -> None:
     checked_at = utc_now().replace(tzinfo=None)
-    rows = [(batch_id, checked_at, *result) for result in report]
-    results = small_frame(zones.spark, rows, f"batch_id string, checked_at timestamp_ntz, {REPORT_SCHEMA}")
-    zones.check_results.append(results.coalesce(1))
+    rows = [(batch_id, checked_at, *result, rule.identity) for rule, result in zip(rules, report, strict=True)]
+    zones.check_results.append(small_frame(zones.spark, rows, RESULTS_SCHEMA).coalesce(1))

@@ -6,29 +6,37 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 from itertools import takewhile
+from typing import TypeVar
 
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
 
 from tidemark.errors import LoadError, SpecError, TidemarkError
-from tidemark.functions.casts import unfit_message
-from tidemark.operators.cleaning import load_projection, rows_to_store, source_type
+from tidemark.functions.casts import FULL_PRECISION, Timestamp, unfit_message
+from tidemark.functions.nested import source_type
+from tidemark.functions.sql_text import is_name
+from tidemark.operators.cleaning import load_projection, rows_to_store
 from tidemark.operators.incremental import read_mark, rows_after_mark
-from tidemark.session import attempt_concurrently
-from tidemark.sources.audit_log import LoadRecord
+from tidemark.session import attempt_concurrently, concurrently
+from tidemark.sources.audit_log import LoadRecord, load_receipt
+from tidemark.sources.keyed_table import KeyedTable
+from tidemark.sources.raw_files import FileChangeTimes, FileSource
 from tidemark.sources.scratch import Written
 from tidemark.sources.table import Epoch, Snapshot, StoredTable
 from tidemark.sources.zones import RawSource, Zones
-from tidemark.specs import INCREMENTAL, TableSpec
+from tidemark.specs import INCREMENTAL, Range, TableSpec
 from tidemark.specs.batch import Batch, utc_now
 
 logger = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 FULL = "full"
 APPEND = "append"
 
@@ -47,22 +55,14 @@ class LoadResult:
 class _PlannedLoad:
     """A spec that has been resolved against its raw and its stored table. Nothing is written yet."""
 
+    zones: Zones
     spec: TableSpec
     mode: str
+    source: RawSource
     raw: DataFrame
     project: Callable[[DataFrame], DataFrame]
     target: StoredTable
     base: Snapshot
-    started_at: datetime
-
-
-@dataclass(frozen=True)
-class _StagedLoad:
-    """A load whose rows are written but not visible yet, with the audit record that publishing it earns."""
-
-    plan: _PlannedLoad
-    written: Written
-    record: LoadRecord
 
 
 def load_tables(
@@ -77,7 +77,7 @@ def load_tables(
 
     All tables are written side by side and then published in the domain's order. If one fails, those before it are
     published, it is logged as ``FAILED``, the later ones stay as they were, and ``LoadError`` is raised. Running the
-    batch again then neither loses nor doubles a row.
+    batch again then neither loses nor doubles a row, and logs any load that a dying run published but did not log.
 
     Args:
         source: Where the raw rows come from, if not from the environment's raw zone.
@@ -87,17 +87,13 @@ def load_tables(
     specs = zones.domain.select(tables)
     plans = [partial(_plan, zones, spec, batch, source or zones.raw, full_refresh) for spec in specs]
 
-    results, records = [], []
-    for spec, attempt in zip(specs, _stage_all(zones, plans), strict=True):
-        try:
-            staged = attempt.result()
-            results.append(_publish(staged))
-        except Exception as error:
-            reason = failure_reason(error)
-            zones.audit_log.record(batch, [*records, LoadRecord(spec.name, spec.strategy, 0, reason, started_at)])
-            raise LoadError(spec.name, reason) from error
-        records.append(staged.record)
-    zones.audit_log.record(batch, records)
+    results = []
+    try:
+        for spec, attempt in zip(specs, _stage_all(zones, plans), strict=True):
+            with logging_failure(zones, batch, spec.name, spec.strategy, started_at):
+                results.append(_publish(*attempt.result()))
+    finally:
+        concurrently(zones.spark, [partial(zones.audit_log.catch_up, zones.cleaned(load.table)) for load in results])
     return results
 
 
@@ -105,7 +101,7 @@ def append_delivery(zones: Zones, table: str, raw: DataFrame, batch: Batch, epoc
     """Clean and append all rows of a delivery that is known to be new, whatever their times, and log the load."""
     spec = zones.domain.table(table)
     rows = rows_to_store(raw, spec, zones.domain.source_system, batch)
-    return audited(zones, batch, spec.name, APPEND, lambda: zones.cleaned(table).append(rows, epoch))
+    return audited(zones, batch, spec.name, APPEND, lambda target: target.append(rows, epoch))
 
 
 def load_mode(spec: TableSpec, target_exists: bool, full_refresh: bool = False) -> str:
@@ -119,20 +115,31 @@ def stored_mark(target: StoredTable, base: Snapshot, spec: TableSpec) -> str:
     return read_mark(target.read(base.holding_greatest(spec.change_column)), spec)
 
 
-def audited(zones: Zones, batch: Batch, table: str, strategy: str, write: Callable[[], int]) -> int:
-    """Run a write that returns its row count, and log it. A failure is logged and raised as ``LoadError``."""
-    with logging_failure(zones, batch, table, strategy) as started_at:
-        rows = write()
-    zones.audit_log.record(batch, [LoadRecord(table, strategy, rows, None, started_at)])
-    return rows
+def rows_to_append(zones: Zones, spec: TableSpec, source: RawSource, raw: DataFrame, mark: str | Column) -> DataFrame:
+    """Those of a source's ``raw`` rows that changed after the mark. Files known to hold none are not read."""
+    files = _file_change_times(zones, spec, source)
+    return rows_after_mark(raw.where(files.above(mark)) if files else raw, spec, mark)
 
 
-@contextmanager
-def logging_failure(zones: Zones, batch: Batch, table: str, strategy: str) -> Iterator[datetime]:
-    """Log an error in the block as a failed load and raise it as ``LoadError``. Gives the block's start time."""
+def audited(zones: Zones, batch: Batch, table: str, strategy: str, write: Callable[[KeyedTable], T]) -> T:
+    """Let ``write`` change a cleaned table, and log what it publishes there.
+
+    A failure is logged too, and raised as ``LoadError``.
+    """
     started_at = utc_now()
+    target = replace(zones.cleaned(table), receipt=load_receipt(batch, table, strategy, started_at))
     try:
-        yield started_at
+        with logging_failure(zones, batch, table, strategy, started_at):
+            return write(target)
+    finally:
+        zones.audit_log.catch_up(target)
+
+
+@contextmanager
+def logging_failure(zones: Zones, batch: Batch, table: str, strategy: str, started_at: datetime) -> Iterator[None]:
+    """Log an error in the block as a failed load and raise it as ``LoadError``."""
+    try:
+        yield
     except Exception as error:
         reason = failure_reason(error)
         zones.audit_log.record(batch, [LoadRecord(table, strategy, 0, reason, started_at)])
@@ -162,35 +169,46 @@ def _plan(zones: Zones, spec: TableSpec, batch: Batch, source: RawSource, full_r
     started_at, raw = utc_now(), source(spec)
     try:
         project = load_projection(spec, raw.schema, zones.domain.source_system, batch)
-        schema = project(raw).schema
-        _require_usable_watermark(spec, raw.schema, schema)
+        cleaned = project(raw)
+        _require_usable_watermark(spec, raw.schema, cleaned.schema)
+        _require_usable_expressions(spec, cleaned)
     except (AnalysisException, SpecError) as error:
         raise SpecError(f"table {spec.name}: {str(error).strip().splitlines()[0]}") from error
 
-    target = zones.cleaned(spec.name)
+    target = replace(zones.cleaned(spec.name), receipt=load_receipt(batch, spec.name, spec.strategy, started_at))
     base = target.snapshot()
     mode = load_mode(spec, base.exists, full_refresh)
     if mode == APPEND:
-        base.require_columns(schema)
+        base.require_columns(cleaned.schema)
     elif spec.strategy == INCREMENTAL and spec.change_time is None:
         logger.warning("%s is incremental but does not store its watermark, so it is rebuilt", spec.name)
-    return _PlannedLoad(spec, mode, raw, project, target, base, started_at)
+    return _PlannedLoad(zones, spec, mode, source, raw, project, target, base)
 
 
-def _stage(plan: _PlannedLoad) -> _StagedLoad:
-    spec, rows = plan.spec, plan.raw
+def _stage(plan: _PlannedLoad) -> tuple[_PlannedLoad, Written]:
+    zones, spec = plan.zones, plan.spec
     if plan.mode == APPEND:
-        rows = rows_after_mark(rows, spec, stored_mark(plan.target, plan.base, spec))
-    written = plan.target.stage(plan.project(rows))
-    return _StagedLoad(plan, written, LoadRecord(spec.name, spec.strategy, written.rows, None, plan.started_at))
+        rows = rows_to_append(zones, spec, plan.source, plan.raw, stored_mark(plan.target, plan.base, spec))
+        return plan, plan.target.stage(plan.project(rows))
+    written = plan.target.stage(plan.project(plan.raw))
+    if load_mode(spec, target_exists=True) == APPEND:
+        _file_change_times(zones, spec, plan.source)
+    return plan, written
 
 
-def _publish(staged: _StagedLoad) -> LoadResult:
-    plan = staged.plan
+def _file_change_times(zones: Zones, spec: TableSpec, source: RawSource) -> FileChangeTimes | None:
+    """The change times of a source's files, brought up to date; None if it is no folder of files."""
+    files = source.change_times(spec, zones.audit_table) if isinstance(source, FileSource) else None
+    if files:
+        files.update()
+    return files
+
+
+def _publish(plan: _PlannedLoad, written: Written) -> LoadResult:
     if plan.mode == APPEND:
-        rows = plan.target.publish(staged.written, plan.base, above=plan.spec.change_column)
+        rows = plan.target.publish(written, plan.base, above=plan.spec.change_column)
     else:
-        rows = plan.target.publish_instead(staged.written, plan.base)
+        rows = plan.target.publish_instead(written, plan.base)
     logger.info("%s: %s load of %d rows", plan.spec.name, plan.mode, rows)
     return LoadResult(plan.spec.name, plan.mode, rows, plan.target.read())
 
@@ -204,3 +222,13 @@ def _require_usable_watermark(spec: TableSpec, raw: StructType, cleaned: StructT
         raise SpecError(f"watermark {column.source} must be stored as a date or timestamp")
     if isinstance(stored, DateType) and isinstance(source_type(raw, column.source), timestamp):
         raise SpecError(f"storing watermark {column.source} as a date would skip the rest of each day")
+    if isinstance(column.cast, Timestamp) and column.cast.precision < FULL_PRECISION:
+        raise SpecError(f"storing watermark {column.source} with fewer digits would skip rows within the last one")
+
+
+def _require_usable_expressions(spec: TableSpec, cleaned: DataFrame) -> None:
+    """Let Spark analyse the clustering and the bounds that are written in SQL."""
+    written = [entry for entry in spec.cluster_by if not is_name(entry)]
+    bounds = [check.broken() for check in spec.checks if isinstance(check, Range) and check.expressions]
+    if written or bounds:
+        cleaned.select(*map(F.expr, written), *bounds)

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import computed_once, named
-from tidemark.operators.cleaning import clean, faults, lineage, rows_to_store, safe_raw_value, source_type
-from tidemark.operators.frames import lookup
+from tidemark.functions.nested import is_comparable, source_type
+from tidemark.operators.cleaning import clean, faults, flattened, lineage, rows_to_store, safe_raw_value
 from tidemark.operators.incremental import missing_rows
 from tidemark.operators.ordered import top_per_key
 from tidemark.operators.versions import has_key, is_text_change_time, latest_rows, version_order
 from tidemark.plans.loader import audited
 from tidemark.session import concurrently
-from tidemark.sources.scratch import temporary_tables
-from tidemark.sources.table import StoredTable
+from tidemark.sources.keyed_table import KeyedTable
+from tidemark.sources.table import Epoch, StoredTable
 from tidemark.sources.zones import Zones
 from tidemark.specs import TableSpec
 from tidemark.specs.batch import Batch
@@ -29,48 +30,14 @@ MISSING_KEY = "missing key"
 FIRST_BATCH = "first_batch_id"
 RAW_VALUE_PREFIX = "raw__"
 
-Replaces = Callable[[Column, Column], Column]
-"""Whether a new row replaces the stored one with the same key. Both are given as structs, the new one first."""
 
-
-def greater_by(*ranking: str) -> Replaces:
-    """A new row replaces a stored one only if it is strictly greater by these columns, null being least."""
-
-    def rank(row: Column) -> Column:
-        return F.struct(*(row[name].alias(name) for name in ranking))
-
-    return lambda new, old: rank(new) > rank(old)
-
-
-def upsert(
-    table: StoredTable, changes: DataFrame, keys: Sequence[str], replaces: Replaces, preserve: Sequence[str] = ()
-) -> int:
-    """Merge ``changes``, one row per key, into a table in one commit; return the rows inserted or replaced.
-
-    A change that ``replaces`` the stored row does so whole, except for the columns to ``preserve``. Only the table's
-    keys are scanned, and only the files that hold one of the changed keys are rewritten.
-    """
-    base = table.snapshot()
-    if not base.exists:
-        return table.publish(table.stage(changes), base)
-    base.require_columns(changes.schema)
-
-    with temporary_tables(table.spark) as hold:
-        incoming = hold(changes).read()
-        part = table.files_holding(lambda rows: lookup(rows, incoming.select(*keys), keys, "left_semi"), base)
-        staged = table.stage(_merged(part.rows, incoming, keys, replaces, preserve), tally="_won")
-    if staged.metrics["_won"]:
-        table.publish_instead(staged, base, keep=part.other_paths)
-    return staged.metrics["_won"]
-
-
-def upsert_delivery(zones: Zones, table: str, raw: DataFrame, batch: Batch) -> int:
+def upsert_delivery(zones: Zones, table: str, raw: DataFrame, batch: Batch, epoch: Epoch | None = None) -> int:
     """Merge a delivery so that the table holds the latest version so far of each record, and log the load.
 
     The outcome does not depend on how rows are split into deliveries or on their order: a late, older version never
     overwrites a newer one, and a replay changes nothing. Rows without a key go to the quarantine ``UNKEYED``.
     """
-    spec = zones.domain.table(table)
+    raw, spec = flattened(raw, zones.domain.table(table))
     keyed = has_key(raw, spec)
     ranking, lost_values = _stored_ranking(raw, spec)
     kept = [value.alias(name) for name, value in lost_values.items()]
@@ -78,7 +45,7 @@ def upsert_delivery(zones: Zones, table: str, raw: DataFrame, batch: Batch) -> i
     stamps = [*lineage(spec, zones.domain.source_system, batch), _first_batch(batch)]
     changes = top_per_key(versions, spec.key, ranking).select(*spec.targets, *stamps, *lost_values)
     unkeyed = _rejected(raw.where(~keyed), spec, F.lit(MISSING_KEY))
-    return _merge(zones, spec, batch, changes, greater_by(*ranking), zones.quarantine(spec.name, "UNKEYED"), unkeyed)
+    return _merge(zones, spec, batch, changes, ranking, zones.quarantine(spec.name, "UNKEYED"), unkeyed, epoch)
 
 
 def merge_text_import(zones: Zones, table: str, imported: DataFrame, batch: Batch) -> int:
@@ -87,7 +54,7 @@ def merge_text_import(zones: Zones, table: str, imported: DataFrame, batch: Batc
     Rows with an unfit value or without a key go to the quarantine ``IMPORT`` as they came, with the reason.
     Of the others, each record's newest row is inserted, or replaces a stored row with an earlier change time.
     """
-    spec = zones.domain.table(table)
+    imported, spec = flattened(imported, zones.domain.table(table))
     reasons = [F.concat(F.lit(f"{column}: "), fault) for column, fault in faults(spec, imported.schema).items()]
     reason = F.concat_ws(", ", *reasons, F.when(~has_key(imported, spec), MISSING_KEY))
     judged = imported.withColumn("_reason", computed_once(reason))
@@ -98,15 +65,14 @@ def merge_text_import(zones: Zones, table: str, imported: DataFrame, batch: Batc
     versions = rows_to_store(fit, spec, zones.domain.source_system, batch, _first_batch(batch), arrival)
     ranking = [spec.change_column, "_arrival", *(column.target for column in spec.mapped)]
     changes = top_per_key(versions, spec.key, ranking).drop("_arrival")
-    quarantine = zones.quarantine(spec.name, "IMPORT")
-    return _merge(zones, spec, batch, changes, greater_by(spec.change_column), quarantine, rejected)
+    return _merge(zones, spec, batch, changes, [spec.change_column], zones.quarantine(spec.name, "IMPORT"), rejected)
 
 
 def store_current(zones: Zones, table: str, raw: DataFrame, batch: Batch) -> int:
     """Replace a table by the latest row of each record, as the starting point for text imports."""
     spec = zones.domain.table(table)
     rows = rows_to_store(latest_rows(raw, spec), spec, zones.domain.source_system, batch, _first_batch(batch))
-    return audited(zones, batch, spec.name, MERGE, lambda: zones.cleaned(table).replace(rows))
+    return audited(zones, batch, spec.name, MERGE, lambda target: target.start_merging(rows))
 
 
 def merge_action(batch_id: str) -> Column:
@@ -115,38 +81,25 @@ def merge_action(batch_id: str) -> Column:
     return F.when(F.col("batch_id") == batch_id, touched).otherwise("unchanged")
 
 
-def _merged(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], replaces: Replaces, preserve: Sequence[str]
-) -> DataFrame:
-    """One row per key of either side, with ``_won`` set where it is the incoming one."""
-    names, old, new = stored.columns, F.col("_old"), F.col("_new")
-    row = F.struct(*names)
-    pairs = lookup(stored.select(*keys, row.alias("_old")), incoming.select(*keys, row.alias("_new")), keys, "full")
-    judged = pairs.withColumn("_won", old.isNull() | (new.isNotNull() & replaces(new, old)))
-    winner, first = F.when(F.col("_won"), new).otherwise(old), F.coalesce(old, new)
-    return judged.select(*((first if name in preserve else winner)[name].alias(name) for name in names), "_won")
-
-
 def _merge(
     zones: Zones,
     spec: TableSpec,
     batch: Batch,
     changes: DataFrame,
-    replaces: Replaces,
+    ranking: Sequence[str],
     quarantine: StoredTable,
     rejected: DataFrame,
+    epoch: Epoch | None = None,
 ) -> int:
     """Merge the changes and log it. Rejected rows are published only after that, and only once per batch id."""
     base = quarantine.snapshot()
     rejected = rejected.withColumn("batch_id", F.lit(batch.batch_id))
-    if base.exists:
+    if base.folders:
         rejected = missing_rows(rejected, quarantine.read(base).where(F.col("batch_id") == batch.batch_id))
 
-    def merge() -> int:
-        return upsert(zones.cleaned(spec.name), changes, spec.key, replaces, preserve=[FIRST_BATCH])
-
-    def write() -> int:
-        merged, set_aside = concurrently(zones.spark, [merge, lambda: quarantine.stage(rejected)])
+    def write(target: KeyedTable) -> int:
+        merge = partial(target.upsert, changes, ranking, [FIRST_BATCH], epoch)
+        merged, set_aside = concurrently(zones.spark, [merge, partial(quarantine.stage, rejected)])
         quarantine.publish(set_aside, base)
         return merged
 
@@ -161,17 +114,21 @@ def _stored_ranking(raw: DataFrame, spec: TableSpec) -> tuple[list[str], dict[st
     ranked_as_cleaned = {
         column.source.lower(): column.target
         for column in spec.mapped
-        if column.cast is None
-        or column.cast.spark_type == source_type(raw.schema, column.source).simpleString()
-        or is_text_change_time(raw, spec, column.source)
+        if is_comparable(raw_type := source_type(raw.schema, column.source))
+        and (
+            column.cast is None
+            or column.cast.spark_type == raw_type.simpleString()
+            or is_text_change_time(raw, spec, column.source)
+        )
     }
     order = [name.lower() for name in version_order(spec, _storable(raw, spec))]
-    lost = {RAW_VALUE_PREFIX + name: safe_raw_value(spec, name) for name in order if name not in ranked_as_cleaned}
-    return [ranked_as_cleaned.get(name, RAW_VALUE_PREFIX + name) for name in order], lost
+    lost = [name for name in order if name not in ranked_as_cleaned]
+    lost_values = {RAW_VALUE_PREFIX + name: safe_raw_value(spec, raw.schema, name) for name in lost}
+    return [ranked_as_cleaned.get(name, RAW_VALUE_PREFIX + name) for name in order], lost_values
 
 
 def _rejected(raw: DataFrame, spec: TableSpec, reason: Column) -> DataFrame:
-    values = [safe_raw_value(spec, name).alias(name) for name in _storable(raw, spec)]
+    values = [safe_raw_value(spec, raw.schema, name).alias(name) for name in _storable(raw, spec)]
     return raw.select(*values, reason.alias("reason"))
 
 

@@ -7,20 +7,26 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.operators.audit import CHECK_FAILURE_PREFIX
 from tidemark.operators.cascade import rejected_records
-from tidemark.operators.checks import breaks_a_rule, broken_rules
-from tidemark.operators.cleaning import rows_to_store
+from tidemark.operators.checks import breaks_a_rule, broken_rules, with_broken_rules
+from tidemark.operators.cleaning import lineage, rows_to_store
+from tidemark.operators.frames import row_hash
 from tidemark.plans.gate import failed_rules, run_checks
-from tidemark.plans.loader import APPEND, audited, logging_failure
+from tidemark.plans.loader import APPEND, audited
 from tidemark.session import concurrently
 from tidemark.sources.audit_log import LoadRecord
 from tidemark.sources.scratch import temporary_tables
 from tidemark.sources.table import Epoch, StoredTable
 from tidemark.sources.zones import Zones
 from tidemark.specs import ERROR, rules_of
-from tidemark.specs.batch import Batch
+from tidemark.specs.batch import Batch, utc_now
+from tidemark.specs.tables import LINEAGE_COLUMNS
+
+FAILED_RULES = "failed_rules"
+ARRIVED_BATCH = "arrived_batch_id"
 
 
 @dataclass(frozen=True)
@@ -36,26 +42,77 @@ class Publication:
         return not self.failures
 
 
+def delivery_epoch(batch: Batch, delivery: DataFrame) -> Epoch:
+    """What a table knows a delivery by when it comes again: its batch id and a checksum of its rows.
+
+    The batch id alone would not do, since different deliveries may share one.
+    """
+    rows, checksum = delivery.agg(F.count("*"), F.sum(row_hash(delivery).cast("decimal(20,0)"))).collect()[0]
+    return Epoch(f"delivery {batch.batch_id} {rows} {checksum}", 0)
+
+
 def load_with_quarantine(zones: Zones, table: str, raw: DataFrame, batch: Batch) -> int:
     """Append the rows that break no row rule of severity ``error``, and log the load.
 
-    The others go whole to the quarantine ``RULES``, with the rules they break in ``failed_rules``. Both tables
-    are written before either is published, so a failed load changes neither.
+    The others go whole to the quarantine ``RULES``, with the rules they break in ``failed_rules``. Loading the same
+    rows under the same batch id again completes an interrupted load, and otherwise changes nothing.
     """
-    spec = zones.domain.table(table)
+    spec = zones.domain.table(table).as_of(batch.run_date)
     rows = rows_to_store(raw, spec, zones.domain.source_system, batch)
-    refused = breaks_a_rule(spec, ERROR)
-    routes = [
-        (zones.cleaned(table), rows.where(~refused)),
-        (zones.quarantine(spec.name, "RULES"), rows.where(refused).withColumn("failed_rules", broken_rules(spec))),
-    ]
-    return audited(zones, batch, spec.name, APPEND, lambda: append_together(routes)[0])
+    is_refused = breaks_a_rule(spec, ERROR)
+    refused = rows.where(is_refused).withColumn(FAILED_RULES, broken_rules(spec))
+
+    def write(target: StoredTable) -> int:
+        routes = [(zones.quarantine(spec.name, "RULES"), refused), (target, rows.where(~is_refused))]
+        return append_together(routes, delivery_epoch(batch, raw))
+
+    return audited(zones, batch, spec.name, APPEND, write)
 
 
-def append_together(routes: Sequence[tuple[StoredTable, DataFrame]], epoch: Epoch | None = None) -> list[int]:
-    """Write rows for several tables side by side, and publish them only once all writes have succeeded."""
+def append_together(routes: Sequence[tuple[StoredTable, DataFrame]], epoch: Epoch) -> int:
+    """Write rows for several tables side by side, then publish them in order; return the rows added to the last.
+
+    Nothing is published unless all writes have succeeded. Each table takes the epoch once, so a run that dies between
+    two of them is completed by repeating it.
+    """
     staged = concurrently(routes[0][0].spark, [partial(table.stage, rows) for table, rows in routes])
-    return [table.publish(written, epoch=epoch) for (table, _), written in zip(routes, staged, strict=True)]
+    return [table.publish(written, epoch=epoch) for (table, _), written in zip(routes, staged, strict=True)][-1]
+
+
+def load_and_release(zones: Zones, table: str, raw: DataFrame, batch: Batch) -> int:
+    """Append those rows of a delivery and of the quarantine ``WAITING`` that now break no rule, and log the load.
+
+    All rules count, of either severity, except uniqueness. So a row waits until its parent has been loaded or its rule
+    is corrected. Rows keep the batch that brought them as ``arrived_batch_id``, and get the lineage of the one that
+    loads them.
+
+    One commit to the quarantine stores the verdict on every row. Only then are the rows that passed moved over, by
+    this run or, if it dies, by the next. No row is lost or doubled, and repeating a batch changes nothing.
+    """
+    spec = zones.domain.table(table).as_of(batch.run_date)
+    waiting, passed = zones.quarantine(spec.name, "WAITING"), F.isnull(FAILED_RULES)
+    arrived = rows_to_store(raw, spec, zones.domain.source_system, batch, F.lit(batch.batch_id).alias(ARRIVED_BATCH))
+    stamps = dict(zip(LINEAGE_COLUMNS, lineage(spec, zones.domain.source_system, batch), strict=True))
+
+    def move_passed(target: StoredTable) -> int:
+        verdict = Epoch(f"released from {waiting.identity()}", waiting.snapshot().version)
+        moved = target.append(waiting.read().where(passed).drop(FAILED_RULES), verdict)
+        waiting.delete(passed)
+        return moved
+
+    def write(target: StoredTable) -> int:
+        is_unfinished = waiting.exists() and not waiting.read().where(passed).isEmpty()
+        moved = move_passed(target) if is_unfinished else 0
+        epoch, base = delivery_epoch(batch, raw), waiting.snapshot()
+        if base.includes(epoch):
+            return moved
+        earlier = waiting.read(base, if_missing=arrived.schema).drop(FAILED_RULES).withColumns(stamps)
+        candidates = arrived.unionByName(earlier)
+        judged = with_broken_rules(candidates, spec, lambda name: zones.cleaned(name).read(), FAILED_RULES)
+        waiting.publish_instead(waiting.stage(judged), base, epoch=epoch)
+        return moved + move_passed(target)
+
+    return audited(zones, batch, spec.name, APPEND, write)
 
 
 def publish_if_valid(zones: Zones, table: str, raw: DataFrame, batch: Batch) -> Publication:
@@ -64,11 +121,11 @@ def publish_if_valid(zones: Zones, table: str, raw: DataFrame, batch: Batch) ->
     The delivery is written where readers do not see it, and checked together with the published rows. If it
     fails, all of it is kept in the quarantine ``HELD`` for repair. Either way the audit log gets one row.
     """
-    spec, target = zones.domain.table(table), zones.cleaned(table)
+    spec, started_at = zones.domain.table(table).as_of(batch.run_date), utc_now()
     rules = [rule for rule in rules_of([spec]) if rule.check.severity == ERROR]
     rows = rows_to_store(raw, spec, zones.domain.source_system, batch)
 
-    with logging_failure(zones, batch, spec.name, APPEND) as started_at:
+    def write(target: StoredTable) -> Publication:
         base, staged = target.snapshot(), target.stage(rows)
         base.require_columns(staged.schema)
         together = target.read(base, if_missing=staged.schema).unionByName(staged.read())
@@ -78,13 +135,16 @@ def publish_if_valid(zones: Zones, table: str, raw: DataFrame, batch: Batch) ->
 
         failures = [rule.token for rule in failed_rules(rules, run_checks(zones.spark, cleaned, rules))]
         if failures:
-            zones.quarantine(spec.name, "HELD").append(staged.read())
+            zones.quarantine(spec.name, "HELD").append(staged.read(), delivery_epoch(batch, raw))
         else:
             target.publish(staged, base)
+        return Publication(staged.rows, failures, target.read(if_missing=staged.schema))
 
-    message = CHECK_FAILURE_PREFIX + ", ".join(failures) if failures else None
-    zones.audit_log.record(batch, [LoadRecord(spec.name, APPEND, 0 if failures else staged.rows, message, started_at)])
-    return Publication(staged.rows, failures, target.read(if_missing=staged.schema))
+    outcome = audited(zones, batch, spec.name, APPEND, write)
+    if not outcome.published:
+        message = CHECK_FAILURE_PREFIX + ", ".join(outcome.failures)
+        zones.audit_log.record(batch, [LoadRecord(spec.name, APPEND, 0, message, started_at)])
+    return outcome
 
 
 def quarantine_with_dependents(zones: Zones, records: Mapping[str, DataFrame]) -> None:

@@ -50,7 +50,7 @@ def run_batch(
     report, _ = concurrently(
         zones.spark,
         [
-            lambda: enforce_checks(zones, batch.batch_id, tables),
+            lambda: enforce_checks(zones, batch.batch_id, tables, run_date=batch.run_date),
             lambda: zones.manifests.append(small_frame(zones.spark, [manifest], MANIFEST_SCHEMA)),
         ],
     )

@@ -12,20 +12,22 @@ from pyspark.sql import functions as F
 from tidemark.errors import SpecError
 from tidemark.functions.calendar import wall_clock
 from tidemark.operators.cleaning import clean, derived_value, lineage
-from tidemark.operators.incremental import missing_rows, rows_after_mark
-from tidemark.plans.loader import audited, stored_mark
+from tidemark.operators.incremental import missing_rows
+from tidemark.plans.loader import audited, rows_to_append, stored_mark
 from tidemark.plans.merging import FIRST_BATCH
 from tidemark.sources.table import StoredTable
-from tidemark.sources.zones import Zones
+from tidemark.sources.zones import RawSource, Zones
 from tidemark.specs.batch import Batch
-from tidemark.specs.tables import RUN_DATE
+from tidemark.specs.tables import CLOCK_FUNCTIONS, RUN_DATE
 
 BACKFILL = "backfill"
 ROWS_PER_FILE = 2_000_000
 MIN_ROWS_PER_FILE = 25_000
 
 
-def backfill(zones: Zones, table: str, raw: DataFrame, batch: Batch, lookback: timedelta | None = None) -> int:
+def backfill(
+    zones: Zones, table: str, source: RawSource | DataFrame, batch: Batch, lookback: timedelta | None = None
+) -> int:
     """Append the rows that a table lacks, such as the late, tied and untimed ones that its mark hid; log the load.
 
     Afterwards the table holds the rows that a full refresh would, and a second backfill appends nothing.
@@ -35,6 +37,7 @@ def backfill(zones: Zones, table: str, raw: DataFrame, batch: Batch, lookback: t
     appended as they are. That is cheap enough to replace the regular load, but leaves out older and untimed rows.
     """
     spec, target = zones.domain.table(table), zones.cleaned(table)
+    raw = source if isinstance(source, DataFrame) else source(spec)
     cleaned = partial(clean, spec=spec, run_date=batch.run_date, strict=True)
     base = target.snapshot()
     stored = target.read(base)
@@ -43,11 +46,11 @@ def backfill(zones: Zones, table: str, raw: DataFrame, batch: Batch, lookback: t
     else:
         mark, time = stored_mark(target, base, spec), F.col(spec.change_column)
         since = wall_clock(mark) - lookback
-        recent = cleaned(rows_after_mark(raw, spec, since))
+        recent = cleaned(rows_to_append(zones, spec, source, raw, since))
         late = missing_rows(recent.where(time <= mark), stored.where(time > since), ignore=spec.run_dependent)
         missing = late.unionByName(recent.where(time > mark))
     rows = missing.select(*spec.targets, *lineage(spec, zones.domain.source_system, batch))
-    return audited(zones, batch, spec.name, BACKFILL, lambda: target.publish(target.stage(rows), base))
+    return audited(zones, batch, spec.name, BACKFILL, lambda logged: logged.publish(logged.stage(rows), base))
 
 
 def roll_back(zones: Zones, table: str, batch_id: str) -> int:
@@ -64,12 +67,14 @@ def roll_back(zones: Zones, table: str, batch_id: str) -> int:
 def refresh_derived(zones: Zones, table: str, column: str, run_date: date) -> DataFrame:
     """Recompute a derived column for a new run date from the stored values, and return the changed rows.
 
-    The raw table is not read, lineage stays as it is, and only files that hold a changed row are rewritten.
+    The raw table is not read, lineage stays as it is, and only folders that hold a changed row are rewritten.
     """
     spec, target = zones.domain.table(table), zones.cleaned(table)
     derived = spec.column(column)
     if derived.target not in spec.run_dependent:
         raise SpecError(f"table {table}: {column} is not derived from the run date")
+    if derived.mentions & set(CLOCK_FUNCTIONS):
+        raise SpecError(f"table {table}: {column} reads the clock; derive it from {RUN_DATE} or CURRENT_DATE() instead")
 
     def with_fresh(rows: DataFrame) -> DataFrame:
         redated = rows.withColumns({"_loaded_on": F.col(RUN_DATE), RUN_DATE: F.lit(run_date)})
@@ -89,15 +94,11 @@ def refresh_derived(zones: Zones, table: str, column: str, run_date: date) -> Da
 def recluster(table: StoredTable, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Rewrite a table into even files whose ranges of clustering values meet at most in an end point.
 
-    Appends are each clustered on their own, so over time every value ends up in many small files. A row's
-    place in its old file breaks ties in the sort: it spreads a dominant value, or even identical rows, over
-    adjacent files, and it is the same when a task is retried. A table without clustering is just compacted.
+    Appends are each clustered on their own, so over time every value ends up in many small files. A merged table also
+    loses its superseded versions, and a table without clustering is just compacted.
     """
     base = table.snapshot()
     rows = table.read(base)
     count = rows.count()
     busy_cores = min(table.spark.sparkContext.defaultParallelism, count // MIN_ROWS_PER_FILE)
-    files = max(math.ceil(count / rows_per_file), busy_cores, 1)
-    placed = rows.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-    ordered = placed.repartitionByRange(files, *table.cluster_by, "_place").drop("_place")
-    table.publish_instead(table.stage(ordered, arranged=True), base)
+    table.publish_instead(table.stage(rows, files=max(math.ceil(count / rows_per_file), busy_cores, 1)), base)

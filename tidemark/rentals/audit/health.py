@@ -11,7 +11,8 @@ from tidemark.plans.loader import load_tables
 from tidemark.rentals.quality.checks import gated_log
 from tidemark.rentals.raw import RawTables, empty_zones
 from tidemark.rentals.tables import INSPECTION, PROPERTY, RESIDENT
-from tidemark.sources.views import create_view
+from tidemark.sources.audit_log import AUDIT_SCHEMA
+from tidemark.sources.views import awaiting_query, create_view
 from tidemark.sources.zones import DEFAULT_ENVIRONMENT
 from tidemark.specs.batch import Batch
 
@@ -19,10 +20,12 @@ from tidemark.specs.batch import Batch
 def audit_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged load with its health, day, hour and recency rank: what dashboards, alerts and retries read.
 
-    It is also offered as the temporary view ``audit_summary``, which reads the log anew for every query.
+    It is also offered as the temporary view ``audit_summary``, which reads the log anew for every query, even if it
+    only appears later.
     """
     raw = RawTables(spark, folder)
-    create_view(spark, "audit_summary", audit.summary_query(f"({raw.audit_log_query()})"), temporary=True)
+    log = awaiting_query(spark, AUDIT_SCHEMA, raw.audit_log_path)
+    create_view(spark, "audit_summary", audit.summary_query(f"({log})"), temporary=True)
     return audit.summarize_loads(raw.audit_log())
 
 

@@ -1,2 +1,3 @@
-SELECT prop_id, mkt_cd AS raw_text, mkt_cd AS converted, if(length(mkt_cd) > 10, 'too_long', NULL) AS fault
+SELECT prop_id, mkt_cd AS raw_text, if(length(mkt_cd) > 10, NULL, mkt_cd) AS converted,
+       if(length(mkt_cd) > 10, 'too_long', NULL) AS fault
 FROM raw_property_import

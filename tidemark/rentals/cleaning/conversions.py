@@ -61,11 +61,12 @@ def cast_timestamp_ntz(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _conversion(spark: SparkSession, folder: str, column: str, cast: ColumnType) -> DataFrame:
-    """A text beside what it converts to and, if it is unfit, the reason."""
+    """A text beside what it converts to or, if it is unfit, null and the reason."""
     text = F.col(column)
+    fault = cast.fault(text, StringType())
     return RawTables(spark, folder).read("PROPERTY_IMPORT").select(
         "prop_id",
         text.alias("raw_text"),
-        cast.convert(text, StringType()).alias("converted"),
-        cast.fault(text, StringType()).alias("fault"),
+        F.when(fault.isNull(), cast.convert(text, StringType())).alias("converted"),
+        fault.alias("fault"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import arrivals, incremental
 from tidemark.operators.cleaning import clean
 from tidemark.operators.frames import labelled, union_all
-from tidemark.plans.loader import LoadResult
+from tidemark.plans.loader import LoadResult, rows_to_append
 from tidemark.rentals.loading.tables import load_two_years
 from tidemark.rentals.raw import START_2025, RawTables, deliveries, empty_zones
 from tidemark.rentals.tables import INCREMENTAL_TABLES, LANDED_AT, RENTALS, WORK_ORDER
@@ -37,7 +37,8 @@ def filter_after_mark(spark: SparkSession, folder: str) -> DataFrame:
     """The raw work order rows that the next load appends to a table holding what landed before 2025."""
     raw = RawTables(spark, folder)
     mark = incremental.read_mark(clean(raw.before(START_2025)(WORK_ORDER), WORK_ORDER), WORK_ORDER)
-    return incremental.rows_after_mark(raw.of(WORK_ORDER), WORK_ORDER, mark).select("wo_id", "updated_at", LANDED_AT)
+    newer = rows_to_append(empty_zones(spark), WORK_ORDER, raw.of, raw.of(WORK_ORDER), mark)
+    return newer.select("wo_id", "updated_at", LANDED_AT)
 
 
 def high_water_marks(spark: SparkSession, folder: str, loaded_on: date = START_2025) -> DataFrame:

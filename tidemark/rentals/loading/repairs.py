@@ -28,7 +28,7 @@ def backfill_missed_rows(spark: SparkSession, folder: str) -> DataFrame:
     raw, zones = RawTables(spark, folder), empty_zones(spark)
     load_tables(zones, Batch("b1"), [INSPECTION.name], source=raw.before(MID_2025))
     load_tables(zones, Batch("b2"), [INSPECTION.name], source=raw.of)
-    backfill(zones, INSPECTION.name, raw.of(INSPECTION), Batch("backfill"))
+    backfill(zones, INSPECTION.name, raw.of, Batch("backfill"))
     return zones.cleaned(INSPECTION.name).read().where("batch_id = 'backfill'").select(*INSPECTION.targets, "batch_id")
 
 
@@ -39,7 +39,7 @@ def load_with_lookback(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw, zones = RawTables(spark, folder), empty_zones(spark)
     load_tables(zones, Batch("b1"), [INSPECTION.name], source=raw.before(START_2025))
-    backfill(zones, INSPECTION.name, raw.of(INSPECTION), Batch("b2"), LOOKBACK)
+    backfill(zones, INSPECTION.name, raw.of, Batch("b2"), LOOKBACK)
     return zones.cleaned(INSPECTION.name).read().select(*INSPECTION.targets, "batch_id")
 
 

@@ -91,15 +91,19 @@ def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_clustered(spark: SparkSession, folder: str) -> DataFrame:
-    """Per market of the loaded homes: its rows, and whether they lie in one unbroken run within each file."""
+    """Per file of the loaded homes: its range of markets, and its markets and rows.
+
+    A filter on a market opens every file whose range includes it. The ranges meet at most in an end point, so none of
+    those files is opened in vain.
+    """
     (load,) = load_tables(empty_zones(spark), tables=[PROPERTY.name], source=RawTables(spark, folder).of)
-    position = F.col("_metadata.row_index")
-    runs = load.target.groupBy("market_code", "_metadata.file_path").agg(
-        F.count("*").alias("rows"), (F.max(position) - F.min(position) + 1).alias("span")
-    )
-    return runs.groupBy("market_code").agg(
-        F.sum("rows").alias("row_count"), F.bool_and(F.col("rows") == F.col("span")).alias("stored_together")
+    files = load.target.groupBy("_metadata.file_path").agg(
+        F.min("market_code").alias("first_market"),
+        F.max("market_code").alias("last_market"),
+        F.count_distinct("market_code").alias("markets"),
+        F.count("*").alias("row_count"),
     )
+    return files.drop("file_path")
 
 
 def load_bootstrap_fallback(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from tidemark.operators import checks
 from tidemark.operators.trend import quality_history, regressions
 from tidemark.plans.gate import enforce_checks
 from tidemark.plans.run import run_batch
-from tidemark.rentals.raw import REPORTING_MONTHS, START_2025, RawTables, empty_zones
+from tidemark.rentals.raw import END_2025, REPORTING_MONTHS, START_2025, RawTables, empty_zones
 from tidemark.rentals.tables import INSPECTION, LANDED_AT, LEASE, PROPERTY, RENTALS, RESIDENT, WORK_ORDER
 from tidemark.specs import (
     ERROR,
@@ -50,6 +51,18 @@ DERIVED_VALUE_CHECKS = {
     WORK_ORDER: [Range("days_to_complete", low=0, severity=ERROR), Range("cost_variance_usd", high=5000)],
     LEASE: [AcceptedValues("lease_term_months", [1, 6, 12, 18, 24])],
 }
+EXPRESSION_CHECKS = {
+    WORK_ORDER: [
+        Range("completed_date", "CREATED_DATE", "CURRENT_DATE()", severity=ERROR),
+        Range("actual_cost_usd", high="3*ESTIMATED_COST_USD"),
+    ],
+    LEASE: [
+        Range("lease_end_date", low="LEASE_START_DATE", severity=ERROR),
+        Range("modified_timestamp", high="CURRENT_DATE()", severity=ERROR),
+        Range("security_deposit_usd", 0, "2*MONTHLY_RENT_USD"),
+        Matches("property_id", "[[:upper:]]{2}-[[:digit:]]+"),
+    ],
+}
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,6 +123,15 @@ def check_derived_columns(spark: SparkSession, folder: str) -> DataFrame:
     return _report(spark, folder, _instead(DERIVED_VALUE_CHECKS))
 
 
+def check_expression_bounds(spark: SparkSession, folder: str, run_date: date = END_2025) -> DataFrame:
+    """Whether dates and amounts stay within bounds that come from their own row or from the run date.
+
+    It finds jobs completed before they were created and changes dated in the future. A null bound limits nothing.
+    """
+    dated = {spec: [check.as_of(run_date) for check in listed] for spec, listed in EXPRESSION_CHECKS.items()}
+    return _report(spark, folder, _instead(dated))
+
+
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """A stored copy of the load log after homes, residents and leases were checked for the batch ``manual``.
 

@@ -79,6 +79,6 @@ def sampled_quality_estimate(spark: SparkSession, folder: str) -> DataFrame:
 
     It is a first look at rules that are costly to evaluate. The same files always give the same sample.
     """
-    place = F.struct("_metadata.file_name", "_metadata.row_index").alias("place")
-    orders = RawTables(spark, folder).cleaned(WORK_ORDER.name, keep=[place])
+    raw = RawTables(spark, folder)
+    orders = raw.cleaned(WORK_ORDER.name, keep=[raw.place(WORK_ORDER.name).alias("place")])
     return sketches.sampled_failures(orders, rules_of([WORK_ORDER], RowCheck), F.col("place"))

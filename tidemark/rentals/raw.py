@@ -6,9 +6,10 @@ Every raw row says when it landed, so a job can replay the loads of the past fro
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import MonthStarts, wall_clock
@@ -17,9 +18,9 @@ from tidemark.operators.versions import current_records
 from tidemark.rentals.tables import LANDED_AT, PROPERTY, RENTALS
 from tidemark.sources.audit_log import AUDIT_SCHEMA
 from tidemark.sources.files import Files
+from tidemark.sources.raw_files import FileSource
 from tidemark.sources.scratch import scratch_path
-from tidemark.sources.views import parquet_query
-from tidemark.sources.zones import DEFAULT_ENVIRONMENT, RawSource, Zones
+from tidemark.sources.zones import DEFAULT_ENVIRONMENT, Zones
 from tidemark.specs import Domain, TableSpec
 
 # The days on which the jobs replay loads and report.
@@ -60,15 +61,21 @@ class RawTables:
         self.folder = str(folder).rstrip("/")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{self.folder}/raw_{name.lower()}.parquet")
+        return self._reader(name).load(self._path(name))
 
-    def of(self, spec: TableSpec) -> DataFrame:
-        """All raw rows of a spec's table. This method serves as a loader's source."""
-        return self.read(spec.name)
+    @property
+    def of(self) -> FileSource:
+        """The loader's source that gives all raw rows of a spec's table."""
+        return FileSource(self.spark, lambda spec: self._path(spec.name), lambda spec: self._reader(spec.name))
 
-    def before(self, day: date) -> RawSource:
+    def before(self, day: date) -> FileSource:
         """A loader's source that sees only the rows that landed before a day."""
-        return lambda spec: self.of(spec).where(landed_before(day))
+        return replace(self.of, visible=landed_before(day))
+
+    def place(self, name: str) -> Column:
+        """Where a raw row lies: the path of its file below the table's own, and its position in that file."""
+        within_table = F.substring_index("_metadata.file_path", self._path(name).rpartition("/")[2], -1)
+        return F.struct(within_table, "_metadata.row_index")
 
     def cleaned(self, name: str, keep: Sequence[str | Column] = ()) -> DataFrame:
         """All rows of a table, cleaned on the fly and without failing on unfit values."""
@@ -84,15 +91,18 @@ class RawTables:
 
     def audit_log(self) -> DataFrame:
         """The log of past loads. A missing log reads as empty."""
-        return self.spark.read.schema(AUDIT_SCHEMA).parquet(*(f"{self.folder}/{name}" for name in self._audit_files()))
+        found = [self.audit_log_path] if Files(self.spark, self.folder).exists(self.audit_log_path) else []
+        return self.spark.read.schema(AUDIT_SCHEMA).parquet(*found)
+
+    @property
+    def audit_log_path(self) -> str:
+        return f"{self.folder}/load_audit_log.parquet"
 
-    def audit_log_query(self) -> str:
-        """The same as SQL text, for views."""
-        return parquet_query(AUDIT_SCHEMA, self.folder, self._audit_files())
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/raw_{name.lower()}.parquet"
 
-    def _audit_files(self) -> list[str]:
-        name = "load_audit_log.parquet"
-        return [name] if Files(self.spark, self.folder).exists(f"{self.folder}/{name}") else []
+    def _reader(self, name: str) -> DataFrameReader:
+        return self.spark.read.schema(RAW_SCHEMAS[name]).format("parquet")
 
 
 def landed_before(day: date, by: str = LANDED_AT) -> Column:

@@ -17,7 +17,7 @@ from tidemark.errors import ConcurrentWriteError
 from tidemark.functions.columns import all_of
 from tidemark.operators.audit import CHECK_FAILURE_PREFIX, FAILED, SUCCESS, summarize_loads
 from tidemark.session import small_frame
-from tidemark.sources.table import StoredTable
+from tidemark.sources.table import Epoch, StoredTable
 from tidemark.specs.batch import Batch, utc_now
 
 MAX_MESSAGE_LENGTH = 4000
@@ -53,6 +53,12 @@ class LoadRecord:
     completed_at: datetime = field(default_factory=utc_now)
 
 
+def load_receipt(batch: Batch, table: str, strategy: str, started_at: datetime) -> dict[str, str]:
+    """What the commit of a load records for ``AuditLog.catch_up``."""
+    names = {"batch_id": batch.batch_id, "invocation_id": batch.invocation_id, "table": table, "strategy": strategy}
+    return names | {"started_at": started_at.isoformat()}
+
+
 class AuditLog:
     """The audit log kept in a stored table, which any number of runs and streams may share. Its times are UTC."""
 
@@ -67,11 +73,26 @@ class AuditLog:
         """The log as of now with each load's health, day, hour and recency rank."""
         return summarize_loads(self.read())
 
-    def record(self, batch: Batch, loads: Sequence[LoadRecord]) -> None:
+    def record(self, batch: Batch, loads: Sequence[LoadRecord], epoch: Epoch | None = None) -> None:
         """Append one row per load, creating the log if it is missing."""
         spark = self.table.spark
         rows = [_audit_row(batch, load, spark.sparkContext.sparkUser()) for load in loads]
-        self.table.append(small_frame(spark, rows, AUDIT_SCHEMA).coalesce(1))
+        self.table.append(small_frame(spark, rows, AUDIT_SCHEMA).coalesce(1), epoch)
+
+    def catch_up(self, target: StoredTable) -> None:
+        """Log each load that a table has published and that is not logged yet, from the receipt in its commit.
+
+        So a load is logged exactly once, even if its run died right after publishing it or is replayed.
+        """
+        if not (newest := target.snapshot()).exists:
+            return
+        identity = target.identity()
+        for version in range(self.table.snapshot().progress.get(identity, 0) + 1, newest.version + 1):
+            if said := target.snapshot(version).receipt:
+                times = (datetime.fromisoformat(said[name]) for name in ("started_at", "completed_at"))
+                load = LoadRecord(said["table"], said["strategy"], said["rows"], None, *times)
+                batch = Batch(said["batch_id"], invocation_id=said["invocation_id"])
+                self.record(batch, [load], Epoch(identity, version))
 
     def mark_failed(self, batch_id: str, tables: Sequence[str], failures: Sequence[str]) -> int:
         """Mark every row of a batch and these tables as failed by checks; return how many rows changed.

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 # A rename onto a taken name fails on HDFS but overwrites on other file systems, so threads take turns.
 _NAMING = Lock()
+# The folders that this process has named, and so the only ones that it ever removes.
+_OWN_FOLDERS: set[str] = set()
 
 
 class Files:
@@ -24,6 +26,13 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self.exists(path) and self._system.getFileStatus(self._path(path)).isDirectory()
+
+    def qualified(self, path: str) -> str:
+        """A path with its scheme and from the root."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The last part of each path that matches a glob pattern."""
         return [status.getPath().getName() for status in self._system.globStatus(self._path(pattern)) or ()]
@@ -42,12 +51,26 @@ class Files:
                 return
         raise FileExistsError(path) if self.exists(path) else OSError(f"could not create {path}")
 
+    def new_folder(self, parent: str, prefix: str = "") -> str:
+        """The path for a folder with a random name, which nothing else uses."""
+        folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
+        _OWN_FOLDERS.add(folder)
+        return folder
+
+    def remove_if_own(self, folder: str) -> bool:
+        """Remove a folder if ``new_folder`` named it in this process, and say whether that was so."""
+        if folder not in _OWN_FOLDERS:
+            return False
+        self._system.delete(self._path(folder), True)
+        _OWN_FOLDERS.discard(folder)
+        return True
+
     @contextmanager
     def temporary_folder(self) -> Iterator[str]:
         """A new folder with a random name below the location. That folder alone is removed after the block."""
-        own_folder = f"{self._location}/temporary-{uuid.uuid4().hex}"
+        own_folder = self.new_folder(self._location, "temporary-")
         self._system.mkdirs(self._path(own_folder))
         try:
             yield own_folder
         finally:
-            self._system.delete(self._path(own_folder), True)
+            self.remove_if_own(own_folder)

@@ -16,9 +16,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from tidemark.functions.columns import computed_once, named
+from tidemark.functions.nested import path_steps
 from tidemark.operators.cleaning import faults
 from tidemark.specs import TableSpec
 
@@ -53,7 +54,7 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     unfit = {name: ~value.startswith("=") for name, value in tagged.items()}
     for name, fault in faults(spec, fields.schema).items():
         unfit[name] |= fault.isNotNull()
-    well_formed = F.col("_json")[_BROKEN].isNull() & F.col("_json")[_END].eqNullSafe("end")
+    well_formed = _is_well_formed(F.col("_json"))
     bad_column = F.when(well_formed, F.coalesce(*(F.when(condition, name) for name, condition in unfit.items())))
     judged = fields.withColumn("bad_column", bad_column)
     outcome = F.when(~well_formed, MALFORMED).when(F.isnotnull("bad_column"), UNFIT).otherwise(LOADED)
@@ -61,6 +62,22 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     return judged.select("_line.*", record.alias("record"), outcome.alias("outcome"), "bad_column")
 
 
+def as_documents(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """The lines that are exactly one JSON object, with their ``payload`` as a nested document.
+
+    It holds those top-level keys under which the spec maps something. Of a repeated key, the last value counts.
+    """
+    paths = (path_steps(column.source) for column in spec.mapped)
+    keys = dict.fromkeys(steps[1] for steps in paths if len(steps) > 1 and steps[0].lower() == "payload")
+    document = F.from_json("payload", StructType([StructField(key, VariantType()) for key in keys]))
+    judged = lines.withColumn("_json", computed_once(_parse(F.col("payload"), [])))
+    return judged.where(_is_well_formed(F.col("_json"))).withColumn("payload", computed_once(document)).drop("_json")
+
+
+def _is_well_formed(parsed: Column) -> Column:
+    return parsed[_BROKEN].isNull() & parsed[_END].eqNullSafe("end")
+
+
 def _parse(payload: Column, names: Sequence[str]) -> Column:
     tagged = F.regexp_replace(payload, _MEMBER_VALUE, '$1"=$2$3"')
     is_empty = payload.rlike(rf"\A{_SPACE}\{{{_SPACE}\}}{_SPACE}\z")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -33,15 +33,14 @@ class Written:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
 
-def write_folder(rows: DataFrame, path: str, unwritten: Sequence[str] = (), **metrics: Column) -> Written:
+def write_folder(rows: DataFrame, path: str, **metrics: Column) -> Written:
     """Write rows to a new Parquet folder, counting them and taking aggregate ``metrics`` in the same pass.
 
-    The metrics are taken in the writing tasks, each of which counts once however often it is retried. They may
-    read the ``unwritten`` columns.
+    The metrics are taken in the writing tasks, each of which counts once however often it is retried.
     """
     observation = Observation()
     taken = [metric.alias(name) for name, metric in {"rows": F.count("*"), **metrics}.items()]
-    stored = rows.observe(observation, *taken).drop(*unwritten)
+    stored = rows.observe(observation, *taken)
     stored.write.parquet(path)
     seen = observation.get
     return Written(rows.sparkSession, path, stored.schema.toNullable(), seen.pop("rows"), seen)

@@ -1,36 +1,40 @@
 """Parquet tables that change wholly or not at all.
 
 Spark's own ``overwrite`` deletes the old rows before the new ones exist, and a crashed ``append`` can leave some of
-its files behind, which would raise the high-water mark and hide the rest forever. So every write goes to a folder of
-its own and only becomes visible when a small commit file lists it::
+its files behind, which would raise the high-water mark and hide the rest forever. So a table is a list of folders.
+Every write goes to a folder of its own, and becomes visible when a small commit file lists it::
 
     <table>/data/<write id>/part-*.parquet
-    <table>/commits/0000000001.json      {"schema": ..., "paths": [...], ...}
+    <table>/commits/0000000001.json      {"schema": ..., "folders": [...], ...}
 
-No file of a table is ever changed or deleted, so a reader is never disturbed.
+A folder is wholly in the table or wholly out of it, and is never changed, so a reader is never disturbed.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import KW_ONLY, dataclass, field, replace
+from functools import cached_property
+from hashlib import sha256
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.errors import ConcurrentWriteError, MissingTableError, SchemaDriftError
+from tidemark.operators.frames import in_ranges
 from tidemark.sources.files import Files
 from tidemark.sources.scratch import Written, write_folder
 from tidemark.sources.views import create_view, parquet_query
+from tidemark.specs.batch import utc_now
 
 
 @dataclass(frozen=True)
 class Epoch:
-    """One micro-batch of a stream. Tables remember the last one they took, so that a replay adds nothing."""
+    """One step of a repeatable job, such as a micro-batch. A table remembers the last, so a replay adds nothing."""
 
     stream: str
     number: int
@@ -41,28 +45,30 @@ class Snapshot:
     """A table as of one commit. Version 0 is a table that does not exist yet.
 
     Attributes:
-        paths: The folders and files that hold its rows, oldest first.
-        progress: Per stream, the last micro-batch that was written.
-        exceeded: Per column, how many of the oldest paths are known not to hold its greatest value.
+        folders: The folders that hold its rows, oldest first.
+        progress: Per stream, the last epoch that was written.
+        exceeded: Per column, how many of the oldest folders are known not to hold its greatest value.
+        receipt: What the audit log must say about this commit, if it was a load.
     """
 
     version: int = 0
     schema: StructType | None = None
-    paths: Sequence[str] = ()
+    folders: Sequence[str] = ()
     progress: Mapping[str, int] = field(default_factory=dict)
     exceeded: Mapping[str, int] = field(default_factory=dict)
+    receipt: Mapping[str, Any] | None = None
 
     @property
     def exists(self) -> bool:
         return self.version > 0
 
     def includes(self, epoch: Epoch | None) -> bool:
-        """Whether this micro-batch has been written already."""
+        """Whether this epoch has been written already."""
         return epoch is not None and self.progress.get(epoch.stream, -1) >= epoch.number
 
     def holding_greatest(self, column: str) -> Snapshot:
         """The part of the table that holds a column's greatest value: after an incremental load, just that load."""
-        return replace(self, paths=self.paths[self.exceeded.get(column, 0) :], exceeded={})
+        return replace(self, folders=self.folders[self.exceeded.get(column, 0) :], exceeded={})
 
     def require_columns(self, schema: StructType) -> None:
         """Reject rows whose column names or types differ from the table's. Their order does not matter."""
@@ -76,38 +82,39 @@ class Snapshot:
 
 
 @dataclass(frozen=True)
-class TablePart:
-    """All ``rows`` of the files that hold an affected row, and the paths that make up the rest of the table."""
-
-    rows: DataFrame
-    affected_rows: int
-    other_paths: Sequence[str]
-
-
 class StoredTable:
     """The table at ``path``. Any number of writers may append at once; other changes need the table to themselves.
 
-    Args:
-        cluster_by: The columns whose equal values every write stores together.
+    Attributes:
+        cluster_by: The columns or SQL expressions by whose ranges every write is cut into files.
         view: The name under which SQL finds the table. Every write points that view at the new rows.
+        screen: What all rows pass through before they are written.
+        receipt: What each commit records, beside its rows and time, about the load that made it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, cluster_by: Sequence[str] = (), view: str | None = None) -> None:
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.cluster_by = tuple(cluster_by)
-        self.view = view
-        self._files = Files(spark, self.path)
+    spark: SparkSession
+    path: str
+    cluster_by: Sequence[str] = ()
+    view: str | None = None
+    _: KW_ONLY
+    screen: Callable[[DataFrame], DataFrame] | None = None
+    receipt: Mapping[str, Any] | None = None
 
     def exists(self) -> bool:
         return not self._is_unused(1)
 
-    def snapshot(self) -> Snapshot:
-        """The newest commit. Commits are numbered without gaps, so a few probes find it without listing them."""
-        unused = 1
-        while not self._is_unused(unused):
-            unused *= 2
-        version = bisect_left(range(1, unused), True, lo=unused // 2, key=self._is_unused)
+    def identity(self) -> str:
+        """What tells this table, which must exist, from any other, even an earlier one at the same path."""
+        name, first_commit = self.path.rpartition("/")[2], self._files.read_text(self._commit_path(1))
+        return f"{name} {sha256(first_commit.encode()).hexdigest()[:16]}"
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """A commit, by default the newest. Commits are numbered without gaps, so a few probes find that one."""
+        if version is None:
+            unused = 1
+            while not self._is_unused(unused):
+                unused *= 2
+            version = bisect_left(range(1, unused), True, lo=unused // 2, key=self._is_unused)
         if version == 0:
             return Snapshot()
         commit = json.loads(self._files.read_text(self._commit_path(version)))
@@ -122,7 +129,7 @@ class StoredTable:
         schema = snapshot.schema if snapshot.exists else if_missing
         if schema is None:
             raise MissingTableError(f"there is no table at {self.path}; it has not been loaded yet")
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{path}" for path in snapshot.paths))
+        return self.spark.read.schema(schema).parquet(*(f"{self._data}/{folder}" for folder in snapshot.folders))
 
     def append(self, rows: DataFrame, epoch: Epoch | None = None) -> int:
         """Add rows, creating the table if needed, and return their number."""
@@ -134,16 +141,18 @@ class StoredTable:
         return 0 if base.includes(epoch) else self.publish_instead(self.stage(rows), base, epoch=epoch)
 
     def rewrite(self, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]) -> int:
-        """Rewrite only the files that hold an affected row, and return the number of affected rows.
+        """Rewrite only the folders that hold an affected row, and return the number of affected rows.
 
-        ``affected`` filters the stored rows. ``change`` gets all rows of their files and returns what takes their
-        place. Nothing is shuffled and other files stay as they are, so the cost follows the change and not the table.
+        ``affected`` filters the stored rows, and only the columns that it reads are scanned. ``change`` gets all rows
+        of their folders and returns what takes their place.
         """
         base = self.snapshot()
-        part = self.files_holding(affected, base)
-        if part.affected_rows:
-            self.publish_instead(self.stage(change(part.rows), arranged=True), base, keep=part.other_paths)
-        return part.affected_rows
+        located = self.read(base).withColumn("_folder", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)))
+        touched = dict(affected(located).groupBy("_folder").count().collect())
+        if touched:
+            staged = self.stage(change(self.read(replace(base, folders=sorted(touched)))))
+            self.publish_instead(staged, base, keep=[folder for folder in base.folders if folder not in touched])
+        return sum(touched.values())
 
     def update(self, condition: Column, values: Mapping[str, Column]) -> int:
         """Set columns on the rows that meet a condition, and return the number of those rows."""
@@ -156,39 +165,17 @@ class StoredTable:
         stays = ~condition | condition.isNull()
         return self.rewrite(lambda rows: rows.where(condition), lambda rows: rows.where(stays))
 
-    def files_holding(self, affected: Callable[[DataFrame], DataFrame], base: Snapshot) -> TablePart:
-        """Split the table by whether a file holds one of the rows that ``affected`` keeps.
-
-        Only the columns that it reads are scanned, and only file names are collected.
-        """
-        located = self.read(base).withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
-        rows_per_file = dict(affected(located).groupBy("_file").count().collect())
-        return TablePart(
-            self.read(replace(base, paths=sorted(rows_per_file))),
-            sum(rows_per_file.values()),
-            self._without(base.paths, set(rows_per_file)),
-        )
-
-    def stage(self, rows: DataFrame, *, arranged: bool = False, tally: str | None = None) -> Written:
-        """Write rows where no reader of the table sees them yet.
-
-        Rebalancing clusters them in a single pass over the input, where range partitioning would read it twice.
-        It also sizes the files: a dominant value is split over several and rare ones share one.
-
-        Args:
-            arranged: The rows lie in the right partitions already, and are only sorted.
-            tally: A boolean column that is not stored; its true rows are counted as the metric of that name.
-        """
-        if self.cluster_by:
-            gathered = rows if arranged else rows.hint("rebalance", *self.cluster_by)
-            rows = gathered.sortWithinPartitions(*self.cluster_by)
-        counted = {tally: F.count_if(tally)} if tally else {}
-        return write_folder(rows, f"{self.path}/data/{uuid.uuid4().hex}", list(counted), **counted)
+    def stage(self, rows: DataFrame, files: int | None = None) -> Written:
+        """Write rows where no reader sees them yet. Adaptive execution sizes the files, unless told how many."""
+        rows = self.screen(rows) if self.screen else rows
+        order = self._order(rows)
+        arranged = in_ranges(rows, order, files) if order or files else rows
+        return write_folder(arranged, self._files.new_folder(self._data))
 
     def publish(
         self, staged: Written, base: Snapshot | None = None, *, epoch: Epoch | None = None, above: str | None = None
     ) -> int:
-        """Add staged rows to the table and return their number; 0 for a micro-batch that it holds already.
+        """Add staged rows to the table and return their number; 0 for an epoch that it holds already.
 
         Args:
             base: The state by which the rows were chosen, which must still be the newest. Without it they join
@@ -197,7 +184,7 @@ class StoredTable:
         """
         while not (stored := base or self.snapshot()).includes(epoch):
             if above and staged.rows:
-                stored = replace(stored, exceeded={above: len(stored.paths)})
+                stored = replace(stored, exceeded={above: len(stored.folders)})
             try:
                 return self._commit(stored, staged, epoch)
             except ConcurrentWriteError:
@@ -208,19 +195,23 @@ class StoredTable:
     def publish_instead(
         self, staged: Written, base: Snapshot, *, keep: Sequence[str] = (), epoch: Epoch | None = None
     ) -> int:
-        """Put staged rows in the place of all of ``base`` but the paths to ``keep``, and return their number."""
+        """Put staged rows in the place of all of ``base`` but the folders to ``keep``, and return their number."""
         return self._commit(Snapshot(base.version, base.schema if keep else None, keep, base.progress), staged, epoch)
 
     def point_view(self, if_missing: StructType | None = None) -> None:
         """Point the table's view at its current rows. A missing table needs ``if_missing`` to get an empty view."""
         snapshot = self.snapshot()
         if schema := snapshot.schema or if_missing:
-            create_view(self.spark, self.view, parquet_query(schema, f"{self.path}/data", snapshot.paths))
+            create_view(self.spark, self.view, self._query(schema, snapshot.folders))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or never published writes, for a retention job to remove once no run is active."""
-        used = {path.partition("/")[0] for path in self.snapshot().paths}
-        return [f"{self.path}/data/{name}" for name in self._files.names(f"{self.path}/data/*") if name not in used]
+        used = set(self.snapshot().folders)
+        return [f"{self._data}/{name}" for name in self._files.names(f"{self._data}/*") if name not in used]
+
+    def remove_own_unused_folders(self) -> list[str]:
+        """Remove the unused folders that this run has written itself, and return the other unused ones."""
+        return [folder for folder in self.unused_folders() if not self._files.remove_if_own(folder)]
 
     def _commit(self, kept: Snapshot, staged: Written, epoch: Epoch | None) -> int:
         """Write the next version, made of what is kept and the staged rows. Fails if another writer was faster."""
@@ -229,9 +220,10 @@ class StoredTable:
         commit = {
             "version": kept.version + 1,
             "schema": (kept.schema or staged.schema).jsonValue(),
-            "paths": [*kept.paths, staged.path.rpartition("/")[2]] if staged.rows else kept.paths,
+            "folders": [*kept.folders, staged.path.rpartition("/")[2]] if staged.rows else kept.folders,
             "progress": {**kept.progress, epoch.stream: epoch.number} if epoch else kept.progress,
             "exceeded": kept.exceeded,
+            "receipt": self.receipt and {**self.receipt, "rows": staged.rows, "completed_at": utc_now().isoformat()},
         }
         try:
             self._files.create_text(self._commit_path(commit["version"]), json.dumps(commit))
@@ -241,16 +233,19 @@ class StoredTable:
             self.point_view()
         return staged.rows
 
-    def _without(self, paths: Sequence[str], files: set[str]) -> list[str]:
-        """The paths less some files. A folder that loses a file is replaced by its remaining files."""
-        opened = {file.partition("/")[0] for file in files}
-        spelled_out = []
-        for path in paths:
-            if path in opened:
-                spelled_out += [f"{path}/{name}" for name in self._files.names(f"{self.path}/data/{path}/*.parquet")]
-            else:
-                spelled_out.append(path)
-        return [path for path in spelled_out if path not in files]
+    def _order(self, rows: DataFrame) -> list[Column]:
+        return [F.expr(entry) for entry in self.cluster_by]
+
+    def _query(self, schema: StructType, folders: Sequence[str]) -> str:
+        return parquet_query(schema, self._data, folders)
+
+    @cached_property
+    def _files(self) -> Files:
+        return Files(self.spark, self.path)
+
+    @property
+    def _data(self) -> str:
+        return f"{self.path}/data"
 
     def _is_unused(self, version: int) -> bool:
         return not self._files.exists(self._commit_path(version))

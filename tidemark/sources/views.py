@@ -6,22 +6,47 @@ anew by every query, so it follows its files and the views below it.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark.functions.columns import quoted
+from tidemark.session import small_frame
+from tidemark.sources.files import Files
+from tidemark.sources.scratch import materialize
+
+logger = logging.getLogger(__name__)
 
 
 def parquet_query(schema: StructType, folder: str, paths: Sequence[str]) -> str:
-    """The query for the rows of some files or subfolders of a folder. Without any, it gives no rows."""
+    """The query for the rows of some subfolders of a folder. Without any, it gives no rows."""
     if not paths:
         return f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema.toDDL()}>>))"
     pattern = paths[0] if len(paths) == 1 else "{" + ",".join(paths) + "}"
     return f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.{quoted(f'{folder}/{pattern}')}"
 
 
+def awaiting_query(spark: SparkSession, schema: StructType, path: str) -> str:
+    """The query for the rows at a path that need not exist yet.
+
+    SQL takes its columns from the files that it finds. So a missing path is read together with an empty file of the
+    declared schema in the shared folder, which must then be on the same file system.
+    """
+    files = Files(spark, path)
+    if files.exists(path):
+        folder, _, name = path.rpartition("/")
+        return parquet_query(schema, folder, [name])
+    empty = materialize(small_frame(spark, [], schema), "columns").path
+    awaited, present = urlsplit(files.qualified(path)), urlsplit(Files(spark, empty).qualified(empty))
+    if awaited[:2] != present[:2]:
+        logger.warning("%s is on another file system than the shared folder; make its view anew once it exists", path)
+        return parquet_query(schema, path, [])
+    return parquet_query(schema, f"{awaited.scheme}://{awaited.netloc}", [awaited.path[1:], present.path[1:]])
+
+
 def create_view(spark: SparkSession, name: str, query: str, *, temporary: bool = False) -> None:
     """Create or repoint a view: in the catalog, where other sessions see it, or for this session only."""
     spark.sql(f"CREATE OR REPLACE {'TEMPORARY VIEW' if temporary else 'VIEW'} {name} AS {query}")

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators.audit import summary_query
+from tidemark.operators.audit import newest_loads_query, summary_query
+from tidemark.operators.erasure import without_erased
 from tidemark.sources.audit_log import AUDIT_SCHEMA, AuditLog
+from tidemark.sources.keyed_table import KeyedTable
+from tidemark.sources.raw_files import FileSource
 from tidemark.sources.table import StoredTable
 from tidemark.sources.views import create_view
 from tidemark.specs.tables import Domain, TableSpec, require_identifier
@@ -66,8 +70,8 @@ class Zones:
     def with_views(self) -> Zones:
         """Offer the tables to SQL, and return zones whose writes keep those views current.
 
-        The views are named like ``DEV_RCZ_SHOP.ITEM`` and ``DEV_AUDIT_SHOP.LOAD_SUMMARY``. Every session that shares
-        the catalog can read them without this library.
+        The views are named like ``DEV_RCZ_SHOP.ITEM``, ``DEV_AUDIT_SHOP.LOAD_SUMMARY`` and
+        ``DEV_AUDIT_SHOP.NEWEST_LOADS``. Every session that shares the catalog can read them without this library.
         """
         zones = replace(self, has_views=True)
         audit_database = f"{self.audit_zone}_{self.domain.audit_schema}"
@@ -78,19 +82,33 @@ class Zones:
         log = zones.audit_log.table
         log.point_view(if_missing=AUDIT_SCHEMA)
         create_view(self.spark, f"{audit_database}.LOAD_SUMMARY", summary_query(log.view))
+        create_view(self.spark, f"{audit_database}.NEWEST_LOADS", newest_loads_query(log.view))
         return zones
 
     def raw_path(self, spec: TableSpec) -> str:
         return self._path(self.raw_zone, self.domain.source_schema, spec.name)
 
-    def raw(self, spec: TableSpec) -> DataFrame:
-        """A table of the raw zone, which is plain Parquet and only ever read."""
-        return self.spark.read.parquet(self.raw_path(spec))
+    @property
+    def raw(self) -> FileSource:
+        """The source that reads the raw zone, which is plain Parquet and only ever read."""
+        return file_source(self, "parquet")
 
-    def cleaned(self, name: str) -> StoredTable:
+    def cleaned(self, name: str) -> KeyedTable:
         """A table of the cleaned zone. It need not have a spec: checks may refer to a table loaded elsewhere."""
         spec = self.domain.find(name)
-        return self.side_table(spec.name, spec.cluster_by) if spec else self.side_table(name)
+        if spec is None:
+            return KeyedTable.at(self.side_table(name), key=())
+        screen = partial(without_erased, spec=spec, domain=self.domain, erased=self.erased_ids)
+        return replace(KeyedTable.at(self.side_table(spec.name, spec.cluster_by), spec.key), screen=screen)
+
+    def erasures(self, name: str) -> StoredTable:
+        """The ids that were erased from a cleaned table. No write to the cleaned zone lets them back in."""
+        return self.side_table(f"{name}__ERASED")
+
+    def erased_ids(self, name: str) -> DataFrame | None:
+        """The erased ids of a table as of now; None if it has never had any."""
+        register = self.erasures(name)
+        return register.read() if register.exists() else None
 
     def quarantine(self, name: str, purpose: str) -> StoredTable:
         """Rows kept out of a cleaned table. Each purpose has its own table, since their columns differ."""
@@ -116,9 +134,10 @@ class Zones:
         return f"{self.root.rstrip('/')}/{zone}/{schema}/{require_identifier(name, 'table')}"
 
 
-def file_source(zones: Zones, format: str, options: Mapping[str, str] | None = None) -> RawSource:
-    """Read a raw zone whose folders hold CSV, JSON, ORC or any other format that Spark reads."""
-    return lambda spec: zones.spark.read.format(format).options(**(options or {})).load(zones.raw_path(spec))
+def file_source(zones: Zones, format: str, options: Mapping[str, str] | None = None) -> FileSource:
+    """Read a raw zone whose folders hold CSV, JSON, ORC or any other file format that Spark reads."""
+    settings = dict(options or {})
+    return FileSource(zones.spark, zones.raw_path, lambda spec: zones.spark.read.format(format).options(**settings))
 
 
 def catalog_source(spark: SparkSession, namespace: str) -> RawSource:

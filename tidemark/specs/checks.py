@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from decimal import Decimal
 from typing import ClassVar
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 
 from tidemark.errors import SpecError
 from tidemark.functions.calendar import wall_clock
-from tidemark.functions.columns import matches_whole
+from tidemark.functions.columns import any_of, matches_whole
+from tidemark.functions.sql_text import java_pattern, listed_expressions, names_in, with_today_as
 
 ERROR = "error"
 WARN = "warn"
 
-Bound = int | float | Decimal | date
+Bound = int | float | Decimal | date | str
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,21 @@ class Check(ABC):
     @property
     @abstractmethod
     def inputs(self) -> tuple[str, ...]:
-        """The cleaned columns that the check reads."""
+        """The cleaned columns that the check is about."""
+
+    @property
+    def expressions(self) -> list[str]:
+        """The parts of the check that are written in SQL."""
+        return []
+
+    @property
+    def mentions(self) -> set[str]:
+        """Lower-case names that include every column the check reads."""
+        return names_in(" ".join([*self.inputs, *self.expressions]))
+
+    def as_of(self, run_date: date) -> Check:
+        """The check as it applies in a run for this date."""
+        return self
 
     @property
     def subject(self) -> str:
@@ -80,40 +96,58 @@ class NotNull(RowCheck):
 
 @dataclass(frozen=True)
 class Range(RowCheck):
-    """Non-null values lie within inclusive bounds. One bound may be left out."""
+    """Non-null values lie within inclusive bounds. A bound that is left out or null limits nothing.
+
+    A bound given as text is SQL over the cleaned row. ``CURRENT_DATE()`` in it means ``run_date``, if that is set.
+    """
 
     kind = "range"
     low: Bound | None = None
     high: Bound | None = None
+    run_date: date | None = field(default=None, kw_only=True, repr=False)
 
     def __post_init__(self) -> None:
         super().__post_init__()
         bounds = [bound for bound in (self.low, self.high) if bound is not None]
-        if not bounds or not all(isinstance(bound, Bound) for bound in bounds):
-            raise SpecError(f"the range of {self.column} needs a number or date as a bound")
-        if bounds[0] > bounds[-1]:
+        if not bounds or not all(isinstance(bound, Bound) and str(bound).strip() for bound in bounds):
+            raise SpecError(f"the range of {self.column} needs a number, date or expression as a bound")
+        if not self.expressions and bounds[0] > bounds[-1]:
             raise SpecError(f"the range of {self.column} is empty")
 
+    @property
+    def expressions(self) -> list[str]:
+        return [bound for bound in (self.low, self.high) if isinstance(bound, str)]
+
     @property
     def detail(self) -> str:
         return f"{self.subject} [{self.low},{self.high}]"
 
+    def as_of(self, run_date: date) -> Range:
+        return replace(self, run_date=run_date)
+
     def broken(self) -> Column:
-        value = F.col(self.column)
-        if self.high is None:
-            return value < _literal(self.low)
-        if self.low is None:
-            return value > _literal(self.high)
-        return ~value.between(_literal(self.low), _literal(self.high))
+        value, sides = F.col(self.column), ((operator.lt, self.low), (operator.gt, self.high))
+        return any_of(beyond(value, self._limit(bound)) for beyond, bound in sides if bound is not None)
+
+    def _limit(self, bound: Bound) -> Column:
+        if isinstance(bound, str):
+            return F.expr(with_today_as(bound, f"DATE '{self.run_date}'") if self.run_date else bound)
+        if isinstance(bound, date):
+            return wall_clock(bound)
+        return F.lit(float(bound) if isinstance(bound, int) and bound.bit_length() > 63 else bound)
 
 
 @dataclass(frozen=True)
 class Matches(RowCheck):
-    """The whole text of non-null values matches a Java regular expression."""
+    """The whole text of non-null values matches a Java regular expression, which may hold POSIX classes."""
 
     kind = "regex"
     pattern: str
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        object.__setattr__(self, "pattern", java_pattern(str(self.pattern)))
+
     def broken(self) -> Column:
         return ~matches_whole(F.col(self.column).cast("string"), self.pattern)
 
@@ -168,13 +202,5 @@ class References(ColumnCheck):
 
 
 def names_of(names: str | Sequence[str]) -> tuple[str, ...]:
-    """A list of names, given as a sequence or as one comma-separated text."""
-    if isinstance(names, str):
-        return tuple(name.strip() for name in names.split(",") if name.strip())
-    return tuple(names)
-
-
-def _literal(bound: Bound) -> Column:
-    if isinstance(bound, date):
-        return wall_clock(bound)
-    return F.lit(float(bound) if isinstance(bound, int) and bound.bit_length() > 63 else bound)
+    """A list of names or expressions, given as a sequence or as one comma-separated text."""
+    return tuple(listed_expressions(names) if isinstance(names, str) else names)

@@ -7,12 +7,16 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import KW_ONLY, dataclass, replace
+from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import Column
 
 from tidemark.errors import SpecError
 from tidemark.functions.casts import ColumnType, Temporal
 from tidemark.functions.masking import MASKS
+from tidemark.functions.nested import path_steps
+from tidemark.functions.sql_text import is_name, names_in
 from tidemark.specs.checks import Check, References, names_of
 
 FULL_REFRESH = "full_refresh"
@@ -22,12 +26,16 @@ INCREMENTAL = "incremental"
 RUN_DATE = "pipeline_load_date"
 LINEAGE_COLUMNS = ("source_system", "source_table_name", "batch_id", "pipeline_inserted_at", RUN_DATE)
 
-_CLOCK_FUNCTIONS = ("current_date", "curdate", "current_timestamp", "localtimestamp", "now")
+TODAY_FUNCTIONS = ("current_date", "curdate")
+CLOCK_FUNCTIONS = ("current_timestamp", "localtimestamp", "now")
 
 
 @dataclass(frozen=True)
 class Mapped:
-    """A raw column under its cleaned name: converted if there is a ``cast``, then masked if there is a ``mask``."""
+    """A raw column under its cleaned name: converted if there is a ``cast``, then masked if there is a ``mask``.
+
+    The ``source`` may be a nested field, such as ``payload.rooms[0].name``.
+    """
 
     source: str
     target: str
@@ -43,16 +51,16 @@ class Mapped:
 
     @property
     def mentions(self) -> set[str]:
-        """The lower-case name of the column it reads."""
-        return {self.source.lower()}
+        """Lower-case names that include the column it reads."""
+        return {self.source.lower(), *map(str, path_steps(self.source.lower())[:1])}
 
 
 @dataclass(frozen=True)
 class Derived:
     """A computed column: Spark SQL text, or a column function applied to the columns named in ``inputs``.
 
-    Either may read raw columns, cleaned columns listed earlier, and ``pipeline_load_date``. A name that
-    is both a raw and a cleaned column means the raw one.
+    Either may read raw columns, cleaned columns listed earlier, and the run date as ``pipeline_load_date`` or
+    ``CURRENT_DATE()``. A name that is both a raw and a cleaned column means the raw one.
     """
 
     target: str
@@ -73,8 +81,7 @@ class Derived:
     @property
     def mentions(self) -> set[str]:
         """Lower-case names that include every column the expression reads."""
-        names = self.inputs if callable(self.expression) else re.findall(r"(?<=`)[^`]+(?=`)|\w+", self.expression)
-        return {name.lower() for name in names}
+        return {name.lower() for name in self.inputs} if callable(self.expression) else names_in(self.expression)
 
 
 @dataclass(frozen=True)
@@ -88,7 +95,7 @@ class TableSpec:
         strategy: ``full_refresh`` replaces the table on each load; ``incremental`` appends newer rows.
         watermark: The raw column that holds a row's change time.
         key: The cleaned columns that identify a record. Loads do not enforce it; merges use it.
-        cluster_by: The cleaned columns whose equal values are stored together.
+        cluster_by: The cleaned columns, or SQL expressions over them, by whose ranges rows are stored.
         arrival: The raw column that says when a row landed. It breaks ties between versions of a record.
         watermark_date: A raw column that holds the watermark's day, typically the raw table's partition
             column. Incremental loads filter on it too, so that old partitions are not read.
@@ -123,7 +130,8 @@ class TableSpec:
             yield "it lists something as a check that is none"
         stored = Counter(name.lower() for name in (*self.targets, *LINEAGE_COLUMNS))
         yield from (f"column {name} is listed twice or reserved for lineage" for name, n in stored.items() if n > 1)
-        used = [*self.cluster_by, *(name for check in self.checks for name in check.inputs)]
+        written = [*self.cluster_by, *(text for check in self.checks for text in check.expressions)]
+        used = [*filter(is_name, written), *(name for check in self.checks for name in check.inputs)]
         yield from (f"it has no cleaned column {name}" for name in used if not self.stores(name))
         mapped = {column.target.lower() for column in self.mapped}
         yield from (f"key column {name} is not a mapped column" for name in self.key if name.lower() not in mapped)
@@ -164,7 +172,7 @@ class TableSpec:
     @property
     def run_dependent(self) -> list[str]:
         """The derived columns that read the run date or the clock, directly or through another one."""
-        moving, found = {RUN_DATE, *_CLOCK_FUNCTIONS}, []
+        moving, found = {RUN_DATE, *TODAY_FUNCTIONS, *CLOCK_FUNCTIONS}, []
         for column in self.columns:
             if isinstance(column, Derived) and moving & column.mentions:
                 moving.add(column.target.lower())
@@ -178,6 +186,10 @@ class TableSpec:
             raise SpecError(f"table {self.name}: this job needs a key of exactly one column")
         return self.key[0]
 
+    def as_of(self, run_date: date) -> TableSpec:
+        """The spec with its checks as they apply in a run for this date."""
+        return replace(self, checks=[check.as_of(run_date) for check in self.checks])
+
     def only(self, targets: Iterable[str]) -> TableSpec:
         """A spec for just some cleaned columns and those they are derived from. It needs fewer raw columns."""
         needed = {name.lower() for name in targets}
@@ -262,6 +274,11 @@ class Rule:
         """The rule as failure messages name it, such as ``LEASE:unique:LEASE_ID``."""
         return f"{self.table}:{self.check.kind}:{self.check.subject}"
 
+    @property
+    def identity(self) -> str:
+        """A digest of the rule's whole definition, which stays the same when other rules are added or moved."""
+        return sha256(repr((self.table, self.check)).encode()).hexdigest()[:16]
+
 
 def rules_of(specs: Iterable[TableSpec], kind: type[Check] = Check) -> list[Rule]:
     """The specs' checks of one kind, numbered from 1 over all checks in table and check order."""

@@ -12,6 +12,7 @@ from tidemark.plans.loader import append_delivery
 from tidemark.plans.merging import upsert_delivery
 from tidemark.sources.table import Epoch
 from tidemark.sources.zones import Zones
+from tidemark.specs import TableSpec
 from tidemark.specs.batch import Batch, utc_now
 from tidemark.streaming.runner import for_each_batch
 
@@ -22,14 +23,19 @@ def append_stream(zones: Zones, table: str, raw: DataFrame, run_date: date | Non
     def store(rows: DataFrame, epoch: Epoch) -> None:
         append_delivery(zones, table, rows, _batch(epoch, run_date), epoch)
 
-    return for_each_batch(raw, zones, f"{zones.domain.table(table).name}_append", store)
+    return for_each_batch(raw, zones, append_job(zones.domain.table(table)), store)
+
+
+def append_job(spec: TableSpec) -> str:
+    """The name under which the progress of a table's ``append_stream`` is kept."""
+    return f"{spec.name}_append"
 
 
 def upsert_stream(zones: Zones, table: str, raw: DataFrame, run_date: date | None = None) -> DataStreamWriter:
     """Merge every micro-batch by key, so that the table always holds the latest version of each record."""
 
     def store(rows: DataFrame, epoch: Epoch) -> None:
-        upsert_delivery(zones, table, rows, _batch(epoch, run_date))
+        upsert_delivery(zones, table, rows, _batch(epoch, run_date), epoch)
 
     return for_each_batch(raw, zones, f"{zones.domain.table(table).name}_upsert", store)
 

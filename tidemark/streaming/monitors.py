@@ -6,10 +6,10 @@ do not depend on how the input is split or ordered. A stream needs only the raw
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,9 +17,9 @@ from tidemark.functions.calendar import day_of
 from tidemark.operators.audit import table_health
 from tidemark.operators.checks import described, failure_counters, per_rule
 from tidemark.operators.cleaning import clean
-from tidemark.operators.frames import labelled, lookup
-from tidemark.plans.merging import greater_by, upsert
-from tidemark.session import concurrently
+from tidemark.operators.frames import labelled, lookup, union_all
+from tidemark.operators.skew import spread_join
+from tidemark.sources.keyed_table import KeyedTable
 from tidemark.sources.scratch import temporary_tables
 from tidemark.sources.table import Epoch
 from tidemark.sources.zones import Zones
@@ -39,7 +39,7 @@ class DailyRuleCounts:
     def watch(self, raw: DataFrame) -> DataStreamWriter:
         rules = rules_of([self.spec], RowCheck)
         change_date = day_of(F.col(self.spec.change_column)).alias("change_date")
-        checked = self.spec.only([self.spec.change_column, *(rule.check.column for rule in rules)])
+        checked = self.spec.only([self.spec.change_column, *(name for rule in rules for name in rule.check.mentions)])
         counters = clean(raw, checked).groupBy(change_date).agg(*failure_counters(rules))
 
         def store(days: DataFrame, epoch: Epoch) -> None:
@@ -61,11 +61,11 @@ class HealthBoard:
 
     def __init__(self, zones: Zones) -> None:
         self.zones = zones
-        self.board = zones.audit_table(self.name, cluster_by=["table_name"])
+        self.board = KeyedTable.at(zones.audit_table(self.name), ["table_name"])
 
     def watch(self, log: DataFrame) -> DataStreamWriter:
         def store(changed: DataFrame, epoch: Epoch) -> None:
-            upsert(self.board, changed, ["table_name"], greater_by("loads"))
+            self.board.upsert(changed, ["loads"])
 
         return for_each_batch(table_health(log), self.zones, self.name, store, mode="update")
 
@@ -77,30 +77,29 @@ class HealthBoard:
 class RepeatedKeys:
     """Keys that arrive more than once, found from the stream's state without reading any stored table.
 
-    Each row is counted twice: under its key, and under its key and landing time. Both entries have a fixed size
-    and are pre-aggregated, however often a key repeats. Only the landings of repeated keys are stored.
+    The state is one entry of fixed size per key, pre-aggregated however often it repeats. Only the landings of
+    repeated keys are stored.
     """
 
     def __init__(self, zones: Zones, table: str) -> None:
         self.zones = zones
         self.spec = zones.domain.table(table)
         self.name = f"{self.spec.name}__REPEATS"
-        self.landings = zones.audit_table(self.name, cluster_by=["key"])
+        self.landings = zones.audit_table(self.name)
 
     def watch(self, raw: DataFrame) -> DataStreamWriter:
+        rows = _arrivals(raw, self.spec, self.spec.record_id)
         # "first_read" is the landing of a row from the key's first micro-batch, which need not be its earliest.
-        rows = _arrivals(raw, self.spec, self.spec.record_id).withColumn("batch_time", F.current_timestamp())
-        counts = (
-            rows.withColumn("whole_key", F.explode(F.array(F.lit(True), F.lit(False))))
-            .groupBy("key", "whole_key", F.when(~F.col("whole_key"), F.col("landed_at")).alias("landing"))
+        totals = (
+            rows.withColumn("batch_time", F.current_timestamp())
+            .groupBy("key")
             .agg(F.count("*").alias("rows"), F.min_by("landed_at", "batch_time").alias("first_read"))
         )
-        return for_each_batch(counts, self.zones, self.name, self._store, mode="update")
+        return _with_key_totals(rows, totals.where("rows > 1"), self.zones, self.name, self._store)
 
     def read(self) -> DataFrame:
         """One row per repeated key, null included: its rows, and when the first and the second of them landed."""
-        # A landing is stored again whenever it gains rows, so its greatest count is the current one.
-        landings = self.landings.read().groupBy("key", "landing").agg(F.max("rows").alias("rows"))
+        landings = self.landings.read().groupBy("key", "landing").agg(F.sum("rows").alias("rows"))
         place = F.row_number().over(Window.partitionBy("key").orderBy("landing"))
         first_two = landings.dropna(subset="landing").withColumn("place", place).where("place <= 2")
         second = first_two.where("place = 2 OR rows > 1").groupBy("key").agg(F.min("landing").alias("repeated_at"))
@@ -109,22 +108,21 @@ class RepeatedKeys:
         )
         return lookup(totals, second, ["key"]).withColumnRenamed("key", self.spec.record_id)
 
-    def _store(self, changed: DataFrame, epoch: Epoch) -> None:
-        with temporary_tables(self.zones.spark) as hold:
-            entries = hold(changed.where("NOT whole_key OR rows > 1")).read()
-            repeated = entries.where("whole_key")
-            landed_now = lookup(entries.where("NOT whole_key"), repeated.select("key"), ["key"], "left_semi")
-            # A key's very first row was no violation when it came, so it has to be stored now.
-            landed_first = repeated.select("key", "first_read", F.lit(1))
-            self.landings.append(landed_now.select("key", "landing", "rows").union(landed_first), epoch)
+    def _store(self, rows: DataFrame, repeated: DataFrame, epoch: Epoch) -> None:
+        landed_now = spread_join(rows, repeated.select("key"), ["key"], "left_semi", nulls_match=True)
+        landings = landed_now.groupBy("key", F.col("landed_at").alias("landing")).agg(F.count("*").alias("rows"))
+        # If a key had just one row before, that one was no violation when it came, and has to be stored now.
+        signed = union_all([repeated, landings.select("key", (-F.col("rows")).alias("rows"))])
+        before = signed.groupBy("key").agg(F.max("first_read"), F.sum("rows").alias("rows"))
+        self.landings.append(landings.union(before.where("rows = 1")), epoch)
 
 
 class LateParents:
     """Child rows whose parent had not landed within a grace period after them.
 
-    A stream-stream join would have to keep every row of both sides. Instead one table holds the parents' landings,
-    and another only the child landings that are still unmet. A parent's earliest landing can only move back, so a
-    child that is met once never has to be looked at again.
+    A stream-stream join would have to keep every row of both sides. Here the state is each key's earliest parent and
+    child. A micro-batch appends only what it finds for its own keys: the children that are unmet so far, and the
+    parents that may meet earlier ones. A parent's earliest landing can only move back, so a met child stays met.
     """
 
     def __init__(self, zones: Zones, table: str, reference: References, grace: timedelta = timedelta(hours=24)) -> None:
@@ -134,37 +132,54 @@ class LateParents:
         self.grace = grace
         self.name = f"{self.spec.name}__{reference.subject}__UNMET"
         self.unmet = zones.audit_table(self.name)
-        self.parents = zones.audit_table(f"{self.name}__PARENTS")
 
     def watch(self, children: DataFrame, parents: DataFrame) -> DataStreamWriter:
         parent_spec = self.zones.domain.table(self.reference.parent_table)
-        both = labelled(_arrivals(children, self.spec, self.reference.column), is_parent=False).union(
+        sides = labelled(_arrivals(children, self.spec, self.reference.column), is_parent=False).union(
             labelled(_arrivals(parents, parent_spec, self.reference.parent_column), is_parent=True)
         )
-        return for_each_batch(both.dropna(), self.zones, self.name, self._store)
+        rows, is_parent = sides.dropna(), F.col("is_parent")
+        totals = rows.groupBy("key").agg(
+            F.min(F.when(is_parent, F.col("landed_at"))).alias("parent_landed_at"),
+            F.bool_or(~is_parent).alias("has_children"),
+        )
+        return _with_key_totals(rows, totals.where("has_children"), self.zones, self.name, self._store)
 
     def read(self) -> DataFrame:
         """One row per key with violations: their number, the first one, and when the parent landed, if ever."""
-        per_key = self.unmet.read().groupBy(F.col("key").alias(self.reference.column))
+        findings = self.unmet.read()
+        parents = findings.groupBy("key").agg(F.min("parent_landed_at").alias("parent_landed_at"))
+        children = spread_join(findings.where("NOT is_parent").drop("parent_landed_at"), parents, ["key"])
+        per_key = children.where(self._is_unmet()).groupBy(F.col("key").alias(self.reference.column))
         return per_key.agg(
             F.sum("rows").alias("violating_rows"),
             F.min("landed_at").alias("first_violation_at"),
             F.min("parent_landed_at").alias("parent_landed_at"),
         )
 
-    def _store(self, rows: DataFrame, epoch: Epoch) -> None:
-        new_parents = rows.where("is_parent").groupBy("key").agg(F.min("landed_at").alias("landed_at"))
-        children = rows.where("NOT is_parent").groupBy("key", "landed_at").agg(F.count("*").alias("rows"))
-        if self.unmet.exists():
-            children = children.unionByName(self.unmet.read().drop("parent_landed_at"))
-
-        with temporary_tables(self.zones.spark) as hold:
-            writes = [partial(hold, children), partial(self.parents.append, new_parents, epoch)]
-            waiting = concurrently(self.zones.spark, writes)[0].read()
-            wanted = self.parents.read().join(waiting.select("key").distinct(), "key", "left_semi")
-            earliest = wanted.groupBy("key").agg(F.min("landed_at").alias("parent_landed_at"))
-            met = F.col("parent_landed_at") <= F.col("landed_at") + self.grace
-            self.unmet.replace(lookup(waiting, earliest, ["key"]).where(~met.eqNullSafe(True)), epoch)
+    def _store(self, rows: DataFrame, totals: DataFrame, epoch: Epoch) -> None:
+        is_earliest = F.col("landed_at") == F.col("parent_landed_at")
+        matters = F.when(F.col("is_parent"), is_earliest).otherwise(self._is_unmet())
+        found = spread_join(rows, totals, ["key"]).where(matters)
+        findings = found.groupBy("key", "is_parent", "landed_at", "parent_landed_at").agg(F.count("*").alias("rows"))
+        self.unmet.append(findings, epoch)
+
+    def _is_unmet(self) -> Column:
+        return F.isnull("parent_landed_at") | (F.col("parent_landed_at") > F.col("landed_at") + self.grace)
+
+
+def _with_key_totals(
+    rows: DataFrame, totals: DataFrame, zones: Zones, name: str, store: Callable[[DataFrame, DataFrame, Epoch], None]
+) -> DataStreamWriter:
+    """A writer that hands ``store`` each micro-batch's rows, and the running totals of just the keys among them."""
+
+    def split(both: DataFrame, epoch: Epoch) -> None:
+        with temporary_tables(zones.spark) as hold:
+            held = hold(both).read()
+            store(held.where("NOT is_total").select(rows.columns), held.where("is_total").select(totals.columns), epoch)
+
+    both = union_all([labelled(rows, is_total=False), labelled(totals, is_total=True)])
+    return for_each_batch(both, zones, name, split, mode="update")
 
 
 def _arrivals(raw: DataFrame, spec: TableSpec, column: str) -> DataFrame:
