@@ -12,7 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 
 PADDING = 256
-SYMBOLS = 257
+ECHO = 257
+SYMBOLS = 258
 # This many positions of activations stay within a core's cache.
 POSITIONS_AT_ONCE = 4096
 
@@ -24,6 +25,9 @@ class Design:
     Windows of ``window`` bytes start every ``stride`` bytes. A training example is ``windows_per_example`` random
     windows of one text, whose logits are averaged. ``cropped_share`` of them are cut short, so that the network also
     learns what short texts look like.
+
+    Narrow filters cannot see that a text repeats itself. With an ``echo_reach``, a byte that ends a run of four which
+    also occurred at most that far back in the window is shown to them as a symbol of its own.
     """
 
     window: int
@@ -33,6 +37,7 @@ class Design:
     windows_per_example: int
     examples_per_step: int
     steps: int
+    echo_reach: int = 0
     cropped_share: float = 0.3
     learning_rate: float = 0.02
     seed: int = 0
@@ -46,10 +51,17 @@ class Texts:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self._bytes = np.frombuffer(b"".join(filter(None, texts)) + b"\0", np.uint8)
 
-    def windows(self, starts: np.ndarray, lengths: np.ndarray, window: int) -> np.ndarray:
+    def windows(self, starts: np.ndarray, lengths: np.ndarray, design: Design) -> np.ndarray:
         """Symbols by position and window, padded beyond each window's length."""
-        positions = np.arange(window)[:, None]
-        return np.where(positions < lengths, self._bytes.take(starts + positions, mode="clip"), np.intp(PADDING))
+        positions = np.arange(design.window)[:, None]
+        symbols = self._bytes.take(starts + positions, mode="clip").astype(np.uint32)
+        if design.echo_reach:
+            runs = symbols[:-3] << 24 | symbols[1:-2] << 16 | symbols[2:-1] << 8 | symbols[3:]
+            echoes = np.zeros(runs.shape, bool)
+            for lag in range(1, design.echo_reach + 1):
+                echoes[lag:] |= runs[lag:] == runs[:-lag]
+            symbols[3:][echoes] = ECHO
+        return np.where(positions < lengths, symbols, np.intp(PADDING))
 
 
 class ByteNet:
@@ -81,7 +93,7 @@ class ByteNet:
         step = max(1, POSITIONS_AT_ONCE // window)
         for first in range(0, len(owner), step):
             part = slice(first, first + step)
-            responses = self._responses(texts.windows(starts[part], lengths[part], window))
+            responses = self._responses(texts.windows(starts[part], lengths[part], self.design))
             features = np.hstack([response.max(axis=0) for response in responses]).clip(min=0)
             logits[part] = np.einsum("wf,fc->wc", features, self.head) + self.bias
         return logits, counts
@@ -138,7 +150,7 @@ class ByteNet:
         lengths = np.minimum(texts.lengths[examples], limit).repeat(design.windows_per_example)
         owners = examples.repeat(design.windows_per_example)
         starts = texts.starts[owners] + random.integers(0, texts.lengths[owners] - lengths + 1)
-        return texts.windows(starts, lengths, design.window)
+        return texts.windows(starts, lengths, design)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.bytenet import Design, Texts, mean_per_text, softmax
-from tidemark.llm.steps import for_every_core
 from tidemark.llm.training import Classifier, fit_classifier
+from tidemark.operators.frames import on_all_cores
 
 QUALITY_NET = Design(
-    window=192, stride=160, widths=(2, 4), filters_per_width=32, windows_per_example=2, examples_per_step=16, steps=500
+    window=192,
+    stride=160,
+    widths=(1, 3, 8),
+    filters_per_width=16,
+    windows_per_example=2,
+    examples_per_step=16,
+    steps=500,
+    echo_reach=20,
 )
 
 
@@ -44,4 +51,4 @@ def score_quality(docs: DataFrame, model: Classifier) -> DataFrame:
 
     # Otherwise the optimizer copies the function into a filter on the score, and every text is scored twice.
     score = probability.asNondeterministic()(F.col("text").cast("binary"))
-    return for_every_core(docs).withColumn("score", score)
+    return on_all_cores(docs).withColumn("score", score)
