@@ -34,7 +34,9 @@ def plan_sequences(histogram: Mapping[int, int], window: int) -> Plan:
 
     combinations = filling_combinations(classes)
     combinations = combinations[((demand[combinations] > 0) | (combinations == 0)).all(axis=1)]
-    repeats = np.rint(solve_repeats(combinations, demand)).astype(np.int64)
+    # A long piece that is left over is harder to place than a short one.
+    weights = np.linspace(0, 1, classes + 1)
+    repeats = np.rint(solve_repeats(combinations, demand, weights)).astype(np.int64)
     for chosen in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
         plan += _take([members[size] for size in combinations[chosen] if size], int(repeats[chosen]), left)
     return plan + _best_fit(+left, window)
@@ -47,11 +49,11 @@ def filling_combinations(total: int) -> np.ndarray:
     return np.column_stack([largest, middle, smallest])[(smallest <= middle) & (middle <= largest)]
 
 
-def solve_repeats(combinations: np.ndarray, demand: np.ndarray) -> np.ndarray:
-    """The non-negative repeats whose sizes come closest to ``demand`` in squared error (Lawson and Hanson, 1974).
+def solve_repeats(combinations: np.ndarray, demand: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The non-negative repeats whose sizes come closest to ``demand`` in weighted squared error.
 
-    The method uses at most as many combinations as there are sizes, so little is lost in rounding. It keeps the
-    inverse of their Gram matrix up to date instead of solving anew in each step.
+    The method of Lawson and Hanson (1974) uses at most as many combinations as there are sizes, so little is lost in
+    rounding. The inverse of their Gram matrix is kept up to date instead of solving anew in each step.
     """
     sizes, slots = len(demand), combinations.T.copy()
     inverse = np.zeros((sizes, sizes))
@@ -61,12 +63,12 @@ def solve_repeats(combinations: np.ndarray, demand: np.ndarray) -> np.ndarray:
         return np.bincount(combinations[chosen].ravel(), amounts.repeat(3), sizes) * (np.arange(sizes) > 0)
 
     for _ in range(3 * sizes * bool(len(combinations))):
-        gain = (demand - supply(used, values)).take(slots).sum(axis=0)
+        gain = (weights * (demand - supply(used, values))).take(slots).sum(axis=0)
         best, count = gain.argmax(), len(used)
         column = supply(np.array([best]), np.ones(1))
-        overlap = column[combinations[used]].sum(axis=1)
+        overlap = (weights * column)[combinations[used]].sum(axis=1)
         direction = np.append(-inverse[:count, :count] @ overlap, 1)
-        novelty = column @ column + overlap @ direction[:-1]
+        novelty = (weights * column) @ column + overlap @ direction[:-1]
         if gain[best] <= 1e-7 * demand.max() or novelty <= 1e-9:
             break
         inverse[count, :] = inverse[:, count] = 0
