@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import slices
-from tidemark.llm.steps import for_every_core
+from tidemark.operators.frames import on_all_cores
 from tidemark.operators.skew import spread_join
 from tidemark.session import small_frame
 from tidemark.sources.scratch import materialize
@@ -58,7 +58,7 @@ EQUIVALENT_WORDS = {
 WORD = re.compile(r"[^\W_]+|&")
 # A line that names a holder, as opposed to a clause that was wrapped just before the word "copyright" or an item (c).
 COPYRIGHT_LINE = re.compile(r"\W*?(?:(?:portions )?copyright\b[ :]*(?:©|\(c\)|[0-9<\[{])|©|\(c\) *(?:\d|copyright))")
-LIST_MARK = re.compile(r"\W*+(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\s+(?=\S)")
+LIST_MARK = re.compile(r"\W*+(?!v\.\s*\d)(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\s+(?=\S)")
 CONTINUES_COPYRIGHT = "allrightsreserved"
 
 
@@ -78,7 +78,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     known = _digests(catalogue.select(F.col("licence").alias("name"), F.col("text").alias("text")))
     known = materialize(known.select("name", F.col("digest").alias("probe")).dropna().distinct(), "licences")
 
-    digests = _digests(for_every_core(docs.select("doc_id", "text").toDF("doc_id", "text")))
+    digests = _digests(on_all_cores(docs.select("doc_id", "text").toDF("doc_id", "text")))
     probe = F.explode(F.array_append("line_digests", F.col("digest"))).alias("probe")
     probes = digests.select("doc_id", "digest", probe)
     if known.rows <= BROADCAST_DIGESTS:
