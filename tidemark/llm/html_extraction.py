@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import slices
 from tidemark.llm.page import Page
-from tidemark.llm.steps import for_every_core, written_steps
+from tidemark.llm.steps import written_steps
+from tidemark.operators.frames import on_all_cores
 from tidemark.operators.skew import spread_join
 from tidemark.sources.scratch import materialize
 
@@ -32,7 +33,7 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1")
-    pages = for_every_core(pages.select("page_id", "url", "html").toDF("page_id", "url", "html"))
+    pages = on_all_cores(pages.select("page_id", "url", "html").toDF("page_id", "url", "html"))
     pages = pages.withColumn("host", host_key(F.col("url")))
     with written_steps(pages.sparkSession) as hold:
         ballots = pages.select("host", "html").mapInArrow(_vote, "host bigint, path bigint").dropna()

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import slices
 from tidemark.llm.bytenet import Design, Texts, mean_per_text, softmax
-from tidemark.llm.steps import for_every_core
 from tidemark.llm.training import Classifier, fit_classifier
+from tidemark.operators.frames import on_all_cores
 
 UNDETERMINED = "und"
 LANGUAGE_NET = Design(
@@ -54,5 +54,5 @@ def identify_languages(docs: DataFrame, model: Classifier) -> DataFrame:
                 scores[rows] = probabilities.max(axis=1)
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": pa.array(languages), "score": scores})
 
-    texts = for_every_core(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text")))
+    texts = on_all_cores(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text")))
     return texts.mapInArrow(identify, "doc_id bigint, lang_pred string, score double")

@@ -27,7 +27,7 @@ def mix_sources(
 
     ``weights`` gives the relative weight of each source by name, or as a function of the source's total size:
     ``F.sqrt`` is sampling at temperature 2. ``size`` measures a document, by default in characters. The mix is
-    expected to be ``epochs`` times as large as the corpus.
+    expected to be ``epochs`` times as large as the sources that take part.
 
     A source's repetition rate is its target size over its actual size. Each document draws its number of copies from
     a Poisson distribution with that mean, at a quantile given by the hash of ``seed``, ``doc_id`` and ``text``. The

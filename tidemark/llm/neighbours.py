@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import slices
 from tidemark.llm.multi_index import Grid, build_index, sample_by_id
-from tidemark.llm.steps import for_every_core, written_steps
+from tidemark.llm.steps import written_steps
 from tidemark.llm.vectors import unit_rows, usable_vectors
-from tidemark.operators.frames import union_all
+from tidemark.operators.frames import on_all_cores, union_all
 from tidemark.session import shuffle_partitions, small_frame
 from tidemark.sources.scratch import materialize
 
@@ -70,7 +70,7 @@ def nearest_neighbours(
             grid, entries = build_index(indexed, stored[length], settings.fitting_sample, settings.seed, hold)
             trial = sample_by_id(asking, asked[length], settings.calibration_queries, settings.seed)
             depth = _calibrated_depth(grid, entries, trial.toArrow(), settings)
-            visits = hold(_visits(for_every_core(asking), grid, depth)).read()
+            visits = hold(_visits(on_all_cores(asking), grid, depth)).read()
             found.append(_reranked(visits, entries, grid, settings))
         return materialize(_ranked(union_all(found), settings.neighbours), "neighbours").read()
 

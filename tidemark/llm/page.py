@@ -198,7 +198,7 @@ def _is_content(element: Element) -> bool:
 
 def _decoded(text: str) -> str:
     """The text without character references. Absurdly long numbers, which Python refuses, name no character."""
-    return unescape(re.sub(r"&#0*[0-9]{100,};?", "�", text)) if "&" in text else text
+    return unescape(re.sub(r"&#0*[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
 def _mutes(tag: str, attributes: str) -> bool:
