@@ -14,7 +14,8 @@ from xxhash import xxh3_128_digest
 from tidemark.llm.arrays import from_lists, shared_counts, slices, to_lists
 from tidemark.llm.components import components, least_connected, with_kept
 from tidemark.llm.shingles import OnePermutationHasher, shingle_set
-from tidemark.llm.steps import Hold, for_every_core, written_steps
+from tidemark.llm.steps import Hold, written_steps
+from tidemark.operators.frames import on_all_cores
 from tidemark.operators.skew import spread_join
 from tidemark.sources.scratch import materialize
 
@@ -48,8 +49,8 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
 
     1. Documents with equal sets are reduced to the least id.
     2. Each band of a signature is a bucket, whose documents are compared with its least id, the centre, alone.
-    3. Documents that this does not connect with a centre could still resemble its other documents. These strays are
-       compared exactly, in blocks, so no link within a bucket is lost.
+    3. Documents of a bucket that this leaves in different groups could still resemble each other. They are compared
+       exactly, in blocks, so no link within a bucket is lost.
 
     Every link is confirmed on the full sets. Returns one row per input row: ``doc_id``, ``n_shingles``,
     ``component_id`` (the least id reachable) and ``kept`` (true for that id). Null and wordless texts link with
@@ -58,7 +59,7 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     with written_steps(docs.sparkSession) as hold:
-        sketches = hold(_sketches(for_every_core(texts), settings)).read()
+        sketches = hold(_sketches(on_all_cores(texts), settings)).read()
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         originals = hold(
             linkable.groupBy(*DIGEST).agg(F.min("doc_id").alias("original"), F.first("buckets").alias("buckets"))
@@ -67,7 +68,8 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
 
         spokes = hold(_spokes(originals)).read()
         candidates = spokes.select(F.explode(F.array("centre", "doc_id")).alias("doc_id")).distinct()
-        sets = hold(_sets(texts.join(candidates, "doc_id").distinct(), settings)).read()
+        # Hashing the ids spares sorting the texts, and gives the same plan at every size.
+        sets = hold(_sets(texts.join(candidates.hint("shuffle_hash"), "doc_id").distinct(), settings)).read()
         stars = components(hold(_confirmed(spokes, sets, settings)), hold)
 
         strays = _stray_links(spokes, stars, sets, settings, hold)
@@ -138,18 +140,21 @@ def _stray_links(
 ) -> DataFrame:
     """The links among the documents of a bucket that its star misses.
 
-    The stars whose centres are connected form a family, named after that component, so a document is examined once
-    per family instead of once per bucket. Its strays are the members that lie in another component.
+    Only a star whose ends lie in several components can have missed one. Such stars form a family with all others that
+    are mostly of the same component, so a document is examined once per family instead of once per bucket. A family
+    is named after that component, and its strays are the members that lie in another one.
     """
-    reached = spread_join(spokes, stars.toDF("centre", "family"), ["centre"], "left", ["doc_id"])
-    members = (
-        reached.withColumn("family", F.coalesce("family", "centre"))
-        .select("family", F.explode(F.array("centre", "doc_id")).alias("doc_id"))
-        .distinct()
-        .join(stars.toDF("doc_id", "component_id"), "doc_id", "left")
-        .join(sets.select("doc_id", "size"), "doc_id")
-        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    ends = spokes.join(stars.toDF("doc_id", "component_id"), "doc_id", "left")
+    ends = hold(ends.withColumn("component_id", F.coalesce("component_id", "doc_id"))).read()
+    divided = (
+        ends.groupBy("centre", "component_id")
+        .count()
+        .groupBy("centre")
+        .agg(F.max(F.struct("count", "component_id"))["component_id"].alias("family"), F.count("*").alias("parts"))
+        .where("parts > 1")
     )
+    members = spread_join(ends, divided, ["centre"], spread_by=["doc_id"]).select("family", "doc_id", "component_id")
+    members = members.distinct().join(sets.select("doc_id", "size"), "doc_id")
     members = hold(members.withColumn("stray", F.col("component_id") != F.col("family"))).read()
     families = hold(_block_counts(members, settings), most=F.max("stray_blocks"))
     if (families.metrics["most"] or 0) > 1:
