@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemark.llm.arrays import slices
-from tidemark.llm.steps import for_every_core
+from tidemark.operators.frames import on_all_cores
 
 TOKEN = np.dtype("<u4")
 PIECE_COLUMNS = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
-# How byte-level BPE splits a text into words, and the bytes that stand for themselves in its vocabulary.
-BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE splits a text into words. As one group, the choices without look-ahead need no backtracking.
+BYTE_LEVEL_WORDS = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
+# The bytes that stand for themselves in its vocabulary.
 PRINTABLE_BYTES = (*range(33, 127), *range(161, 173), *range(174, 256))
 LONG_WORD = 512
 
@@ -28,7 +29,7 @@ LONG_WORD = 512
 class Encoder:
     """The ids that the ``tokenizers`` library gives a text, without added special tokens.
 
-    A plain byte-level BPE is run by ``tiktoken`` with the same vocabulary, which gives the same ids five times as
+    A plain byte-level BPE is run by ``tiktoken`` with the same vocabulary, which gives the same ids four times as
     fast. Texts that hold a special token or a very long word are left to ``tokenizers``.
     """
 
@@ -51,7 +52,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, window: int, end_id: i
 
     Returns per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and ``ids``,
     as little-endian unsigned 32-bit integers. A null or empty text is one piece that holds ``end_id``. Every input row
-    is cut by itself, also if its id is null or repeated. ``tokenizer_file`` need only exist on the driver.
+    is cut by itself, also if its id is null or repeated. Executors need not have the ``tokenizer_file``.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     end = np.array([end_id], TOKEN)
@@ -70,8 +71,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, window: int, end_id: i
             names = ["doc_id", "start", "length", "doc_tokens", "ids"]
             yield pa.record_batch([batch["doc_id"].take(rows), *columns], names)
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text"))
-    return for_every_core(texts).mapInArrow(cut, PIECE_COLUMNS)
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.make_valid_utf8("text").alias("text"))
+    return on_all_cores(texts).mapInArrow(cut, PIECE_COLUMNS)
 
 
 def _is_plain_byte_level(parts: dict) -> bool:
