@@ -32,24 +32,28 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, design: Design, max_examp
     """Train on the ``text`` of at most ``max_examples`` of the documents that have a ``label`` under their ``doc_id``.
 
     Every label gets an equal part of the sample, filled in the order of a hash of the id. The labels' frequencies are
-    counted over all of ``labels``. Only ids are shuffled, and only the sample reaches the driver. Rows without an id
+    counted over all of ``labels``. Only ids are shuffled, and only the sample is collected. Rows without an id
     or a label are ignored, and a null text is an empty one. With fewer than two labels there is nothing to learn.
     """
     labels = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), "label").dropna()
-    frequencies = dict(labels.groupBy("label").count().orderBy("label").limit(max_examples + 1).collect())
+    counts = labels.groupBy("label").count()
+    frequencies = dict(counts.orderBy("label").limit(max_examples + 1).collect())
     if len(frequencies) > max_examples:
         raise ValueError("there are more labels than max_examples")
     classifier = Classifier(ByteNet(design, len(frequencies)), tuple(frequencies))
     if len(frequencies) < 2:
         return classifier
 
-    draw = F.xxhash64("doc_id", F.lit(design.seed))
-    ranked = labels.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(draw)))
-    chosen = ranked.where(F.col("rank") <= max_examples // len(frequencies)).drop("rank").collect()
+    draw, quota = F.xxhash64("doc_id", F.lit(design.seed)), max_examples // len(frequencies)
+    sized = labels.join(F.broadcast(small_frame(docs.sparkSession, frequencies.items(), counts.schema)), "label")
+    # Only about twice the quota leaves the scan, so a dominant label does not end up in one task.
+    likely = sized.where(F.pmod(draw, "count") < 2 * quota + 32)
+    ranked = likely.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(draw)))
+    chosen = ranked.where(F.col("rank") <= quota).select("doc_id", "label")
     start = F.pmod(draw, F.greatest(F.length("text") - EXAMPLE_LENGTH + 1, F.lit(1))).cast("int") + 1
     sample = (
         docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-        .join(F.broadcast(small_frame(docs.sparkSession, chosen, labels.schema)), "doc_id")
+        .join(F.broadcast(chosen), "doc_id")
         .select("doc_id", "label", F.substr("text", start, F.lit(EXAMPLE_LENGTH)).cast("binary").alias("text"))
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
