@@ -14,9 +14,10 @@ from tidemark.llm.edit_distance import MOST_EDITS, within_edits
 from tidemark.llm.steps import Hold, written_steps
 from tidemark.operators.frames import union_all
 from tidemark.operators.skew import spread_join
-from tidemark.sources.scratch import materialize
+from tidemark.sources.scratch import Written, materialize
 
 BLANKS = " \t\r"
+POINT_ENCODING, POINT_WIDTH = "UTF-32", 4
 LINES_PER_BLOCK = 256
 # A block of longer lines holds fewer of them.
 USUAL_LINE_LENGTH = 4096
@@ -41,8 +42,8 @@ def dedup_lines(
     if not 0 <= max_edits <= min(MOST_EDITS, min_near_length - 1):
         raise ValueError(f"max_edits must lie from 0 to {MOST_EDITS}, and below min_near_length")
     with written_steps(docs.sparkSession) as hold:
-        lines = hold(_distinct_lines(docs, max_edits, min_near_length)).read()
-        buckets = hold(_shared_buckets(lines, max_edits)).read()
+        lines = hold(_distinct_lines(docs, max_edits)).read()
+        buckets = hold(_shared_buckets(lines.where(F.col("length") >= min_near_length), max_edits)).read()
         texts = hold(_texts_of(lines.join(buckets.select("line_id").distinct(), "line_id"), docs)).read()
         near = _near_repeats(buckets, texts, max_edits, lines_per_block, hold).withColumn("near", F.lit(True))
         judged = lines.select("line_id", "place.*").join(near, "line_id", "left")
@@ -53,20 +54,26 @@ def dedup_lines(
         return _rebuilt(docs, materialize(verdicts, "kept-lines").read())
 
 
-def segment_keys(line: Column, length: Column, max_edits: int) -> list[Column]:
+def segment_keys(points: Column, max_edits: int, cuts: Column | None = None) -> Column:
     """The hashes of a line's own ``max_edits`` + 1 segments, then those of the substrings with which it probes.
 
     A line probes the segments of lines that are as long or up to ``max_edits`` shorter. Among the segments that
     survive the edits, there is one whose number bounds the edits before it while the rest bound those after it, so
-    each segment is looked for at a few positions only.
+    each segment is looked for at a few positions only. That holds wherever lines are cut: evenly, or at ``cuts``.
+
+    The line comes as code ``points`` of fixed width, in which a position is found without reading up to it.
     """
     segments = max_edits + 1
 
+    def boundary(length: Column, number: int) -> Column:
+        if cuts is None or number in (0, segments):
+            return (length / segments * number).cast("int") if number < segments else length
+        return F.least(cuts[number - 1], length)
+
     def key(shortfall: int, segment: int, shift: int) -> Column:
-        indexed_length = length - shortfall
-        start, end = (F.floor(indexed_length.cast("bigint") * cut / segments) for cut in (segment, segment + 1))
-        substring = line.substr((start + shift + 1).cast("int"), (end - start).cast("int"))
-        return F.xxhash64(indexed_length, F.lit(segment), substring)
+        length = _length(points) - shortfall
+        start, end = boundary(length, segment), boundary(length, segment + 1)
+        return F.xxhash64(length, start, points.substr((start + shift) * POINT_WIDTH + 1, (end - start) * POINT_WIDTH))
 
     probes = [
         key(shortfall, segment, shift)
@@ -75,7 +82,7 @@ def segment_keys(line: Column, length: Column, max_edits: int) -> list[Column]:
         for shift in range(-segment, segment + 1)
         if abs(shortfall - shift) <= max_edits - segment and (shortfall, shift) != (0, 0)
     ]
-    return [key(0, segment, 0) for segment in range(segments)] + probes
+    return F.array(*(key(0, segment, 0) for segment in range(segments)), *probes)
 
 
 def _document() -> Column:
@@ -87,19 +94,27 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(BLANKS))
 
 
-def _distinct_lines(docs: DataFrame, max_edits: int, min_near_length: int) -> DataFrame:
-    """Per distinct line: a ``line_id``, the ``place`` where it first occurs, and its segment ``keys``."""
-    lines = docs.select(_document(), F.transform(F.split("text", "\n"), _trimmed).alias("lines"))
-    lines = lines.select("doc", F.posexplode("lines").alias("position", "line")).where("line != ''")
-    keys = F.array(*segment_keys(F.col("line"), F.col("length"), max_edits))
-    hashed = lines.withColumn("length", F.length("line")).select(
+def _length(points: Column) -> Column:
+    return (F.octet_length(points) / POINT_WIDTH).cast("int")
+
+
+def _distinct_lines(docs: DataFrame, max_edits: int) -> DataFrame:
+    """Per distinct line: a ``line_id``, the ``place`` where it first occurs, its ``length`` and its segment ``keys``.
+
+    Short lines get keys too, since under a condition their code would grow too large for the JVM to compile.
+    """
+    split = F.posexplode(F.transform(F.split("text", "\n"), _trimmed)).alias("position", "line")
+    lines = docs.select(_document(), "text").select("doc", split).where("line != ''")
+    hashed = lines.withColumn("points", F.encode("line", POINT_ENCODING)).select(
         F.xxhash64("line").alias("digest"),
-        F.xxhash64("length", "line").alias("second_digest"),
+        F.xxhash64("points").alias("second_digest"),
+        _length(F.col("points")).alias("length"),
         F.struct("doc", "position").alias("place"),
-        F.when(F.col("length") >= min_near_length, keys).alias("keys"),
+        segment_keys(F.col("points"), max_edits).alias("keys"),
     )
-    first = hashed.groupBy("digest", "second_digest").agg(F.min("place").alias("place"), F.first("keys").alias("keys"))
-    return first.select(F.monotonically_increasing_id().alias("line_id"), "place", "keys")
+    same_line = hashed.groupBy("digest", "second_digest", "length")
+    first = same_line.agg(F.min("place").alias("place"), F.first("keys").alias("keys"))
+    return first.select(F.monotonically_increasing_id().alias("line_id"), "place", "length", "keys")
 
 
 def _shared_buckets(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -115,42 +130,43 @@ def _shared_buckets(lines: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _texts_of(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Per ``line_id``, an ``entry`` with the line's place, its text and the parity of its letter counts."""
+    """Per ``line_id``, an ``entry`` with the line's place, its text, and one bit flipped per pair of letters."""
     wanted = lines.groupBy("place.doc").agg(F.collect_list(F.struct("line_id", "place")).alias("wanted"))
     holders = docs.select(_document(), "text").join(wanted, "doc").dropDuplicates(["doc"])
     found = holders.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.inline("wanted"))
     found = found.select("line_id", "place", _trimmed(F.get("lines", F.col("place.position"))).alias("line"))
 
-    def flip(parity: Column, letter: Column) -> Column:
-        return parity.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(letter) % 64))
+    def flip(parity: Column, start: Column) -> Column:
+        bit = F.pmod(F.hash(F.col("points").substr(start, F.lit(2 * POINT_WIDTH))), F.lit(64))
+        return parity.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
 
-    parity = F.aggregate(F.split("line", ""), F.lit(0).cast("bigint"), flip)
-    return found.select("line_id", F.struct("line_id", "place", "line", parity.alias("parity")).alias("entry"))
+    starts = F.sequence(F.lit(1), F.octet_length("points"), F.lit(POINT_WIDTH))
+    entry = F.struct("line_id", "place", "line", F.aggregate(starts, F.lit(0).cast("bigint"), flip).alias("parity"))
+    return found.withColumn("points", F.encode("line", POINT_ENCODING)).select("line_id", entry.alias("entry"))
 
 
 def _near_repeats(buckets: DataFrame, texts: DataFrame, max_edits: int, lines_per_block: int, hold: Hold) -> DataFrame:
     """The ``line_id`` of each line that shares a bucket with an earlier line near it.
 
     No pairs are formed. A bucket is cut into blocks of bounded size, and a line searches its own block first. Only
-    while it has found nothing does it go on to the others, so a large group of near repeats costs linear time.
+    while it has found nothing does it go on to the others, so a large group of near repeats costs linear time. Lines
+    that crowd a bucket because they fill in one template are cut anew where they differ, which scatters them.
     """
-    entries = hold(buckets.join(texts, "line_id")).read()
-    load = F.greatest(F.length("entry.line") / USUAL_LINE_LENGTH, F.lit(1))
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.sum(load) / lines_per_block).alias("blocks"))
-    dealt = spread_join(entries, sizes, ["bucket"], spread_by=["line_id"])
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("line_id"), "blocks"))
-    blocks = hold(
-        dealt.groupBy("bucket", "blocks", "block").agg(F.collect_list("entry").alias("entries")),
-        most=F.max("blocks"),
-    )
 
     def matched(seekers: str) -> Column:
         found = F.filter(seekers, lambda line: F.exists("entries", lambda other: _repeats(line, other, max_edits)))
         return F.explode(found["line_id"]).alias("line_id")
 
-    passes = [hold(blocks.read().select(matched("entries"))).read()]
+    blocks, uncrowded = _blocks(buckets, texts, lines_per_block, hold), []
+    if blocks.metrics["most"] > PASS_GROWTH:
+        lines = hold(_cut_where_they_differ(blocks.read().where("blocks > 1"), max_edits)).read()
+        scattered = _blocks(hold(_shared_buckets(lines, max_edits)).read(), texts, lines_per_block, hold)
+        if scattered.metrics["visits"] < blocks.metrics["visits"]:
+            blocks, uncrowded = scattered, [blocks.read().where("blocks = 1")]
+
+    passes = [hold(union_all([blocks.read(), *uncrowded]).select(matched("entries"))).read()]
     searched = 1
-    while searched < (blocks.metrics["most"] or 0):
+    while searched < blocks.metrics["most"]:
         crowded = blocks.read().where(F.col("blocks") > searched)
         lines = crowded.select("bucket", "blocks", "block", F.explode("entries").alias("entry"))
         unmatched = lines.withColumn("line_id", F.col("entry.line_id")).join(union_all(passes), "line_id", "left_anti")
@@ -166,9 +182,38 @@ def _near_repeats(buckets: DataFrame, texts: DataFrame, max_edits: int, lines_pe
     return union_all(passes).distinct()
 
 
+def _blocks(buckets: DataFrame, texts: DataFrame, lines_per_block: int, hold: Hold) -> Written:
+    """The ``entries`` of each ``block``, the ``most`` blocks of a bucket, and the ``visits`` of blocks to others."""
+    entries = hold(buckets.join(texts, "line_id")).read()
+    load = F.greatest(F.octet_length("entry.line") / USUAL_LINE_LENGTH, F.lit(1))
+    sizes = entries.groupBy("bucket").agg(F.ceil(F.sum(load) / lines_per_block).alias("blocks"))
+    dealt = spread_join(entries, sizes, ["bucket"], spread_by=["line_id"])
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("line_id"), "blocks"))
+    blocks = dealt.groupBy("bucket", "blocks", "block").agg(F.collect_list("entry").alias("entries"))
+    return hold(blocks, most=F.zeroifnull(F.max("blocks")), visits=F.zeroifnull(F.sum(F.col("blocks") - 1)))
+
+
+def _cut_where_they_differ(blocks: DataFrame, max_edits: int) -> DataFrame:
+    """New ``keys`` for each ``line_id``, from cuts that give every segment an equal share of its bucket's differences.
+
+    The differences are those between the neighbours in one block, which is a random sample of the bucket.
+    """
+    spelled = F.transform("entries.line", lambda line: F.split(line, ""))
+    sample = blocks.groupBy("bucket").agg(F.min_by("entries", "block").alias("entries")).withColumn("lines", spelled)
+    neighbours = F.arrays_zip("lines", F.array_append(F.slice("lines", 2, F.size("lines")), F.col("lines")[0]))
+    pairs = sample.select("bucket", F.inline(neighbours).alias("one", "other"))
+    compared = pairs.select("bucket", F.posexplode(F.zip_with("one", "other", lambda one, other: one != other)))
+    shares = [number / (max_edits + 1) for number in range(1, max_edits + 2)]
+    cuts = compared.groupBy("bucket").agg(F.percentile(F.when(F.col("col"), F.col("pos")), shares).alias("cuts"))
+
+    lines = spread_join(blocks, cuts, ["bucket"], spread_by=["block"]).select("cuts", F.inline("entries"))
+    lines = lines.select("line_id", F.col("cuts").cast("array<int>"), F.encode("line", POINT_ENCODING).alias("points"))
+    return lines.select("line_id", segment_keys(F.col("points"), max_edits, F.col("cuts")).alias("keys"))
+
+
 def _repeats(line: Column, other: Column, max_edits: int) -> Column:
-    """Whether ``other`` is earlier and near. An edit flips at most two parities, which rules out most lines cheaply."""
-    plausible = F.bit_count(line["parity"].bitwiseXOR(other["parity"])) <= 2 * max_edits
+    """Whether ``other`` is earlier and near. An edit flips at most four bits, which rules out most lines cheaply."""
+    plausible = F.bit_count(line["parity"].bitwiseXOR(other["parity"])) <= 4 * max_edits
     earlier = other["place"] < line["place"]
     return F.when(plausible & earlier, within_edits(line["line"], other["line"], max_edits)).otherwise(False)
 
