@@ -46,10 +46,11 @@ class Forest:
 
 def grow_forest(points: DataFrame, link_distance: float, forest: Forest, hold: Hold) -> DataFrame:
     """Each ``vec_id`` with every ``leaf`` that it reaches. Vectors of different ``group`` grow separate trees."""
-    roots = F.array(*(F.xxhash64("group", F.lit(tree), F.lit(forest.seed)) for tree in range(forest.trees)))
-    pending, leaves = points.select("vec_id", "embedding", F.explode(roots).alias("node")), []
+    pending, leaves = points.select("vec_id", "embedding", F.xxhash64("group", F.lit(forest.seed)).alias("node")), []
     while True:
-        grown = hold(_grow_subtrees(pending, link_distance, forest), open=F.count_if(~F.col("is_leaf")))
+        # All trees start from the same rows, so their tops are grown together, from one shuffle.
+        trees = 1 if leaves else forest.trees
+        grown = hold(_grow_subtrees(pending, trees, link_distance, forest), open=F.count_if(~F.col("is_leaf")))
         leaves.append(grown.read().where("is_leaf").select("vec_id", F.col("node").alias("leaf")))
         if not grown.metrics["open"]:
             return union_all(leaves)
@@ -57,12 +58,13 @@ def grow_forest(points: DataFrame, link_distance: float, forest: Forest, hold: H
         pending = hold(unfinished.select("vec_id", "embedding", "node")).read()
 
 
-def _grow_subtrees(pending: DataFrame, link_distance: float, forest: Forest) -> DataFrame:
+def _grow_subtrees(pending: DataFrame, trees: int, link_distance: float, forest: Forest) -> DataFrame:
     def grow(share: pa.Table) -> pa.Table:
         share = share.sort_by("vec_id")
         ids, own, guide = (share[name].to_numpy() for name in ("vec_id", "own", "guide"))
         is_whole = share["tasks"][0].as_py() == 1
-        ends = _descend(unit_rows(share["embedding"]), guide, share["node"][0].as_py(), link_distance, forest)
+        roots = np.random.default_rng(share["node"][0].as_py() % 2**64).integers(2**63, size=trees).tolist()
+        ends = _descend(unit_rows(share["embedding"]), guide, roots, link_distance, forest)
         nodes, rows, dense = zip(*((node, rows[own[rows]], dense) for node, rows, dense in ends), strict=True)
         sizes = [*map(len, rows)]
         is_leaf = np.repeat(dense, sizes) | is_whole
@@ -77,18 +79,18 @@ def _grow_subtrees(pending: DataFrame, link_distance: float, forest: Forest) ->
 
 
 def _descend(
-    vectors: np.ndarray, guide: np.ndarray, root: int, link_distance: float, forest: Forest
+    vectors: np.ndarray, guide: np.ndarray, roots: list[int], link_distance: float, forest: Forest
 ) -> Iterator[tuple[int, np.ndarray, bool]]:
     """Split until few guides are left. Yields each last node, its rows, and whether it is too dense to split."""
     margin = forest.overlap * link_distance
-    stack = [(root, np.arange(len(vectors)))]
+    stack = [(root, np.arange(len(vectors))) for root in roots]
     while stack:
         node, rows = stack.pop()
         guides = vectors[rows[guide[rows]]]
         if len(guides) <= forest.leaf_size:
             yield node, rows, False
             continue
-        random = np.random.default_rng(node % 2**64)
+        random = np.random.default_rng(node)
         directions = random.standard_normal((SPLITS_TRIED, vectors.shape[1]))
         projections = np.sort(directions @ guides.T, axis=1)
         third = len(guides) // 3
@@ -99,5 +101,5 @@ def _descend(
             yield node, rows, True
             continue
         side = vectors[rows] @ directions[best] - cuts[best]
-        children = random.integers(-(2**63), 2**63, 2).tolist()
+        children = random.integers(2**63, size=2).tolist()
         stack += zip(children, (rows[side <= margin], rows[side >= -margin]), strict=True)
