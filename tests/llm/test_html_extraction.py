@@ -42,6 +42,9 @@ FURNISHED = f"""<!DOCTYPE html><html><head><title>Tab</title><style>p {{}}</styl
         (f"<table><tr><td><a href=/>Home</a> Top<td><p>{STORY}</table>", [STORY]),
         (f"<ARTICLE><P>{STORY}</b></div></P><p>Cut <a href='x", [STORY, "Cut"]),
         ("<nav>Home</nav><div class=ad>Buy!</div><article></article><footer>End</footer>", []),
+        (f"<header><h1>Site</h1></header><p>{STORY}", [STORY]),
+        (f"<div><ul>{'<li><a href=/>A long menu entry</a>' * 40}</ul><article><p>Brief.</article></div>", ["Brief."]),
+        (f"<article class='tag-social comments-open'><h1>Title</h1></article><aside>{CHATTER}</aside>", ["Title"]),
         ("Just text", ["Just text"]),
     ],
 )

@@ -33,7 +33,7 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1")
-    pages = on_all_cores(pages.select("page_id", "url", "html").toDF("page_id", "url", "html"))
+    pages = on_all_cores(pages.select("page_id", "url", F.make_valid_utf8("html")).toDF("page_id", "url", "html"))
     pages = pages.withColumn("host", host_key(F.col("url")))
     with written_steps(pages.sparkSession) as hold:
         ballots = pages.select("host", "html").mapInArrow(_vote, "host bigint, path bigint").dropna()

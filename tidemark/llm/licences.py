@@ -78,7 +78,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     known = _digests(catalogue.select(F.col("licence").alias("name"), F.col("text").alias("text")))
     known = materialize(known.select("name", F.col("digest").alias("probe")).dropna().distinct(), "licences")
 
-    digests = _digests(on_all_cores(docs.select("doc_id", "text").toDF("doc_id", "text")))
+    digests = _digests(on_all_cores(docs.select("doc_id", F.make_valid_utf8("text")).toDF("doc_id", "text")))
     probe = F.explode(F.array_append("line_digests", F.col("digest"))).alias("probe")
     probes = digests.select("doc_id", "digest", probe)
     if known.rows <= BROADCAST_DIGESTS:

@@ -28,7 +28,7 @@ FOUND = "query_id bigint, vec_id bigint, score double"
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """How many neighbours are wanted, how surely, and the bounds on what one task or the driver holds.
+    """How many neighbours are wanted, how surely, and the bounds on what is held in one place.
 
     The codebooks are fitted on at most ``fitting_sample`` vectors. At most ``calibration_queries`` queries are also
     answered by brute force, to measure how many entries must be reranked to reach ``target_recall``.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
@@ -24,7 +25,8 @@ CLOSED_BY |= {"td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 # The elements, roles and words in class names or ids that mark a page's furniture.
 FURNITURE_ELEMENTS = frozenset("nav aside footer menu dialog button select label svg object video audio canvas".split())
 FURNITURE_WORDS = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ad|adv|advert\w*|adsbygoogle|sponsor\w*|promo\w*|banner|nav|navbar|"
+    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)"
+    r"(?:ad|adv|advert\w*|adsbygoogle|sponsor\w*|promo\w*|banner|nav|navbar|"
     r"navigation|menu|menubar|breadcrumb|pagination|pager|masthead|footer|contentinfo|sidebar|side|aside|complementary|"
     r"widget|related|recommended|share|sharing|social|comment|reply|replies|discussion|cookie|consent|notice|alert|"
     r"dialog|modal|popup|newsletter|subscribe|signup|login|search)s?(?![a-z])"
@@ -42,6 +44,7 @@ INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNOREC
 # A container passes this share of its text on to its parent, which therefore wins only if it adds much of its own.
 INHERITED = 0.6
 ARTICLE_BONUS = 2.0
+# A block with more of its text in links is no prose, and a list or division of only such blocks is a menu.
 MOST_LINKED = 0.8
 
 
@@ -65,8 +68,9 @@ class Element:
     first_block: int
     end_block: int = 0
     characters: int = 0
-    linked: int = 0
     weight: float = 0
+    holds_links: bool = False
+    holds_prose: bool = False
     holds_landmark: bool = False
     holds_headline: bool = False
     dropped: bool = False
@@ -85,7 +89,9 @@ class Page:
         self._elements = [Element("body", _marks("body", ""), None, 0, 0)]
         self._blocks: list[tuple[Element, str, int]] = []
         self._read(html)
-        self._score()
+        self._gather()
+        self._drop_furniture()
+        self._weigh()
         self._containers = [each for each in self._elements if each.tag in CONTAINERS and not each.dropped]
 
     def best_path(self) -> int | None:
@@ -160,35 +166,45 @@ class Page:
         while stack:
             close()
 
-    def _score(self) -> None:
-        """Drop the furniture, and weigh each element by the text outside links that is left in it."""
-        root, *nested = self._elements
+    def _gather(self) -> None:
+        """Note for each element what lies anywhere within it."""
         for element, text, linked in self._blocks:
+            is_link = linked > MOST_LINKED * len(text)
             element.characters += len(text)
-            element.linked += linked
-        for element in reversed(nested):
-            element.parent.characters += element.characters
-            element.parent.linked += element.linked
-            element.parent.holds_landmark |= element.holds_landmark or element.tag in ("h1", "main")
-
-        siblings: dict[tuple, int] = {}
+            element.holds_links |= is_link
+            element.holds_prose |= not is_link and element.tag not in HEADINGS
+        for element in self._elements[:0:-1]:
+            parent = element.parent
+            parent.characters += element.characters
+            parent.holds_links |= element.holds_links
+            parent.holds_prose |= element.holds_prose
+            parent.holds_landmark |= element.holds_landmark or element.tag in ("h1", "main")
+
+    def _drop_furniture(self) -> None:
+        """A suspect name is forgiven if the element holds the headline and is an article or most of the page."""
+        root, *nested = self._elements
         for element in nested:
             marks, parent = element.marks, element.parent
-            wraps_page = element.holds_landmark and 2 * element.characters > root.characters
-            is_link_list = element.tag in ("ul", "ol", "div") and element.linked > MOST_LINKED * element.characters
-            element.dropped = parent.dropped or marks.furniture or (marks.suspect or is_link_list) and not wraps_page
-            element.in_header = parent.in_header or marks.header and not wraps_page
-            if marks.classes or element.tag == "section":
-                siblings[parent, element.tag, marks.classes] = siblings.get((parent, element.tag, marks.classes), 0) + 1
-
+            is_main = element.holds_landmark and (marks.article or 2 * element.characters > root.characters)
+            is_menu = element.tag in ("ul", "ol", "div") and element.holds_links
+            is_menu &= not element.holds_prose and not element.holds_landmark
+            is_suspect = marks.suspect or is_menu or marks.header and parent is root
+            element.dropped = parent.dropped or marks.furniture or is_suspect and not is_main
+            element.in_header = parent.in_header or marks.header and not is_main
+
+    def _weigh(self) -> None:
+        """Weigh each element by its text outside links. Siblings of one class are parts, and count fully together."""
+        nested = self._elements[1:]
+        kinds = Counter((each.parent, each.tag, each.marks.classes) for each in nested if each.tag in CONTAINERS)
         for element, text, linked in self._blocks:
             element.weight += (len(text) - linked) * _is_content(element)
         for element in reversed(nested):
-            parent, is_container = element.parent, element.tag in CONTAINERS and not element.in_header
-            is_part = not is_container or siblings.get((parent, element.tag, element.marks.classes), 0) > 1
+            parent, tag, classes = element.parent, element.tag, element.marks.classes
+            is_container = tag in CONTAINERS and not element.in_header
+            is_part = not is_container or kinds[parent, tag, classes] > 1 and (classes or tag == "section")
             parent.weight += element.weight * (1 if is_part else INHERITED)
             if not is_container and not element.dropped:
-                parent.holds_headline |= element.holds_headline or element.tag == "h1"
+                parent.holds_headline |= element.holds_headline or tag == "h1"
 
 
 def _is_content(element: Element) -> bool:

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.arrays import ROWS_PER_SLICE
 from tidemark.llm.bytenet import Design, Texts, mean_per_text, softmax
 from tidemark.llm.training import Classifier, fit_classifier
 from tidemark.operators.frames import on_all_cores
@@ -46,8 +47,11 @@ def score_quality(docs: DataFrame, model: Classifier) -> DataFrame:
 
     @F.arrow_udf("double")
     def probability(texts: pa.Array) -> pa.Array:
-        logits, counts = model.net.window_logits(Texts(texts.to_pylist()))
-        return pa.array(np.ascontiguousarray(softmax(mean_per_text(logits, counts))[:, 1]))
+        scores = np.empty(len(texts))
+        for start in range(0, len(texts), ROWS_PER_SLICE):
+            logits, counts = model.net.window_logits(Texts(texts.slice(start, ROWS_PER_SLICE).to_pylist()))
+            scores[start : start + ROWS_PER_SLICE] = softmax(mean_per_text(logits, counts))[:, 1]
+        return pa.array(scores)
 
     # Otherwise the optimizer copies the function into a filter on the score, and every text is scored twice.
     score = probability.asNondeterministic()(F.col("text").cast("binary"))

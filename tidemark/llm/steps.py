@@ -1,11 +1,11 @@
-"""How the operators divide their work into written steps and into tasks."""
+"""How the operators divide their work into written steps."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tidemark.session import session_settings
 from tidemark.sources.scratch import Written, temporary_tables
@@ -24,9 +24,3 @@ def written_steps(spark: SparkSession) -> Iterator[Hold]:
     """
     with session_settings(spark, RELEASE_SHUFFLES), temporary_tables(spark) as hold:
         yield hold
-
-
-def for_every_core(rows: DataFrame) -> DataFrame:
-    """The rows in at least one partition per core, for work that costs far more than shuffling a small input."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
