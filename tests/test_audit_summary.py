@@ -18,9 +18,10 @@ def test_ranks_equal_those_of_a_plain_window(frame):
     draw = random.Random(9)
     starts = [None, *(datetime(2024, 3, 10) + timedelta(minutes=20 * step) for step in range(12))]
     rows = [(number, draw.choice(["A", "A", "a", None]), draw.choice(starts), None, None) for number in range(200)]
-    log = frame("id int, table_name string, started_at timestamp_ntz, pipeline_status string, rows_loaded int", *rows)
+    columns = "audit_id int, table_name string, started_at timestamp_ntz, pipeline_status string, rows_loaded int"
+    log = frame(columns, *rows)
     plain = F.rank().over(Window.partitionBy("table_name").orderBy(F.desc_nulls_first("started_at")))
-    assert rows_of(summarize_loads(log), "id", "recency_rank") == rows_of(log.select("id", plain))
+    assert rows_of(summarize_loads(log), "audit_id", "recency_rank") == rows_of(log.select("audit_id", plain))
 
 
 def test_the_view_is_empty_without_a_log_and_sees_files_that_others_add(spark, sample_folder, tmp_path):

@@ -101,7 +101,7 @@ def test_a_merge_writes_only_its_winners(spark, zones):
 
 
 def test_superseded_versions_are_folded_away_and_never_come_back(spark, zones, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MERGES_PER_REVIEW", 2)
+    monkeypatch.setattr(keyed_table, "MERGES_BETWEEN_FOLDS", 2)
     table, stored = zones.cleaned("HOME"), []
     for rooms in range(1, 5):
         upsert_delivery(zones, "HOME", homes(spark.range(10), rooms, later_by=rooms), Batch())

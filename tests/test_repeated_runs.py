@@ -19,7 +19,7 @@ from tidemark.sources.files import Files
 DELIVERY = (home("a", 1), home("b", 2), home(None, 1))
 
 
-class DriverLost(BaseException):
+class RunKilled(BaseException):
     """Ends a run without giving it the chance to commit anything more."""
 
 
@@ -35,14 +35,14 @@ def after_each_fault(spark, tmp_path, monkeypatch):
             def dying(files, path, text):
                 with turn:
                     if next(commits) >= allowed:
-                        raise DriverLost
+                        raise RunKilled
                 create_text(files, path, text)
 
             with monkeypatch.context() as patched:
                 patched.setattr(Files, "create_text", dying)
                 try:
                     job(zones)
-                except DriverLost:
+                except RunKilled:
                     pass
                 else:
                     assert allowed > 1

@@ -30,7 +30,7 @@ from tidemark.streaming import (
 
 
 def replay(spark, job, *inputs):
-    """Run a job, which takes one stream per input, anew after each round of deliveries has landed."""
+    """Run a job, which takes one stream per input, anew whenever each input has got a delivery."""
     inboxes = [scratch_path(spark, "inbox") for _ in inputs]
     for arriving in zip(*inputs, strict=True):
         landing = dict(zip(inboxes, arriving, strict=True))

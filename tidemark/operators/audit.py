@@ -16,6 +16,9 @@ HEALTHY = "HEALTHY"
 # What the message of a load starts with when it was failed by quality checks.
 CHECK_FAILURE_PREFIX = "QC: "
 
+LOTS_PER_START = 1024
+
+_WITHIN_HOUR = "PARTITION BY load_hour, table_name ORDER BY lot IS NOT NULL, started_at DESC"
 _HEALTH_STATUS = f"if(pipeline_status = '{FAILED}', '{FAILED}', if(rows_loaded = 0, '{EMPTY_LOAD}', '{HEALTHY}'))"
 
 
@@ -42,16 +45,18 @@ def summary_query(log: str) -> str:
 
     It is text so that a view can hold it. The rank orders a table's loads newest first from 1, null starts before
     all, ties leaving gaps. That is one more than the number of newer loads, which are counted per hour and per
-    distinct start within it, so a table that holds most of the log never ends up in a single task.
+    distinct start within it, so a table that holds most of the log never ends up in a single task. Nor do the loads
+    with one start, since a hash of the ``audit_id`` deals them into lots.
     """
     return f"""
         WITH dated AS (
             SELECT *, {_HEALTH_STATUS} AS health_status, CAST(started_at AS DATE) AS load_date,
-                   CAST(load_date AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(started_at)) AS load_hour
+                   CAST(load_date AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(started_at)) AS load_hour,
+                   pmod(xxhash64(audit_id), {LOTS_PER_START}) AS lot
             FROM {log}
         ),
         starts AS (
-            SELECT table_name, load_hour, started_at, count(*) AS loads FROM dated GROUP BY ALL
+            SELECT table_name, load_hour, started_at, lot, count(*) AS loads FROM dated GROUP BY ALL
         ),
         newer_hours AS (
             SELECT table_name, load_hour, (sum(sum(loads)) OVER newest_first) - sum(loads) AS loads
@@ -61,16 +66,17 @@ def summary_query(log: str) -> str:
         ),
         -- One row per hour with the loads of all newer hours opens that hour's running sum.
         ranks AS (
-            SELECT table_name, started_at, is_start, 1 - loads + sum(loads) OVER within_hour AS recency_rank
+            SELECT table_name, started_at, lot, 1 + sum(loads) OVER so_far - sum(loads) OVER tied AS recency_rank
             FROM (
-                SELECT table_name, load_hour, NULL AS started_at, loads, false AS is_start FROM newer_hours
+                SELECT table_name, load_hour, NULL AS started_at, NULL AS lot, loads FROM newer_hours
                 UNION ALL
-                SELECT table_name, load_hour, started_at, loads, true FROM starts
+                SELECT table_name, load_hour, started_at, lot, loads FROM starts
             )
-            WINDOW within_hour AS (PARTITION BY load_hour, table_name ORDER BY is_start, started_at DESC)
+            WINDOW so_far AS ({_WITHIN_HOUR}), tied AS ({_WITHIN_HOUR} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)
         )
-        SELECT d.*, r.recency_rank
-        FROM dated d LEFT JOIN ranks r ON r.is_start AND d.started_at <=> r.started_at AND d.table_name <=> r.table_name
+        SELECT d.* EXCEPT (lot), r.recency_rank
+        FROM dated d
+        LEFT JOIN ranks r ON d.lot = r.lot AND d.started_at <=> r.started_at AND d.table_name <=> r.table_name
     """
 
 

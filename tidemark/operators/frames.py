@@ -54,9 +54,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """The rows spread so that every core gets some, for work that costs far more than scanning and shuffling them."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    """The rows dealt out to every core if they are too few for Spark to do so, for work that costs far more."""
+    spark, cores = rows.sparkSession, rows.sparkSession.sparkContext.defaultParallelism
+    smallest_split = byte_setting(spark, "spark.sql.files.openCostInBytes")
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * smallest_split else rows
 
 
 def in_ranges(rows: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.errors import SpecError
 from tidemark.operators.cleaning import derived_value, mapped_value
-from tidemark.sources.keyed_table import ROUND
+from tidemark.sources.keyed_table import MERGE_NUMBER
 from tidemark.sources.table import Epoch
 from tidemark.sources.zones import Zones
 from tidemark.specs import Derived, Mapped, TableSpec
@@ -37,7 +37,7 @@ def migrate(zones: Zones, old: TableSpec) -> int:
     stored = target.read(base)
     if current != _fingerprint(old) or not {name.lower() for name in stored.columns} >= {*map(str.lower, old.targets)}:
         raise SpecError(f"table {old.name} is not stored by the spec that is given as the old one")
-    if ROUND in stored.columns:
+    if MERGE_NUMBER in stored.columns:
         raise SpecError(f"table {old.name} is merged, and ranks its versions by raw values; load it anew instead")
     try:
         migrated = _migrated(stored, old, new)

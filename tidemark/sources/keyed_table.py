@@ -1,6 +1,6 @@
 """Stored tables that can be merged into by key, at a cost that follows the changes.
 
-A merge only appends the versions that win. Each names the ``merge_round`` that wrote it and the ``replaced_round``
+A merge only appends the versions that win. Each names the ``merge_number`` that wrote it and the ``replaced_merge``
 of the version that it supersedes, so the current rows are a plain anti join. Superseded versions are folded away
 once they make up a good part of the table.
 """
@@ -12,19 +12,19 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, NumericType, StringType, StructType
 
 from tidemark.functions.columns import quoted
 from tidemark.operators.ordered import top_per_key
 from tidemark.sources.scratch import Written, temporary_tables
 from tidemark.sources.table import Epoch, Snapshot, StoredTable
 
-ROUND = "merge_round"
-REPLACED_ROUND = "replaced_round"
+MERGE_NUMBER = "merge_number"
+REPLACED_MERGE = "replaced_merge"
 
 BROADCAST_KEYS = 1_000_000
 # After every so many merges, a table is folded if this share of its rows is superseded.
-MERGES_PER_REVIEW = 8
+MERGES_BETWEEN_FOLDS = 8
 FOLDED_SHARE = 0.25
 
 
@@ -48,44 +48,44 @@ class KeyedTable(StoredTable):
         except for the columns to ``preserve``. Only the changes' range of keys is read, and only winners are written.
         """
         base, first_key = self.snapshot(), F.col(self.key[0])
-        versions = changes.withColumn(ROUND, F.lit(base.version + 1))
+        versions = changes.withColumn(MERGE_NUMBER, F.lit(base.version + 1))
         if not base.folders:
             return self.publish(self.stage(versions), base, epoch=epoch)
-        base.require_columns(_with_replaced_round(versions).schema)
+        base.require_columns(_with_replaced_merge(versions).schema)
 
-        key_type = versions.select(first_key).schema[0].dataType
         with temporary_tables(self.spark) as hold:
-            incoming = hold(versions, low=F.min(first_key).cast("string"), high=F.max(first_key).cast("string"))
-            bounds = (F.lit(incoming.metrics[end]).cast(key_type) for end in ("low", "high"))
-            nearby = super().read(base).where(first_key.between(*bounds))
+            ends = {"low": F.min(first_key), "high": F.max(first_key)}
+            incoming = hold(versions, **{name: end.cast("string").cast("binary") for name, end in ends.items()})
+            nearby = super().read(base).where(_within_range_of(incoming, first_key))
             merged = self.publish(self.stage(self._winners(incoming, nearby, ranking, preserve)), base, epoch=epoch)
-        if merged and len(base.folders) % MERGES_PER_REVIEW == 0:
+        if merged and len(base.folders) % MERGES_BETWEEN_FOLDS == 0:
             self.fold(FOLDED_SHARE)
         return merged
 
     def start_merging(self, records: DataFrame) -> int:
         """Replace the table by one row per key, in the form that later merges continue."""
-        return self.replace(records.withColumn(ROUND, F.lit(0)))
+        return self.replace(records.withColumn(MERGE_NUMBER, F.lit(0)))
 
     def fold(self, least_share: float = 0.0) -> None:
         """Rewrite the table without its superseded versions, if they are more than this share of it."""
         base = self.snapshot()
         if _may_hold_superseded(base.schema, base.folders):
-            stored, superseded = super().read(base).agg(F.count("*"), F.count(REPLACED_ROUND)).collect()[0]
+            stored, superseded = super().read(base).agg(F.count("*"), F.count(REPLACED_MERGE)).collect()[0]
             if superseded > least_share * stored:
                 replace(self, receipt=None).publish_instead(self.stage(self.read(base)), base)
 
     def read(self, snapshot: Snapshot | None = None, *, if_missing: StructType | str | None = None) -> DataFrame:
         snapshot = snapshot or self.snapshot()
         versions = super().read(snapshot, if_missing=if_missing)
-        current = versions.drop(REPLACED_ROUND)
+        current = versions.drop(REPLACED_MERGE)
         if not _may_hold_superseded(snapshot.schema, snapshot.folders):
             return current
-        superseded = versions.where(F.isnotnull(REPLACED_ROUND)).select(*self.key, F.col(REPLACED_ROUND).alias(ROUND))
+        superseded = versions.select(*self.key, F.col(REPLACED_MERGE).alias(MERGE_NUMBER))
+        superseded = superseded.where(F.isnotnull(MERGE_NUMBER))
         if not (count := superseded.count()):
             return current
         superseded = _broadcast_if_few(superseded, count)
-        return current.join(superseded, [*self.key, ROUND], "left_anti").select(current.columns)
+        return current.join(superseded, [*self.key, MERGE_NUMBER], "left_anti").select(current.columns)
 
     def rewrite(self, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]) -> int:
         # Otherwise, deleting a version would bring back the one before it.
@@ -93,42 +93,50 @@ class KeyedTable(StoredTable):
         return super().rewrite(affected, change)
 
     def stage(self, rows: DataFrame, files: int | None = None) -> Written:
-        return super().stage(_with_replaced_round(rows), files)
+        return super().stage(_with_replaced_merge(rows), files)
 
     def _winners(
         self, incoming: Written, stored: DataFrame, ranking: Sequence[str], preserve: Sequence[str]
     ) -> DataFrame:
         key, rank = list(self.key), F.struct(*ranking)
         contested = stored.join(_broadcast_if_few(incoming.read().select(key), incoming.rows), key, "left_semi")
-        rivals = top_per_key(contested, key, [ROUND]).select(
-            *key, F.col(ROUND).alias(REPLACED_ROUND), F.struct(rank.alias("_rank"), *preserve).alias("_rival")
+        rivals = top_per_key(contested, key, [MERGE_NUMBER]).select(
+            *key, F.col(MERGE_NUMBER).alias(REPLACED_MERGE), F.struct(rank.alias("_rank"), *preserve).alias("_rival")
         )
         winners = incoming.read().join(rivals, key, "left").where(F.isnull("_rival") | (rank > F.col("_rival._rank")))
         return winners.withColumns({name: F.coalesce(F.col("_rival")[name], name) for name in preserve}).drop("_rival")
 
     def _order(self, rows: DataFrame) -> list[Column]:
         """Merged tables are laid out by key, which is what later merges look up."""
-        return [F.col(name) for name in self.key] if ROUND in rows.columns else super()._order(rows)
+        return [F.col(name) for name in self.key] if MERGE_NUMBER in rows.columns else super()._order(rows)
 
     def _query(self, schema: StructType, folders: Sequence[str]) -> str:
         versions = super()._query(schema, folders)
-        if ROUND not in schema.names:
+        if MERGE_NUMBER not in schema.names:
             return versions
         same_key = " AND ".join(f"own.{quoted(name)} = later.{quoted(name)}" for name in self.key)
         return f"""
             WITH versions AS ({versions})
-            SELECT * EXCEPT ({REPLACED_ROUND})
-            FROM versions own ANTI JOIN versions later ON {same_key} AND own.{ROUND} = later.{REPLACED_ROUND}
+            SELECT * EXCEPT ({REPLACED_MERGE})
+            FROM versions own ANTI JOIN versions later ON {same_key} AND own.{MERGE_NUMBER} = later.{REPLACED_MERGE}
         """
 
 
+def _within_range_of(incoming: Written, key: Column) -> Column:
+    """Whether a key lies between the ``low`` and ``high`` of the incoming ones, for types that text holds exactly."""
+    kind = incoming.read().select(key).schema[0].dataType
+    if not isinstance(kind, StringType | NumericType | DateType):
+        return F.lit(True)
+    return key.between(*(F.lit(incoming.metrics[end]).cast("string").cast(kind) for end in ("low", "high")))
+
+
 def _may_hold_superseded(schema: StructType | None, folders: Sequence[str]) -> bool:
-    return len(folders) > 1 and ROUND in schema.names
+    return len(folders) > 1 and MERGE_NUMBER in schema.names
 
 
-def _with_replaced_round(rows: DataFrame) -> DataFrame:
-    lacks_it = ROUND in rows.columns and REPLACED_ROUND not in rows.columns
-    return rows.withColumn(REPLACED_ROUND, F.lit(None).cast("int")) if lacks_it else rows
+def _with_replaced_merge(rows: DataFrame) -> DataFrame:
+    lacks_it = MERGE_NUMBER in rows.columns and REPLACED_MERGE not in rows.columns
+    return rows.withColumn(REPLACED_MERGE, F.lit(None).cast("int")) if lacks_it else rows
 
 
 def _broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
