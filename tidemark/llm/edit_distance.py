@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # The band of 2 * MOST_EDITS + 1 diagonals and its carry must fit into a signed 64-bit word.
 MOST_EDITS = 30
+# An edit ends at most two pairs of neighbouring code points, and makes at most two.
+FLIPS_PER_EDIT = 4
 
 
 def within_edits(left: Column, right: Column, max_edits: int) -> Column:
@@ -34,6 +36,19 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
     return F.when(comparable, _let(_common_length(F.left, left, right, shorter), after_head)).otherwise(False)
 
 
+def pair_parity(text: Column) -> Column:
+    """64 bits, of which each pair of neighbouring code points flips one. Near texts differ in few of them."""
+
+    def bit_of(one: Column, other: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(one, other), F.lit(64)))
+
+    def parity(points: Column) -> Column:
+        bits = F.zip_with(points, F.slice(points, 2, F.size(points)), bit_of)
+        return F.aggregate(bits, F.lit(0).cast("bigint"), lambda flipped, bit: flipped.bitwiseXOR(bit))
+
+    return _let(F.split(text, ""), parity)
+
+
 def _banded_distance(pattern: Column, text: Column, reach: int) -> Column:
     """The edit distance of two arrays if it is at most ``reach``, else some larger number (Hyyrö, 2003).
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.edit_distance import MOST_EDITS, within_edits
+from tidemark.llm.edit_distance import FLIPS_PER_EDIT, MOST_EDITS, pair_parity, within_edits
 from tidemark.llm.steps import Hold, written_steps
 from tidemark.operators.frames import union_all
 from tidemark.operators.skew import spread_join
@@ -130,19 +130,13 @@ def _shared_buckets(lines: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _texts_of(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Per ``line_id``, an ``entry`` with the line's place, its text, and one bit flipped per pair of letters."""
+    """Per ``line_id``, an ``entry`` with the line's place, its text and its ``pair_parity``."""
     wanted = lines.groupBy("place.doc").agg(F.collect_list(F.struct("line_id", "place")).alias("wanted"))
     holders = docs.select(_document(), "text").join(wanted, "doc").dropDuplicates(["doc"])
     found = holders.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.inline("wanted"))
     found = found.select("line_id", "place", _trimmed(F.get("lines", F.col("place.position"))).alias("line"))
-
-    def flip(parity: Column, start: Column) -> Column:
-        bit = F.pmod(F.hash(F.col("points").substr(start, F.lit(2 * POINT_WIDTH))), F.lit(64))
-        return parity.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-
-    starts = F.sequence(F.lit(1), F.octet_length("points"), F.lit(POINT_WIDTH))
-    entry = F.struct("line_id", "place", "line", F.aggregate(starts, F.lit(0).cast("bigint"), flip).alias("parity"))
-    return found.withColumn("points", F.encode("line", POINT_ENCODING)).select("line_id", entry.alias("entry"))
+    entry = F.struct("line_id", "place", "line", pair_parity(F.col("line")).alias("parity"))
+    return found.select("line_id", entry.alias("entry"))
 
 
 def _near_repeats(buckets: DataFrame, texts: DataFrame, max_edits: int, lines_per_block: int, hold: Hold) -> DataFrame:
@@ -212,8 +206,8 @@ def _cut_where_they_differ(blocks: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _repeats(line: Column, other: Column, max_edits: int) -> Column:
-    """Whether ``other`` is earlier and near. An edit flips at most four bits, which rules out most lines cheaply."""
-    plausible = F.bit_count(line["parity"].bitwiseXOR(other["parity"])) <= 4 * max_edits
+    """Whether ``other`` is earlier and near. The parities rule out most lines cheaply."""
+    plausible = F.bit_count(line["parity"].bitwiseXOR(other["parity"])) <= FLIPS_PER_EDIT * max_edits
     earlier = other["place"] < line["place"]
     return F.when(plausible & earlier, within_edits(line["line"], other["line"], max_edits)).otherwise(False)
 
