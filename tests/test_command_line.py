@@ -102,3 +102,14 @@ def test_a_drafted_spec_file_loads_its_table(spark, zones, spec_file, command, f
 def test_a_slip_in_the_spec_file_is_reported_as_such(spec_file, command, slip):
     spec_file.write_text(SPEC.replace(*slip))
     assert command("run") == EXIT_INVALID
+
+
+def test_a_table_is_migrated_to_an_edited_spec_and_a_record_is_erased(zones, command, frame, spec_file, tmp_path):
+    frame(RAW_HOME, home("h1", 1), home("h2", 2)).write.parquet(zones.raw_path(HOME))
+    frame("id string", "h2").write.parquet(f"{tmp_path}/ids")
+    assert command("run") == 0
+    (tmp_path / "old.yaml").write_text(SPEC)
+    spec_file.write_text(SPEC.replace("target_col: AGE", "target_col: MONTHS"))
+    steps = ("run", f"migrate --old-spec {tmp_path}/old.yaml", f"erase --from HOME --ids {tmp_path}/ids", "run")
+    assert [command(step) for step in steps] == [EXIT_LOAD_FAILED, 0, 0, 0]
+    assert rows_of(zones.cleaned("HOME").read().where("months > 0"), "id") == ["h1"]
