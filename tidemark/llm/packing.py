@@ -14,14 +14,16 @@ from tidemark.llm.tokens import TOKEN
 from tidemark.session import small_frame
 from tidemark.sources.scratch import materialize
 
+# Most tokens lie in pieces that fill a window, so each task deals those into several lots.
+LOTS_OF_WHOLE_WINDOWS = 32
 SLOT_COLUMNS = "length bigint, first_rank bigint, end_rank bigint, first_sequence bigint, offsets array<bigint>"
 
 
 def pack_pieces(pieces: DataFrame, window: int) -> DataFrame:
     """Give each piece, whose ``length`` lies from 1 to ``window``, a ``sequence_id`` and an ``offset`` in it.
 
-    Only the histogram of lengths reaches the driver, which plans how many sequences each combination of lengths
-    gets. The pieces of each length are then numbered in parallel, and a piece's number names its slot in the plan.
+    Only the histogram of lengths is collected, to plan how many sequences each combination of lengths gets. The
+    pieces of each length are then numbered in parallel, and a piece's number names its slot in the plan.
 
     Sequence ids run from 0 without gaps, as do the offsets within a sequence. All other columns are carried along, so
     drop those that are not needed first; the two added ones replace any of the same name. Equal rows are separate
@@ -29,7 +31,8 @@ def pack_pieces(pieces: DataFrame, window: int) -> DataFrame:
     """
     spark = pieces.sparkSession
     lots = pieces.select(F.col("length").cast("bigint").alias("length"), F.struct("*").alias("piece"))
-    lots = materialize(lots.withColumn("lot", F.spark_partition_id()), "pieces").read()
+    sublot = F.when(F.col("length") == window, F.monotonically_increasing_id() % LOTS_OF_WHOLE_WINDOWS).otherwise(0)
+    lots = materialize(lots.withColumn("lot", F.spark_partition_id() * LOTS_OF_WHOLE_WINDOWS + sublot), "pieces").read()
     counts = materialize(lots.groupBy("length", "lot").count(), "piece-counts").read()
     histogram = dict(counts.groupBy("length").agg(F.sum("count")).limit(window + 1).collect())
     if not all(length is not None and 0 < length <= window for length in histogram):
@@ -60,7 +63,7 @@ def assemble_sequences(packed: DataFrame, window: int, pad_id: int) -> DataFrame
 def _ranked(lots: DataFrame, counts: DataFrame) -> DataFrame:
     """The pieces with their ``rank`` among those of the same length.
 
-    A lot is what one task wrote, so no group is larger than that however common a length is. Within a lot the stored
+    A lot comes from one task, so no group is larger than that however common a length is. Within a lot the stored
     order decides, which is the same in every attempt of a task.
     """
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lot")) - F.col("count")
