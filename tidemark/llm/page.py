@@ -173,7 +173,7 @@ class Page:
             element.characters += len(text)
             element.holds_links |= is_link
             element.holds_prose |= not is_link and element.tag not in HEADINGS
-        for element in self._elements[:0:-1]:
+        for element in reversed(self._elements[1:]):
             parent = element.parent
             parent.characters += element.characters
             parent.holds_links |= element.holds_links
