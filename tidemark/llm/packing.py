@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.packing_plan import Plan, plan_sequences
 from tidemark.llm.tokens import TOKEN
+from tidemark.operators.ordered import Ordering
 from tidemark.session import small_frame
 from tidemark.sources.scratch import materialize
 
@@ -66,10 +67,11 @@ def _ranked(lots: DataFrame, counts: DataFrame) -> DataFrame:
     A lot comes from one task, so no group is larger than that however common a length is. Within a lot the stored
     order decides, which is the same in every attempt of a task.
     """
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("lot")) - F.col("count")
+    by_task = counts.withColumn("task", F.floor(F.col("lot") / LOTS_OF_WHOLE_WINDOWS))
+    starts = Ordering(["length"], ["lot"], "task").sum_before(by_task, F.col("count"), "before")
     stored = lots.select("*", "_metadata.file_name", "_metadata.row_index")
     in_lot = F.row_number().over(Window.partitionBy("length", "lot").orderBy("file_name", "row_index")) - 1
-    ranked = stored.join(counts.select("length", "lot", before.alias("before")), ["length", "lot"])
+    ranked = stored.join(starts.select("length", "lot", "before"), ["length", "lot"])
     return ranked.select("length", "piece", (F.col("before") + in_lot).alias("rank"))
 
 
