@@ -13,6 +13,8 @@ from tidemark.sources.scratch import Written, temporary_tables
 Hold = Callable[..., Written]
 
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Python workers outlive their tasks and keep the memory of their largest batch.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 @contextmanager
@@ -22,5 +24,5 @@ def written_steps(spark: SparkSession) -> Iterator[Hold]:
     A lost executor then costs at most the running step. A written step no longer needs its shuffle files, so they
     are released at once, and a job needs the disk of its largest step instead of the sum.
     """
-    with session_settings(spark, RELEASE_SHUFFLES), temporary_tables(spark) as hold:
+    with session_settings(spark, RELEASE_SHUFFLES | SMALL_BATCHES), temporary_tables(spark) as hold:
         yield hold
