@@ -25,7 +25,9 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the corpus's quality model rejects. A null text is judged as an empty one."""
     scored = score_quality(docs.select(DOCUMENT_COLUMNS), jobs.quality_model(spark, sf_dir))
-    return scored.where(F.col("score") >= jobs.MIN_QUALITY).select(DOCUMENT_COLUMNS)
+    good = scored.where(F.col("score") >= jobs.MIN_QUALITY).select(DOCUMENT_COLUMNS)
+    with written_steps(spark):
+        return materialize(good, "good-documents").read()
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +56,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of each copy of each document, with its token ids and its place in a sequence."""
-    return pack_pieces(jobs.checksummed_pieces(docs), jobs.SEQUENCE_LENGTH)
+    with written_steps(spark):
+        return pack_pieces(jobs.checksummed_pieces(docs), jobs.SEQUENCE_LENGTH)
 
 
 STAGES = [
