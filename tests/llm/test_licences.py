@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import textwrap
+from importlib.metadata import files
 
 import pytest
 
 from tests.compare import rows_of
 from tests.llm.corpus import DOCS, with_clashing_columns
 from tidemark.llm import licences
-from tidemark.llm.licences import canonical_lines, known_licences, scan_licences
+from tidemark.llm.licences import canonical_lines, canonical_text, known_licences, scan_licences
 
 
 def canonical(text):
-    return "".join(canonical_lines(text))
+    return canonical_text(canonical_lines(text))
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +57,38 @@ def test_variants_match_and_altered_terms_do_not(frame, full_texts):
     ]
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        "Copyright Some Foundation and other contributors",
+        "Copyright (c) 2009 Some Body. All\nrights reserved.",
+        "# Copyright Some Body. All rights\n# reserved.",
+    ],
+)
+def test_a_copyright_line_needs_no_year_and_may_wrap(full_texts, opening):
+    assert canonical(f"MIT License\n{opening}\n{full_texts['MIT']}") == canonical(f"MIT License\n{full_texts['MIT']}")
+
+
+def test_the_endorsement_clause_may_name_the_holder(full_texts):
+    bsd = " ".join(full_texts["BSD-3-Clause"].split())
+    named = bsd.replace("name of the copyright holder", "name of Some Body, Inc.")
+    assert named != bsd
+    assert canonical(named) == canonical(bsd)
+
+
+def test_a_long_licence_is_known_by_its_digest(frame):
+    shipped = next(file for file in files("pyarrow") if file.name == "LICENSE.txt").read_text(encoding="utf-8")
+    apache = "".join(shipped.partition("END OF TERMS AND CONDITIONS")[:2])
+    docs = frame(DOCS, (0, apache), (1, apache.replace("License", "LICENCE")), (2, apache.replace("irrevocable", "")))
+    assert rows_of(scan_licences(docs), "doc_id", "licence") == [(0, "Apache-2.0"), (1, "Apache-2.0"), (2, None)]
+
+
+def test_the_digests_of_one_scan_serve_as_a_catalogue(frame):
+    catalogue = scan_licences(frame(DOCS, (0, "Do as you like"))).selectExpr("'Own' AS licence", "digest")
+    docs = frame(DOCS, (1, "do as\nyou LIKE!"), (2, "Do as I like"))
+    assert rows_of(scan_licences(docs, catalogue), "doc_id", "licence") == [(1, "Own"), (2, None)]
+
+
 @pytest.mark.parametrize("broadcast_digests", [1000, 0])
 def test_odd_rows_and_a_catalogue_of_ones_own(frame, monkeypatch, broadcast_digests):
     monkeypatch.setattr(licences, "BROADCAST_DIGESTS", broadcast_digests)

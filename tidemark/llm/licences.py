@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from importlib.resources import files
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import slices
-from tidemark.operators.frames import on_all_cores
+from tidemark.operators.frames import on_all_cores, union_all
 from tidemark.operators.skew import spread_join
 from tidemark.session import small_frame
 from tidemark.sources.scratch import materialize
@@ -58,25 +58,30 @@ EQUIVALENT_WORDS = {
 WORD = re.compile(r"[^\W_]+|&")
 # A line that names a holder, as opposed to a clause that was wrapped just before the word "copyright" or an item (c).
 COPYRIGHT_LINE = re.compile(r"\W*?(?:(?:portions )?copyright\b[ :]*(?:©|\(c\)|[0-9<\[{])|©|\(c\) *(?:\d|copyright))")
+# At the top of a text, under no more than a title, the word alone is enough.
+OPENING_COPYRIGHT_LINE = re.compile(r"\W*+copyright\b")
+LONGEST_TITLE = 40
 LIST_MARK = re.compile(r"\W*+(?!v\.\s*\d)(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\s+(?=\S)")
-CONTINUES_COPYRIGHT = "allrightsreserved"
+CONTINUES_COPYRIGHT = ("allrightsreserved", "rightsreserved", "reserved")
+# Where the endorsement clause of the BSD licences repeats the name from the copyright line.
+NAMED_HOLDER = re.compile(r"(neitherthenameof).{1,80}?(northenamesof)")
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Find the documents that are a known licence text, and those with a line that is a known licence notice.
 
-    ``catalogue`` has a ``licence`` name and a ``text`` per row, and defaults to ``known_licences``. Both sides are
-    made canonical and joined by digest, so the cost does not depend on the number of licences. There is no fuzzy
-    match: one changed word makes another text.
+    ``catalogue`` has a ``licence`` name per row, with its ``text`` or else the ``digest`` that a scan gave that text.
+    It defaults to ``known_licences`` and ``known_digests``. Both sides are made canonical and joined by digest, so the
+    cost does not depend on the number of licences. There is no fuzzy match: one changed term makes another text.
 
     Returns per document: ``doc_id``; ``digest``, of its entire canonical text; ``licence``, which that text equals,
     or null; and ``licences``, the sorted names matched by the entire text or by any single line. If a text has several
     names, ``licence`` is the least. A null or wordless text has a null digest and matches nothing. Rows with the same
     id, null included, and the same canonical text give one row. Other columns are ignored.
     """
-    catalogue = known_licences(docs.sparkSession) if catalogue is None else catalogue
-    known = _digests(catalogue.select(F.col("licence").alias("name"), F.col("text").alias("text")))
-    known = materialize(known.select("name", F.col("digest").alias("probe")).dropna().distinct(), "licences")
+    if catalogue is None:
+        catalogue = union_all([known_licences(docs.sparkSession), known_digests(docs.sparkSession)])
+    known = materialize(_catalogue_probes(catalogue), "licences")
 
     digests = _digests(on_all_cores(docs.select("doc_id", F.make_valid_utf8("text")).toDF("doc_id", "text")))
     probe = F.explode(F.array_append("line_digests", F.col("digest"))).alias("probe")
@@ -97,8 +102,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The bundled catalogue: short licences in full, standard file headers, and one-line notices."""
-    bundled = yaml.safe_load((files(__package__) / "licences.yaml").read_text(encoding="utf-8"))
-    rows = []
+    bundled, rows = _bundled(), []
     for licence, entry in bundled["licences"].items():
         notices = [notice.format(name) for notice in bundled["notices"] for name in [licence, *entry.get("names", ())]]
         texts = entry.get("texts", [])
@@ -107,24 +111,47 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return small_frame(spark, rows, "licence string, text string").coalesce(1)
 
 
+def known_digests(spark: SparkSession) -> DataFrame:
+    """The bundled digests of long licences, such as those of Apache, GNU and Mozilla."""
+    rows = [(licence, digest) for licence, digests in _bundled()["digests"].items() for digest in digests]
+    return small_frame(spark, rows, "licence string, digest string").coalesce(1)
+
+
 def canonical_lines(text: str) -> Iterator[str]:
     """The letters and digits of each line, in one case and spelling, without copyright lines and list marks.
 
     White space goes too, so neither the wrapping of lines nor a hyphen within a word changes their concatenation.
     """
-    after_copyright = False
+    after_copyright, characters = False, 0
     for line in unicodedata.normalize("NFKC", text).casefold().splitlines():
-        if COPYRIGHT_LINE.match(line):
+        if COPYRIGHT_LINE.match(line) or characters <= LONGEST_TITLE and OPENING_COPYRIGHT_LINE.match(line):
             after_copyright = True
             continue
         mark = LIST_MARK.match(line)
         words = WORD.findall(line, mark.end() if mark else 0)
         if canonical := "".join(map(EQUIVALENT_WORDS.get, words, words)):
-            if not (after_copyright and canonical == CONTINUES_COPYRIGHT):
+            if not (after_copyright and canonical in CONTINUES_COPYRIGHT):
+                characters += len(canonical)
                 yield canonical
             after_copyright = False
 
 
+def canonical_text(lines: Iterable[str]) -> str:
+    """Canonical lines as one text, which no longer names its holder."""
+    return NAMED_HOLDER.sub(r"\1\2", "".join(lines))
+
+
+def _bundled() -> dict:
+    return yaml.safe_load((files(__package__) / "licences.yaml").read_text(encoding="utf-8"))
+
+
+def _catalogue_probes(catalogue: DataFrame) -> DataFrame:
+    """Each ``name`` of a catalogue with the digests under which a ``probe`` finds it."""
+    entries = union_all([catalogue, small_frame(catalogue.sparkSession, [], "text string, digest string")])
+    entries = _digests(entries.select("licence", F.unhex("digest"), "text").toDF("name", "listed", "text"))
+    return entries.select("name", F.coalesce("digest", "listed").alias("probe")).dropna().distinct()
+
+
 def _digests(texts: DataFrame) -> DataFrame:
     """The rows with their ``text`` replaced by its ``digest`` and its ``line_digests``."""
 
@@ -134,7 +161,7 @@ def _digests(texts: DataFrame) -> DataFrame:
     def replace_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             documents = [list(canonical_lines(text or "")) for text in batch["text"].to_pylist()]
-            entire = pa.array([digest("".join(lines)) for lines in documents], pa.binary())
+            entire = pa.array([digest(canonical_text(lines)) for lines in documents], pa.binary())
             by_line = pa.array([[*map(digest, lines)] for lines in documents], pa.list_(pa.binary()))
             yield batch.drop_columns("text").append_column("digest", entire).append_column("line_digests", by_line)
 
