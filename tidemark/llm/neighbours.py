@@ -24,6 +24,8 @@ from tidemark.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 FOUND = "query_id bigint, vec_id bigint, score double"
+# Two ways of summing the same cosine differ by far less than this.
+ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -88,11 +90,11 @@ class _Best:
         neighbours, step = self._scores.shape[1], ceil(2**20 / len(queries))
         for first in range(0, len(ids), step):
             part = slice(first, first + step)
-            # Unlike a matrix product, this sums every pair in the same order, so equal vectors tie exactly.
-            scores = np.einsum("qd,vd->qv", self._units[queries], units[part])
-            scores[self._query_ids[queries, None] == ids[part]] = -np.inf
-            improved = scores.max(axis=1) >= self._scores[queries, -1]
-            rows, scores = queries[improved], scores[improved]
+            nearest = (self._units[queries] @ units[part].T).max(axis=1)
+            rows = queries[nearest >= self._scores[queries, -1] - ROUNDING]
+            # Unlike the faster matrix product, this sums every pair in the same order, so equal vectors tie exactly.
+            scores = np.einsum("qd,vd->qv", self._units[rows], units[part])
+            scores[self._query_ids[rows, None] == ids[part]] = -np.inf
             merged_ids = np.hstack([self._ids[rows], np.broadcast_to(ids[part], scores.shape)])
             merged = np.hstack([self._scores[rows], scores])
             order = np.lexsort((merged_ids, -merged))[:, :neighbours]
