@@ -34,7 +34,8 @@ def recall(found, points):
 
 
 @pytest.mark.parametrize(
-    ("forest", "vectors_per_block"), [(Forest(leaf_size=32), 1024), (Forest(leaf_size=32, rows_per_task=200), 64)]
+    ("forest", "vectors_per_block"),
+    [(Forest(leaf_size=32, trees_at_once=8), 1024), (Forest(leaf_size=32, rows_per_task=200), 64)],
 )
 def test_links_and_groups_equal_brute_force(frame, forest, vectors_per_block):
     random = np.random.default_rng(1)

@@ -14,6 +14,7 @@ from tidemark.llm.components import components, least_connected, with_kept
 from tidemark.llm.spill_trees import Forest, grow_forest
 from tidemark.llm.steps import written_steps
 from tidemark.llm.vectors import unit_rows, usable_vectors
+from tidemark.operators.frames import union_all
 from tidemark.operators.skew import spread_join
 from tidemark.sources.scratch import materialize
 
@@ -42,7 +43,8 @@ def near_duplicate_vectors(
         points = hold(usable.groupBy(*same).agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))).read()
 
         leaves = grow_forest(points, sqrt(2 - 2 * min_cosine), forest, hold)
-        found = hold(_compared(_tiles(leaves, points, vectors_per_block), min_cosine)).read()
+        tiles = _tiles(hold(_housed(points, leaves, vectors_per_block)).read())
+        found = union_all(hold(_compared(tiles.where(in_wave), min_cosine)).read() for in_wave in forest.waves("leaf"))
         groups = components(hold(found.selectExpr("vec_id AS a", "least AS b").where("a != b")), hold)
         verdicts = (
             points.join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
@@ -59,12 +61,17 @@ def near_duplicate_vectors(
         return materialize(result, "near-duplicate-vectors").read()
 
 
-def _tiles(leaves: DataFrame, points: DataFrame, vectors_per_block: int) -> DataFrame:
-    """Each vector once per leaf and pair of blocks in which it takes part, with the lesser leaves that it lies in."""
+def _housed(points: DataFrame, leaves: DataFrame, vectors_per_block: int) -> DataFrame:
+    """Each vector with its ``homes``: every ``leaf`` that it lies in, and the ``blocks`` which that leaf fills."""
     sizes = leaves.groupBy("leaf").agg(F.ceil(F.count("*") / vectors_per_block).alias("blocks"))
     placed = spread_join(leaves, sizes, ["leaf"], spread_by=["vec_id"])
     homes = placed.groupBy("vec_id").agg(F.collect_list(F.struct("leaf", "blocks")).alias("homes"))
-    entries = points.join(homes, "vec_id").select("vec_id", "embedding", "copies", "homes", F.inline("homes"))
+    return points.join(homes, "vec_id").select("vec_id", "embedding", "copies", "homes")
+
+
+def _tiles(housed: DataFrame) -> DataFrame:
+    """Each vector once per leaf and pair of blocks in which it takes part, with the lesser leaves that it lies in."""
+    entries = housed.select("*", F.inline("homes"))
     entries = entries.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     block = F.pmod(F.xxhash64("vec_id"), "blocks")
     return entries.select(

@@ -8,16 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.steps import Hold
+from tidemark.llm.steps import Hold, written_steps
 from tidemark.llm.vectors import unit_rows
 from tidemark.operators.frames import union_all
 from tidemark.operators.skew import spread_join
+from tidemark.sources.scratch import Written
 
 SPLITS_TRIED = 8
 # If every split would send more than this share of a node both ways, it is one dense cluster and stays a leaf.
@@ -31,6 +33,9 @@ class Forest:
     A vector goes down both sides of a split if it is nearer to it than ``overlap`` times the usual gap between the
     projections of two barely linked vectors. With the defaults, a split parts such a pair once in 75 times, so a
     forest 20 levels deep misses about one in 100,000.
+
+    Every tree needs its own shuffled copy of the vectors. The work is therefore done in waves, of which each holds
+    about ``trees_at_once`` copies on disk. That changes no result.
     """
 
     trees: int = 8
@@ -38,24 +43,38 @@ class Forest:
     overlap: float = 0.5
     rows_per_task: int = 16_384
     seed: int = 0
+    trees_at_once: int = 2
 
     def __post_init__(self) -> None:
-        if self.trees < 1 or self.leaf_size < 4 or self.rows_per_task < 4 * self.leaf_size:
+        if min(self.trees, self.trees_at_once) < 1 or self.leaf_size < 4 or self.rows_per_task < 4 * self.leaf_size:
             raise ValueError("a forest needs a tree, leaves of at least 4 vectors, and tasks of at least 4 leaves")
 
+    def waves(self, node: str) -> list[Column]:
+        """One condition per wave on the column ``node``, of which every node meets exactly one."""
+        count = ceil(self.trees / self.trees_at_once)
+        return [F.pmod(node, F.lit(count)) == wave for wave in range(count)]
+
 
 def grow_forest(points: DataFrame, link_distance: float, forest: Forest, hold: Hold) -> DataFrame:
     """Each ``vec_id`` with every ``leaf`` that it reaches. Vectors of different ``group`` grow separate trees."""
-    pending, leaves = points.select("vec_id", "embedding", F.xxhash64("group", F.lit(forest.seed)).alias("node")), []
+
+    def grow(pending: DataFrame, trees: int) -> Written:
+        return hold(_grow_subtrees(pending, trees, link_distance, forest), open=F.count_if(~F.col("is_leaf")))
+
+    def grow_further(unfinished: DataFrame) -> Written:
+        with written_steps(points.sparkSession) as hold_for_wave:
+            pending = hold_for_wave(unfinished.join(points, "vec_id").select("vec_id", "embedding", "node"))
+            return grow(pending.read(), trees=1)
+
+    # All trees start from the same rows, so their tops are grown together, from one shuffle.
+    roots = points.select("vec_id", "embedding", F.xxhash64("group", F.lit(forest.seed)).alias("node"))
+    level, leaves = [grow(roots, forest.trees)], []
     while True:
-        # All trees start from the same rows, so their tops are grown together, from one shuffle.
-        trees = 1 if leaves else forest.trees
-        grown = hold(_grow_subtrees(pending, trees, link_distance, forest), open=F.count_if(~F.col("is_leaf")))
-        leaves.append(grown.read().where("is_leaf").select("vec_id", F.col("node").alias("leaf")))
-        if not grown.metrics["open"]:
+        grown = union_all(wave.read() for wave in level)
+        leaves.append(grown.where("is_leaf").select("vec_id", F.col("node").alias("leaf")))
+        if not any(wave.metrics["open"] for wave in level):
             return union_all(leaves)
-        unfinished = grown.read().where("NOT is_leaf").join(points, "vec_id")
-        pending = hold(unfinished.select("vec_id", "embedding", "node")).read()
+        level = [grow_further(grown.where(~F.col("is_leaf") & in_wave)) for in_wave in forest.waves("node")]
 
 
 def _grow_subtrees(pending: DataFrame, trees: int, link_distance: float, forest: Forest) -> DataFrame:
