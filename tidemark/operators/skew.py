@@ -14,6 +14,8 @@ from tidemark.session import byte_setting, estimated_bytes, shuffle_partitions,
 SAMPLED_SHARE = 0.01
 # A key that the sample meets less often than this is too small to be worth splitting.
 LEAST_SIGHTINGS = 5
+# Slices reach their partitions by hash, so several may meet in one. Small ones even that out.
+SLICES_PER_PARTITION = 4
 
 
 def spread_join(
@@ -69,4 +71,5 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLED_SHARE, seed=0)
     sightings = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(partitions + 1).collect())
     fair_share = sightings.pop(None, 0) / partitions
-    return {key: ceil(seen / fair_share) for key, seen in sightings.items() if seen > max(fair_share, LEAST_SIGHTINGS)}
+    hot = {key: seen for key, seen in sightings.items() if seen > max(fair_share, LEAST_SIGHTINGS)}
+    return {key: ceil(SLICES_PER_PARTITION * seen / fair_share) for key, seen in hot.items()}
