@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.homes import HOME, HOMES
 from tidemark import Batch, Zones, enforce_checks, load_tables
-from tidemark.operators.skew import spread_join
+from tidemark.operators.skew import hot_keys, spread_join
 from tidemark.plans.loader import rows_to_append, stored_mark
 from tidemark.plans.merging import upsert_delivery
 from tidemark.plans.upkeep import recluster, roll_back
@@ -130,3 +130,9 @@ def test_a_spread_join_equals_the_plain_one_and_evens_out_its_tasks(spark, how):
         assert rows_of(joined) == rows_of(rows.join(table, "key", how))
         tasks = rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert tasks[-1] < 0.2 * sum(tasks)
+
+
+def test_hot_keys_get_the_same_slices_in_every_run(spark):
+    rows = spark.range(0, 90_000, numPartitions=4).selectExpr("id % 5 AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        assert hot_keys(rows, ["key"]) == hot_keys(rows, ["key"]) != {}

@@ -68,7 +68,7 @@ def flag_listed(rows: DataFrame, column: str, listed: DataFrame, flag: str) -> D
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """By the hash of each hot key, the number of slices that it needs. There are fewer than shuffle partitions."""
     partitions = shuffle_partitions(rows.sparkSession)
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLED_SHARE, seed=0)
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction=SAMPLED_SHARE, seed=0)
     sightings = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(partitions + 1).collect())
     fair_share = sightings.pop(None, 0) / partitions
     hot = {key: seen for key, seen in sightings.items() if seen > max(fair_share, LEAST_SIGHTINGS)}
